@@ -1,0 +1,16 @@
+"""A streaming job that is stopped and resumed between parts of its input ends with the same result."""
+
+import pytest
+
+from rillwork.sources.logs import replay
+from tests.catalog import STREAMING_CASES
+
+
+@pytest.mark.parametrize("case", STREAMING_CASES, ids=str)
+def test_job_resumes_with_its_state(spark, data_dir, source, config, tiny_limits, case):
+    stored = f"{data_dir}/sf0.001"
+    if case.tables:
+        list(replay(spark, stored, source.path, case.tables, parts=1))
+    for _ in replay(spark, stored, source.path, case.streams, parts=3, order=case.order):
+        result = case.job(spark, source.path, config)
+    case.check(result, stored)

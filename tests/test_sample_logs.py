@@ -1,0 +1,11 @@
+"""Every job gives what its SQL states on the sample logs."""
+
+import pytest
+
+from tests.catalog import CASES
+
+
+@pytest.mark.parametrize("case", CASES, ids=str)
+def test_job_matches_its_sql(spark, data_dir, case):
+    source = f"{data_dir}/sf0.01"
+    case.check(case.job(spark, source), source)
