@@ -34,12 +34,15 @@ def hashtags(text: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(bare, ""))
 
 
+def hashed_name(name: ColumnOrName) -> Column:
+    """A short ASCII name for any text: a readable label, and a hash of the whole text that tells it apart."""
+    label = F.substring(F.regexp_replace(name, "[^A-Za-z0-9-]+", "_"), 1, 64)
+    return F.concat(label, F.lit("_"), F.hex(F.xxhash64(name)))
+
+
 def folder_name(name: ColumnOrName) -> Column:
-    """A folder name for an arbitrary text that is safe on any file system.
+    """A folder name for any text that is safe and distinct on every file system, even one that ignores case.
 
-    Short names of lower-case letters, digits and dashes stay as they are. Others get a readable label and
-    a hash of the whole text, so names that differ only in case or punctuation never share a folder.
+    Short names of lower-case letters, digits and dashes stay as they are.
     """
-    label = F.substring(F.regexp_replace(name, "[^A-Za-z0-9-]+", "_"), 1, 64)
-    hashed = F.concat(label, F.lit("_"), F.lower(F.hex(F.xxhash64(name))))
-    return F.when(matches(name, "[a-z][a-z0-9-]{0,79}"), as_column(name)).otherwise(hashed)
+    return F.when(matches(name, "[a-z][a-z0-9-]{0,79}"), as_column(name)).otherwise(hashed_name(name))

@@ -1,13 +1,14 @@
 """Translation and entity sentiment over whole tables or streams, with replaceable back ends."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import stable_uniform
-from rillwork.functions.text import tokens
+from rillwork.functions.text import hashtags, tokens
+from rillwork.operators.classifier import TextClassifier
 
 # Takes the text, its language and the target language. The text is null where nothing is to be translated.
 Translator = Callable[[Column, Column, str], Column]
@@ -30,6 +31,30 @@ def placeholder_extractor(rows: DataFrame) -> DataFrame:
     return entities.withColumns({name: stable_uniform("id", "token_index", F.lit(name)) for name in SCORES})
 
 
+def model_extractor(classifier: TextClassifier, positive: str, names: Sequence[str], reach: int = 8) -> Extractor:
+    """An extractor whose entities are hashtags and the given ``names``, scored by a trained sentiment model.
+
+    A mention's score, from -1 to 1, is the model's view of the tokens within ``reach`` of it, and its magnitude
+    is how firm that view is. Its salience is its entity's share of the text's mentions.
+    """
+
+    def extract(rows: DataFrame) -> DataFrame:
+        known = F.array_union(hashtags("text"), F.lit(list(names)))
+        split = rows.withColumns({"_tokens": tokens("text"), "_known": known})
+        named = split.withColumn("_mentions", F.filter("_tokens", lambda token: F.array_contains("_known", token)))
+        mentions = named.select("*", F.posexplode("_tokens").alias("token_index", "entity"))
+        mentions = mentions.where(F.array_contains("_known", F.col("entity")))
+
+        first, last = F.greatest(F.col("token_index") - reach, F.lit(0)), F.col("token_index") + reach
+        context = F.array_join(F.slice("_tokens", first + 1, last - first + 1), " ")
+        score = 2 * classifier.chance_of(positive) - 1
+        salience = 1 - F.size(F.array_remove("_mentions", F.col("entity"))) / F.size("_mentions")
+        scores = [column.alias(name) for name, column in zip(SCORES, (score, F.abs(score), salience))]
+        return classifier.predict(mentions, context).select(*rows.columns, "token_index", "entity", *scores)
+
+    return extract
+
+
 def translate(rows: DataFrame, translator: Translator = placeholder_translator, target: str = "en") -> DataFrame:
     """Translate ``text`` where ``lang`` isn't the ``target``, and add the flag ``translated``.
 

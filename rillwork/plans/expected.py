@@ -7,7 +7,7 @@ Each domain keeps its statements in its ``sql`` folder, named after the job. The
 import re
 from pathlib import Path
 
-from rillwork.sources.logs import SCHEMAS
+from rillwork.sources.schemas import SCHEMAS
 
 _SUBQUERY = re.compile(r"\{\{(\w+)\}\}")
 _LOG_IN_UTC = "SELECT * REPLACE (make_timestamp(epoch_us(record_ts)) AS record_ts) FROM {log}\n"

@@ -43,8 +43,8 @@ def keep_customer_holdings(spark: SparkSession, source: str, config: JobConfig |
     name, keys = "customer-holdings", ["customer_id"]
 
     def step(batch: MicroBatch) -> None:
-        changed = changes.net_changes(batch, batch.rows, batch.store("orders", ["order_id"]), ["customer_id", "amount"])
-        changes.aggregate_changes(changed, batch.keyed_table(name, keys), or_unknown("customer_id"), "amount")
+        changed = changes.changelog(batch.rows, batch.store("orders", ["order_id"]), ["customer_id", "amount"])
+        changes.aggregate_changes(batch, changed, batch.keyed_table(name, keys), or_unknown("customer_id"), "amount")
 
     job = Job(spark, source, config)
     job.each_batch(job.stream(ORDERS), name, step)

@@ -11,6 +11,9 @@ from rillwork.plans.records.model import LOG, decode_models
 from rillwork.streaming.job import Job, JobConfig
 from rillwork.streaming.topics import publish_routed
 
+# The destination of records without a country.
+UNKNOWN_COUNTRY = "unknown-country"
+
 
 def branch_by_name(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, conditions: Mapping[str, Column] | None = None
@@ -27,7 +30,7 @@ def branch_by_name(
 
 
 def route_by_country(
-    spark: SparkSession, source: str, config: JobConfig | None = None, *, fallback: str = "unknown-country"
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, fallback: str = UNKNOWN_COUNTRY
 ) -> DataFrame:
     """Send each record to the destination that its key names, or to ``fallback`` if the key is blank."""
     job = Job(spark, source, config)

@@ -24,6 +24,8 @@ from rillwork.streaming.job import Job, JobConfig, MicroBatch
 # The currencies that are tracked.
 CURRENCIES = ("bitcoin", "ethereum")
 
+SENTIMENT_TOPIC = "crypto-sentiment"
+
 # The record that consumers of the sentiment topic expect.
 ENTITY_SENTIMENT = AvroRecord(
     "EntitySentiment",
@@ -47,12 +49,14 @@ def score_entities(spark: SparkSession, source: str, *, extractor: Extractor = p
 
 
 def currency_mentions(
-    tweets: DataFrame, translator: Translator, extractor: Extractor, currencies: Sequence[str] = CURRENCIES
+    tweets: DataFrame,
+    translator: Translator = placeholder_translator,
+    extractor: Extractor = placeholder_extractor,
+    currencies: Sequence[str] = CURRENCIES,
 ) -> DataFrame:
     """One scored row per mention of a currency in the original tweets, after translation into English."""
-    originals = translate(filter_not(tweets, "retweet"), translator).select("seq", "created_at", "id", "text")
-    mentions = extractor(originals).where(F.col("entity").isin(*currencies))
-    return mentions.select("seq", "token_index", *ENTITY_SENTIMENT.fields)
+    entities = extractor(translate(filter_not(tweets, "retweet"), translator))
+    return entities.where(F.col("entity").isin(*currencies))
 
 
 def publish_crypto_sentiment(
@@ -74,8 +78,9 @@ def publish_crypto_sentiment(
     def step(batch: MicroBatch) -> None:
         quarantine = batch.table("quarantine").append
         tweets = screen(batch.keep(batch.rows), _rejection(), quarantine, on_error, ["seq", "payload"])
-        mentions = batch.keep(currency_mentions(tweets, translator, extractor, currencies))
-        batch.table("crypto-sentiment", ENTITY_SENTIMENT.layout).append(ENTITY_SENTIMENT.project(mentions))
+        found = currency_mentions(tweets, translator, extractor, currencies)
+        mentions = batch.keep(found.select("seq", "token_index", *ENTITY_SENTIMENT.fields))
+        batch.table(SENTIMENT_TOPIC, ENTITY_SENTIMENT.layout).append(ENTITY_SENTIMENT.project(mentions))
         batch.table("mentions").append(mentions)
 
     job = Job(spark, source, config)

@@ -1,8 +1,7 @@
-"""The input logs: their schemas, and reading them as tables or as streams.
+"""Reading the input logs as tables or as streams.
 
 A source is a folder that holds one ``<log>.parquet`` per log, either a file or a growing folder of files.
-``seq`` is a record's place in its log, and greater means that it arrived later. ``log_partition`` is its
-topic partition and ``record_ts`` its timestamp. A ``tombstone`` is a record without a value.
+It may also be a broker, written ``kafka://host:port``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,29 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.operators.records import merge
+from rillwork.sources import broker
 from rillwork.sources.files import Folder
-
-_ENVELOPE = "seq bigint, log_partition int, record_ts timestamp"
-
-SCHEMAS = {
-    "pulse_events": f"{_ENVELOPE}, patient_id string, event_time string",
-    "body_temp_events": f"{_ENVELOPE}, patient_id string, event_time string, temperature double, unit string",
-    "score_events": f"{_ENVELOPE}, player_id bigint, product_id bigint, score double",
-    "players": f"{_ENVELOPE}, player_id bigint, name string, tombstone boolean",
-    "products": f"{_ENVELOPE}, product_id bigint, name string, tombstone boolean",
-    "player_counters": f"{_ENVELOPE}, player_id bigint, counter bigint",
-    "game_scores": f"{_ENVELOPE}, game_key string, game_name string, score int",
-    "order_events": (
-        f"{_ENVELOPE}, order_id string, customer_id string, amount double, status string, tombstone boolean"
-    ),
-    "payment_events": (
-        f"{_ENVELOPE}, payment_id string, order_id string, amount double, status string, method string, "
-        "tombstone boolean"
-    ),
-    "tweets": f"{_ENVELOPE}, record_key binary, payload string, sentiment_label int",
-    "model_records": f"{_ENVELOPE}, topic string, record_key string, payload string",
-    "topic_lines": "seq bigint, topic string, line string",
-}
+from rillwork.sources.schemas import SCHEMAS
 
 
 def log_path(source: str, log: str) -> str:
@@ -43,11 +22,15 @@ def log_path(source: str, log: str) -> str:
 
 def read_log(spark: SparkSession, source: str, log: str) -> DataFrame:
     """Everything that a log holds now."""
+    if broker.is_broker(source):
+        return broker.as_log(broker.consume(spark.read, source, [log]), log)
     return spark.read.schema(SCHEMAS[log]).parquet(log_path(source, log))
 
 
 def stream_log(spark: SparkSession, source: str, log: str, files_per_batch: int | None = None) -> DataFrame:
     """A log as a stream from its earliest record. Files are taken oldest first."""
+    if broker.is_broker(source):
+        return broker.as_log(broker.consume(spark.readStream, source, [log]), log)
     reader = spark.readStream.schema(SCHEMAS[log])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -69,7 +52,7 @@ def replay(
     position = F.unix_micros(order) if order == "record_ts" else F.col(order)
     stored = {log: read_log(spark, source, log) for log in logs}
     positions = merge(*[records.select(position.alias("position")) for records in stored.values()])
-    cuts = positions.approxQuantile("position", [part / parts for part in range(1, parts)], 0.1 / parts)
+    cuts = positions.approxQuantile("position", [part / parts for part in range(parts)], 0.1 / parts)[1:]
     bounds = [-(2**63), *sorted({int(cut) for cut in cuts}), None]
     for part, (lowest, beyond) in enumerate(zip(bounds, bounds[1:])):
         within = position >= lowest if beyond is None else (position >= lowest) & (position < beyond)

@@ -31,18 +31,6 @@ def changelog(log: DataFrame, table: KeyedTable, values: Sequence[str]) -> DataF
     return changes
 
 
-def net_changes(batch: MicroBatch, log: DataFrame, table: KeyedTable, values: Sequence[str]) -> DataFrame:
-    """Like :func:`changelog`, but with one row per key: its values before and after the whole batch."""
-    (key,) = table.keys
-    last = batch.keep(tables.last_updates(log, key, values))
-    changed = last.select("seq", key, tables.live_value(values).alias("new"))
-    known = table.lookup(last)
-    table.upsert(last.drop("seq"), deleted=TOMBSTONE)
-    if known is None:
-        return changed.withColumn("old", F.lit(None).cast(changed.schema["new"].dataType))
-    return changed.join(known.select(key, F.struct(*values).alias("old")), key, "left")
-
-
 def asof_join(events: DataFrame, log: DataFrame, table: KeyedTable, values: Sequence[str], name: str) -> DataFrame:
     """Add to each event the struct ``name``: the ``values`` that its key had at the event's time.
 
@@ -59,10 +47,10 @@ def asof_join(events: DataFrame, log: DataFrame, table: KeyedTable, values: Sequ
     return lookups.asof_join(events, versions, key, values, name)
 
 
-def aggregate_changes(changes: DataFrame, groups: KeyedTable, group: Column, amount: str) -> None:
+def aggregate_changes(batch: MicroBatch, changes: DataFrame, groups: KeyedTable, group: Column, amount: str) -> None:
     """Keep each group's ``row_count`` and ``total`` of ``amount`` right as a table's rows change.
 
-    ``changes`` are :func:`net_changes`, and ``group`` comes from their values. A group that loses all its
+    ``changes`` is a :func:`changelog`, and ``group`` is computed from its values. A group that loses all its
     rows stays, with zeros.
     """
     (key,) = groups.keys
@@ -74,7 +62,10 @@ def aggregate_changes(changes: DataFrame, groups: KeyedTable, group: Column, amo
         "exact_part": sum_of(F.when(delta > 0, exact).otherwise(-exact)),
         "remainder": sum_of(delta * remainder),
     }
-    summed = combine_by(merge(total_by(signed, [key], totals), groups.lookup(signed), fill=True), [key], totals)
+    summed = total_by(signed, [key], totals)
+    if groups.exists():
+        summed = batch.keep(summed)
+        summed = combine_by(merge(summed, groups.lookup(summed).drop("total")), [key], totals)
     settled = summed.withColumn("remainder", F.when(F.col("row_count") > 0, F.col("remainder")).otherwise(0.0))
     groups.upsert(settled.withColumn("total", F.col("exact_part").cast("double") + F.col("remainder")))
 

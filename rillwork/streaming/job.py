@@ -57,7 +57,7 @@ class JobConfig:
         follow: keep running and look for new input at this interval. By default a job ends once it has
             processed what was there at its start.
         files_per_batch: the most files of each log to take into one micro-batch.
-        stop: set it, from any thread, to end a following job.
+        stop: set it, from any thread, to end the job after its current micro-batch.
     """
 
     output: str
@@ -111,6 +111,11 @@ class Job:
         writer = stream.writeStream.format("parquet").option("path", f"{self.config.output}/{name}")
         self._start(writer.partitionBy(*partition_by) if partition_by else writer, name)
 
+    def deliver(self, writer: DataStreamWriter, name: str) -> None:
+        """Run a stream into a sink of the caller's own, such as a broker or the console."""
+        self._start(writer, name)
+        self._wait()
+
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a table current with the changed rows of a streaming aggregate, and return it read back."""
         self.each_update(aggregate, name, lambda batch: batch.keyed_table(name, keys).upsert(batch.rows))
@@ -172,7 +177,9 @@ class Job:
         try:
             while not self.config.stop.is_set():
                 if all([query.awaitTermination(_POLL_SECONDS) for query in self._queries]):
-                    break
+                    return
+            for query in self._queries:
+                _finish_current_batch(query)
         except Exception as error:
             if self._failure is not None:
                 raise self._failure from error
@@ -218,6 +225,15 @@ class MicroBatch:
         return KeyedTable(self._spark, f"{self._config.state}/{name}", keys, **self._pinned)
 
 
+def _finish_current_batch(query: StreamingQuery) -> None:
+    def last_batch() -> int | None:
+        return progress.batchId if (progress := query.lastProgress) else None
+
+    finished = last_batch()
+    while query.status["isTriggerActive"] and last_batch() == finished and not query.awaitTermination(_POLL_SECONDS):
+        pass
+
+
 def _plain_schema(rows: DataFrame) -> StructType:
     """A stream's schema without the watermark notes on its columns."""
     return StructType([StructField(column.name, column.dataType) for column in rows.schema])

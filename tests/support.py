@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from rillwork.plans.expected import expected_sql
-from rillwork.sources.logs import SCHEMAS, log_path
+from rillwork.sources.logs import log_path
+from rillwork.sources.schemas import SCHEMAS
 
 START = datetime(2025, 3, 4)
 
