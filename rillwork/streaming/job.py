@@ -45,6 +45,8 @@ _MOUNTED_STATE_SETTINGS = {
     ),
 }
 _POLL_SECONDS = 0.5
+# A query copies the session's settings as it starts, so jobs in other threads must not undo them meanwhile.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,7 @@ class Job:
         else:
             writer = writer.trigger(processingTime=interval_text(self.config.follow))
         settings = _QUERY_SETTINGS | (_MOUNTED_STATE_SETTINGS if checkpoint.is_local else {})
-        with default_settings(self.spark, settings):
+        with _STARTING, default_settings(self.spark, settings):
             self._queries.append(writer.option("checkpointLocation", checkpoint.path).start())
 
     def _wait(self) -> None:

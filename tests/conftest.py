@@ -2,11 +2,10 @@ import os
 
 import pytest
 
-from rillwork.operators.slicing import SLICE_ROWS_SETTING
 from rillwork.session import default_settings, get_session
-from rillwork.sources.tables import COMPACT_EVERY_SETTING
 from rillwork.streaming.job import JobConfig
-from tests.support import Source
+from tests.odd_logs import write_odd_logs
+from tests.support import TINY_LIMITS, Source
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +25,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """The folder that holds the sample logs at several scales."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_logs():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_logs(tmp_path_factory):
+    source = Source(tmp_path_factory.mktemp("odd"))
+    write_odd_logs(source)
+    return source.path
 
 
 @pytest.fixture
@@ -44,6 +49,5 @@ def config(tmp_path):
 
 @pytest.fixture
 def tiny_limits(spark):
-    """Make small inputs take the paths of large ones: slice groups and compact tables early."""
-    with default_settings(spark, {SLICE_ROWS_SETTING: "8", COMPACT_EVERY_SETTING: "2"}):
+    with default_settings(spark, TINY_LIMITS):
         yield

@@ -12,12 +12,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from rillwork.operators.slicing import SLICE_ROWS_SETTING
 from rillwork.plans.expected import expected_sql
 from rillwork.sources.logs import log_path
 from rillwork.sources.schemas import SCHEMAS
+from rillwork.sources.tables import COMPACT_EVERY_SETTING
 
 START = datetime(2025, 3, 4)
 
+# Settings under which small inputs take the paths of large ones: groups are sliced and tables compacted.
+TINY_LIMITS = {SLICE_ROWS_SETTING: "8", COMPACT_EVERY_SETTING: "2"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
