@@ -47,7 +47,7 @@ def fold_by_key(
     if start is not None:
         work = merge(work, start.select(*keys, F.struct("state").alias("_folded")), fill=True)
     if slices is not None:
-        parts = _fold_groups(work.withColumn(SLICE, slices), [*keys, SLICE], order, fold)
+        parts = _fold_groups(slices.assign(work), [*keys, SLICE], order, fold)
         work, order = parts.withColumn("_value", F.lit(0)), [SLICE]
     return _fold_groups(work, keys, order, fold).select(*keys, "_folded.state")
 

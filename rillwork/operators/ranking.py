@@ -56,7 +56,7 @@ def board_entries(rows: DataFrame, key: str, score: str, k: int, start: DataFram
     groups = [key]
     if slices is not None:
         groups.append(SLICE)
-        work = work.withColumn(SLICE, slices)
+        work = slices.assign(work)
         work = merge(work, _boards_of_earlier_slices(work, key, score, k), fill=True)
 
     board = F.col("_board")

@@ -21,6 +21,14 @@ def envelope_of(records: DataFrame) -> list[str]:
     return [name for name in ENVELOPE if name in present]
 
 
+def computed_once(records: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly ``value`` that later filters test.
+
+    Spark pushes a filter through a projection with its own copy of the expressions, but not through a generator.
+    """
+    return records.withColumn(name, F.explode(F.array(value)))
+
+
 def filter_not(records: DataFrame, condition: ColumnOrName) -> DataFrame:
     """Keep the records for which ``condition`` is false. Where it is null, the record is dropped too."""
     return records.where(~as_column(condition))

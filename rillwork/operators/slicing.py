@@ -2,63 +2,71 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import ArrayType, StructType, TimestampType
+
+from rillwork.operators.records import computed_once
 
 SLICE = "_slice"
-SLICE_ROWS_SETTING = "spark.rillwork.sliceRows"
+SLICE_ROWS_SETTING = "spark.rillwork.minSliceRows"
 
-_DEFAULT_SLICE_ROWS = 100_000
+_DEFAULT_MIN_SLICE_ROWS = 100_000
 _MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 12
+_SAMPLES_PER_SLICE = 16
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """Where long groups are cut: ascending ``cuts`` in the space of ``position``, a group's hash and its order."""
+
+    position: Column
+    position_type: StructType
+    cuts: list[Row]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, a number that never falls along a long group's order. It is null in other groups."""
+        cuts = F.from_json(F.lit(json.dumps([cut.asDict() for cut in self.cuts])), ArrayType(self.position_type))
+        is_long = F.col("_position._group").isin({cut[0] for cut in self.cuts})
+        rows = rows.withColumn("_position", self.position).withColumn(SLICE, F.when(is_long, 0))
+        # A binary search with one projection per step, which unlike a lambda runs as generated code.
+        found = F.col(SLICE)
+        for step in (2**power for power in reversed(range(len(self.cuts).bit_length()))):
+            passed = F.get(cuts, found + (step - 1)) <= F.col("_position")
+            rows = rows.withColumn(SLICE, found + F.when(passed, step).otherwise(0))
+        return computed_once(rows.drop("_position"), SLICE, found)
 
 
-def slice_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers the slices of long groups, or None if no group needs slicing.
+def slice_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
+    """How to cut the groups that exceed one task's fair share of the rows; None if there are none.
 
-    Within a long group the number never falls along ``order``; for rows of other groups it is null. Cut
-    points are drawn from a sample, as for a range partitioning, so they follow the real distribution even
-    if a third of the rows share one key and one timestamp. The sample only balances the work: results are
-    the same wherever the cuts fall. Its size is bounded, because slices grow once there are too many.
+    Cut points are drawn from a sample, as for a range partitioning, so they follow the real distribution even
+    if a third of the rows share one key and one timestamp. The sample only balances the work: results are the
+    same wherever the cuts fall. Its size depends on the number of tasks and not on the number of rows.
 
     This reads ``keys`` and ``order`` up to twice, so rows that are costly to compute should be stored first.
     """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    least = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count()
-    wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    slice_rows = max(wanted, ceil(row_count / _MAX_SLICES))
-    if row_count <= slice_rows:
+    slice_rows = max(least, ceil(row_count / min(2 * tasks, _MAX_SLICES)))
+    if row_count < 2 * slice_rows:
         return None
 
-    group = F.xxhash64(*keys)
-    position = F.struct(group.alias("_group"), *[_plain(rows, name).alias(name) for name in order])
+    position = F.struct(F.xxhash64(*keys).alias("_group"), *[_plain(rows, name).alias(name) for name in order])
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(position.alias("at")).select("at.*").sample(stride / slice_rows, seed=0)
-    cuts = [
-        cut
-        for _, members in groupby(sorted(sample.collect()), key=lambda row: row[0])
-        for cut in list(members)[stride::stride]
-    ]
-    if not cuts:
-        return None
-
-    cut_array = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(sample.schema))
-    return F.when(group.isin({cut[0] for cut in cuts}), _count_not_above(cut_array, len(cuts), position))
+    drawn = rows.select(*keys, *order).sample(stride / slice_rows, seed=0)
+    sample = drawn.select(position.alias("position")).select("position.*")
+    groups = (list(members) for _, members in groupby(sorted(sample.collect()), key=lambda row: row[0]))
+    cuts = [cut for members in groups if len(members) >= 2 * stride for cut in members[stride::stride]]
+    return Slicing(position, sample.schema, cuts) if cuts else None
 
 
 def _plain(rows: DataFrame, name: str) -> Column:
     """An order column in a form that sorts the same way in Python and loses nothing as JSON."""
     return F.unix_micros(name) if isinstance(rows.schema[name].dataType, TimestampType) else F.col(name)
-
-
-def _count_not_above(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: found + F.when(F.get(ascending, found + step - 1) <= value, step).otherwise(0),
-    )

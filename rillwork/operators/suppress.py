@@ -45,7 +45,7 @@ def coalesce_entries(entries: DataFrame, key: str, limit: timedelta, clocks: Dat
     slices = slice_long_groups(entries, groups, ["first_seq"])
     work, pending = entries, F.lit(_NEVER)
     if slices is not None:
-        work = entries.withColumn(SLICE, slices)
+        work = slices.assign(entries)
         # One row per slice, and the number of slices is capped.
         work = work.join(F.broadcast(_pending_at_slices(work, groups, limit)), [*groups, SLICE], "left")
         groups, pending = [*groups, SLICE], F.coalesce("_pending", pending)

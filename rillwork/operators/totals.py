@@ -18,11 +18,13 @@ from rillwork.operators.slicing import SLICE, slice_long_groups
 class Total:
     """An aggregate that skips nulls and can be computed in parts: the total of totals is the total.
 
+    ``combine`` is the aggregate function, and ``pair`` does the same for an earlier and a later part in one row.
     ``pick`` is set for aggregates that depend on order, and selects a value by its position.
     """
 
     value: Column
     combine: Callable[[ColumnOrName], Column]
+    pair: Callable[[Column, Column], Column]
     pick: Callable[[ColumnOrName, Column], Column] | None = None
 
 
@@ -36,27 +38,28 @@ def count_rows() -> Total:
 
 def sum_of(value: ColumnOrName) -> Total:
     """The sum of the values."""
-    return Total(as_column(value), F.sum)
+    return Total(as_column(value), F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
 
 
 def min_of(value: ColumnOrName) -> Total:
     """The least value."""
-    return Total(as_column(value), F.min)
+    return Total(as_column(value), F.min, F.least)
 
 
 def max_of(value: ColumnOrName) -> Total:
     """The greatest value."""
-    return Total(as_column(value), F.max)
+    return Total(as_column(value), F.max, F.greatest)
 
 
 def first_of(value: ColumnOrName) -> Total:
     """The first value that isn't null. Wrap it in a struct if null is a value too."""
-    return Total(as_column(value), partial(F.first, ignorenulls=True), F.min_by)
+    return Total(as_column(value), partial(F.first, ignorenulls=True), F.coalesce, F.min_by)
 
 
 def last_of(value: ColumnOrName) -> Total:
     """The last value that isn't null. Wrap it in a struct if null is a value too."""
-    return Total(as_column(value), partial(F.last, ignorenulls=True), F.max_by)
+    last = partial(F.last, ignorenulls=True)
+    return Total(as_column(value), last, lambda earlier, later: F.coalesce(later, earlier), F.max_by)
 
 
 def total_by(rows: DataFrame, keys: Sequence[str], totals: Totals, order: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +107,7 @@ def running(
     groups = list(keys)
     if slices is not None:
         groups.append(SLICE)
-        work = work.withColumn(SLICE, slices)
+        work = slices.assign(work)
         work = work.unionByName(_totals_of_earlier_slices(work, keys, order, totals), allowMissingColumns=True)
 
     # Opening rows have a null order, which sorts first and tells them from the caller's rows.

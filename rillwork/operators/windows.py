@@ -1,6 +1,7 @@
 """Sliding windows, sessions, and queries on stored windows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,41 +9,44 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import floor_to
 from rillwork.functions.times import MICROSECOND, micros, shift, window_start
-from rillwork.operators.totals import Total, Totals, combine_by, max_of, min_of, running, total_by
+from rillwork.operators.totals import Totals, combine_by, max_of, min_of, running, total_by
 
 
 def sliding_totals(
-    instants: DataFrame, keys: Sequence[str], time: str, totals: Totals, first: timedelta, last: timedelta
+    instants: DataFrame, keys: Sequence[str], time: str, totals: Totals, size: timedelta, trailing: bool = False
 ) -> DataFrame:
-    """For each key and instant, the totals from ``first`` to ``last`` after that instant, both included.
+    """For each key and instant, the totals of the window that begins there, both ends included.
 
-    ``instants`` is the result of ``total_by`` on the keys and ``time``. It is read more than once, so it
-    should be stored or cached. Offsets may be negative. The totals of an empty window are null.
+    A ``trailing`` window instead begins ``size`` before the instant and ends just short of it; its totals are
+    null if it is empty. ``instants`` is the result of ``total_by`` on the keys and ``time``. It is read more than
+    once, so it should be stored or cached.
 
-    Time is cut into blocks as long as the window, so a window is the tail of one block plus the head of
-    the next. Both are running totals. The work is thus linear, where a range frame adds up every window
-    anew; a hot key spreads over its blocks; and nothing is subtracted, so no outlier spoils later windows.
+    Time is cut into blocks as long as the window, so a window is the tail of one block plus the head of the next.
+    Both are running totals. The work is thus linear, where a range frame adds up every window anew; a hot key
+    spreads over its blocks; and nothing is subtracted, so no outlier spoils later windows.
     """
     if any(total.pick for total in totals.values()):
         raise ValueError("a sliding window takes only totals that don't depend on order")
-    length = micros(last - first) + 1
-    at = F.unix_micros(time)
-    opens, closes = at + micros(first), at + micros(last)
-
-    def entry(block: Column, is_tail: bool, position: Column, asks: bool) -> Column:
-        fields = {"_block": block, "_is_tail": F.lit(is_tail), "_position": position, "_asks": F.lit(asks)}
-        return F.struct(*[column.alias(name) for name, column in fields.items()])
-
-    entries = F.array(
-        entry(floor_to(at, length), True, -at, asks=False),
-        entry(floor_to(at, length), False, at, asks=False),
-        entry(floor_to(opens, length), True, -opens, asks=True),
-        entry(floor_to(opens, length) + length, False, closes, asks=True),
-    )
-    given = {name: Total(F.when(~F.col("_asks"), F.col(name)), total.combine) for name, total in totals.items()}
-    spread = instants.select(*keys, time, *totals, F.inline(entries))
-    halves = running(spread, [*keys, "_block", "_is_tail"], ["_position", "_asks"], given)
-    return combine_by(halves.where("_asks"), [*keys, time], totals)
+    length = micros(size) + (0 if trailing else 1)
+    at, in_head = F.unix_micros(time), F.col("_in_head")
+    # Each instant is in the tail of its own block and in the head of the one before. In one of these two roles it
+    # stands exactly where its own window begins, so that row collects the window's totals.
+    collects = in_head if trailing else ~in_head
+    step = 2 * F.pmod(at, F.lit(length)) + (~collects).cast("int")
+    block = floor_to(at, length) - in_head.cast("bigint") * length
+    entries = instants.withColumn("_in_head", F.explode(F.lit([False, True])))
+    entries = entries.withColumns({"_block": block, "_forward": step})
+
+    def part(prefix: str, counts: Column) -> Totals:
+        return {prefix + name: replace(total, value=F.when(counts, F.col(name))) for name, total in totals.items()}
+
+    groups = [*keys, "_block"]
+    heads = {f"_head_{name}": f"_through_{name}" for name in totals}
+    entries = running(entries, groups, ["_forward"], part("_through_", in_head), before=heads)
+    entries = entries.where(collects | ~in_head).withColumn("_backward", -F.col("_forward"))
+    entries = running(entries, groups, ["_backward"], part("_tail_", ~in_head))
+    whole = [total.pair(F.col(f"_tail_{name}"), F.col(f"_head_{name}")).alias(name) for name, total in totals.items()]
+    return entries.where(collects).select(*keys, time, *whole)
 
 
 def session_pieces(rows: DataFrame, keys: Sequence[str], time: str, totals: Totals, gap: timedelta) -> DataFrame:

@@ -65,7 +65,7 @@ def moving_average_scores(spark: SparkSession, source: str, *, size: timedelta =
     scores = require(read_log(spark, source, LOG), "product_id", "score")
     totals = {"play_count": count_rows(), "total_score": sum_of("score")}
     instants = materialize(total_by(scores, ["product_id", "record_ts"], totals))
-    return sliding_totals(instants, ["product_id"], "record_ts", totals, timedelta(0), size).select(
+    return sliding_totals(instants, ["product_id"], "record_ts", totals, size).select(
         "product_id",
         F.col("record_ts").alias("window_start"),
         shift("record_ts", size).alias("window_end"),

@@ -1,10 +1,10 @@
 """One skill rating per player across games whose scores have different scales."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillwork.operators.records import require
-from rillwork.session import materialize
+from rillwork.session import cached, materialize
 from rillwork.sources.logs import read_log
 
 
@@ -18,14 +18,16 @@ def rate_players(spark: SparkSession, source: str, *, passes: int = 10) -> DataF
     if passes < 1:
         raise ValueError("rating players takes at least one pass")
     scores = require(read_log(spark, source, "score_events"), "player_id", "product_id").where(F.col("score") > 0)
-    # The passes need only one row per player and game, so a player who plays a lot weighs no more on them.
+    # The passes need only one row per player and game, so a player who plays a lot weighs no more on them. Those
+    # rows stay partitioned by player, and a pass shuffles only partial sums per game.
     sums = [F.count("*").alias("plays"), F.sum(F.ln("score")).alias("log_sum")]
-    pairs = materialize(scores.groupBy("player_id", "product_id").agg(*sums))
-    with_skills = pairs.withColumn("skill", F.lit(0.0))
-    for _ in range(passes):
-        skills = _fit_skills(pairs.join(materialize(_fit_levels(with_skills)), "product_id"))
-        with_skills = pairs.join(skills, "player_id")
-    return skills.select("player_id", "play_count", F.exp("skill").alias("rating"))
+    by_player = scores.groupBy("player_id", "product_id").agg(*sums).repartition("player_id")
+    with cached(by_player.sortWithinPartitions("player_id")) as pairs:
+        fitted = pairs.withColumn("skill", F.lit(0.0))
+        for _ in range(passes):
+            fitted = _with_skills(pairs.join(materialize(_fit_levels(fitted)), "product_id"))
+        rating = F.exp(F.any_value("skill")).alias("rating")
+        return materialize(fitted.groupBy("player_id").agg(F.sum("plays").alias("play_count"), rating))
 
 
 def _fit_levels(pairs: DataFrame) -> DataFrame:
@@ -33,8 +35,7 @@ def _fit_levels(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("product_id").agg((residual / F.sum("plays")).alias("level"))
 
 
-def _fit_skills(pairs: DataFrame) -> DataFrame:
-    residual = F.sum(F.col("log_sum") - F.col("plays") * F.col("level"))
-    return pairs.groupBy("player_id").agg(
-        F.sum("plays").alias("play_count"), (residual / (F.sum("plays") + 1)).alias("skill")
-    )
+def _with_skills(pairs: DataFrame) -> DataFrame:
+    player = Window.partitionBy("player_id")
+    residual = F.sum(F.col("log_sum") - F.col("plays") * F.col("level")).over(player)
+    return pairs.withColumn("skill", residual / (F.sum("plays").over(player) + 1))

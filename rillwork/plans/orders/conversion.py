@@ -37,8 +37,9 @@ def match_first_payments(
         overdue = times.agg(F.max("order_ts")).scalar() > shift("order_ts", deadline)
         outcome = first_match({"MATCHED": F.col("payment_seq").isNotNull(), "ABANDONED": overdue})
         judged = placed.join(_first_payments(placed, payments, deadline), "order_id", "left")
-        settled = require(buffer.replace(judged.withColumn("outcome", outcome)), "outcome")
+        buffer.replace(judged.withColumn("outcome", outcome))
 
+        settled = require(buffer.read(), "outcome")
         orphans = payments.join(settled, "payment_seq", "left_anti").withColumn("outcome", F.lit("ORPHAN"))
         results = merge(settled, orphans, fill=True)
         batch.table("matches").append(results.select("order_seq", "payment_seq", "order_id", "outcome"))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import MINUTE
@@ -12,13 +12,19 @@ from rillwork.operators.records import KEY, first_match, merge, require
 from rillwork.operators.totals import count_rows, max_of, min_of, running
 from rillwork.plans.orders.events import FAILED, ORDERS, PAYMENTS, SUCCESS, events_of, order_side, payment_side
 from rillwork.plans.orders.payments import invalid_reason
-from rillwork.sources.keyed_json import decode_fields, encode, schema_of
+from rillwork.sources.keyed_json import decode_fields, encode
 from rillwork.sources.logs import read_log
-from rillwork.streaming.job import Job, JobConfig
+from rillwork.streaming import joins
+from rillwork.streaming.job import Job, JobConfig, MicroBatch
 
 # The columns that every pair of an order and a payment has.
 _PAIR = ("order_seq", "payment_seq", "order_id", "order_ts", "payment_ts")
 
+_RESULT_SCHEMA = (
+    "`order` struct<order_id:string,customer_id:string,amount:double,status:string>, "
+    "payment struct<payment_id:string,order_id:string,amount:double,status:string,method:string>, join_status string"
+)
+
 
 def publish_payment_status(
     spark: SparkSession,
@@ -32,22 +38,19 @@ def publish_payment_status(
     An order without a payment is published as pending once its window has closed. Payments that name no order
     go to ``invalid-payments``.
     """
-    job = Job(spark, source, config)
-    invalid = require(job.stream(PAYMENTS).withColumn("reason", invalid_reason()), "reason")
-    job.publish_alongside(invalid, "invalid-payments")
-
-    order = F.struct("order_id", "customer_id", "amount", "status")
-    payment = F.struct("payment_id", "order_id", "amount", "status", "method")
-    orders = order_side(job.stream(ORDERS).withColumn("order", order), "order")
-    payments = payment_side(job.stream(PAYMENTS).withColumn("payment", payment), "payment")
-    status = F.col("payment.status")
-    statuses = {"PAYMENT_PAID": status == SUCCESS, "PAYMENT_FAILED": status == FAILED}
-    joined = interval_join(orders, payments, "order_id", "order_ts", "payment_ts", within, "left")
-    results = joined.withColumn("join_status", first_match(statuses, "PENDING_PAYMENT"))
+    topic = "order-payment-results"
 
-    fields = ["order", "payment", "join_status"]
-    records = encode(results, F.struct(*fields), "order_id", keep=["order_seq", "payment_seq"])
-    return decode_fields(job.publish(records, "order-payment-results"), schema_of(results, fields)).select(
+    def step(batch: MicroBatch) -> None:
+        received = batch.input(PAYMENTS)
+        batch.table("invalid-payments").append(require(received.withColumn("reason", invalid_reason()), "reason"))
+        orders = order_side(batch.input(ORDERS), "customer_id", "order_amount", "order_status")
+        payments = payment_side(received, "payment_id", "payment_amount", "payment_status", "method")
+        joined = joins.interval_join(batch, orders, payments, "order_id", "order_ts", "payment_ts", within, "left")
+        batch.table(topic).append(encode(joined, _order_with_payment(), "order_id", keep=["order_seq", "payment_seq"]))
+
+    job = Job(spark, source, config)
+    job.each_batch({log: job.stream(log) for log in (ORDERS, PAYMENTS)}, topic, step)
+    return decode_fields(job.table(topic).read(), _RESULT_SCHEMA).select(
         "order_seq",
         "payment_seq",
         F.col(KEY).alias("order_id"),
@@ -68,11 +71,19 @@ def reconcile_payments(
     within: JoinRange = JoinRange(before=5 * MINUTE, after=5 * MINUTE),
 ) -> DataFrame:
     """Append all pairs ``within`` range, and each side's unmatched events once their windows have closed."""
+
+    def step(batch: MicroBatch) -> None:
+        orders, payments = batch.input("orders"), batch.input("payments")
+        joined = joins.interval_join(batch, orders, payments, "order_id", "order_ts", "payment_ts", within, "outer")
+        batch.table("reconciled").append(joined.select(*_PAIR, "order_amount", "payment_amount"))
+
     job = Job(spark, source, config)
-    orders = order_side(job.stream(ORDERS), "order_amount")
-    payments = payment_side(job.stream(PAYMENTS), "payment_amount")
-    joined = interval_join(orders, payments, "order_id", "order_ts", "payment_ts", within, "outer")
-    return job.publish(joined.select(*_PAIR, "order_amount", "payment_amount"), "reconciled")
+    inputs = {
+        "orders": order_side(job.stream(ORDERS), "order_amount"),
+        "payments": payment_side(job.stream(PAYMENTS), "payment_amount"),
+    }
+    job.each_batch(inputs, "reconciled", step)
+    return job.table("reconciled").read()
 
 
 def pair_timely_events(
@@ -119,3 +130,16 @@ def order_timelines(spark: SparkSession, source: str) -> DataFrame:
     steps = running(merge(*events), ["order_id"], ["record_ts", "event_type", "seq"], totals)
     in_sequence = F.coalesce(F.col("paid") > F.col("placed"), F.lit(False))
     return steps.select("event_type", *columns, "step", in_sequence.alias("in_sequence"))
+
+
+def _order_with_payment() -> Column:
+    """A joined row as a value of ``_RESULT_SCHEMA``."""
+
+    def own(side: str) -> list[Column]:
+        return [F.col(f"{side}_{name}").alias(name) for name in ("amount", "status")]
+
+    order = F.struct("order_id", "customer_id", *own("order"))
+    payment = F.when(F.col("payment_seq").isNotNull(), F.struct("payment_id", "order_id", *own("payment"), "method"))
+    status = F.col("payment_status")
+    verdict = first_match({"PAYMENT_PAID": status == SUCCESS, "PAYMENT_FAILED": status == FAILED}, "PENDING_PAYMENT")
+    return F.struct(order.alias("order"), payment.alias("payment"), verdict.alias("join_status"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import HOUR, window_start
-from rillwork.operators.tables import changelog, signed_rows
+from rillwork.operators.tables import TOMBSTONE, changelog, signed_rows
 from rillwork.operators.totals import count_rows, running, sum_of
 from rillwork.plans.orders.events import COMPLETED, ORDERS, PAYMENTS, events_of, or_unknown, with_prefix
 from rillwork.session import materialize
@@ -44,15 +44,13 @@ def keep_payments_with_orders(spark: SparkSession, source: str, config: JobConfi
     order_values = ["customer_id", "order_amount", "order_status"]
 
     def step(batch: MicroBatch) -> None:
-        payment_log = batch.keep(with_prefix(batch.input(PAYMENTS), "payment"))
-        order_log = batch.keep(with_prefix(batch.input(ORDERS), "order"))
-        payments, orders = batch.store("payments", keys), batch.store("orders", ["order_id"])
-        changes.apply_updates(payment_log, payments, payment_values)
-        changes.apply_updates(order_log, orders, order_values)
-        changes.refresh_foreign_key_join(batch, payments, orders, payment_log, order_log, batch.keyed_table(name, keys))
+        view = batch.keyed_table(name, keys)
+        changes.foreign_key_join(batch, batch.input("payments"), batch.input("orders"), "order_id", view)
 
     job = Job(spark, source, config)
-    job.each_batch({log: job.stream(log) for log in (PAYMENTS, ORDERS)}, name, step)
+    payments = with_prefix(job.stream(PAYMENTS), "payment").select(*keys, "seq", TOMBSTONE, *payment_values)
+    orders = with_prefix(job.stream(ORDERS), "order").select("order_id", "seq", TOMBSTONE, *order_values)
+    job.each_batch({"payments": payments, "orders": orders}, name, step)
     return job.keyed_table(name, keys).read().select(*keys, *payment_values, *order_values)
 
 

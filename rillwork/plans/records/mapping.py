@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.text import words
 from rillwork.operators.records import ENVELOPE, KEY, flat_map, map_records, select_key
-from rillwork.plans.records.model import LOG, UNKNOWN, decode_models
+from rillwork.plans.records.model import LOG, UNKNOWN, decode_models, read_published
 from rillwork.streaming.job import Job, JobConfig
 from rillwork.streaming.topics import publish_json
 
@@ -26,7 +26,8 @@ def filter_records(
     job = Job(spark, source, config)
     passing = decode_models(job.read(LOG, streaming)).where(condition)
     written = job.publish(passing.select(*ENVELOPE, KEY, "payload"), OUTPUT)
-    return decode_models(written).select("seq", KEY, "name", "int_field", "double_field")
+    shown = ["name", "int_field", "double_field"]
+    return read_published(written, *shown).select("seq", KEY, *shown)
 
 
 def enrich_records(
@@ -69,7 +70,7 @@ def key_by_name(
     models = decode_models(job.read(LOG, streaming)).withColumnRenamed(KEY, "old_key")
     rekeyed = select_key(models, "name", fallback=UNKNOWN)
     written = job.publish(rekeyed.select(*ENVELOPE, KEY, "old_key", "payload"), OUTPUT)
-    return decode_models(written).select("seq", KEY, "old_key", "name")
+    return read_published(written, "name").select("seq", KEY, "old_key", "name")
 
 
 def name_words(records: DataFrame) -> DataFrame:

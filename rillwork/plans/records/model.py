@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillwork.sources.keyed_json import decode_fields
 
@@ -26,6 +27,12 @@ def with_known_enum(models: DataFrame) -> DataFrame:
     return models.withColumn("my_enum_field", F.when(enum.isin(*ENUM_CONSTANTS), enum))
 
 
+def read_published(records: DataFrame, *fields: str) -> DataFrame:
+    """Some fields of records that a job has checked and published. The other fields aren't converted."""
+    declared = StructType.fromDDL(SCHEMA)
+    return decode_fields(records, ", ".join(f"{name} {declared[name].dataType.simpleString()}" for name in fields))
+
+
 def decode_models(records: DataFrame) -> DataFrame:
     """The records whose payload fits the schema, with its fields as columns. Tombstones are skipped."""
     return with_known_enum(decode_fields(records, SCHEMA))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.text import matches
 from rillwork.operators.records import ENVELOPE, KEY, label_branches, merge, route
-from rillwork.plans.records.model import LOG, decode_models
+from rillwork.plans.records.model import LOG, decode_models, read_published
 from rillwork.streaming.job import Job, JobConfig
 from rillwork.streaming.topics import publish_routed
 
@@ -49,9 +49,10 @@ def merge_topics(
     streams = [job.stream(LOG).where(F.col("topic") == topic) for topic in topics]
     merged = decode_models(merge(*streams)).withColumnRenamed("topic", "source_topic")
     written = job.publish(merged.select(*ENVELOPE, "source_topic", KEY, "payload"), "output-topic")
-    return decode_models(written).select("seq", "source_topic", KEY, "name", "int_field", "double_field")
+    shown = ["name", "int_field", "double_field"]
+    return read_published(written, *shown).select("seq", "source_topic", KEY, *shown)
 
 
 def _deliver(job: Job, routed: DataFrame, name: str) -> DataFrame:
     written = publish_routed(job, routed.select(*ENVELOPE, "destination", KEY, "payload"), name)
-    return decode_models(written).select("seq", "destination", KEY, "name")
+    return read_published(written, "name").select("seq", "destination", KEY, "name")

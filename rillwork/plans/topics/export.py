@@ -37,7 +37,9 @@ def export_scores(
     job = Job(spark, source, config)
     scores = job.read("score_events").withColumn("created_at", F.unix_millis("record_ts"))
     valid = screen(scores, SCORE_RECORD.violation(), job.table("quarantine").replace, on_error)
-    return job.table("scores-avro", SCORE_RECORD.layout).replace(SCORE_RECORD.project(valid))
+    exported = job.table("scores-avro", SCORE_RECORD.layout)
+    exported.replace(SCORE_RECORD.project(valid))
+    return exported.read()
 
 
 def key_scores_by_player(

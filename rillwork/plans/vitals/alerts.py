@@ -16,6 +16,7 @@ from rillwork.sources.keyed_json import decode_fields, encode
 from rillwork.sources.tables import Layout, Table
 from rillwork.streaming import ordered
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
+from rillwork.streaming.joins import hold_for_partners
 
 _ALERT_SCHEMA = "heart_rate int, body_temp struct<timestamp:timestamp,temperature:double,unit:string>"
 
@@ -88,10 +89,10 @@ def monitor_patients(
         batch.table("pulse-counts").append(counts)
 
         count_expiry, fever_expiry = shift("last_beat_ts", count_waits), shift("temp_ts", fever_waits)
-        high_counts = ordered.hold_for_partners(
+        high_counts = hold_for_partners(
             rule.high_counts(counts), batch.buffer("high-counts"), "new_count", count_expiry, reading_clocks
         )
-        fevers = ordered.hold_for_partners(
+        fevers = hold_for_partners(
             rule.fevers(readings), batch.buffer("fevers"), "new_fever", fever_expiry, pulse_clocks
         )
         alerts = rule.pair(high_counts, fevers).where(F.col("new_count") | F.col("new_fever"))
@@ -124,8 +125,8 @@ def backfill_alerts(
     table = job.table("alerts-by-day", Layout(partition_by=("alert_date",)))
     redone = F.col("alert_date").between(first_day.isoformat(), last_day.isoformat())
     other_days = table.read().where(~redone) if table.exists() else None
-    stored = table.replace(merge(alerts.where(redone), other_days).hint("rebalance", "alert_date"))
-    return stored.select("patient_id", "window_start", "heart_rate", "temp_seq", "temp_ts", "temperature")
+    table.replace(merge(alerts.where(redone), other_days).hint("rebalance", "alert_date"))
+    return table.read().select("patient_id", "window_start", "heart_rate", "temp_seq", "temp_ts", "temperature")
 
 
 def _rejection() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import MINUTE, SECOND, interval_text, parse_instant, window_start
 from rillwork.operators.clock import PARTITION, Tumbling, partition_clocks, time_in_domain, with_event_time
-from rillwork.operators.records import require
+from rillwork.operators.records import computed_once, require
 from rillwork.operators.totals import Totals, count_rows, max_of, sum_of, total_by
 from rillwork.operators.windows import sessions
 from rillwork.sources.logs import read_log
@@ -26,8 +26,7 @@ def beat_totals() -> Totals:
 
 def with_device_time(records: DataFrame) -> DataFrame:
     """The records that name a patient and carry a well-formed time, with that time as ``event_ts``."""
-    # The generator keeps the null test from being pushed down with its own copy of the parsing.
-    parsed = require(records, "patient_id").withColumn("event_ts", F.explode(F.array(parse_instant("event_time"))))
+    parsed = computed_once(require(records, "patient_id"), "event_ts", parse_instant("event_time"))
     return require(parsed, "event_ts")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions import ColumnOrName, as_column
-from rillwork.operators.records import KEY, envelope_of
+from rillwork.operators.records import KEY, computed_once, envelope_of
 
 OK = "ok"
 TOMBSTONE = "tombstone"
@@ -33,12 +33,8 @@ def decode(records: DataFrame, schema: str, payload: str = "payload") -> DataFra
     absent, null or of their declared type; other fields are ignored. Anything else is ``corrupt``, even if
     some fields could be read. ``value`` is null unless the outcome is ``ok``.
     """
-    parsed = F.from_json(payload, f"{schema}, {_UNFIT} string", _READ_OPTIONS)
-    # Filters are pushed through a projection with a copy of its expressions, but not through a generator.
-    # Exploding a one-element array thus makes sure that each payload is parsed once.
-    records = records.withColumn("value", F.explode(F.array(parsed)))
-    fits = F.col("value").isNotNull() & F.col(f"value.{_UNFIT}").isNull()
-    return records.withColumns(
+    fits = _fits()
+    return _parse(records, schema, payload).withColumns(
         {
             "value": F.when(fits, F.col("value").dropFields(_UNFIT)),
             "outcome": F.when(fits, OK).when(F.col(payload).isNull(), TOMBSTONE).otherwise(CORRUPT),
@@ -53,7 +49,7 @@ def corruption() -> Column:
 
 def decode_fields(records: DataFrame, schema: str) -> DataFrame:
     """The records whose payload fits ``schema``, with its fields as further columns."""
-    return decode(records, schema).where(F.col("outcome") == OK).select(*records.columns, "value.*")
+    return _parse(records, schema, "payload").where(_fits()).select(*records.columns, "value.*").drop(_UNFIT)
 
 
 def to_payload(value: Column) -> Column:
@@ -72,3 +68,11 @@ def schema_of(rows: DataFrame, fields: Sequence[str]) -> str:
     """The schema under which a payload made of these columns is read back."""
     schema = rows.schema
     return ", ".join(f"`{name}` {schema[name].dataType.simpleString()}" for name in fields)
+
+
+def _parse(records: DataFrame, schema: str, payload: str) -> DataFrame:
+    return computed_once(records, "value", F.from_json(payload, f"{schema}, {_UNFIT} string", _READ_OPTIONS))
+
+
+def _fits() -> Column:
+    return F.col("value").isNotNull() & F.col(f"value.{_UNFIT}").isNull()

@@ -9,6 +9,7 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -37,6 +38,24 @@ class Layout:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class BatchScope:
+    """Ties tables to one micro-batch.
+
+    A table's write takes the batch's ``number`` and is skipped if it has happened before. Until then, reads show
+    the table as it was before the batch. A batch that is run again after a failure therefore sees the same state
+    and adds nothing twice.
+
+    Attributes:
+        submit: starts a write in the background. Reading a table waits for its write.
+        written: the folders made during this run of the job, which are the only ones it ever removes.
+    """
+
+    number: int
+    submit: Callable[[Callable[[], None]], Future]
+    written: set[str]
+
+
 class _Commit(NamedTuple):
     number: int
     is_base: bool
@@ -44,37 +63,23 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A folder of rows that can be appended to or replaced as a whole.
-
-    With ``commit``, the table is tied to one micro-batch: its write takes that number and is skipped if it
-    has happened before, and until then reads show the table as it was before that batch. A batch that is
-    run again after a failure therefore sees the same state and adds nothing twice. ``written`` collects the
-    folders made during one run, which are the only ones that the run ever removes.
-    """
+    """A folder of rows that can be appended to or replaced as a whole."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        layout: Layout = Layout(),
-        commit: int | None = None,
-        written: set[str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), scope: BatchScope | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.layout = layout
-        self._commit = commit
-        self._visible_through = None if commit is None else commit - 1
-        self._written = set() if written is None else written
+        self._scope = scope
+        self._visible_through = None if scope is None else scope.number - 1
+        self._pending: Future | None = None
 
     def append(self, rows: DataFrame) -> bool:
         """Add rows. Returns False if this micro-batch had added them already."""
         return self._write(rows, self._next_number(), is_base=False)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return the table read back."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
         self._write(rows, self._next_number(), is_base=True)
-        return self.read()
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows stored so far by ``change`` of them. Rows appended in the meantime stay."""
@@ -114,13 +119,15 @@ class Table:
         return sorted(commits)
 
     def _live_commits(self) -> list[_Commit]:
+        if self._pending is not None:
+            self._pending.result()
         limit = self._visible_through
         commits = [commit for commit in self._commits() if limit is None or commit.number <= limit]
         return commits[max((index for index, commit in enumerate(commits) if commit.is_base), default=0) :]
 
     def _next_number(self) -> int:
-        if self._commit is not None:
-            return self._commit
+        if self._scope is not None:
+            return self._scope.number
         return max((commit.number for commit in self._commits()), default=0) + 1
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
@@ -130,30 +137,36 @@ class Table:
         return reader.option("basePath", self.folder.path).load(paths).select(*schema.names)
 
     def _write(self, rows: DataFrame, number: int, is_base: bool) -> bool:
-        if self._commit is not None:
-            if self._visible_through == number:
-                raise RuntimeError(f"{self.folder.path} can be written only once per micro-batch")
-            self._visible_through = number
-            if self._commits(number):
-                return False
+        if self._scope is None:
+            self._commit(rows, number, is_base)
+            return True
+        if self._visible_through == number:
+            raise RuntimeError(f"{self.folder.path} can be written only once per micro-batch")
+        self._visible_through = number
+        if self._commits(number):
+            return False
+        self._pending = self._scope.submit(lambda: self._commit(rows, number, is_base))
+        return True
+
+    def _commit(self, rows: DataFrame, number: int, is_base: bool) -> None:
         folder = f"{_COMMIT}={number:012d}-{'base' if is_base else 'add'}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.save(f"{self.folder.path}/{folder}", partitionBy=list(self.layout.partition_by) or None)
         self.folder.create_text(f"{folder}/{_MARKER}", rows.schema.json())
-        self._written.add(folder)
-        if is_base and number > 2:
-            self._remove_own_superseded()
-        return True
+        if self._scope is not None:
+            self._scope.written.add(folder)
+            if is_base:
+                self._remove_superseded(self._scope.written)
 
-    def _remove_own_superseded(self) -> None:
+    def _remove_superseded(self, own: set[str]) -> None:
         """Free what this run wrote before the previous base, which stays for readers that are under way."""
         commits = self._commits()
         bases = [commit for commit in commits if commit.is_base]
         for commit in commits:
-            if len(bases) > 1 and commit < bases[-2] and commit.folder in self._written:
+            if len(bases) > 1 and commit < bases[-2] and commit.folder in own:
                 self.folder.remove(commit.folder)
-                self._written.remove(commit.folder)
+                own.remove(commit.folder)
 
 
 class KeyedTable(Table):
@@ -164,8 +177,15 @@ class KeyedTable(Table):
     the last write, and deletes are remembered, so that changes may come in any order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: str | None = None, **kwargs):
-        super().__init__(spark, path, **kwargs)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        version: str | None = None,
+        scope: BatchScope | None = None,
+    ):
+        super().__init__(spark, path, scope=scope)
         self.keys = list(keys)
         self.version = version
 

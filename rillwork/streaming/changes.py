@@ -70,22 +70,28 @@ def aggregate_changes(batch: MicroBatch, changes: DataFrame, groups: KeyedTable,
     groups.upsert(settled.withColumn("total", F.col("exact_part").cast("double") + F.col("remainder")))
 
 
-def refresh_foreign_key_join(
-    batch: MicroBatch,
-    children: KeyedTable,
-    parents: KeyedTable,
-    child_log: DataFrame,
-    parent_log: DataFrame,
-    view: KeyedTable,
+def foreign_key_join(
+    batch: MicroBatch, child_log: DataFrame, parent_log: DataFrame, parent_key: str, view: KeyedTable
 ) -> None:
-    """Update the inner join of two tables after a batch of each one's log has been applied to it.
+    """Keep ``view`` as the inner join of two tables, of which the children hold the parents' key as a value.
 
-    The children hold the parents' key as a value, and ``view`` is keyed like the children. Only children that
-    changed, or whose parent did, are joined again.
+    Each log has its key, ``seq``, ``tombstone`` and values of its own names. ``view`` is keyed like the children.
+    Only children that changed, or whose parent did, are joined again.
     """
-    (child_key,), (parent_key,) = children.keys, parents.keys
-    adopted = children.lookup(require(parent_log, parent_key), [parent_key])
-    touched = batch.keep(merge(require(child_log, child_key).select(child_key), adopted.select(child_key)).distinct())
-    current = batch.keep(children.lookup(touched))
-    joined = current.join(batch.keep(parents.lookup(current)), parent_key).withColumn(TOMBSTONE, F.lit(False))
-    view.upsert(touched.join(joined, child_key, "left").fillna(True, [TOMBSTONE]), deleted=TOMBSTONE)
+    (child_key,) = view.keys
+    children, parents = batch.store("children", [child_key]), batch.store("parents", [parent_key])
+    apply_updates(parent_log, parents, parent_log.drop(parent_key, "seq", TOMBSTONE).columns)
+
+    affected = changed = batch.keep(tables.latest(require(child_log, child_key), [child_key]).drop("seq"))
+    of_changed_parents = children.lookup(require(parent_log, parent_key), [parent_key])
+    children.upsert(changed, deleted=TOMBSTONE)
+    if of_changed_parents is None:
+        their_parents = parents.read()
+    else:
+        unchanged = of_changed_parents.join(changed, child_key, "left_anti").withColumn(TOMBSTONE, F.lit(False))
+        affected = batch.keep(merge(changed, unchanged))
+        their_parents = batch.keep(parents.lookup(affected))
+
+    joined = affected.join(their_parents.withColumn("_has_parent", F.lit(True)), parent_key, "left")
+    gone = F.col(TOMBSTONE) | F.col("_has_parent").isNull()
+    view.upsert(joined.withColumn(TOMBSTONE, gone).drop("_has_parent"), deleted=TOMBSTONE)

@@ -2,7 +2,7 @@
 
 A streaming job takes one of three forms, and each is exactly-once across stops and failures:
 
-* :meth:`Job.publish` appends a stateless stream or a stream-stream join through Spark's file sink.
+* :meth:`Job.publish` appends a stream through Spark's file sink.
 * :meth:`Job.upsert` keeps a table current from a streaming aggregate, whose state Spark holds.
 * :meth:`Job.each_batch` runs batch operators on each micro-batch, with state in tables. It serves what needs
   one output per record in a stated order, which Spark's keyed state could give only by sending each key to
@@ -11,10 +11,13 @@ A streaming job takes one of three forms, and each is exactly-once across stops
 
 import threading
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import timedelta
 
+from pyspark import inheritable_thread_target
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,16 +28,13 @@ from rillwork.operators.records import merge
 from rillwork.session import cached, default_settings, new_workspace
 from rillwork.sources.files import Folder
 from rillwork.sources.logs import read_log, replay, stream_log
-from rillwork.sources.tables import KeyedTable, Layout, Table
+from rillwork.sources.tables import BatchScope, KeyedTable, Layout, Table
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 _QUERY_SETTINGS = {
     # State lives on disk, and a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Joined streams share one clock, so an idle side doesn't hold back the other's results.
-    "spark.sql.streaming.multipleWatermarkPolicy": "max",
     # Small cached results are coalesced, which keeps a small batch from writing many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -45,6 +45,7 @@ _MOUNTED_STATE_SETTINGS = {
     ),
 }
 _POLL_SECONDS = 0.5
+_PARALLEL_WRITES = 4
 # A query copies the session's settings as it starts, so jobs in other threads must not undo them meanwhile.
 _STARTING = threading.Lock()
 
@@ -81,8 +82,6 @@ class Job:
         self.spark = spark
         self.source = source
         self.config = config or JobConfig.under(new_workspace(spark))
-        self._queries: list[StreamingQuery] = []
-        self._failure: Exception | None = None
 
     def read(self, log: str, streaming: bool = False) -> DataFrame:
         """A log as a table, or on request as a stream."""
@@ -103,20 +102,24 @@ class Job:
     def publish(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write an output and return it read back. A stream is appended; a table replaces the last run's."""
         if not rows.isStreaming:
-            return self.table(name, Layout(tuple(partition_by))).replace(rows)
-        self.publish_alongside(rows, name, partition_by)
-        self._wait()
-        return self.spark.read.schema(_plain_schema(rows)).parquet(f"{self.config.output}/{name}")
-
-    def publish_alongside(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Start appending a second stream, which runs and ends together with the job's main query."""
-        writer = stream.writeStream.format("parquet").option("path", f"{self.config.output}/{name}")
-        self._start(writer.partitionBy(*partition_by) if partition_by else writer, name)
+            table = self.table(name, Layout(tuple(partition_by)))
+            table.replace(rows)
+            return table.read()
+        path = f"{self.config.output}/{name}"
+        writer = rows.writeStream.format("parquet").option("path", path)
+        self.deliver(writer.partitionBy(*partition_by) if partition_by else writer, name)
+        return self.spark.read.schema(_plain_schema(rows)).parquet(path)
 
     def deliver(self, writer: DataStreamWriter, name: str) -> None:
         """Run a stream into a sink of the caller's own, such as a broker or the console."""
-        self._start(writer, name)
-        self._wait()
+        query = self._start(writer, name)
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                if self.config.stop.is_set():
+                    _finish_current_batch(query)
+                    break
+        finally:
+            query.stop()
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a table current with the changed rows of a streaming aggregate, and return it read back."""
@@ -147,22 +150,26 @@ class Job:
 
     def _run_batches(self, stream: DataFrame, name: str, step: Callable[["MicroBatch"], None], mode: str) -> None:
         written: set[str] = set()
+        failures: list[Exception] = []
 
         def process(rows: DataFrame, batch_id: int) -> None:
             try:
-                with ExitStack() as caches:
-                    step(MicroBatch(rows, self.config, batch_id + 1, written, caches))
+                MicroBatch(rows, self.config, batch_id + 1, written).run(step)
             except Exception as error:
-                self._failure = error
+                failures.append(error)
                 raise
 
-        self._start(stream.writeStream.outputMode(mode).foreachBatch(process), name)
-        self._wait()
+        try:
+            self.deliver(stream.writeStream.outputMode(mode).foreachBatch(process), name)
+        except StreamingQueryException as error:
+            if failures:
+                raise failures[0] from error
+            raise
         if not Folder(self.spark, self.config.output).exists(name):
             # No input has come yet. An empty batch leaves the job's tables in place, with their schemas.
             process(self.spark.createDataFrame([], _plain_schema(stream)), -1)
 
-    def _start(self, writer: DataStreamWriter, name: str) -> None:
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         checkpoint = Folder(self.spark, f"{self.config.state}/checkpoints/{name}")
         if not checkpoint.exists() and Folder(self.spark, self.config.output).exists(name):
             raise ValueError(f"{self.config.output}/{name} was written with other state than {self.config.state}")
@@ -172,35 +179,34 @@ class Job:
             writer = writer.trigger(processingTime=interval_text(self.config.follow))
         settings = _QUERY_SETTINGS | (_MOUNTED_STATE_SETTINGS if checkpoint.is_local else {})
         with _STARTING, default_settings(self.spark, settings):
-            self._queries.append(writer.option("checkpointLocation", checkpoint.path).start())
-
-    def _wait(self) -> None:
-        """Wait until all queries have ended, one has failed or a stop is asked for; then stop them all."""
-        try:
-            while not self.config.stop.is_set():
-                if all([query.awaitTermination(_POLL_SECONDS) for query in self._queries]):
-                    return
-            for query in self._queries:
-                _finish_current_batch(query)
-        except Exception as error:
-            if self._failure is not None:
-                raise self._failure from error
-            raise
-        finally:
-            for query in self._queries:
-                query.stop()
-            self._queries.clear()
+            return writer.option("checkpointLocation", checkpoint.path).start()
 
 
 class MicroBatch:
-    """One micro-batch's ``rows``, and the job's tables as that batch must see them."""
+    """One micro-batch's ``rows``, and the job's tables as that batch must see them.
+
+    Writes to different tables run side by side, so the small ones don't leave the cluster idle.
+    """
 
-    def __init__(self, rows: DataFrame, config: JobConfig, commit: int, written: set[str], caches: ExitStack):
+    def __init__(self, rows: DataFrame, config: JobConfig, number: int, written: set[str]):
         self.rows = rows
         self._spark = rows.sparkSession
         self._config = config
-        self._pinned = {"commit": commit, "written": written}
-        self._caches = caches
+        self._scope = BatchScope(number, self._submit, written)
+        self._caches = ExitStack()
+        self._writers = ThreadPoolExecutor(_PARALLEL_WRITES)
+        self._writes: list[Future] = []
+
+    def run(self, step: Callable[["MicroBatch"], None]) -> None:
+        """Run a step, and return once all that it writes is committed."""
+        with self._caches, self._writers:
+            step(self)
+            for write in self._writes:
+                write.result()
+
+    def _submit(self, write: Callable[[], None]) -> Future:
+        self._writes.append(self._writers.submit(inheritable_thread_target(self._spark)(write)))
+        return self._writes[-1]
 
     def input(self, name: str) -> DataFrame:
         """The rows of one of several named streams."""
@@ -212,19 +218,19 @@ class MicroBatch:
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         """An output table."""
-        return Table(self._spark, f"{self._config.output}/{name}", layout, **self._pinned)
+        return Table(self._spark, f"{self._config.output}/{name}", layout, scope=self._scope)
 
     def keyed_table(self, name: str, keys: Sequence[str], version: str | None = None) -> KeyedTable:
         """An output table with one row per key."""
-        return KeyedTable(self._spark, f"{self._config.output}/{name}", keys, version, **self._pinned)
+        return KeyedTable(self._spark, f"{self._config.output}/{name}", keys, version, scope=self._scope)
 
     def buffer(self, name: str) -> Table:
         """Short-lived working state, which each batch replaces by what is still needed."""
-        return Table(self._spark, f"{self._config.state}/{name}", **self._pinned)
+        return Table(self._spark, f"{self._config.state}/{name}", scope=self._scope)
 
     def store(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """Long-lived working state, of which each batch changes only its own keys."""
-        return KeyedTable(self._spark, f"{self._config.state}/{name}", keys, **self._pinned)
+        return KeyedTable(self._spark, f"{self._config.state}/{name}", keys, scope=self._scope)
 
 
 def _finish_current_batch(query: StreamingQuery) -> None:

@@ -8,7 +8,7 @@ doesn't depend on how the stream is cut.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions import ColumnOrName
@@ -89,7 +89,8 @@ def closed_windows(
     if waiting is not None:
         parts = merge(waiting.withColumn("_is_new", F.lit(False)), results.withColumn("_is_new", F.lit(True)))
         results = combine_by(parts, keys, totals, ["_is_new"])
-    return buffer.replace(windows.mark_closed(results, clocks.read())).where("closed").drop("closed")
+    buffer.replace(windows.mark_closed(results, clocks.read()))
+    return buffer.read().where("closed").drop("closed")
 
 
 def released_updates(
@@ -99,22 +100,8 @@ def released_updates(
     clocks, buffer = batch.buffer("clocks"), batch.buffer("waiting-updates")
     arrived = suppress.single_entries(advance_clocks(updates, clocks), key, values, limit)
     entries = batch.keep(merge(arrived, _unfinished(buffer, "released")))
-    return buffer.replace(suppress.coalesce_entries(entries, key, limit, clocks.read())).where("released")
-
-
-def hold_for_partners(
-    rows: DataFrame, buffer: Table, is_new: str, until: Column, partner_clocks: Table
-) -> DataFrame:
-    """One side of a join: this batch's rows, flagged ``is_new``, and the earlier ones that still wait.
-
-    A row waits in ``buffer`` until the clocks of all partitions of the other side have passed ``until``.
-    """
-    waiting = _unfinished(buffer, "expired")
-    if waiting is not None:
-        waiting = waiting.withColumn(is_new, F.lit(False))
-    slowest = partner_clocks.read().agg(F.min("stream_time")).scalar()
-    side = merge(rows.withColumn(is_new, F.lit(True)), waiting)
-    return buffer.replace(side.withColumn("expired", F.coalesce(slowest > until, F.lit(False)))).drop("expired")
+    buffer.replace(suppress.coalesce_entries(entries, key, limit, clocks.read()))
+    return buffer.read().where("released")
 
 
 def _unfinished(buffer: Table, finished: str) -> DataFrame | None:

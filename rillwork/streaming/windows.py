@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import MICROSECOND, shift
+from rillwork.functions.times import shift
 from rillwork.operators.records import merge
 from rillwork.operators.totals import Totals, combine_by, total_by
 from rillwork.operators.windows import merge_sessions, session_pieces, sliding_totals
@@ -53,5 +53,5 @@ def trailing_totals(
     instants = batch.keep(combine_by(merge(total_by(rows, groups, totals), recent.read_if_written()), groups, totals))
     newest = instants.agg(F.max(time)).scalar()
     recent.replace(instants.where(F.col(time) >= shift(newest, -span)))
-    windows = batch.keep(sliding_totals(instants, keys, time, totals, -span, -MICROSECOND))
+    windows = batch.keep(sliding_totals(instants, keys, time, totals, span, trailing=True))
     return rows.join(windows, groups)
