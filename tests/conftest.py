@@ -5,7 +5,7 @@ import pytest
 from rillwork.session import default_settings, get_session
 from rillwork.streaming.job import JobConfig
 from tests.odd_logs import write_odd_logs
-from tests.support import TINY_LIMITS, Source
+from tests.support import TINY_LIMITS, Source, query_logs, rows_of, write_lines
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,21 @@ def odd_logs(tmp_path_factory):
     return source.path
 
 
+@pytest.fixture(scope="session")
+def empty_logs(tmp_path_factory):
+    return Source(tmp_path_factory.mktemp("empty")).path
+
+
+@pytest.fixture(scope="session")
+def sample_files(sample_logs, tmp_path_factory):
+    """The sample lines as numbered text files."""
+    folder = tmp_path_factory.mktemp("files")
+    statement = "SELECT topic, list(seq || chr(9) || line) FROM topic_lines GROUP BY topic"
+    for topic, lines in rows_of(query_logs(sample_logs, statement)):
+        write_lines(folder, topic, lines)
+    return str(folder)
+
+
 @pytest.fixture
 def source(tmp_path):
     """An empty source to which a test appends records."""

@@ -10,15 +10,18 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.operators.slicing import SLICE_ROWS_SETTING
 from rillwork.plans.expected import expected_sql
+from rillwork.sources.lines import LineFormat
 from rillwork.sources.logs import log_path
 from rillwork.sources.schemas import SCHEMAS
-from rillwork.sources.tables import COMPACT_EVERY_SETTING
+from rillwork.sources.tables import COMPACT_EVERY_SETTING, KeyedTable, Table
+from rillwork.streaming.job import JobConfig
 
 START = datetime(2025, 3, 4)
+NUMBERED = LineFormat(numbered=True)
 
 # Settings under which small inputs take the paths of large ones: groups are sliced and tables compacted.
 TINY_LIMITS = {SLICE_ROWS_SETTING: "8", COMPACT_EVERY_SETTING: "2"}
@@ -67,6 +70,19 @@ class Source:
         os.utime(path, (self._modified, self._modified))
 
 
+def write_lines(folder: Path, topic: str, lines: list[str]) -> None:
+    """Add a text file to a topic's folder, named so that it sorts after those already there."""
+    target = folder / f"topic={topic}"
+    target.mkdir(parents=True, exist_ok=True)
+    (target / f"{len(list(target.iterdir())):03d}.txt").write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def output_of(spark: SparkSession, config: JobConfig, name: str, keys: list[str] | None = None) -> DataFrame:
+    """One of a job's output tables."""
+    path = f"{config.output}/{name}"
+    return (KeyedTable(spark, path, keys) if keys else Table(spark, path)).read()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result as sorted tuples, with times as plain UTC and structs as tuples."""
     if isinstance(result, DataFrame):

@@ -8,7 +8,7 @@ import pytest
 from rillwork.sources.logs import replay
 from rillwork.streaming.job import JobConfig
 from tests.catalog import CASES
-from tests.support import TINY_LIMITS, Source
+from tests.support import TINY_LIMITS
 
 
 def in_one_run(spark, case, stored, folder):
@@ -43,11 +43,6 @@ def start_jobs(request, spark, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def empty_logs(tmp_path_factory):
-    return Source(tmp_path_factory.mktemp("empty")).path
-
-
 @pytest.fixture(scope="module")
 def sample_results(start_jobs, sample_logs):
     return start_jobs(test_sample_logs, in_one_run, sample_logs)
