@@ -5,12 +5,12 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import micros
 from rillwork.operators.clock import PARTITION
-from rillwork.operators.records import require
+from rillwork.operators.records import merge, require
 from rillwork.operators.slicing import SLICE, slice_long_groups
 
 # Times are epoch microseconds here. This one lies before every clock and every due time.
@@ -39,19 +39,18 @@ def coalesce_entries(entries: DataFrame, key: str, limit: timedelta, clocks: Dat
 
     Which update opens an entry depends on the one that opened the entry before, a chain that no window
     function can follow. So a small loop follows it over sorted rows. Long groups are sliced, and each slice
-    is told the due time that is pending where it begins.
+    opens with a row for the entry that is pending where it begins.
     """
     groups = [PARTITION, key]
     slices = slice_long_groups(entries, groups, ["first_seq"])
-    work, pending = entries, F.lit(_NEVER)
+    work = entries
     if slices is not None:
         work = slices.assign(entries)
-        # One row per slice, and the number of slices is capped.
-        work = work.join(F.broadcast(_pending_at_slices(work, groups, limit)), [*groups, SLICE], "left")
-        groups, pending = [*groups, SLICE], F.coalesce("_pending", pending)
+        work = merge(work, _pending_at_slices(work, groups, limit), fill=True)
+        groups.append(SLICE)
 
-    work = _sorted_with_pending(work, groups, "first_seq", pending)
-    chained = work.mapInArrow(_adopt_due_times, work.schema)
+    work = _sorted_by_group(work, groups, "first_seq")
+    chained = require(work.mapInArrow(_adopt_due_times, work.schema), "first_seq")
     # A due time identifies an entry, except for updates that were due on arrival: each of those leaves alone.
     alone = F.when(F.col("arrival") >= F.col("due"), F.col("first_seq")).alias("_alone")
     merged = chained.groupBy(PARTITION, key, "due", alone).agg(
@@ -65,10 +64,10 @@ def coalesce_entries(entries: DataFrame, key: str, limit: timedelta, clocks: Dat
     return merged.join(clocks, PARTITION).select(*entries.columns, released.alias("released"))
 
 
-def _sorted_with_pending(rows: DataFrame, groups: Sequence[str], order: str, pending: Column) -> DataFrame:
-    """Rows sorted by group and order, with ``_pending`` set on the first row of each group only."""
+def _sorted_by_group(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Rows sorted by group and order, with ``_begins`` true on the first row of each group."""
     begins = F.row_number().over(Window.partitionBy(*groups).orderBy(order)) == 1
-    return rows.withColumn("_pending", F.when(begins, pending)).sortWithinPartitions(*groups, order)
+    return rows.withColumn("_begins", begins).sortWithinPartitions(*groups, order)
 
 
 def _adopt_due_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,17 +75,15 @@ def _adopt_due_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     pending = _NEVER
     for batch in batches:
         adopted = []
-        for reset, arrival, due in zip(*[batch[name].to_pylist() for name in ("_pending", "arrival", "due")]):
-            if reset is not None:
-                pending = reset
-            if arrival >= pending:
+        for begins, arrival, due in zip(*[batch[name].to_pylist() for name in ("_begins", "arrival", "due")]):
+            if begins or arrival >= pending:
                 pending = due
             adopted.append(pending)
         yield batch.set_column(batch.schema.get_field_index("due"), "due", pa.array(adopted, pa.int64()))
 
 
 def _pending_at_slices(work: DataFrame, groups: Sequence[str], limit: timedelta) -> DataFrame:
-    """The due time that is ``_pending`` where each slice begins.
+    """For each slice, an opening row with the ``due`` time that is pending where it begins.
 
     In parallel, every slice is reduced to a step function from the due time pending before it to the one
     pending after it. Only those functions are then applied one after another.
@@ -95,8 +92,8 @@ def _pending_at_slices(work: DataFrame, groups: Sequence[str], limit: timedelta)
     no_steps = F.lit(None).cast("array<bigint>")
     schema = sliced.select(*groups, SLICE, no_steps.alias("_bounds"), no_steps.alias("_exits")).schema
     steps = sliced.groupBy(*groups, SLICE).applyInArrow(lambda rows: _step_function(rows, micros(limit)), schema)
-    steps = _sorted_with_pending(steps, groups, SLICE, F.lit(_NEVER))
-    return steps.mapInArrow(_apply_step_functions, steps.drop("_bounds", "_exits").schema)
+    pending = _sorted_by_group(steps, groups, SLICE).mapInArrow(_apply_steps, sliced.select(*groups, SLICE, "due").schema)
+    return pending.withColumn("arrival", F.lit(_NEVER))
 
 
 def _step_function(rows: pa.Table, limit: int) -> pa.Table:
@@ -117,16 +114,16 @@ def _step_function(rows: pa.Table, limit: int) -> pa.Table:
     return with_bounds.append_column("_exits", pa.array([due[last_opener[first_opener]]]))
 
 
-def _apply_step_functions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _apply_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = _NEVER
     for batch in batches:
         at_start = []
-        for reset, bounds, exits in zip(batch["_pending"].to_pylist(), batch["_bounds"], batch["_exits"]):
-            if reset is not None:
-                pending = reset
+        for begins, bounds, exits in zip(batch["_begins"].to_pylist(), batch["_bounds"], batch["_exits"]):
+            if begins:
+                pending = _NEVER
             at_start.append(pending)
             step = np.searchsorted(bounds.values.to_numpy(), pending)
             if step < len(exits):
                 pending = exits[step].as_py()
-        identity = batch.drop_columns(["_bounds", "_exits", "_pending"])
-        yield identity.append_column("_pending", pa.array(at_start, pa.int64()))
+        identity = batch.drop_columns(["_bounds", "_exits", "_begins"])
+        yield identity.append_column("due", pa.array(at_start, pa.int64()))

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.operators.totals import count_rows, running
+from rillwork.sources.files import Folder
 from rillwork.sources.keyed_json import decode
+from rillwork.sources.schemas import SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,9 @@ class LineFormat:
 
     def read(self, spark: SparkSession, source: str, *topics: str) -> DataFrame:
         """``seq``, ``topic`` and ``line`` of the given topics' files."""
+        folder = Folder(spark, source)
+        if folder.exists() and not folder.glob("topic=*"):
+            return spark.createDataFrame([], SCHEMAS["topic_lines"])
         return self.number(self._load(spark.read, source).where(F.col("topic").isin(*topics)))
 
     def stream(self, spark: SparkSession, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import os
 import time
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -58,16 +59,29 @@ class Source:
             Path(log_path(self.path, log)).mkdir(parents=True)
 
     def append(self, log: str, records: list[dict]) -> None:
-        schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[log].split(", "))])
         defaults = {"log_partition": 0, "record_ts": START, "tombstone": False, "topic": "input-topic-1"}
         first = self._counts[log] + 1
         rows = [{**defaults, "seq": seq, **record} for seq, record in enumerate(records, first)]
         self._counts[log] += len(rows)
         self._modified += 1
-        path = f"{log_path(self.path, log)}/{self._modified:.0f}.parquet"
+        hidden = Path(log_path(self.path, log), "_incomplete")
         # Reversed, because the order of rows in a file must mean nothing.
-        pq.write_table(pa.Table.from_pylist(rows[::-1], schema), path)
-        os.utime(path, (self._modified, self._modified))
+        pq.write_table(pa.Table.from_pylist(rows[::-1], _arrow_schema(SCHEMAS[log])), hidden)
+        os.utime(hidden, (self._modified, self._modified))
+        hidden.rename(hidden.with_name(f"{self._modified:.0f}.parquet"))
+
+
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of flat rows, in reverse order. Times are taken as UTC."""
+    columns = _arrow_schema(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows[::-1]], columns))
+
+
+def wait_until(condition: Callable[[], bool]) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
 
 
 def write_lines(folder: Path, topic: str, lines: list[str]) -> None:
@@ -124,6 +138,10 @@ def assert_matches_sql(result: DataFrame, source: str, name: str, may_be_empty:
     assert_same_rows(rows_of(actual), rows_of(wanted))
 
 
+def _arrow_schema(schema: str) -> pa.Schema:
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
+
+
 def _kind(data_type: pa.DataType) -> object:
     if pa.types.is_list(data_type):
         return [_kind(data_type.value_type)]
