@@ -4,10 +4,11 @@ Spark's watermark is global and moves between micro-batches, so what it drops de
 This clock moves with every record, so a backfill and a live job agree on which records were late.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions import ColumnOrName, as_column
@@ -112,3 +113,38 @@ class Tumbling:
             "out_of_order": F.col("stream_time") > as_column(time),
         }
         return first_match(verdicts, "in_order")
+
+
+def closing_points(records: DataFrame, size: timedelta, graces: Mapping[str, timedelta]) -> DataFrame:
+    """Where in its log each tumbling window of ``record_ts`` closes, under each of several named grace periods.
+
+    There is a row for each partition and ``window_start`` that has records. A grace period's column holds the
+    ``seq`` of the first record whose time is that long past the window's end, or null while the window is open.
+
+    These points tell late records from timely ones as exactly as :func:`with_stream_time` does, but the log needs
+    no sorting for it. Each task reduces its records to a row per window, so what is shuffled depends only on
+    the span of time.
+    """
+
+    def mark(grace: str | None, lag: timedelta) -> Column:
+        start = window_start(shift("record_ts", -lag), size)
+        return F.struct(F.lit(grace).cast("string").alias("_grace"), start.alias("window_start"))
+
+    # A record marks its own window, and for each grace period the latest window that it closes.
+    marks = [mark(None, timedelta(0)), *[mark(name, size + grace) for name, grace in graces.items()]]
+    marked = records.select(PARTITION, "seq", F.inline(F.array(*marks)))
+    firsts = [F.min(F.when(F.col("_grace") == name, F.col("seq"))).alias(name) for name in graces]
+    newest_first = Window.partitionBy(PARTITION).orderBy(F.desc("window_start"))
+    this_or_later = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = marked.groupBy(PARTITION, "window_start").agg(*firsts)
+    return points.withColumns({name: F.min(name).over(this_or_later) for name in graces})
+
+
+def with_closing_points(records: DataFrame, size: timedelta, points: DataFrame) -> DataFrame:
+    """Add each record's ``window_start`` and that window's :func:`closing_points`, which should be stored."""
+    return Tumbling(size).assign(records).join(points, [PARTITION, "window_start"])
+
+
+def came_after(closing_point: str) -> Column:
+    """Whether a record of :func:`with_closing_points` found its window closed."""
+    return F.coalesce(F.col("seq") > F.col(closing_point), F.lit(False))

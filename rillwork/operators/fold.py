@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions import ColumnOrName, as_column
 from rillwork.operators.records import merge
-from rillwork.operators.slicing import SLICE, slice_long_groups
+from rillwork.operators.slicing import BEGINS, SLICE, slice_long_groups, sorted_by_group
 
 
 @dataclass(frozen=True)
@@ -54,24 +54,40 @@ def fold_by_key(
 
 def _fold_groups(work: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
     """Fold rows that hold either a ``_value`` or, in ``_folded``, the state of a whole run of values."""
-    ordered = work.repartition(*keys).sortWithinPartitions(*keys, *order)
-    ordered = ordered.select(F.struct(*keys).alias("_group"), "_folded", "_value")
-    folded = ordered.mapInArrow(lambda batches: _fold_sorted(batches, fold), ordered.drop("_value").schema)
-    return folded.select("_group.*", "_folded")
+    ordered = sorted_by_group(work, keys, order).select(*keys, "_folded", "_value", BEGINS)
+    return ordered.mapInArrow(lambda batches: _fold_sorted(batches, fold), ordered.select(*keys, "_folded").schema)
 
 
 def _fold_sorted(batches: Iterator[pa.RecordBatch], fold: Fold) -> Iterator[pa.RecordBatch]:
-    current = state = schema = None
+    """Fold sorted rows a batch at a time. A batch's last group stays open, since the next batch may continue it."""
+    groups, states = None, []
     for batch in batches:
-        schema = batch.drop_columns("_value").schema
-        finished = []
-        for group, folded, value in zip(*[column.to_pylist() for column in batch.columns]):
-            if group != current:
-                if current is not None:
-                    finished.append({"_group": current, "_folded": {"state": state}})
-                current, state = group, folded["state"] if folded else fold.step(fold.start(), value)
+        state_field = batch.schema.field("_folded")
+        begun = batch.drop_columns(["_folded", "_value", BEGINS]).filter(batch[BEGINS])
+        groups = begun if groups is None else pa.concat_batches([groups, begun])
+        for begins, folded, value in zip(*[_to_python(batch[name]) for name in (BEGINS, "_folded", "_value")]):
+            if begins:
+                states.append(folded["state"] if folded else fold.step(fold.start(), value))
             else:
-                state = fold.merge(state, folded["state"]) if folded else fold.step(state, value)
-        yield pa.RecordBatch.from_pylist(finished, schema)
-    if current is not None:
-        yield pa.RecordBatch.from_pylist([{"_group": current, "_folded": {"state": state}}], schema)
+                states[-1] = fold.merge(states[-1], folded["state"]) if folded else fold.step(states[-1], value)
+        yield _with_states(groups[:-1], states[:-1], state_field)
+        groups, states = groups[-1:], states[-1:]
+    if states:
+        yield _with_states(groups, states, state_field)
+
+
+def _with_states(groups: pa.RecordBatch, states: list, state_field: pa.Field) -> pa.RecordBatch:
+    return groups.append_column(state_field, pa.array([{"state": state} for state in states], state_field.type))
+
+
+def _to_python(values: pa.Array) -> list:
+    """Like ``to_pylist``, which is many times slower for numbers and for structs of them."""
+    kind = values.type
+    if values.null_count:
+        return [None] * len(values) if values.null_count == len(values) else values.to_pylist()
+    if pa.types.is_struct(kind) and kind.num_fields:
+        names = kind.names
+        return [dict(zip(names, fields)) for fields in zip(*map(_to_python, values.flatten()))]
+    if pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_boolean(kind):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    return values.to_pylist()

@@ -2,14 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import floor_to
-from rillwork.functions.times import micros
+from rillwork.functions.times import micros, shift
 from rillwork.operators.records import merge
 
+_JOIN_TYPES = ("inner", "left", "outer", "semi", "anti")
+
 
 @dataclass(frozen=True)
 class JoinRange:
@@ -47,30 +50,35 @@ def interval_join(
 ) -> DataFrame:
     """Pair the events of equal ``key`` whose times lie ``within`` the range. Other column names must differ.
 
-    A ``left`` join adds the left events without a partner, and an ``outer`` join those of both sides.
+    A ``left`` join adds the left events without a partner, and an ``outer`` join those of both sides. A ``semi``
+    or ``anti`` join forms no pairs, and gives the left events with or without a partner.
+
     The join key includes a time bucket, so a hot key spreads over many tasks and each event is compared
-    only with its neighbours in time.
+    only with its neighbours in time. Inner, left and semi joins also take two streams with watermarks on
+    their times, and Spark then keeps each event in its state until the watermark has passed its range.
     """
-    if how not in ("inner", "left", "outer"):
-        raise ValueError(f"how must be inner, left or outer, got {how!r}")
-    pairs = _probe(left, right, key, left_time, right_time, within, "inner" if how == "inner" else "left")
-    if how != "outer":
-        return pairs
-    # A right event is copied into two buckets and may miss in one, so its misses need a probe of their own.
-    mirrored = _probe(right, left.select(key, left_time), key, right_time, left_time, within.mirrored(), "left")
-    return merge(pairs, mirrored.where(F.col(left_time).isNull()), fill=True)
-
-
-def _probe(
-    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, within: JoinRange, how: str
-) -> DataFrame:
-    columns = [*left.columns, *[name for name in right.columns if name != key]]
-    before, after = micros(within.before), micros(within.after)
-    width = 2 * (before + after) + 1
-    at, earliest, last = F.col("_at"), F.col("_earliest"), F.col("_last")
-    left = left.withColumn("_at", F.unix_micros(left_time)).withColumn("_bucket", floor_to(at, width))
-    partners = {"_earliest": F.unix_micros(right_time) - after, "_last": F.unix_micros(right_time) + before}
-    reachable = F.sequence(floor_to(earliest, width), floor_to(last, width), F.lit(width))
-    right = right.withColumnRenamed(key, "_key").withColumns(partners).withColumn("_reach", F.explode(reachable))
-    condition = (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_reach")) & at.between(earliest, last)
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"how must be one of {', '.join(_JOIN_TYPES)}, got {how!r}")
+    if how == "outer":
+        # A right event is copied into two buckets and may miss in one, so its misses need a join of their own.
+        pairs = interval_join(left, right, key, left_time, right_time, within, "left")
+        misses = interval_join(right, left, key, right_time, left_time, within.mirrored(), "anti")
+        return merge(pairs, misses, fill=True)
+
+    columns = left.columns if how in ("semi", "anti") else [*left.columns, *right.drop(key).columns]
+    width = 2 * micros(within.before + within.after) + 1
+    left = left.withColumn("_bucket", floor_to(F.unix_micros(left_time), width))
+    first, last = (floor_to(F.unix_micros(right_time) + micros(lag), width) for lag in (-within.after, within.before))
+    right = right.withColumnRenamed(key, "_key").withColumn("_reach", F.explode(F.sequence(first, last, F.lit(width))))
+    plus = _plus_interval if left.isStreaming else shift
+    in_range = F.col(right_time).between(plus(left_time, -within.before), plus(left_time, within.after))
+    condition = (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_reach")) & in_range
     return left.join(right, condition, how).select(*columns)
+
+
+def _plus_interval(time: str, duration: timedelta) -> Column:
+    """A shifted time in the form from which Spark derives how long a stream's events must stay in its state.
+
+    The interval is all seconds, since Spark would add days by the calendar of the session's time zone.
+    """
+    return F.col(time) + F.make_interval(secs=F.lit(Decimal(micros(duration)).scaleb(-6)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import stable_uniform
 from rillwork.functions.text import hashtags, tokens
 from rillwork.operators.classifier import TextClassifier
+from rillwork.operators.records import computed_once
 
 # Takes the text, its language and the target language. The text is null where nothing is to be translated.
 Translator = Callable[[Column, Column, str], Column]
@@ -38,19 +39,27 @@ def model_extractor(classifier: TextClassifier, positive: str, names: Sequence[s
     is how firm that view is. Its salience is its entity's share of the text's mentions.
     """
 
+    def describe(index: Column) -> Column:
+        entity, first = F.get("_tokens", index), F.greatest(index - reach, F.lit(0))
+        context = F.array_join(F.slice("_tokens", first + 1, index + reach - first + 1), " ")
+        salience = 1 - F.size(F.array_remove("_mentions", entity)) / F.size("_mentions")
+        return F.struct(
+            index.alias("token_index"), entity.alias("entity"), context.alias("_context"), salience.alias("salience")
+        )
+
     def extract(rows: DataFrame) -> DataFrame:
+        # Mentions are picked while a text is still one row, so a long text isn't copied for each of its tokens.
         known = F.array_union(hashtags("text"), F.lit(list(names)))
-        split = rows.withColumns({"_tokens": tokens("text"), "_known": known})
-        named = split.withColumn("_mentions", F.filter("_tokens", lambda token: F.array_contains("_known", token)))
-        mentions = named.select("*", F.posexplode("_tokens").alias("token_index", "entity"))
-        mentions = mentions.where(F.array_contains("_known", F.col("entity")))
+        places = F.transform("_tokens", lambda token, index: F.when(F.array_contains("_known", token), index))
+        split = computed_once(computed_once(rows, "_tokens", tokens("text")), "_known", known)
+        placed = computed_once(split, "_places", F.array_compact(places))
+        named = computed_once(placed, "_mentions", F.transform("_places", lambda index: F.get("_tokens", index)))
+        mentions = named.select(*rows.columns, F.inline(F.transform("_places", describe)))
 
-        first, last = F.greatest(F.col("token_index") - reach, F.lit(0)), F.col("token_index") + reach
-        context = F.array_join(F.slice("_tokens", first + 1, last - first + 1), " ")
         score = 2 * classifier.chance_of(positive) - 1
-        salience = 1 - F.size(F.array_remove("_mentions", F.col("entity"))) / F.size("_mentions")
-        scores = [column.alias(name) for name, column in zip(SCORES, (score, F.abs(score), salience))]
-        return classifier.predict(mentions, context).select(*rows.columns, "token_index", "entity", *scores)
+        scored = classifier.predict(mentions, "_context")
+        scored = scored.withColumns({"sentiment_score": score, "sentiment_magnitude": F.abs(score)})
+        return scored.select(*rows.columns, "token_index", "entity", *SCORES)
 
     return extract
 

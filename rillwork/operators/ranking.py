@@ -47,8 +47,8 @@ def board_entries(rows: DataFrame, key: str, score: str, k: int, start: DataFram
     """The rows that, taken by ``seq``, enter their key's board of the ``k`` highest distinct scores.
 
     Each gets the ``place`` it takes and the ``evicted_score`` that it pushes off a full board. ``start``
-    holds the scores that are on the boards already. Long groups are sliced, and each slice opens with the
-    board that the earlier ones left.
+    holds the scores that are on the boards already. Long groups are sliced. Each slice opens with the board
+    that the earlier ones left, and only its rows that beat that board are sorted.
     """
     rows = require(rows, score)
     slices = slice_long_groups(rows, [key], ["seq"])
@@ -56,8 +56,7 @@ def board_entries(rows: DataFrame, key: str, score: str, k: int, start: DataFram
     groups = [key]
     if slices is not None:
         groups.append(SLICE)
-        work = slices.assign(work)
-        work = merge(work, _boards_of_earlier_slices(work, key, score, k), fill=True)
+        work = _against_opening_boards(slices.assign(work), key, score, k)
 
     board = F.col("_board")
     place = sum((F.when(board[index] > F.col(score), 1).otherwise(0) for index in range(k)), F.lit(1))
@@ -88,9 +87,13 @@ def _with_board_before(
     return rows.withColumn("_board", F.array(*holders)).drop(*holders)
 
 
-def _boards_of_earlier_slices(work: DataFrame, key: str, score: str, k: int) -> DataFrame:
-    """For every slice, the ``k`` highest distinct scores of the slices before it."""
-    scores = require(work, SLICE).select(key, SLICE, score).distinct()
-    best = top_k(scores, [key, SLICE], [F.desc(score)], k)
+def _against_opening_boards(work: DataFrame, key: str, score: str, k: int) -> DataFrame:
+    """Give every slice the ``k`` highest distinct scores of the slices before it, and drop its rows below them."""
+    rank = F.dense_rank().over(Window.partitionBy(key, SLICE).orderBy(F.desc(score)))
+    best = require(work, SLICE).select(key, SLICE, score, rank.alias("place")).where(F.col("place") <= k).distinct()
     openings = _with_board_before(best, [key], [SLICE, "place"], score, k).where(F.col("place") == 1)
-    return openings.select(key, SLICE, F.explode(F.array_compact("_board")).alias(score))
+    opening_scores = openings.select(key, SLICE, F.explode(F.array_compact("_board")).alias(score))
+    # This is one row per slice, and the number of slices has a fixed limit however many rows there are.
+    lowest = F.broadcast(openings.select(key, SLICE, F.col("_board")[k - 1].alias("_lowest")))
+    beats_board = F.col("_lowest").isNull() | (F.col(score) > F.col("_lowest"))
+    return merge(work.join(lowest, [key, SLICE], "left").where(beats_board).drop("_lowest"), opening_scores, fill=True)

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from itertools import groupby
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from rillwork.operators.records import computed_once
 
 SLICE = "_slice"
+BEGINS = "_begins"
 SLICE_ROWS_SETTING = "spark.rillwork.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 100_000
@@ -67,6 +68,12 @@ def slice_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return Slicing(position, sample.schema, cuts) if cuts else None
 
 
+def sorted_by_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows arranged for a function that streams through them, with ``BEGINS`` true on each group's first row."""
+    begins = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) == 1
+    return rows.withColumn(BEGINS, begins).sortWithinPartitions(*groups, *order)
+
+
 def _plain(rows: DataFrame, name: str) -> Column:
     """An order column in a form that sorts the same way in Python and loses nothing as JSON."""
     return F.unix_micros(name) if isinstance(rows.schema[name].dataType, TimestampType) else F.col(name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.times import micros
 from rillwork.operators.clock import PARTITION
 from rillwork.operators.records import merge, require
-from rillwork.operators.slicing import SLICE, slice_long_groups
+from rillwork.operators.slicing import BEGINS, SLICE, slice_long_groups, sorted_by_group
 
 # Times are epoch microseconds here. This one lies before every clock and every due time.
 _NEVER = -(2**62)
@@ -49,7 +49,7 @@ def coalesce_entries(entries: DataFrame, key: str, limit: timedelta, clocks: Dat
         work = merge(work, _pending_at_slices(work, groups, limit), fill=True)
         groups.append(SLICE)
 
-    work = _sorted_by_group(work, groups, "first_seq")
+    work = sorted_by_group(work, groups, ["first_seq"])
     chained = require(work.mapInArrow(_adopt_due_times, work.schema), "first_seq")
     # A due time identifies an entry, except for updates that were due on arrival: each of those leaves alone.
     alone = F.when(F.col("arrival") >= F.col("due"), F.col("first_seq")).alias("_alone")
@@ -64,18 +64,13 @@ def coalesce_entries(entries: DataFrame, key: str, limit: timedelta, clocks: Dat
     return merged.join(clocks, PARTITION).select(*entries.columns, released.alias("released"))
 
 
-def _sorted_by_group(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-    """Rows sorted by group and order, with ``_begins`` true on the first row of each group."""
-    begins = F.row_number().over(Window.partitionBy(*groups).orderBy(order)) == 1
-    return rows.withColumn("_begins", begins).sortWithinPartitions(*groups, order)
-
-
 def _adopt_due_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``due`` by that of the entry which it opens or joins."""
     pending = _NEVER
     for batch in batches:
         adopted = []
-        for begins, arrival, due in zip(*[batch[name].to_pylist() for name in ("_begins", "arrival", "due")]):
+        columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in (BEGINS, "arrival", "due")]
+        for begins, arrival, due in zip(*columns):
             if begins or arrival >= pending:
                 pending = due
             adopted.append(pending)
@@ -92,7 +87,8 @@ def _pending_at_slices(work: DataFrame, groups: Sequence[str], limit: timedelta)
     no_steps = F.lit(None).cast("array<bigint>")
     schema = sliced.select(*groups, SLICE, no_steps.alias("_bounds"), no_steps.alias("_exits")).schema
     steps = sliced.groupBy(*groups, SLICE).applyInArrow(lambda rows: _step_function(rows, micros(limit)), schema)
-    pending = _sorted_by_group(steps, groups, SLICE).mapInArrow(_apply_steps, sliced.select(*groups, SLICE, "due").schema)
+    in_turn = sorted_by_group(steps, groups, [SLICE])
+    pending = in_turn.mapInArrow(_apply_steps, sliced.select(*groups, SLICE, "due").schema)
     return pending.withColumn("arrival", F.lit(_NEVER))
 
 
@@ -118,12 +114,12 @@ def _apply_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = _NEVER
     for batch in batches:
         at_start = []
-        for begins, bounds, exits in zip(batch["_begins"].to_pylist(), batch["_bounds"], batch["_exits"]):
+        for begins, bounds, exits in zip(batch[BEGINS].to_pylist(), batch["_bounds"], batch["_exits"]):
             if begins:
                 pending = _NEVER
             at_start.append(pending)
             step = np.searchsorted(bounds.values.to_numpy(), pending)
             if step < len(exits):
                 pending = exits[step].as_py()
-        identity = batch.drop_columns(["_bounds", "_exits", "_begins"])
+        identity = batch.drop_columns(["_bounds", "_exits", BEGINS])
         yield identity.append_column("due", pa.array(at_start, pa.int64()))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions import ColumnOrName, as_column
+from rillwork.operators.records import merge
 from rillwork.operators.slicing import SLICE, slice_long_groups
 
 
@@ -80,6 +81,14 @@ def combine_by(parts: DataFrame, keys: Sequence[str], totals: Totals, order: Seq
     return parts.groupBy(*keys).agg(*[combined(name, total).alias(name) for name, total in totals.items()])
 
 
+def continue_totals(earlier: DataFrame | None, later: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
+    """Each key's totals over two consecutive parts of a log, from the one row per key that each part gave."""
+    if earlier is None:
+        return later
+    parts = merge(earlier.withColumn("_is_later", F.lit(False)), later.withColumn("_is_later", F.lit(True)))
+    return combine_by(parts, keys, totals, ["_is_later"])
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -103,12 +112,12 @@ def running(
     slices = slice_long_groups(rows, keys, order)
     work = _with_values(rows, totals)
     if start is not None:
-        work = work.unionByName(start.select(*keys, *totals), allowMissingColumns=True)
+        work = merge(work, start.select(*keys, *totals), fill=True)
     groups = list(keys)
     if slices is not None:
         groups.append(SLICE)
         work = slices.assign(work)
-        work = work.unionByName(_totals_of_earlier_slices(work, keys, order, totals), allowMissingColumns=True)
+        work = merge(work, _totals_of_earlier_slices(work, keys, order, totals), fill=True)
 
     # Opening rows have a null order, which sorts first and tells them from the caller's rows.
     ordered = Window.partitionBy(*groups).orderBy(*order)

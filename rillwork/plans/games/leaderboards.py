@@ -5,6 +5,7 @@ changes nothing, and one player may hold several places.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from rillwork.operators.lookups import lookup_join
 from rillwork.operators.ranking import ranked_list, top_scores, top_scores_with_ties
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import snapshot
-from rillwork.plans.games.players import as_counter_log, current_names
+from rillwork.plans.games.players import VERSION_RETENTION, as_counter_log, current_names
 from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming import changes, ordered
@@ -34,23 +35,24 @@ def keep_leaderboards(
     config: JobConfig | None = None,
     *,
     places: int = BOARD_SIZE,
+    retention: timedelta = VERSION_RETENTION,
     on_error: OnError = OnError.SKIP,
 ) -> DataFrame:
     """Keep the table ``leader-boards`` current from the streams of scores, players and products.
 
     A score takes the names that its player and its game had at its time, and is dropped if either didn't exist
-    then. Later renames and deletes alter no entry. Incomplete scores go to ``quarantine``.
+    then. Later renames and deletes alter no entry. Earlier names are kept for ``retention``, for scores that come
+    late. Incomplete scores go to ``quarantine``.
     """
 
     def step(batch: MicroBatch) -> None:
-        quarantine = batch.table("quarantine").append
-        scores = screen(batch.keep(batch.input("score_events")), missing(*SCORE_FIELDS), quarantine, on_error)
-        scores = scores.select("seq", "record_ts", *SCORE_FIELDS)
-        for log, key, name in (("products", "product_id", "game_name"), ("players", "player_id", "player_name")):
-            updates = batch.keep(batch.input(log))
-            found = changes.asof_join(scores, updates, batch.store(log, [key]), ["name"], "version")
-            scores = require(found, "version").withColumn(name, F.col("version.name")).drop("version")
         boards = batch.keyed_table(BOARDS, BOARD_KEYS)
+        quarantine = batch.table("quarantine").append
+        scores = screen(batch.inputs["score_events"], missing(*SCORE_FIELDS), quarantine, on_error)
+        scores = ordered.contenders(scores.select("seq", "record_ts", *SCORE_FIELDS), boards, "score", places)
+        for log, key, name in (("products", "product_id", "game"), ("players", "player_id", "player")):
+            found = changes.asof_join(batch, scores, batch.inputs[log], key, ["name"], name, retention)
+            scores = require(found, name).withColumn(f"{name}_name", F.col(name)["name"]).drop(name)
         ordered.update_boards(batch, scores, boards, "score", places, ["record_ts", "seq"])
 
     job = Job(spark, source, config)

@@ -7,10 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import HOUR, MINUTE, SECOND, shift, window_key
-from rillwork.operators.clock import PARTITION, Tumbling, with_stream_time
+from rillwork.operators.clock import (
+    PARTITION,
+    Tumbling,
+    came_after,
+    closing_points,
+    with_closing_points,
+    with_stream_time,
+)
 from rillwork.operators.records import KEY, require
 from rillwork.operators.totals import Totals, first_of, sum_of
 from rillwork.operators.windows import fetch_windows
+from rillwork.session import materialize
 from rillwork.sources.keyed_json import decode_fields, encode
 from rillwork.sources.logs import read_log
 from rillwork.streaming import ordered
@@ -30,8 +38,7 @@ def publish_minute_updates(
     """
 
     def step(batch: MicroBatch) -> None:
-        clocked = ordered.advance_clocks(batch.rows, batch.buffer("clocks"))
-        accepted = batch.keep(windows.accept(require(clocked, "game_key")).drop("clock", "stream_time"))
+        accepted = require(ordered.timely_records(batch, batch.rows, windows, batch.buffer("clocks")), "game_key")
         store = batch.keyed_table("minute-totals", ["game_key", "window_start", PARTITION])
         batch.table("updates").append(_as_records(ordered.running_totals(batch, accepted, store, _minute_totals())))
 
@@ -47,7 +54,7 @@ def publish_final_minutes(
 
     def step(batch: MicroBatch) -> None:
         clocks, waiting = batch.buffer("clocks"), batch.buffer("open-minutes")
-        accepted = windows.accept(require(ordered.advance_clocks(batch.rows, clocks), "game_key"))
+        accepted = require(ordered.timely_records(batch, batch.rows, windows, clocks), "game_key")
         closed = ordered.closed_windows(accepted, windows, "game_key", _minute_totals(), waiting, clocks)
         batch.table("final-totals").append(_as_records(closed))
 
@@ -99,20 +106,26 @@ def classify_arrivals(
 def compare_grace_periods(
     spark: SparkSession, source: str, *, grace_seconds: Sequence[int] = (0, 10, 15, 20, 30, 60, 120)
 ) -> DataFrame:
-    """How many keyed scores each grace period would drop, and from how many windows. All take one pass."""
-    clocked = SCORE_MINUTES.assign(require(with_stream_time(read_log(spark, source, LOG)), "game_key"))
-    late = {grace: Tumbling(MINUTE, grace * SECOND).is_closed_at("clock") for grace in grace_seconds}
-    per_window = clocked.groupBy("game_key", "window_start").agg(
-        F.count("*").alias("records"), *[F.count_if(is_late).alias(f"late_{grace}") for grace, is_late in late.items()]
+    """Count the scores that each of several grace periods would drop, to help choose one.
+
+    There is a row per grace period, with the number of keyed scores, of those dropped, and of the games' minutes
+    that would lose any.
+    """
+    scores = read_log(spark, source, LOG)
+    graces = {f"grace_{seconds}": seconds * SECOND for seconds in grace_seconds}
+    points = materialize(closing_points(scores, MINUTE, graces))
+    placed = with_closing_points(require(scores, "game_key"), MINUTE, points)
+    per_window = placed.groupBy("game_key", "window_start").agg(
+        F.count("*").alias("records"), *[F.count_if(came_after(name)).alias(name) for name in graces]
     )
     outcomes = [
         F.struct(
-            F.lit(grace).alias("grace_seconds"),
+            F.lit(grace // SECOND).alias("grace_seconds"),
             F.zeroifnull(F.sum("records")).alias("record_count"),
-            F.zeroifnull(F.sum(f"late_{grace}")).alias("dropped_count"),
-            F.count_if(F.col(f"late_{grace}") > 0).alias("affected_windows"),
+            F.zeroifnull(F.sum(name)).alias("dropped_count"),
+            F.count_if(F.col(name) > 0).alias("affected_windows"),
         )
-        for grace in late
+        for name, grace in graces.items()
     ]
     return per_window.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 

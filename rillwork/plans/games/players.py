@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import SECOND
+from rillwork.functions.times import DAY, SECOND
 from rillwork.operators import tables
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import TOMBSTONE, snapshot
@@ -14,6 +14,9 @@ from rillwork.sources.logs import read_log
 from rillwork.streaming import changes, ordered
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
 
+# How long replaced versions of players and games are kept for scores that arrive late.
+VERSION_RETENTION = DAY
+
 _NAME_COLUMNS = {"player_id": "player_name", "product_id": "game_name"}
 
 

@@ -27,7 +27,7 @@ def match_first_payments(
     """
 
     def step(batch: MicroBatch) -> None:
-        orders, payments = batch.input("orders"), batch.keep(batch.input("payments"))
+        orders, payments = batch.inputs["orders"], batch.inputs["payments"]
         placed = first_occurrences(batch, orders, batch.store("known-orders", ["order_id"]), ["order_ts", "order_seq"])
         buffer = batch.buffer("open-orders")
         if buffer.exists():

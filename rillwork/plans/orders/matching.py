@@ -41,9 +41,9 @@ def publish_payment_status(
     topic = "order-payment-results"
 
     def step(batch: MicroBatch) -> None:
-        received = batch.input(PAYMENTS)
+        received = batch.inputs[PAYMENTS]
         batch.table("invalid-payments").append(require(received.withColumn("reason", invalid_reason()), "reason"))
-        orders = order_side(batch.input(ORDERS), "customer_id", "order_amount", "order_status")
+        orders = order_side(batch.inputs[ORDERS], "customer_id", "order_amount", "order_status")
         payments = payment_side(received, "payment_id", "payment_amount", "payment_status", "method")
         joined = joins.interval_join(batch, orders, payments, "order_id", "order_ts", "payment_ts", within, "left")
         batch.table(topic).append(encode(joined, _order_with_payment(), "order_id", keep=["order_seq", "payment_seq"]))
@@ -73,7 +73,7 @@ def reconcile_payments(
     """Append all pairs ``within`` range, and each side's unmatched events once their windows have closed."""
 
     def step(batch: MicroBatch) -> None:
-        orders, payments = batch.input("orders"), batch.input("payments")
+        orders, payments = batch.inputs["orders"], batch.inputs["payments"]
         joined = joins.interval_join(batch, orders, payments, "order_id", "order_ts", "payment_ts", within, "outer")
         batch.table("reconciled").append(joined.select(*_PAIR, "order_amount", "payment_amount"))
 

@@ -45,7 +45,7 @@ def keep_payments_with_orders(spark: SparkSession, source: str, config: JobConfi
 
     def step(batch: MicroBatch) -> None:
         view = batch.keyed_table(name, keys)
-        changes.foreign_key_join(batch, batch.input("payments"), batch.input("orders"), "order_id", view)
+        changes.foreign_key_join(batch, batch.inputs["payments"], batch.inputs["orders"], "order_id", view)
 
     job = Job(spark, source, config)
     payments = with_prefix(job.stream(PAYMENTS), "payment").select(*keys, "seq", TOMBSTONE, *payment_values)

@@ -73,9 +73,10 @@ def monitor_patients(
     fever_waits = rule.within.before + rule.windows.size + rule.windows.grace + retention
 
     def timed_records(batch: MicroBatch, log: str, clocks: Table) -> DataFrame:
-        parsed = batch.keep(with_payload_time(batch.input(log), "event_time"))
-        timed = batch.keep(resolve_event_time(ordered.advance_clocks(parsed, clocks, "payload_ts")))
-        return screen(timed, _rejection(), batch.table(f"quarantine/{log}").append, on_error, parsed.columns)
+        arrived = batch.inputs[log]
+        clocked = batch.keep(ordered.advance_clocks(arrived, clocks, "payload_ts").drop("stream_time"))
+        quarantine = batch.table(f"quarantine/{log}").append
+        return screen(resolve_event_time(clocked), _rejection(), quarantine, on_error, arrived.columns)
 
     def step(batch: MicroBatch) -> None:
         pulse_clocks, reading_clocks = batch.buffer("pulse-clocks"), batch.buffer("reading-clocks")
@@ -99,7 +100,8 @@ def monitor_patients(
         batch.table("alerts").append(_as_records(alerts))
 
     job = Job(spark, source, config)
-    job.each_batch({log: job.stream(log) for log in (pulses.LOG, temperatures.LOG)}, "alerts", step)
+    inputs = {log: with_payload_time(job.stream(log), "event_time") for log in (pulses.LOG, temperatures.LOG)}
+    job.each_batch(inputs, "alerts", step)
     return _from_records(job.table("alerts").read())
 
 

@@ -22,9 +22,11 @@ def exponential_smoothing(weight: float) -> Fold:
     kept = 1 - weight
 
     def step(state: dict | None, reading: dict) -> dict:
-        temperature = reading["temperature"]
-        single = {"first": temperature, "smoothed": temperature, "reading_count": 1, "last_seq": reading["seq"]}
-        return single if state is None else merge(state, single)
+        temperature, seq = reading["temperature"], reading["seq"]
+        if state is None:
+            return {"first": temperature, "smoothed": temperature, "reading_count": 1, "last_seq": seq}
+        smoothed = kept * state["smoothed"] + weight * temperature
+        return {**state, "smoothed": smoothed, "reading_count": state["reading_count"] + 1, "last_seq": seq}
 
     def merge(earlier: dict, later: dict) -> dict:
         # The later run began at its own first reading. What it should have begun at fades with every reading.

@@ -57,11 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several outputs are written from them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Encoding the columns compactly takes longer than the few scans that such a short-lived cache serves.
+    with default_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 @contextmanager

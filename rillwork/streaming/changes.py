@@ -1,11 +1,13 @@
 """Operators on changing tables for :meth:`Job.each_batch`. Batches must follow each log's order."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import split_for_retraction
+from rillwork.functions.times import shift
 from rillwork.operators import lookups, tables
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import TOMBSTONE
@@ -13,13 +15,13 @@ from rillwork.operators.totals import combine_by, sum_of, total_by
 from rillwork.sources.tables import KeyedTable
 from rillwork.streaming.job import MicroBatch
 
-_YEAR_ONE_SECONDS = -62_135_596_800
+_SLOT = "slot"
 
 
-def apply_updates(log: DataFrame, table: KeyedTable, values: Sequence[str], order: Sequence[str] = ("seq",)) -> None:
+def apply_updates(log: DataFrame, table: KeyedTable, values: Sequence[str]) -> None:
     """Bring ``table`` up to date with a batch of its upsert log. It keeps the key and ``values``."""
-    needed = dict.fromkeys([*table.keys, *order, *values, TOMBSTONE])
-    last = tables.latest(require(log, *table.keys).select(*needed), table.keys, order)
+    needed = dict.fromkeys([*table.keys, "seq", *values, TOMBSTONE])
+    last = tables.latest(require(log, *table.keys).select(*needed), table.keys)
     table.upsert(last.select(*table.keys, *values, TOMBSTONE), deleted=TOMBSTONE)
 
 
@@ -31,22 +33,38 @@ def changelog(log: DataFrame, table: KeyedTable, values: Sequence[str]) -> DataF
     return changes
 
 
-def asof_join(events: DataFrame, log: DataFrame, table: KeyedTable, values: Sequence[str], name: str) -> DataFrame:
+def asof_join(
+    batch: MicroBatch,
+    events: DataFrame,
+    log: DataFrame,
+    key: str,
+    values: Sequence[str],
+    name: str,
+    retention: timedelta,
+) -> DataFrame:
     """Add to each event the struct ``name``: the ``values`` that its key had at the event's time.
 
-    Only each key's current version is kept between batches, in ``table``. An event that arrives in a later
-    batch than a version newer than itself therefore sees that version.
+    Replaced versions are kept for ``retention``, so an event that comes that late still sees its own version.
+    An event sees no version that arrives in a later batch than itself.
     """
-    (key,) = table.keys
-    versions = log.select(key, "record_ts", "seq", *values, TOMBSTONE)
-    known = table.lookup(events)
-    if known is not None:
-        since_always = {"record_ts": F.timestamp_seconds(F.lit(_YEAR_ONE_SECONDS)), "seq": F.lit(0)}
-        versions = merge(versions, known.withColumns({**since_always, TOMBSTONE: F.lit(False)}))
-    apply_updates(log, table, values, ["record_ts", "seq"])
+    history = batch.store(f"{name}-versions", [key, _SLOT])
+    arrived = require(log, key).select(key, "record_ts", "seq", *values, TOMBSTONE)
+    versions = merge(arrived, history.lookup(events, [key]), fill=True)
+    _remember_versions(batch, arrived, history, retention)
     return lookups.asof_join(events, versions, key, values, name)
 
 
+def _remember_versions(batch: MicroBatch, arrived: DataFrame, history: KeyedTable, retention: timedelta) -> None:
+    """Store each recent version in the slot of its time. A key's older ones share a slot, where the last one stays."""
+    key, _ = history.keys
+    stored = batch.keep(history.lookup(arrived, [key])) if history.exists() else None
+    horizon = shift(arrived.agg(F.max("record_ts")).scalar(), -retention)
+    slot = F.when(F.col("record_ts") >= horizon, F.col("record_ts"))
+    kept = tables.latest(merge(arrived, stored, fill=True).withColumn(_SLOT, slot), history.keys, ["record_ts", "seq"])
+    vacated = None if stored is None else stored.where(F.col(_SLOT) < horizon).withColumn("vacated", F.lit(True))
+    history.upsert(merge(kept.withColumn("vacated", F.lit(False)), vacated), deleted="vacated")
+
+
 def aggregate_changes(batch: MicroBatch, changes: DataFrame, groups: KeyedTable, group: Column, amount: str) -> None:
     """Keep each group's ``row_count`` and ``total`` of ``amount`` right as a table's rows change.
 

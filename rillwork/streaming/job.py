@@ -44,6 +44,7 @@ _MOUNTED_STATE_SETTINGS = {
         f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_INPUT = "_input"
 _POLL_SECONDS = 0.5
 _PARALLEL_WRITES = 4
 # A query copies the session's settings as it starts, so jobs in other threads must not undo them meanwhile.
@@ -141,12 +142,19 @@ class Job:
     ) -> None:
         """Run ``step`` on each micro-batch of one stream, or of several named streams together.
 
-        ``name`` is the step's main output, and names the checkpoint.
+        ``name`` is the step's main output, and names the checkpoint. Several streams are read once per batch and
+        cached together, and the step finds each under its name in the batch's ``inputs``.
         """
-        if not isinstance(inputs, DataFrame):
-            tagged = [rows.select(F.lit(tag).alias("_input"), F.struct("*").alias(tag)) for tag, rows in inputs.items()]
-            inputs = merge(*tagged, fill=True)
-        self._run_batches(inputs, name, step, "append")
+        if isinstance(inputs, DataFrame):
+            self._run_batches(inputs, name, step, "append")
+            return
+
+        def split_inputs(batch: MicroBatch) -> None:
+            rows = batch.keep(batch.rows)
+            batch.inputs = {tag: rows.where(F.col(_INPUT) == tag).select(inputs[tag].columns) for tag in inputs}
+            step(batch)
+
+        self._run_batches(_as_one_stream(inputs), name, split_inputs, "append")
 
     def _run_batches(self, stream: DataFrame, name: str, step: Callable[["MicroBatch"], None], mode: str) -> None:
         written: set[str] = set()
@@ -190,6 +198,7 @@ class MicroBatch:
 
     def __init__(self, rows: DataFrame, config: JobConfig, number: int, written: set[str]):
         self.rows = rows
+        self.inputs: Mapping[str, DataFrame] = {}
         self._spark = rows.sparkSession
         self._config = config
         self._scope = BatchScope(number, self._submit, written)
@@ -208,10 +217,6 @@ class MicroBatch:
         self._writes.append(self._writers.submit(inheritable_thread_target(self._spark)(write)))
         return self._writes[-1]
 
-    def input(self, name: str) -> DataFrame:
-        """The rows of one of several named streams."""
-        return self.rows.where(F.col("_input") == name).select(f"{name}.*")
-
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows until the batch ends."""
         return self._caches.enter_context(cached(rows))
@@ -233,6 +238,14 @@ class MicroBatch:
         return KeyedTable(self._spark, f"{self._config.state}/{name}", keys, scope=self._scope)
 
 
+def _as_one_stream(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """The union of named streams, in which each row carries its stream's name."""
+    typed = {column for rows in inputs.values() for column in rows.dtypes}
+    if len(typed) != len({name for name, _ in typed}):
+        raise ValueError(f"columns of one name must have one type in all inputs: {sorted(typed)}")
+    return merge(*[rows.withColumn(_INPUT, F.lit(name)) for name, rows in inputs.items()], fill=True)
+
+
 def _finish_current_batch(query: StreamingQuery) -> None:
     def last_batch() -> int | None:
         return progress.batchId if (progress := query.lastProgress) else None

@@ -113,6 +113,7 @@ def _note_partners(
 ) -> DataFrame:
     """Remember which open events have a partner now, since that partner may close before they do."""
     recent = others.where(F.unix_micros(other.time) + micros(reach.before + side.lifetime) >= F.lit(clock))
-    probed = intervals.interval_join(still_open, recent.select(key, other.time), key, side.time, other.time, reach, "left")
-    noted = probed.withColumn(side.had_partner, F.col(side.had_partner) | F.col(other.time).isNotNull())
-    return noted.drop(other.time).distinct()
+    paired, alone = (
+        intervals.interval_join(still_open, recent, key, side.time, other.time, reach, how) for how in ("semi", "anti")
+    )
+    return merge(paired.withColumn(side.had_partner, F.lit(True)), alone)

@@ -14,25 +14,25 @@ from pyspark.sql import functions as F
 from rillwork.functions import ColumnOrName
 from rillwork.operators import clock, fold, ranking, suppress, tables
 from rillwork.operators.records import merge
-from rillwork.operators.totals import Totals, combine_by, running, total_by
+from rillwork.operators.totals import Totals, continue_totals, running, total_by
 from rillwork.sources.tables import KeyedTable, Table
 from rillwork.streaming.job import MicroBatch
 
+_BEFORE_ALL_RECORDS = -(2**63)
+
 
 def running_totals(
     batch: MicroBatch, rows: DataFrame, store: KeyedTable, totals: Totals, order: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Every row with its key's totals so far. ``store`` keeps each key's final totals."""
-    updates = batch.keep(running(rows, store.keys, order, totals, start=store.lookup(rows)))
-    final = tables.latest(updates.select(*store.keys, *order, *totals), store.keys, order)
-    store.upsert(final.select(*store.keys, *totals))
-    return updates
+    start = batch.keep(store.lookup(rows)) if store.exists() else None
+    store.upsert(continue_totals(start, total_by(rows, store.keys, totals, order), store.keys, totals))
+    return running(rows, store.keys, order, totals, start=start)
 
 
 def add_totals(rows: DataFrame, store: KeyedTable, totals: Totals) -> None:
     """Add rows to the totals in ``store``. The totals must not depend on order."""
-    added = total_by(rows, store.keys, totals)
-    store.upsert(combine_by(merge(added, store.lookup(rows)), store.keys, totals))
+    store.upsert(continue_totals(store.lookup(rows), total_by(rows, store.keys, totals), store.keys, totals))
 
 
 def first_occurrences(batch: MicroBatch, rows: DataFrame, seen: KeyedTable, order: Sequence[str]) -> DataFrame:
@@ -47,6 +47,16 @@ def fold_into(rows: DataFrame, store: KeyedTable, value: ColumnOrName, how: fold
     store.upsert(fold.fold_by_key(rows, store.keys, value, how, start=store.lookup(rows)))
 
 
+def contenders(rows: DataFrame, boards: KeyedTable, score: str, k: int) -> DataFrame:
+    """The rows that can still enter their key's board. Once boards are full, these are very few."""
+    if not boards.exists():
+        return rows
+    key, _ = boards.keys
+    lowest = boards.read().where(F.col("place") == k).select(key, F.col(score).alias("_lowest"))
+    reaches_board = F.col("_lowest").isNull() | (F.col(score) >= F.col("_lowest"))
+    return rows.join(lowest, key, "left").where(reaches_board).select(*rows.columns)
+
+
 def update_boards(
     batch: MicroBatch, rows: DataFrame, boards: KeyedTable, score: str, k: int, order: Sequence[str]
 ) -> None:
@@ -63,6 +73,7 @@ def update_boards(
 def board_entries(batch: MicroBatch, rows: DataFrame, boards: KeyedTable, score: str, k: int) -> DataFrame:
     """The rows that enter their key's board, with ``place`` and ``evicted_score``."""
     key, _ = boards.keys
+    rows = contenders(rows, boards, score, k)
     entries = batch.keep(ranking.board_entries(rows, key, score, k, start=boards.lookup(rows, [key])))
     update_boards(batch, entries.select(key, score, "seq"), boards, score, k, ["seq"])
     return entries
@@ -70,10 +81,23 @@ def board_entries(batch: MicroBatch, rows: DataFrame, boards: KeyedTable, score:
 
 def advance_clocks(records: DataFrame, clocks: Table, time: str = "record_ts") -> DataFrame:
     """The records with their ``clock`` and ``stream_time``. Afterwards ``clocks`` holds the new clocks."""
-    start = clocks.read_if_written()
-    times = merge(records.select(clock.PARTITION, F.col(time).alias("stream_time")), start)
-    clocks.replace(clock.partition_clocks(times, "stream_time"))
-    return clock.with_stream_time(records, time, start)
+    return clock.with_stream_time(records, time, start=_swap_clocks(records, clocks, time))
+
+
+def timely_records(batch: MicroBatch, records: DataFrame, windows: clock.Tumbling, clocks: Table) -> DataFrame:
+    """The records that found the window of their ``record_ts`` open, with its ``window_start``.
+
+    Afterwards ``clocks`` holds the new clocks. Unlike :func:`advance_clocks`, this doesn't sort the records.
+    """
+    times = records.select(clock.PARTITION, "seq", "record_ts")
+    start = _swap_clocks(records, clocks, "record_ts")
+    if start is not None:
+        earlier = start.withColumnRenamed("stream_time", "record_ts").withColumn("seq", F.lit(_BEFORE_ALL_RECORDS))
+        times = merge(times, earlier)
+    points = batch.buffer("closing-points")
+    points.replace(clock.closing_points(times, windows.size, {"closing_seq": windows.grace}))
+    placed = clock.with_closing_points(records, windows.size, points.read())
+    return placed.where(~clock.came_after("closing_seq")).drop("closing_seq")
 
 
 def closed_windows(
@@ -84,11 +108,7 @@ def closed_windows(
     ``accepted`` are the records that found their window open. Windows are kept apart per log partition.
     """
     keys = [clock.PARTITION, key, "window_start"]
-    results = total_by(accepted, keys, totals, ["seq"])
-    waiting = _unfinished(buffer, "closed")
-    if waiting is not None:
-        parts = merge(waiting.withColumn("_is_new", F.lit(False)), results.withColumn("_is_new", F.lit(True)))
-        results = combine_by(parts, keys, totals, ["_is_new"])
+    results = continue_totals(_unfinished(buffer, "closed"), total_by(accepted, keys, totals, ["seq"]), keys, totals)
     buffer.replace(windows.mark_closed(results, clocks.read()))
     return buffer.read().where("closed").drop("closed")
 
@@ -104,6 +124,14 @@ def released_updates(
     return buffer.read().where("released")
 
 
+def _swap_clocks(records: DataFrame, clocks: Table, time: str) -> DataFrame | None:
+    """Store the clocks as the records leave them, and return them as the records found them."""
+    start = clocks.read_if_written()
+    times = merge(records.select(clock.PARTITION, F.col(time).alias("stream_time")), start)
+    clocks.replace(clock.partition_clocks(times, "stream_time"))
+    return start
+
+
 def _unfinished(buffer: Table, finished: str) -> DataFrame | None:
     """The rows that the previous batch stored without the flag ``finished``."""
     stored = buffer.read_if_written()

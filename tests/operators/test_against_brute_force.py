@@ -1,6 +1,7 @@
 """The order-dependent operators agree with plain loops on random rows, with hot groups cut into slices."""
 
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -11,7 +12,7 @@ from rillwork.functions.times import SECOND
 from rillwork.operators import clock, lookups, ranking, suppress, totals, windows
 from rillwork.operators.fold import Fold, fold_by_key
 from rillwork.operators.intervals import JoinRange, interval_join
-from rillwork.session import default_settings
+from rillwork.session import default_settings, materialize
 from tests.support import assert_same_rows, at, frame, rows_of
 
 SCHEMA = "seq bigint, key string, record_ts timestamp, value bigint"
@@ -98,7 +99,10 @@ def test_asof_join_by_either_route(spark, monkeypatch, broadcast_rows, events, v
 @given(logs(), logs())
 def test_outer_interval_join(spark, before, after, left, right):
     within = JoinRange(before * SECOND, after * SECOND)
-    sides = [frame(spark, SCHEMA, rows).toDF(name, "key", f"{name}_ts", "_").drop("_") for name, rows in (("l", left), ("r", right))]
+    sides = [
+        frame(spark, SCHEMA, rows).drop("value").toDF(name, "key", f"{name}_ts")
+        for name, rows in (("l", left), ("r", right))
+    ]
     result = interval_join(*sides, "key", "l_ts", "r_ts", within, "outer")
 
     pairs = [
@@ -112,6 +116,23 @@ def test_outer_interval_join(spark, before, after, left, right):
     assert_same_rows(rows_of(result, "l", "r"), pairs + alone_left + alone_right)
 
 
+@few_examples
+@given(logs(), st.sampled_from([4, 1, 7]))
+def test_closing_points_find_the_records_that_a_clock_would_drop(spark, rows, seconds):
+    size, graces = seconds * SECOND, {"none": 0 * SECOND, "short": 1.5 * SECOND, "long": 5 * SECOND}
+    records = frame(spark, SCHEMA, rows).withColumn(clock.PARTITION, F.col("seq") % 2)
+    placed = clock.with_closing_points(records, size, clock.closing_points(records, size, graces))
+    result = placed.select("seq", *[clock.came_after(name).alias(name) for name in graces])
+
+    clocks, looped = {}, []
+    for seq, _, time, _ in rows:
+        end = time - (time - datetime(1970, 1, 1)) % size + size
+        clocks[seq % 2] = now = max(clocks.get(seq % 2, time), time)
+        looped.append((seq, *[now >= end + grace for grace in graces.values()]))
+    assert any(late for _, late, *_ in looped)
+    assert_same_rows(rows_of(result), looped)
+
+
 @few_examples
 @given(logs(), st.sampled_from([4, 1]))
 def test_board_entries(spark, rows, size):
@@ -133,7 +154,7 @@ def test_time_limited_suppression(spark, rows, seconds):
     limit = seconds * SECOND
     updates = frame(spark, SCHEMA, rows).withColumn(clock.PARTITION, F.lit(0))
     entries = suppress.single_entries(clock.with_stream_time(updates), "key", ["value"], limit)
-    result = suppress.coalesce_entries(spark.createDataFrame(entries.toArrow()), "key", limit, clock.partition_clocks(updates))
+    result = suppress.coalesce_entries(materialize(entries), "key", limit, clock.partition_clocks(updates))
 
     waiting, looped, now = {}, [], rows[0][2]
     for seq, key, time, _ in rows:

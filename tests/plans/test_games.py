@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.times import MINUTE, SECOND
 from rillwork.operators.errors import BadRecordError, OnError
 from rillwork.plans.games import activity, enrichment, files, leaderboards, minutes, players
+from rillwork.sources.tables import KeyedTable
 from tests.support import NUMBERED, START, assert_matches_sql, at, expected, output_of, query_logs, rows_of, write_lines
 
 START_MILLIS = 1_741_046_400_000
@@ -46,6 +47,19 @@ def test_a_board_keeps_three_distinct_scores_with_the_names_of_their_time(spark,
     ]
 
 
+def test_a_late_score_takes_the_name_of_its_time_and_the_place_of_a_later_tie(spark, arcade, config):
+    arcade.append("players", [player(1, "Ida B", 20), player(1, "Ida C", 100), player(1, None, 110)])
+    arcade.append("score_events", [score(2, 7, points, 120) for points in (30, 40, 50)])
+    leaderboards.keep_leaderboards(spark, arcade.path, config, retention=MINUTE)
+    arcade.append("players", [player(1, "Ida D", 165)])
+    arcade.append("score_events", [score(1, 7, 30, 60), score(1, 7, 29, 60), score(1, 7, 99, 115)])
+    boards = leaderboards.keep_leaderboards(spark, arcade.path, config, retention=MINUTE)
+
+    assert rows_of(boards, "place", "player_name") == [(1, "Joe"), (2, "Joe"), (3, "Ida B")]
+    versions = KeyedTable(spark, f"{config.state}/player-versions", ["player_id", "slot"]).read()
+    assert rows_of(versions.where("player_id = 1"), "record_ts") == [(at(100),), (at(110),), (at(165),)]
+
+
 def test_a_board_job_that_stopped_at_a_bad_score_can_go_on_by_skipping_it(spark, arcade, config):
     arcade.append("score_events", [score(1, 7, 50), score(None, 7, 60)])
     with pytest.raises(BadRecordError, match="record 2 was rejected: missing_player_id"):
