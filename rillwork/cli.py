@@ -1,9 +1,10 @@
-"""The command line, with one subcommand for each job and report in :mod:`rillwork.plans`."""
+"""The command line: a subcommand for each job and report in :mod:`rillwork.plans`, and ``query`` for their outputs."""
 
 import argparse
 import dataclasses
 import importlib
 import inspect
+import json
 import pkgutil
 import re
 import signal
@@ -13,18 +14,27 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
+from pyspark.sql import functions as F
+
 from rillwork import plans
 from rillwork.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from rillwork.operators.errors import BadRecordError
 from rillwork.session import get_session
+from rillwork.sources.keyed_json import to_payload
+from rillwork.sources.tables import read_output
 from rillwork.streaming.job import Job, JobConfig
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. SIGINT or SIGTERM ends a streaming job after its current micro-batch."""
+    """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(argv))
+    return options["run"](options)
+
+
+def run_job(options: Mapping[str, Any]) -> int:
+    """Run one job. SIGINT or SIGTERM ends a streaming job after its current micro-batch."""
     job, source = options["job"], options["input"]
     state = options["state"] or f"{options['output']}/_state"
     config = JobConfig(options["output"], state, options["follow"], options["files_per_batch"])
@@ -44,6 +54,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def query_output(options: Mapping[str, Any]) -> int:
+    """Print rows of a job's output as JSON lines, or count them. The status is 1 if no row was found."""
+    rows = read_output(get_session(), options["path"]).where(options["where"])
+    if options["count"]:
+        print(rows.count())
+        return 0
+    if options["order_by"]:
+        rows = rows.orderBy(*options["order_by"])
+    lines = rows.select(to_payload(F.struct("*"))).take(options["limit"])
+    for (line,) in lines:
+        print(line)
+    return 0 if lines else 1
+
+
 def find_jobs() -> dict[str, Callable]:
     """The public functions of ``(spark, source, ...)`` in the plans, by command name."""
     jobs = {}
@@ -58,11 +82,18 @@ def find_jobs() -> dict[str, Callable]:
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose options and help texts come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="rillwork", description="Run a job on keyed event streams.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    query = commands.add_parser("query", help="Look up or count rows of an output.", description=query_output.__doc__)
+    query.set_defaults(run=query_output)
+    query.add_argument("path", help="the folder of one output")
+    query.add_argument("--where", default="true", help="a SQL condition, such as a key or a range of windows")
+    query.add_argument("--order-by", nargs="+", metavar="COLUMN", help="the order in which to print")
+    query.add_argument("--limit", type=int, default=100, help="the most rows to print (default: %(default)s)")
+    query.add_argument("--count", action="store_true", help="print only the number of rows")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.set_defaults(job=job)
+        command.set_defaults(run=run_job, job=job)
         command.add_argument("--input", required=True, help="a folder of logs, or kafka://host:port")
         command.add_argument("--output", required=True, help="the folder for results")
         command.add_argument("--state", help="the folder for checkpoints and state (default: OUTPUT/_state)")
@@ -103,6 +134,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> No
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", type=type(default[0]) if default else str, metavar="VALUE", **shared)
+    elif isinstance(default, dict):
+        command.add_argument(flag, type=json.loads, metavar="JSON", **shared)
     elif default is not None and not callable(default):
         parse = {timedelta: duration, datetime: instant, date: date.fromisoformat}.get(type(default), type(default))
         command.add_argument(flag, type=parse, metavar="VALUE", **shared)

@@ -1 +1,9 @@
 """Operators: plain functions from DataFrames to DataFrames, which compose with ``DataFrame.transform``."""
+
+from collections.abc import Collection
+
+
+def check_choice(name: str, value: str, choices: Collection[str]) -> None:
+    """Refuse a parameter that is none of its ``choices``."""
+    if value not in choices:
+        raise ValueError(f"{name} must be one of {', '.join(choices)}, got {value!r}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions import ColumnOrName, as_column
 from rillwork.functions.times import parse_instant, shift, window_start
+from rillwork.operators import check_choice
 from rillwork.operators.records import first_match
 from rillwork.operators.totals import max_of, running
 
@@ -22,8 +23,7 @@ PARTITION = "log_partition"
 def time_in_domain(domain: str, field: str = "event_time") -> Column:
     """A record's time by its device (``event``), its broker (``ingestion``) or this job (``processing``)."""
     times = {"event": parse_instant(field), "ingestion": F.col("record_ts"), "processing": F.current_timestamp()}
-    if domain not in times:
-        raise ValueError(f"a time domain is one of {', '.join(times)}, got {domain!r}")
+    check_choice("a time domain", domain, times)
     return times[domain]
 
 

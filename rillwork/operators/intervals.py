@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import floor_to
 from rillwork.functions.times import micros, shift
+from rillwork.operators import check_choice
 from rillwork.operators.records import merge
 
-_JOIN_TYPES = ("inner", "left", "outer", "semi", "anti")
-
 
 @dataclass(frozen=True)
 class JoinRange:
@@ -57,8 +56,7 @@ def interval_join(
     only with its neighbours in time. Inner, left and semi joins also take two streams with watermarks on
     their times, and Spark then keeps each event in its state until the watermark has passed its range.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"how must be one of {', '.join(_JOIN_TYPES)}, got {how!r}")
+    check_choice("how", how, ("inner", "left", "outer", "semi", "anti"))
     if how == "outer":
         # A right event is copied into two buckets and may miss in one, so its misses need a join of their own.
         pairs = interval_join(left, right, key, left_time, right_time, within, "left")

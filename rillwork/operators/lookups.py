@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions import ColumnOrName, as_column
+from rillwork.operators import check_choice
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import live_value
 from rillwork.operators.totals import last_of, running
@@ -25,8 +26,7 @@ def lookup_join(
     a left join keeps them. Events may be a stream. Pass a stored table: Spark then broadcasts it if its
     measured size allows, and otherwise splits the partitions of hot keys.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be inner or left, got {how!r}")
+    check_choice("how", how, ("inner", "left"))
     probing = events.withColumn("_lookup", as_column(key if by is None else by))
     return probing.join(table.withColumnRenamed(key, "_lookup"), "_lookup", how).drop("_lookup")
 

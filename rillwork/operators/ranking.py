@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillwork.operators.records import merge, require
 from rillwork.operators.slicing import SLICE, slice_long_groups
 from rillwork.operators.tables import earliest
+from rillwork.operators.totals import running, sum_of
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], by: Sequence[Column], k: int) -> DataFrame:
@@ -37,6 +38,17 @@ def top_scores_with_ties(rows: DataFrame, keys: Sequence[str], score: str, k: in
     return rows.join(top_k(distinct, keys, [F.desc(score)], k), [*keys, score])
 
 
+def score_ranks(counts: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """The ``rank`` of each of a key's distinct scores: 1 plus the number of rows with a higher one.
+
+    ``counts`` has the ``count`` of rows per key and score. It is read more than once, so it should be stored.
+    Unlike Spark's ``rank``, this gives no key to a single task.
+    """
+    best_first = counts.withColumn("_best_first", -F.col(score))
+    summed = running(best_first, keys, ["_best_first"], {"_at_least_as_high": sum_of("count")})
+    return summed.select(*keys, score, (F.col("_at_least_as_high") - F.col("count") + 1).alias("rank"))
+
+
 def ranked_list(fields: Sequence[str]) -> Column:
     """An aggregate over the rows of one top-k: their ``fields`` as a list of structs, best first."""
     ranked = F.collect_list(F.struct("place", F.struct(*fields).alias("entry")))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.operators import check_choice
 from rillwork.operators.records import merge, require
 from rillwork.operators.totals import Totals, last_of, running
 
@@ -87,8 +88,7 @@ def signed_rows(changes: DataFrame) -> DataFrame:
 
 def join_tables(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join two snapshots on their common key. ``has_left`` and ``has_right`` say where the key is live."""
-    if how not in ("inner", "left", "outer"):
-        raise ValueError(f"how must be inner, left or outer, got {how!r}")
+    check_choice("how", how, ("inner", "left", "outer"))
     joined = left.withColumn("has_left", F.lit(True)).join(right.withColumn("has_right", F.lit(True)), key, how)
     return joined.fillna(False, ["has_left", "has_right"])
 

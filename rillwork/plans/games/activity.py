@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from rillwork.functions.times import MINUTE, interval_text, shift, utc_date
 from rillwork.operators.records import require
 from rillwork.operators.sketches import approx_distinct
-from rillwork.operators.totals import count_rows, sum_of, total_by
+from rillwork.operators.totals import Totals, count_rows, sum_of, total_by
 from rillwork.operators.windows import sliding_totals
 from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
-from rillwork.streaming.windows import update_sessions
+from rillwork.streaming.windows import ended_sliding_totals, update_sessions
 
 LOG = "score_events"
+SESSION_GAP = 5 * MINUTE
 
 
 def keep_hopping_totals(
@@ -43,14 +44,14 @@ def keep_hopping_totals(
 
 
 def keep_player_sessions(
-    spark: SparkSession, source: str, config: JobConfig | None = None, *, gap: timedelta = 5 * MINUTE
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
     """Keep each player's sessions, which end after more than ``gap`` without a score.
 
-    No score is too late: one that bridges two sessions replaces them by one.
+    The table ``sessions`` shows open sessions too. No score is too late: one that bridges two sessions replaces
+    them by one.
     """
-    keys = ["player_id", "session_start"]
-    totals = {"play_count": count_rows(), "total_score": sum_of(F.zeroifnull("score"))}
+    keys, totals = ["player_id", "session_start"], _play_totals()
 
     def step(batch: MicroBatch) -> None:
         update_sessions(batch, batch.rows, batch.keyed_table("sessions", keys), "record_ts", totals, gap)
@@ -60,18 +61,58 @@ def keep_player_sessions(
     return job.keyed_table("sessions", keys).read().select(*keys, "session_end", *totals)
 
 
+def publish_closed_sessions(
+    spark: SparkSession,
+    source: str,
+    config: JobConfig | None = None,
+    *,
+    gap: timedelta = SESSION_GAP,
+    grace: timedelta = MINUTE,
+) -> DataFrame:
+    """Append each player's session once, when it is over, for consumers that can't take back an earlier result.
+
+    A session is over when the watermark, which trails the newest score by ``grace``, is ``gap`` past the session's
+    last score. Its state is then let go, so a later score no longer changes it.
+    """
+    job = Job(spark, source, config)
+    scores = require(job.stream(LOG), "player_id").withWatermark("record_ts", interval_text(grace))
+    closed = scores.groupBy("player_id", F.session_window("record_ts", interval_text(gap))).agg(
+        # As numbers, because a copy of the watermarked column would count as a second event time.
+        F.timestamp_micros(F.min(F.unix_micros("record_ts"))).alias("session_start"),
+        F.timestamp_micros(F.max(F.unix_micros("record_ts"))).alias("session_end"),
+        F.count("*").alias("play_count"),
+        F.sum(F.zeroifnull("score")).alias("total_score"),
+    )
+    return job.publish(closed.drop("session_window"), "closed-sessions")
+
+
 def moving_average_scores(spark: SparkSession, source: str, *, size: timedelta = 5 * MINUTE) -> DataFrame:
-    """Each game's plays and mean score in a window that starts at each of its scores, both ends included."""
+    """Each game's plays and mean score in a window that starts at each of its scores, both ends included.
+
+    Fixed windows split a burst of high scores wherever their edges fall. These show it whole.
+    """
     scores = require(read_log(spark, source, LOG), "product_id", "score")
-    totals = {"play_count": count_rows(), "total_score": sum_of("score")}
-    instants = materialize(total_by(scores, ["product_id", "record_ts"], totals))
-    return sliding_totals(instants, ["product_id"], "record_ts", totals, size).select(
-        "product_id",
-        F.col("record_ts").alias("window_start"),
-        shift("record_ts", size).alias("window_end"),
-        "play_count",
-        (F.col("total_score") / F.col("play_count")).alias("avg_score"),
-    )
+    instants = materialize(total_by(scores, ["product_id", "record_ts"], _play_totals()))
+    return _averages(sliding_totals(instants, ["product_id"], "record_ts", _play_totals(), size), size)
+
+
+def publish_moving_averages(
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, size: timedelta = 5 * MINUTE
+) -> DataFrame:
+    """Append each window of :func:`moving_average_scores` once, as soon as a score past its end has arrived.
+
+    Batches must follow the scores' times.
+    """
+
+    def step(batch: MicroBatch) -> None:
+        waiting = batch.buffer("open-windows")
+        ended = ended_sliding_totals(batch, batch.rows, waiting, ["product_id"], "record_ts", _play_totals(), size)
+        batch.table("moving-averages").append(_averages(ended, size))
+
+    job = Job(spark, source, config)
+    scores = require(job.stream(LOG), "product_id", "score").select("product_id", "record_ts", "score")
+    job.each_batch(scores, "moving-averages", step)
+    return job.table("moving-averages").read()
 
 
 def keep_active_player_estimates(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
@@ -92,3 +133,17 @@ def score_percentiles(
     found = F.percentile_approx("score", [percent / 100 for percent in percents], int(1 / rank_error))
     named = [found[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
     return scores.groupBy("product_id").agg(F.count("*").alias("score_count"), *named)
+
+
+def _play_totals() -> Totals:
+    return {"play_count": count_rows(), "total_score": sum_of(F.zeroifnull("score"))}
+
+
+def _averages(windows: DataFrame, size: timedelta) -> DataFrame:
+    return windows.select(
+        "product_id",
+        F.col("record_ts").alias("window_start"),
+        shift("record_ts", size).alias("window_end"),
+        "play_count",
+        (F.col("total_score") / F.col("play_count")).alias("avg_score"),
+    )

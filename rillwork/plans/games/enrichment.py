@@ -1,14 +1,17 @@
 """Scores enriched with their players and games."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions import ColumnOrName
 from rillwork.operators.lookups import asof_join, lookup_join
-from rillwork.operators.records import KEY, select_key
-from rillwork.plans.games.players import current_names
+from rillwork.operators.records import KEY, require, select_key
+from rillwork.plans.games.players import VERSION_RETENTION, current_names
 from rillwork.sources.logs import read_log
-from rillwork.streaming.job import Job, JobConfig
+from rillwork.streaming import changes
+from rillwork.streaming.job import Job, JobConfig, MicroBatch
 
 
 def add_player_names(
@@ -35,6 +38,35 @@ def add_game_names(
     return job.publish(named, "scores-with-games").select("seq", KEY, "product_id", "score", "game_name")
 
 
+def follow_player_names(
+    spark: SparkSession,
+    source: str,
+    config: JobConfig | None = None,
+    *,
+    keep_unknown: bool = False,
+    retention: timedelta = VERSION_RETENTION,
+) -> DataFrame:
+    """Append each score, keyed by player, with the name that the player had when it was made.
+
+    Unlike :func:`add_player_names`, this follows sign-ups, renames and deletes while it runs. A score of a player
+    who didn't exist at its time is dropped, unless ``keep_unknown`` is set. Earlier names are kept for
+    ``retention``, for scores that come late.
+    """
+    topic = "scores-with-players"
+
+    def step(batch: MicroBatch) -> None:
+        scores, players = batch.inputs["score_events"], batch.inputs["players"]
+        found = changes.asof_join(batch, scores, players, "player_id", ["name"], "player", retention)
+        if not keep_unknown:
+            found = require(found, "player")
+        named = found.withColumn("player_name", F.col("player.name")).drop("player")
+        batch.table(topic).append(select_key(named, "player_id"))
+
+    job = Job(spark, source, config)
+    job.each_batch({log: job.stream(log) for log in ("score_events", "players")}, topic, step)
+    return job.table(topic).read().select("seq", "player_id", "product_id", "score", "player_name")
+
+
 def scores_with_player_versions(spark: SparkSession, source: str) -> DataFrame:
     """Every score with the version of its player that was current at its time, if there was one."""
     scores = read_log(spark, source, "score_events").select("seq", "record_ts", "player_id", "score")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.times import utc_date
 from rillwork.operators.errors import OnError, missing, screen
 from rillwork.operators.lookups import lookup_join
-from rillwork.operators.ranking import ranked_list, top_scores, top_scores_with_ties
+from rillwork.operators.ranking import ranked_list, score_ranks, top_scores, top_scores_with_ties
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import snapshot
 from rillwork.plans.games.players import VERSION_RETENTION, as_counter_log, current_names
@@ -118,6 +118,18 @@ def daily_leaderboards(spark: SparkSession, source: str, *, places: int = BOARD_
     )
 
 
+def player_standings(spark: SparkSession, source: str) -> DataFrame:
+    """Every player's best score in each game that they played, and its exact rank among all players' bests.
+
+    A board shows only the top. This tells everyone else where they stand. Players with equal bests share a rank.
+    """
+    scores = require(read_log(spark, source, "score_events"), *SCORE_FIELDS)
+    bests = materialize(scores.groupBy("product_id", "player_id").agg(F.max("score").alias("best_score")))
+    counts = materialize(bests.groupBy("product_id", "best_score").count())
+    ranks = materialize(score_ranks(counts, ["product_id"], "best_score"))
+    return bests.join(ranks, ["product_id", "best_score"]).select(*bests.columns, "rank")
+
+
 def count_store_entries(spark: SparkSession, source: str) -> DataFrame:
     """The exact number of keys in the tables of players, products and counters, and of games with a board."""
     players = materialize(snapshot(read_log(spark, source, "players"), "player_id"))

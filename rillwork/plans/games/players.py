@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import DAY, SECOND
-from rillwork.operators import tables
+from rillwork.operators import check_choice, tables
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import TOMBSTONE, snapshot
 from rillwork.session import materialize
@@ -124,23 +124,31 @@ def players_with_counters(spark: SparkSession, source: str, *, how: str = "outer
     )
 
 
-def publish_player_views(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Append a player's joined name and counter whenever either changes. Updates apply in time order."""
+def publish_player_views(
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, how: str = "outer"
+) -> DataFrame:
+    """Append a player's joined name and counter whenever either changes, so that consumers can mirror the join.
+
+    Updates apply in time order. ``deleted`` says that the player now has no row in the ``inner``, ``left`` or
+    ``outer`` join of the two tables.
+    """
     values = {"players": ["name"], "player_counters": ["counter"]}
+    has_player, has_counter = F.col("players.row").isNotNull(), F.col("player_counters.row").isNotNull()
+    in_join = {"inner": has_player & has_counter, "left": has_player, "outer": has_player | has_counter}
+    check_choice("how", how, in_join)
 
     def step(batch: MicroBatch) -> None:
         store, totals = batch.store("player-views", ["player_id"]), tables.joined_row_totals(list(values))
         joined = ordered.running_totals(batch, batch.rows, store, totals, tables.UPDATE_ORDER)
-        player, counter = F.col("players.row"), F.col("player_counters.row")
         batch.table("player-views").append(
             joined.select(
                 "source_table",
                 "seq",
                 "player_id",
-                player.isNotNull().alias("has_player"),
+                has_player.alias("has_player"),
                 "players.row.name",
                 "player_counters.row.counter",
-                (player.isNull() & counter.isNull()).alias("deleted"),
+                (~in_join[how]).alias("deleted"),
             )
         )
 

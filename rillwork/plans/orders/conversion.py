@@ -1,8 +1,9 @@
 """Whether and how fast new orders are paid. An order counts once, from its earliest event."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import HOUR, MINUTE, shift, window_start
@@ -51,16 +52,16 @@ def match_first_payments(
 
 
 def conversion_funnel(spark: SparkSession, source: str, *, deadline: timedelta = PAYMENT_DEADLINE) -> DataFrame:
-    """Per UTC hour: new orders, those with a payment attempt, those paid within the ``deadline``, and how fast."""
-    orders = order_side(read_log(spark, source, ORDERS))
-    placed = materialize(orders.groupBy("order_id").agg(F.min("order_ts").alias("order_ts")))
-    seconds = (F.unix_micros("payment_ts") - F.unix_micros("order_ts")) / 1e6
+    """Per UTC hour: new orders, those with a payment attempt, those paid within the ``deadline``, and how fast.
+
+    A drop in attempts points at the checkout, and a drop in successes at the payment provider.
+    """
+    placed = _placed_orders(spark, source)
     attempts = (
-        payment_side(read_log(spark, source, PAYMENTS), "payment_status")
-        .join(placed, "order_id")
-        .where(F.col("payment_ts").between(F.col("order_ts"), shift("order_ts", deadline)))
+        _later_payments(spark, source, placed)
+        .where(F.col("payment_ts") <= shift("order_ts", deadline))
         .groupBy("order_id", "order_ts")
-        .agg(F.min(F.when(F.col("payment_status") == SUCCESS, seconds)).alias("seconds_to_pay"))
+        .agg(_seconds_to_pay())
     )
     stages = merge(placed, attempts.withColumn("attempted", F.lit(True)), fill=True)
     return stages.groupBy(window_start("order_ts", HOUR).alias("hour_start")).agg(
@@ -71,6 +72,43 @@ def conversion_funnel(spark: SparkSession, source: str, *, deadline: timedelta =
     )
 
 
+def compare_payment_deadlines(
+    spark: SparkSession, source: str, *, deadline_minutes: Sequence[int] = (1, 2, 5, 10, 15, 30, 60)
+) -> DataFrame:
+    """Count the paid orders that each of several join ranges would catch and miss, to help choose one.
+
+    A missed order was paid, but only after the deadline, so a join would have published it as pending.
+    A longer range misses fewer, but holds every order in its state for longer.
+    """
+    payments = _later_payments(spark, source, _placed_orders(spark, source))
+    per_order = payments.groupBy("order_id").agg(_seconds_to_pay())
+    outcomes = [
+        F.struct(
+            F.lit(minutes).alias("deadline_minutes"),
+            F.count_if(F.col("seconds_to_pay") <= 60 * minutes).alias("caught_count"),
+            F.count_if(F.col("seconds_to_pay") > 60 * minutes).alias("missed_count"),
+        )
+        for minutes in deadline_minutes
+    ]
+    return per_order.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _placed_orders(spark: SparkSession, source: str) -> DataFrame:
+    orders = order_side(read_log(spark, source, ORDERS))
+    return materialize(orders.groupBy("order_id").agg(F.min("order_ts").alias("order_ts")))
+
+
+def _later_payments(spark: SparkSession, source: str, placed: DataFrame) -> DataFrame:
+    payments = payment_side(read_log(spark, source, PAYMENTS), "payment_status")
+    return payments.join(placed, "order_id").where(F.col("payment_ts") >= F.col("order_ts"))
+
+
+def _seconds_to_pay() -> Column:
+    """An aggregate over an order's payments: how long the first successful one took."""
+    seconds = (F.unix_micros("payment_ts") - F.unix_micros("order_ts")) / 1e6
+    return F.min(F.when(F.col("payment_status") == SUCCESS, seconds)).alias("seconds_to_pay")
+
+
 def _first_payments(orders: DataFrame, payments: DataFrame, deadline: timedelta) -> DataFrame:
     """The ``payment_seq`` that settles each order. There is one order per id, so no payment is multiplied."""
     in_time = (F.col("payment_ts") > F.col("order_ts")) & (F.col("payment_ts") <= shift("order_ts", deadline))

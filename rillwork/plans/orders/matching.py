@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import MINUTE
+from rillwork.functions.times import MINUTE, interval_text
 from rillwork.operators.clock import lags_clock, with_stream_time
 from rillwork.operators.intervals import JoinRange, interval_join
 from rillwork.operators.records import KEY, first_match, merge, require
@@ -17,6 +17,8 @@ from rillwork.sources.logs import read_log
 from rillwork.streaming import joins
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
 
+NEARBY = JoinRange(before=5 * MINUTE, after=5 * MINUTE, grace=MINUTE)
+
 # The columns that every pair of an order and a payment has.
 _PAIR = ("order_seq", "payment_seq", "order_id", "order_ts", "payment_ts")
 
@@ -86,12 +88,7 @@ def reconcile_payments(
     return job.table("reconciled").read()
 
 
-def pair_timely_events(
-    spark: SparkSession,
-    source: str,
-    *,
-    within: JoinRange = JoinRange(before=5 * MINUTE, after=5 * MINUTE, grace=MINUTE),
-) -> DataFrame:
+def pair_timely_events(spark: SparkSession, source: str, *, within: JoinRange = NEARBY) -> DataFrame:
     """All pairs ``within`` range, leaving out events whose window had closed by the time they arrived."""
 
     def timely(log: str, lifetime: timedelta) -> DataFrame:
@@ -103,6 +100,23 @@ def pair_timely_events(
     return pairs.select(*_PAIR, "payment_status")
 
 
+def publish_live_pairs(
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, within: JoinRange = NEARBY
+) -> DataFrame:
+    """Append each pair of an order and a payment ``within`` range as soon as both have arrived.
+
+    This is the live form of :func:`pair_timely_events`. Waiting events are in Spark's state store, where a batch
+    looks up only its own keys, so it suits short trigger intervals. An event is dropped if the watermark has
+    passed its range and the grace.
+    """
+    job = Job(spark, source, config)
+    orders = order_side(job.stream(ORDERS)).withWatermark("order_ts", interval_text(within.lifetime))
+    payments = payment_side(job.stream(PAYMENTS), "payment_status")
+    payments = payments.withWatermark("payment_ts", interval_text(within.mirrored().lifetime))
+    pairs = interval_join(orders, payments, "order_id", "order_ts", "payment_ts", within)
+    return job.publish(pairs.select(*_PAIR, "payment_status"), "pairs")
+
+
 def check_payment_order(
     spark: SparkSession, source: str, *, within: JoinRange = JoinRange(before=10 * MINUTE, after=10 * MINUTE)
 ) -> DataFrame:

@@ -37,15 +37,21 @@ def replay_current_orders(spark: SparkSession, source: str, *, parts: int = 3) -
     return in_parts(keep_current_orders, spark, source, [ORDERS], parts)
 
 
-def keep_payments_with_orders(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Keep a table of current payments with their current orders, following changes and deletes of both."""
+def keep_payments_with_orders(
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, how: str = "inner"
+) -> DataFrame:
+    """Keep a table of current payments with their current orders, following changes and deletes of both.
+
+    Readers of ``payments-with-orders`` then need no join of their own. A payment whose order doesn't exist is left
+    out, unless ``how`` is ``left``.
+    """
     name, keys = "payments-with-orders", ["payment_id"]
     payment_values = ["order_id", "payment_amount", "payment_status"]
     order_values = ["customer_id", "order_amount", "order_status"]
 
     def step(batch: MicroBatch) -> None:
         view = batch.keyed_table(name, keys)
-        changes.foreign_key_join(batch, batch.inputs["payments"], batch.inputs["orders"], "order_id", view)
+        changes.foreign_key_join(batch, batch.inputs["payments"], batch.inputs["orders"], "order_id", view, how)
 
     job = Job(spark, source, config)
     payments = with_prefix(job.stream(PAYMENTS), "payment").select(*keys, "seq", TOMBSTONE, *payment_values)

@@ -1,10 +1,12 @@
-"""Cheap estimates of how large and how skewed topics are, for sizing stores and partitions."""
+"""How large, how skewed and how well partitioned topics are, for sizing and troubleshooting jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillwork.operators.clock import PARTITION
 from rillwork.operators.records import merge
 from rillwork.operators.sketches import approx_distinct, hot_keys
+from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 
 # The logs that stores are built on, with their record keys.
@@ -34,3 +36,28 @@ def find_hot_keys(spark: SparkSession, source: str, *, log: str = "pulse_events"
     """The keys that send at least ``share`` of a log's keyed records, such as a placeholder id."""
     found = hot_keys(read_log(spark, source, log), STORE_KEYS[log], share)
     return found.withColumnRenamed("record_count", "approx_count")
+
+
+def check_partitions(spark: SparkSession, source: str, *, log: str = "game_scores") -> DataFrame:
+    """Show, per partition of a log, the two faults that make windowed results look wrong.
+
+    ``split_key_count`` is the number of its keys that also occur in another partition, and so get a result per
+    partition for one window. ``lag_seconds`` is how far its stream time trails the newest partition's: the last
+    windows of an idle partition never close.
+    """
+    key = STORE_KEYS[log]
+    counts = [F.count("*").alias("record_count"), F.max("record_ts").alias("stream_time")]
+    per_key = read_log(spark, source, log).groupBy(key, PARTITION).agg(*counts)
+    is_split = F.count(key).over(Window.partitionBy(key)) > 1
+    partitions = materialize(
+        per_key.withColumn("is_split", is_split)
+        .groupBy(PARTITION)
+        .agg(
+            F.sum("record_count").alias("record_count"),
+            F.count(key).alias("key_count"),
+            F.count_if("is_split").alias("split_key_count"),
+            F.max("stream_time").alias("stream_time"),
+        )
+    )
+    newest = partitions.agg(F.max(F.unix_micros("stream_time"))).scalar()
+    return partitions.withColumn("lag_seconds", (newest - F.unix_micros("stream_time")) / 1e6)

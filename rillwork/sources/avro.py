@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rillwork.operators.errors import missing
 from rillwork.sources.tables import Layout
@@ -37,3 +37,7 @@ class AvroRecord:
     def project(self, rows: DataFrame) -> DataFrame:
         """The schema's columns, in its order."""
         return rows.select(*self.fields)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Avro files of any producer as rows of this type. Further fields in the files are ignored."""
+        return spark.read.format(_FORMAT).options(**self.layout.options).load(path)

@@ -1,7 +1,7 @@
 """Result and state tables on plain files, whose writes are atomic and safe to repeat.
 
 Parquet has no transactions, so every write goes to a new subfolder and counts only once a marker file, which
-holds its schema, is in it. A write either adds to the table or is a *base* that supersedes all before it.
+describes the table, is in it. A write either adds to the table or is a *base* that supersedes all before it.
 Nothing is overwritten, so a reader sees a table before a write or after it, whenever the writer dies.
 A table has one writer at a time.
 """
@@ -10,7 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ _DELETED = "_deleted"
 class Layout:
     """How a table's files are written."""
 
-    partition_by: tuple[str, ...] = ()
+    partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -73,6 +73,18 @@ class Table:
         self._visible_through = None if scope is None else scope.number - 1
         self._pending: Future | None = None
 
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> "Table":
+        """The table that was written at ``path``, with the format and the keys that it was written with."""
+        table = Table(spark, path)
+        commits = table._commits()
+        if not commits:
+            raise FileNotFoundError(f"nothing has been written to {path}")
+        described = table._read_marker(commits[-1])
+        if "keys" in described:
+            return KeyedTable(spark, path, described["keys"], described["version"])
+        return Table(spark, path, Layout(**described["layout"]))
+
     def append(self, rows: DataFrame) -> bool:
         """Add rows. Returns False if this micro-batch had added them already."""
         return self._write(rows, self._next_number(), is_base=False)
@@ -130,8 +142,14 @@ class Table:
             return self._scope.number
         return max((commit.number for commit in self._commits()), default=0) + 1
 
+    def _describe(self, rows: DataFrame) -> dict:
+        return {"schema": rows.schema.jsonValue(), "layout": asdict(self.layout)}
+
+    def _read_marker(self, commit: _Commit) -> dict:
+        return json.loads(self.folder.read_text(f"{commit.folder}/{_MARKER}"))
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self.folder.read_text(f"{commits[-1].folder}/{_MARKER}")))
+        schema = StructType.fromJson(self._read_marker(commits[-1])["schema"])
         reader = self.spark.read.format(self.layout.file_format).schema(schema.add(_COMMIT, "string"))
         paths = [f"{self.folder.path}/{commit.folder}" for commit in commits]
         return reader.option("basePath", self.folder.path).load(paths).select(*schema.names)
@@ -153,7 +171,7 @@ class Table:
         writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.save(f"{self.folder.path}/{folder}", partitionBy=list(self.layout.partition_by) or None)
-        self.folder.create_text(f"{folder}/{_MARKER}", rows.schema.json())
+        self.folder.create_text(f"{folder}/{_MARKER}", json.dumps(self._describe(rows)))
         if self._scope is not None:
             self._scope.written.add(folder)
             if is_base:
@@ -223,6 +241,9 @@ class KeyedTable(Table):
         present = self.lookup(rows)
         return rows if present is None else _matching(rows, present, self.keys, "left_anti")
 
+    def _describe(self, rows: DataFrame) -> dict:
+        return super()._describe(rows) | {"keys": self.keys, "version": self.version}
+
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
         commits = self._live_commits()
         if not commits:
@@ -235,6 +256,13 @@ class KeyedTable(Table):
         return latest(stored, self.keys, [self.version or _COMMIT]).select(*stored.drop(_COMMIT).columns)
 
 
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any job's output, also while the job is running."""
+    if Folder(spark, path).exists("_spark_metadata"):
+        return spark.read.parquet(path)
+    return Table.open(spark, path).read()
+
+
 def _matching(rows: DataFrame, probe: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
     wanted = probe.select(*[F.col(name).alias(f"_probe_{name}") for name in on]).distinct()
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_probe_{name}")) for name in on], how)

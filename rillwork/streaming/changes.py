@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import split_for_retraction
 from rillwork.functions.times import shift
-from rillwork.operators import lookups, tables
+from rillwork.operators import check_choice, lookups, tables
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import TOMBSTONE
 from rillwork.operators.totals import combine_by, sum_of, total_by
@@ -89,13 +89,14 @@ def aggregate_changes(batch: MicroBatch, changes: DataFrame, groups: KeyedTable,
 
 
 def foreign_key_join(
-    batch: MicroBatch, child_log: DataFrame, parent_log: DataFrame, parent_key: str, view: KeyedTable
+    batch: MicroBatch, child_log: DataFrame, parent_log: DataFrame, parent_key: str, view: KeyedTable, how: str
 ) -> None:
-    """Keep ``view`` as the inner join of two tables, of which the children hold the parents' key as a value.
+    """Keep ``view`` as the inner or left join of two tables, of which the children hold the parents' key as a value.
 
     Each log has its key, ``seq``, ``tombstone`` and values of its own names. ``view`` is keyed like the children.
     Only children that changed, or whose parent did, are joined again.
     """
+    check_choice("how", how, ("inner", "left"))
     (child_key,) = view.keys
     children, parents = batch.store("children", [child_key]), batch.store("parents", [parent_key])
     apply_updates(parent_log, parents, parent_log.drop(parent_key, "seq", TOMBSTONE).columns)
@@ -111,5 +112,5 @@ def foreign_key_join(
         their_parents = batch.keep(parents.lookup(affected))
 
     joined = affected.join(their_parents.withColumn("_has_parent", F.lit(True)), parent_key, "left")
-    gone = F.col(TOMBSTONE) | F.col("_has_parent").isNull()
+    gone = F.col(TOMBSTONE) if how == "left" else F.col(TOMBSTONE) | F.col("_has_parent").isNull()
     view.upsert(joined.withColumn(TOMBSTONE, gone).drop("_has_parent"), deleted=TOMBSTONE)

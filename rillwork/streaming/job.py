@@ -35,6 +35,8 @@ _QUERY_SETTINGS = {
     # State lives on disk, and a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each task merges its own rows into sessions first, so a hot key sends only a few of them through the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Small cached results are coalesced, which keeps a small batch from writing many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -103,7 +105,7 @@ class Job:
     def publish(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write an output and return it read back. A stream is appended; a table replaces the last run's."""
         if not rows.isStreaming:
-            table = self.table(name, Layout(tuple(partition_by)))
+            table = self.table(name, Layout(partition_by))
             table.replace(rows)
             return table.read()
         path = f"{self.config.output}/{name}"

@@ -1,14 +1,14 @@
-"""Sessions and trailing windows for :meth:`Job.each_batch`."""
+"""Sessions and sliding windows for :meth:`Job.each_batch`."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import shift
+from rillwork.functions.times import micros, shift
 from rillwork.operators.records import merge
-from rillwork.operators.totals import Totals, combine_by, total_by
+from rillwork.operators.totals import Totals, continue_totals, total_by
 from rillwork.operators.windows import merge_sessions, session_pieces, sliding_totals
 from rillwork.sources.tables import KeyedTable, Table
 from rillwork.streaming.job import MicroBatch
@@ -49,9 +49,29 @@ def trailing_totals(
 
     Batches must follow ``time``. Between them, ``recent`` keeps the totals per instant of the last ``span``.
     """
-    groups = [*keys, time]
-    instants = batch.keep(combine_by(merge(total_by(rows, groups, totals), recent.read_if_written()), groups, totals))
-    newest = instants.agg(F.max(time)).scalar()
-    recent.replace(instants.where(F.col(time) >= shift(newest, -span)))
+    instants, _ = _recent_instants(batch, rows, recent, keys, time, totals, span)
     windows = batch.keep(sliding_totals(instants, keys, time, totals, span, trailing=True))
-    return rows.join(windows, groups)
+    return rows.join(windows, [*keys, time])
+
+
+def ended_sliding_totals(
+    batch: MicroBatch, rows: DataFrame, recent: Table, keys: Sequence[str], time: str, totals: Totals, span: timedelta
+) -> DataFrame:
+    """The totals of the windows that begin at a key's ``time``, last ``span``, and have ended with this batch.
+
+    Batches must follow ``time``. Between them, ``recent`` keeps the instants whose windows are still open.
+    """
+    instants, is_recent = _recent_instants(batch, rows, recent, keys, time, totals, span)
+    return sliding_totals(instants, keys, time, totals, span).where(~is_recent)
+
+
+def _recent_instants(
+    batch: MicroBatch, rows: DataFrame, recent: Table, keys: Sequence[str], time: str, totals: Totals, span: timedelta
+) -> tuple[DataFrame, Column]:
+    """The totals per key and instant of new and stored rows, and the test for those that stay stored."""
+    groups = [*keys, time]
+    instants = batch.keep(continue_totals(recent.read_if_written(), total_by(rows, groups, totals), groups, totals))
+    (newest,) = instants.agg(F.unix_micros(F.max(time))).first()
+    is_recent = F.unix_micros(time) + micros(span) >= F.lit(newest)
+    recent.replace(instants.where(is_recent))
+    return instants, is_recent

@@ -49,6 +49,7 @@ CASES = [
     Case(export.export_scores),
     Case(export.key_scores_by_player),
     Case(statistics.find_hot_keys),
+    Case(statistics.check_partitions),
     Case(mapping.filter_records),
     Case(mapping.enrich_records),
     Case(mapping.rewrite_values),
@@ -75,6 +76,7 @@ CASES = [
     Case(leaderboards.announce_high_scores, SCORE_EVENTS),
     Case(leaderboards.rebuild_leaderboards),
     Case(leaderboards.daily_leaderboards),
+    Case(leaderboards.player_standings),
     Case(leaderboards.count_store_entries),
     Case(players.current_players),
     Case(players.publish_player_changes, PLAYERS),
@@ -86,6 +88,7 @@ CASES = [
     Case(players.publish_player_views, PLAYERS + COUNTERS, "record_ts"),
     Case(enrichment.add_player_names, SCORE_EVENTS, tables=PLAYERS),
     Case(enrichment.add_game_names, SCORE_EVENTS, tables=PRODUCTS),
+    Case(enrichment.follow_player_names, SCORE_EVENTS + PLAYERS, "record_ts"),
     Case(enrichment.scores_with_player_versions),
     Case(minutes.publish_minute_updates, GAME_SCORES),
     Case(minutes.publish_final_minutes, GAME_SCORES),
@@ -95,7 +98,9 @@ CASES = [
     Case(minutes.compare_grace_periods),
     Case(activity.keep_hopping_totals, SCORE_EVENTS, "record_ts"),
     Case(activity.keep_player_sessions, SCORE_EVENTS),
+    Case(activity.publish_closed_sessions, SCORE_EVENTS, "record_ts"),
     Case(activity.moving_average_scores),
+    Case(activity.publish_moving_averages, SCORE_EVENTS, "record_ts"),
     Case(ratings.rate_players),
     Case(alerts.monitor_patients, PULSES + READINGS),
     Case(alerts.backfill_alerts),
@@ -109,10 +114,12 @@ CASES = [
     Case(matching.publish_payment_status, ORDERS + PAYMENTS, "record_ts"),
     Case(matching.reconcile_payments, ORDERS + PAYMENTS, "record_ts"),
     Case(matching.pair_timely_events),
+    Case(matching.publish_live_pairs, ORDERS + PAYMENTS, "record_ts"),
     Case(matching.check_payment_order),
     Case(matching.order_timelines),
     Case(conversion.match_first_payments, ORDERS + PAYMENTS, "record_ts"),
     Case(conversion.conversion_funnel),
+    Case(conversion.compare_payment_deadlines),
     Case(payments.validate_payments, PAYMENTS),
     Case(payments.invalid_payment_rate),
     Case(customers.keep_customer_summaries, ORDERS),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.times import MINUTE, SECOND
 from rillwork.operators.errors import BadRecordError, OnError
 from rillwork.plans.games import activity, enrichment, files, leaderboards, minutes, players
-from rillwork.sources.tables import KeyedTable
+from rillwork.sources.tables import read_output
 from tests.support import NUMBERED, START, assert_matches_sql, at, expected, output_of, query_logs, rows_of, write_lines
 
 START_MILLIS = 1_741_046_400_000
@@ -56,7 +56,7 @@ def test_a_late_score_takes_the_name_of_its_time_and_the_place_of_a_later_tie(sp
     boards = leaderboards.keep_leaderboards(spark, arcade.path, config, retention=MINUTE)
 
     assert rows_of(boards, "place", "player_name") == [(1, "Joe"), (2, "Joe"), (3, "Ida B")]
-    versions = KeyedTable(spark, f"{config.state}/player-versions", ["player_id", "slot"]).read()
+    versions = read_output(spark, f"{config.state}/player-versions")
     assert rows_of(versions.where("player_id = 1"), "record_ts") == [(at(100),), (at(110),), (at(165),)]
 
 
@@ -113,12 +113,28 @@ def test_table_join_types(spark, arcade, how, keys):
     assert [key for (key,) in rows_of(players.players_with_counters(spark, arcade.path, how=how), "player_id")] == keys
 
 
+@pytest.mark.parametrize(("how", "deleted"), [("inner", [True, False, True]), ("left", [False, False, True])])
+def test_a_joined_row_is_deleted_when_its_join_type_has_no_row(spark, source, how, deleted):
+    source.append("players", [player(1, "Ida"), {**player(1, None, 20), "seq": 3}])
+    source.append("player_counters", [{"seq": 2, "player_id": 1, "counter": 5, "record_ts": at(10)}])
+    views = players.publish_player_views(spark, source.path, how=how)
+    assert rows_of(views, "seq", "deleted") == list(enumerate(deleted, 1))
+
+
+def test_a_running_join_follows_a_sign_up_a_rename_and_a_delete(spark, source, config):
+    for seconds, name in ((5, "Ida"), (15, "Ida B"), (25, None)):
+        source.append("players", [player(1, name, seconds)])
+        source.append("score_events", [score(1, 7, 1, seconds - 1), score(1, 7, 1, seconds)])
+        named = enrichment.follow_player_names(spark, source.path, config, keep_unknown=True)
+    assert [name for _, name in rows_of(named, "seq", "player_name")] == [None, "Ida", "Ida", "Ida B", "Ida B", None]
+
+
 def test_the_fanned_out_table_holds_only_latest_live_counters(spark, source, config):
     for updates in ([(1, 10), (1, 20), (2, 5)], [(1, 30), (2, None), (None, 9)]):
         source.append("player_counters", [{"player_id": key, "counter": counter} for key, counter in updates])
         published = players.fan_out_counters(spark, source.path, config)
     assert rows_of(published.groupBy("destination").count()) == [("k-table-output-topic", 5), ("stream-output-topic", 6)]
-    assert rows_of(output_of(spark, config, "latest-counters", ["player_id"]), "player_id", "counter") == [(1, 30)]
+    assert rows_of(output_of(spark, config, "latest-counters"), "player_id", "counter") == [(1, 30)]
 
 
 def test_compacting_again_leaves_the_same_records(spark, source, config):
@@ -140,7 +156,7 @@ def test_any_key_of_its_partition_closes_a_window_after_the_grace(spark, source,
     updates = minutes.publish_minute_updates(spark, source.path, config)
 
     assert rows_of(updates, "window_key", "total_score") == [(f"lobby@{START_MILLIS}", total) for total in totals]
-    stored = output_of(spark, config, "minute-totals", ["game_key", "window_start", "log_partition"])
+    stored = output_of(spark, config, "minute-totals")
     assert rows_of(stored, "game_key", "window_start", "total_score") == [("lobby", START, totals[-1])]
 
 

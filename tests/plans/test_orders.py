@@ -47,7 +47,8 @@ def test_payment_status_by_outcome_and_distance(spark, source, config):
 def test_an_unpaid_order_waits_out_its_range_and_grace(spark, source, config):
     def results():
         within = JoinRange(before=timedelta(0), after=MINUTE, grace=MINUTE)
-        return rows_of(matching.publish_payment_status(spark, source.path, config, within=within), "order_id", "payment_seq")
+        published = matching.publish_payment_status(spark, source.path, config, within=within)
+        return rows_of(published, "order_id", "payment_seq")
 
     source.append("order_events", [order("unpaid"), order("paid late"), order("clock", 120)])
     assert results() == []
@@ -87,7 +88,7 @@ def test_invalid_payments_are_kept_whole_and_counted(spark, source, config):
         payments.validate_payments(spark, source.path, config)
     errors = output_of(spark, config, payments.ERROR_TOPIC).where("seq <= 3")
     assert rows_of(errors, "seq", "payload") == [(2, '{"payment_id":"p","status":"SUCCESS"}'), (3, None)]
-    assert rows_of(output_of(spark, config, "error-counts", ["reason"])) == [("no_order_id", 2), ("null_payment", 2)]
+    assert rows_of(output_of(spark, config, "error-counts")) == [("no_order_id", 2), ("null_payment", 2)]
 
 
 def test_the_average_divides_completed_revenue_by_all_orders(spark, source):
@@ -128,3 +129,31 @@ def test_a_change_of_an_order_reaches_the_payments_that_name_it_now(spark, sourc
     assert view() == [("moves", "y"), ("stays", "x")]
     source.append("order_events", [order("a", tombstone=True)])
     assert view() == [("moves", "y")]
+
+
+def test_a_left_view_keeps_a_payment_whose_order_was_deleted(spark, source, config):
+    def view():
+        kept = views.keep_payments_with_orders(spark, source.path, config, how="left")
+        return rows_of(kept, "payment_id", "customer_id")
+
+    source.append("order_events", [order("a", customer_id="x")])
+    source.append("payment_events", [payment("a", payment_id="p"), payment(None, payment_id="q")])
+    assert view() == [("p", "x"), ("q", None)]
+    source.append("order_events", [order("a", tombstone=True)])
+    source.append("payment_events", [{"payment_id": "q", "tombstone": True}])
+    assert view() == [("p", None)]
+
+
+def test_live_pairs_form_across_stops_and_passed_events_leave_the_state(spark, source, config):
+    def pairs():
+        return rows_of(matching.publish_live_pairs(spark, source.path, config), "order_seq", "payment_seq")
+
+    source.append("order_events", [order("a")])
+    source.append("payment_events", [payment("b")])
+    assert pairs() == []
+    source.append("order_events", [order("b", 300), order("c", 3600)])
+    source.append("payment_events", [payment("a", 300), payment("a", 300.001), payment("d", 3600)])
+    assert pairs() == [(1, 2), (2, 1)]
+    for side, waiting in (("left", "c"), ("right", "d")):
+        state = spark.read.format("statestore").load(f"{config.state}/checkpoints/pairs", joinSide=side)
+        assert {key[0] for (key,) in rows_of(state, "key")} == {waiting}

@@ -6,6 +6,7 @@ import pytest
 
 from rillwork.plans.topics import archive, export, greeting, loading, statistics
 from rillwork.session import default_settings
+from rillwork.sources.avro import AvroRecord
 from tests.support import NUMBERED, assert_matches_sql, at, expected, output_of, rows_of, write_lines
 
 
@@ -76,6 +77,8 @@ def test_avro_files_carry_the_declared_schema(spark, source, config):
     (file,) = Path(config.output).glob("scores-avro/*/*.avro")
     assert json.dumps(json.loads(export.SCORE_RECORD.schema_json), separators=(",", ":")).encode() in file.read_bytes()
     assert rows_of(output_of(spark, config, "quarantine"), "seq", "reason") == [(2, "missing_score")]
+    assert rows_of(output_of(spark, config, "scores-avro"), "seq", "score") == [(1, 0.5)]
+    assert rows_of(AvroRecord("Score", {"score": "double"}).read(spark, str(file))) == [(0.5,)]
 
 
 def test_a_rekeyed_topic_keeps_each_key_in_one_partition_and_in_order(spark, odd_logs, config):

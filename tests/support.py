@@ -18,7 +18,7 @@ from rillwork.plans.expected import expected_sql
 from rillwork.sources.lines import LineFormat
 from rillwork.sources.logs import log_path
 from rillwork.sources.schemas import SCHEMAS
-from rillwork.sources.tables import COMPACT_EVERY_SETTING, KeyedTable, Table
+from rillwork.sources.tables import COMPACT_EVERY_SETTING, read_output
 from rillwork.streaming.job import JobConfig
 
 START = datetime(2025, 3, 4)
@@ -91,10 +91,9 @@ def write_lines(folder: Path, topic: str, lines: list[str]) -> None:
     (target / f"{len(list(target.iterdir())):03d}.txt").write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
-def output_of(spark: SparkSession, config: JobConfig, name: str, keys: list[str] | None = None) -> DataFrame:
-    """One of a job's output tables."""
-    path = f"{config.output}/{name}"
-    return (KeyedTable(spark, path, keys) if keys else Table(spark, path)).read()
+def output_of(spark: SparkSession, config: JobConfig, name: str) -> DataFrame:
+    """One of a job's outputs."""
+    return read_output(spark, f"{config.output}/{name}")
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -1,3 +1,4 @@
+import json
 import os
 import signal
 import threading
@@ -5,7 +6,7 @@ import threading
 import pytest
 
 from rillwork import cli
-from rillwork.sources.tables import Table
+from rillwork.sources.tables import read_output
 from tests.catalog import CASES
 from tests.support import iso, rows_of, wait_until
 
@@ -28,14 +29,38 @@ def test_nested_parameters_reach_the_job(spark, source, tmp_path, run):
     source.append("pulse_events", [{"patient_id": "a", "event_time": iso(seconds)} for seconds in (1, 2, 11)])
     source.append("body_temp_events", [{"patient_id": "a", "event_time": iso(3), "temperature": 38.5}])
     assert run("backfill-alerts", "--rule.high-pulse", "2", "--rule.fever", "38", "--rule.windows.size", "10s") == 0
-    assert rows_of(Table(spark, f"{tmp_path}/out/alerts-by-day").read(), "heart_rate") == [(2,)]
+    assert rows_of(read_output(spark, f"{tmp_path}/out/alerts-by-day"), "heart_rate") == [(2,)]
 
 
 def test_a_report_is_written_and_shown(spark, source, tmp_path, run, capsys):
     source.append("players", [{"player_id": 1, "name": "Ida"}])
     assert run("current-players", "--show", "5") == 0
     assert "Ida" in capsys.readouterr().out
-    assert rows_of(Table(spark, f"{tmp_path}/out/report").read(), "name") == [("Ida",)]
+    assert rows_of(read_output(spark, f"{tmp_path}/out/report"), "name") == [("Ida",)]
+
+
+def test_a_mapping_is_given_as_json(spark, source, tmp_path, run):
+    source.append("tweets", [{"payload": '{"Id": 5}'}])
+    assert run("ingest-tweets", "--columns", '{"Id": "tweet_id"}') == 0
+    assert rows_of(read_output(spark, f"{tmp_path}/out/tweets"), "tweet_id") == [(5,)]
+
+
+def test_an_output_is_queried_by_key_and_counted(source, tmp_path, run, capsys):
+    def query(*options):
+        status = cli.main(["query", f"{tmp_path}/out/current_orders", *options])
+        return status, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    for records in (
+        [{"order_id": key, "status": "PENDING"} for key in "abc"],
+        [{"order_id": "a", "status": "COMPLETED"}, {"order_id": "b", "tombstone": True}],
+    ):
+        source.append("order_events", records)
+        assert run("keep-current-orders") == 0
+
+    assert query("--where", "order_id = 'a'") == (0, [{"order_id": "a", "seq": 4, "status": "COMPLETED"}])
+    assert query("--where", "order_id = 'b'") == (1, [])
+    assert query("--order-by", "seq", "--limit", "1") == (0, [{"order_id": "c", "seq": 3, "status": "PENDING"}])
+    assert query("--count") == (0, [2])
 
 
 def test_a_bad_record_gives_a_message_and_a_failing_status(source, run, capsys):
@@ -52,4 +77,4 @@ def test_a_signal_ends_a_following_job_cleanly(spark, source, tmp_path, run):
     source.append("topic_lines", [{"topic": "users", "line": "Ida"}])
     threading.Thread(target=interrupt).start()
     assert run("greet-users", "--follow", "100ms") == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/greetings"), "greeting") == [("Hello Ida!",)]
+    assert rows_of(read_output(spark, f"{tmp_path}/out/greetings"), "greeting") == [("Hello Ida!",)]
