@@ -3,14 +3,16 @@
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import floor_to
-from rillwork.functions.times import micros, shift
+from rillwork.functions.times import MICROSECOND, micros, shift, window_start
 from rillwork.operators import check_choice
 from rillwork.operators.records import merge
+from rillwork.operators.slicing import has_long_groups
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,11 @@ class JoinRange:
         """The same range, seen from the right event."""
         return JoinRange(self.after, self.before, self.grace)
 
+    @property
+    def span(self) -> timedelta:
+        """The length of the range."""
+        return self.before + self.after
+
     @property
     def lifetime(self) -> timedelta:
         """How far stream time may pass a left event before its window closes."""
@@ -52,19 +59,37 @@ def interval_join(
     A ``left`` join adds the left events without a partner, and an ``outer`` join those of both sides. A ``semi``
     or ``anti`` join forms no pairs, and gives the left events with or without a partner.
 
-    The join key includes a time bucket, so a hot key spreads over many tasks and each event is compared
-    only with its neighbours in time. Inner, left and semi joins also take two streams with watermarks on
-    their times, and Spark then keeps each event in its state until the watermark has passed its range.
+    The join key includes a time bucket, so a hot key spreads over many tasks and each event is compared only with
+    its neighbours in time. A single bucket that is too full, as with many copies of one event, is split by Spark.
+
+    An inner join also takes two streams with watermarks on their times. Spark then keeps each event in its state
+    until the watermark has passed its range.
     """
-    check_choice("how", how, ("inner", "left", "outer", "semi", "anti"))
+    check_choice("how", how, ("inner",) if left.isStreaming else ("inner", "left", "outer", "semi", "anti"))
     if how == "outer":
         # A right event is copied into two buckets and may miss in one, so its misses need a join of their own.
         pairs = interval_join(left, right, key, left_time, right_time, within, "left")
         misses = interval_join(right, left, key, right_time, left_time, within.mirrored(), "anti")
         return merge(pairs, misses, fill=True)
 
+    join = partial(_join_by_bucket, left, key=key, left_time=left_time, right_time=right_time, within=within)
+    cells = right.select(key, right_time, window_start(right_time, within.span + MICROSECOND).alias("_cell"))
+    if how == "inner" or not has_long_groups(cells, [key, "_cell"]):
+        return join(right, how=how)
+    # Spark can split a full bucket of right events only in an inner join. Whether a left event has a partner at all
+    # can be told from each cell's first and last event, since a range that overlaps a cell covers one of its ends.
+    ends = cells.groupBy(key, "_cell").agg(F.array(F.min(right_time), F.max(right_time)).alias("_ends"))
+    witnesses = ends.select(key, F.explode("_ends").alias(right_time))
+    if how == "left":
+        return merge(join(right, how="inner"), join(witnesses, how="anti"), fill=True)
+    return join(witnesses, how=how)
+
+
+def _join_by_bucket(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, within: JoinRange, how: str
+) -> DataFrame:
     columns = left.columns if how in ("semi", "anti") else [*left.columns, *right.drop(key).columns]
-    width = 2 * micros(within.before + within.after) + 1
+    width = 2 * micros(within.span) + 1
     left = left.withColumn("_bucket", floor_to(F.unix_micros(left_time), width))
     first, last = (floor_to(F.unix_micros(right_time) + micros(lag), width) for lag in (-within.after, within.before))
     right = right.withColumnRenamed(key, "_key").withColumn("_reach", F.explode(F.sequence(first, last, F.lit(width))))

@@ -28,14 +28,13 @@ def top_scores(
     return top_k(firsts, keys, [F.desc(score)], k)
 
 
-def top_scores_with_ties(rows: DataFrame, keys: Sequence[str], score: str, k: int) -> DataFrame:
-    """Every row that has one of its key's ``k`` highest distinct scores, with that score's ``place``.
+def score_places(rows: DataFrame, keys: Sequence[str], score: str, k: int) -> DataFrame:
+    """Each key's ``k`` highest distinct scores with their ``place``, and no other columns.
 
-    Places are found on distinct scores and joined back, because ranking the rows themselves would send
-    all that tie at a capped score to one task.
+    Join them back to find every row that ties for a place. Ranking the rows themselves would send all that
+    tie at a capped score to one task.
     """
-    distinct = require(rows, score).select(*keys, score).distinct()
-    return rows.join(top_k(distinct, keys, [F.desc(score)], k), [*keys, score])
+    return top_k(require(rows, score).select(*keys, score).distinct(), keys, [F.desc(score)], k)
 
 
 def score_ranks(counts: DataFrame, keys: Sequence[str], score: str) -> DataFrame:

@@ -68,6 +68,11 @@ def slice_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return Slicing(position, sample.schema, cuts) if cuts else None
 
 
+def has_long_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group exceeds one task's fair share of the rows, as judged by :func:`slice_long_groups`."""
+    return slice_long_groups(rows, keys, []) is not None
+
+
 def sorted_by_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows arranged for a function that streams through them, with ``BEGINS`` true on each group's first row."""
     begins = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) == 1

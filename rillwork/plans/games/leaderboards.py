@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.times import utc_date
 from rillwork.operators.errors import OnError, missing, screen
 from rillwork.operators.lookups import lookup_join
-from rillwork.operators.ranking import ranked_list, score_ranks, top_scores, top_scores_with_ties
+from rillwork.operators.ranking import ranked_list, score_places, score_ranks, top_scores
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import snapshot
 from rillwork.plans.games.players import VERSION_RETENTION, as_counter_log, current_names
@@ -49,7 +49,7 @@ def keep_leaderboards(
         boards = batch.keyed_table(BOARDS, BOARD_KEYS)
         quarantine = batch.table("quarantine").append
         scores = screen(batch.inputs["score_events"], missing(*SCORE_FIELDS), quarantine, on_error)
-        scores = ordered.contenders(scores.select("seq", "record_ts", *SCORE_FIELDS), boards, "score", places)
+        scores = ordered.contenders(batch, scores.select("seq", "record_ts", *SCORE_FIELDS), boards, "score", places)
         for log, key, name in (("products", "product_id", "game"), ("players", "player_id", "player")):
             found = changes.asof_join(batch, scores, batch.inputs[log], key, ["name"], name, retention)
             scores = require(found, name).withColumn(f"{name}_name", F.col(name)["name"]).drop(name)
@@ -111,8 +111,9 @@ def daily_leaderboards(spark: SparkSession, source: str, *, places: int = BOARD_
     scores = require(read_log(spark, source, "score_events"), *SCORE_FIELDS)
     players = current_names(read_log(spark, source, "players"), "player_id")
     played = lookup_join(scores, players, "player_id").withColumn("score_date", utc_date("record_ts"))
+    best = materialize(score_places(played, ["product_id", "score_date"], "score", places))
     return (
-        top_scores_with_ties(played, ["product_id", "score_date"], "score", places)
+        played.join(best, ["product_id", "score_date", "score"])
         .groupBy("product_id", "score_date", "place", "player_id", "player_name", "score")
         .agg(F.min("seq").alias("first_seq"))
     )

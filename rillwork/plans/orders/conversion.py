@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import HOUR, MINUTE, shift, window_start
+from rillwork.operators.intervals import JoinRange, interval_join
 from rillwork.operators.records import first_match, merge, require
 from rillwork.operators.tables import earliest
 from rillwork.plans.orders.events import ORDERS, PAYMENTS, SUCCESS, order_side, payment_side
@@ -37,7 +38,7 @@ def match_first_payments(
         times = merge(orders.select("order_ts"), payments.select(F.col("payment_ts").alias("order_ts")))
         overdue = times.agg(F.max("order_ts")).scalar() > shift("order_ts", deadline)
         outcome = first_match({"MATCHED": F.col("payment_seq").isNotNull(), "ABANDONED": overdue})
-        judged = placed.join(_first_payments(placed, payments, deadline), "order_id", "left")
+        judged = placed.join(_first_payments(placed, payments, deadline), "order_seq", "left")
         buffer.replace(judged.withColumn("outcome", outcome))
 
         settled = require(buffer.read(), "outcome")
@@ -57,12 +58,7 @@ def conversion_funnel(spark: SparkSession, source: str, *, deadline: timedelta =
     A drop in attempts points at the checkout, and a drop in successes at the payment provider.
     """
     placed = _placed_orders(spark, source)
-    attempts = (
-        _later_payments(spark, source, placed)
-        .where(F.col("payment_ts") <= shift("order_ts", deadline))
-        .groupBy("order_id", "order_ts")
-        .agg(_seconds_to_pay())
-    )
+    attempts = _attempted_orders(placed, payment_side(read_log(spark, source, PAYMENTS), "payment_status"), deadline)
     stages = merge(placed, attempts.withColumn("attempted", F.lit(True)), fill=True)
     return stages.groupBy(window_start("order_ts", HOUR).alias("hour_start")).agg(
         F.count_if(F.col("attempted").isNull()).alias("order_count"),
@@ -80,17 +76,25 @@ def compare_payment_deadlines(
     A missed order was paid, but only after the deadline, so a join would have published it as pending.
     A longer range misses fewer, but holds every order in its state for longer.
     """
-    payments = _later_payments(spark, source, _placed_orders(spark, source))
-    per_order = payments.groupBy("order_id").agg(_seconds_to_pay())
-    outcomes = [
-        F.struct(
-            F.lit(minutes).alias("deadline_minutes"),
-            F.count_if(F.col("seconds_to_pay") <= 60 * minutes).alias("caught_count"),
-            F.count_if(F.col("seconds_to_pay") > 60 * minutes).alias("missed_count"),
+    placed = _placed_orders(spark, source)
+    successes = payment_side(read_log(spark, source, PAYMENTS), "payment_status").where(_succeeded())
+    last_successes = successes.groupBy("order_id").agg(F.max("payment_ts").alias("payment_ts"))
+    paid = placed.join(last_successes, "order_id").where(F.col("payment_ts") >= F.col("order_ts"))
+    paid_soon = _attempted_orders(placed, successes, max(deadline_minutes) * MINUTE)
+
+    def outcome(minutes: int) -> Column:
+        caught = F.count_if(F.col("seconds_to_pay") <= 60 * minutes)
+        missed = F.count("payment_ts") - caught
+        return F.struct(
+            F.lit(minutes).alias("deadline_minutes"), caught.alias("caught_count"), missed.alias("missed_count")
         )
-        for minutes in deadline_minutes
-    ]
-    return per_order.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+    outcomes = F.array(*map(outcome, deadline_minutes)).alias("outcomes")
+    return merge(paid, paid_soon, fill=True).agg(outcomes).select(F.inline("outcomes"))
+
+
+def _succeeded() -> Column:
+    return F.col("payment_status") == SUCCESS
 
 
 def _placed_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -98,19 +102,22 @@ def _placed_orders(spark: SparkSession, source: str) -> DataFrame:
     return materialize(orders.groupBy("order_id").agg(F.min("order_ts").alias("order_ts")))
 
 
-def _later_payments(spark: SparkSession, source: str, placed: DataFrame) -> DataFrame:
-    payments = payment_side(read_log(spark, source, PAYMENTS), "payment_status")
-    return payments.join(placed, "order_id").where(F.col("payment_ts") >= F.col("order_ts"))
+def _payments_in_time(orders: DataFrame, payments: DataFrame, deadline: timedelta) -> DataFrame:
+    """Orders with their payments up to the ``deadline``. There is one order per id, so no payment is multiplied."""
+    return interval_join(payments, orders, "order_id", "payment_ts", "order_ts", JoinRange(deadline, timedelta(0)))
 
 
-def _seconds_to_pay() -> Column:
-    """An aggregate over an order's payments: how long the first successful one took."""
+def _attempted_orders(orders: DataFrame, payments: DataFrame, deadline: timedelta) -> DataFrame:
+    """The orders with any payment in time, and the ``seconds_to_pay`` until the first that succeeded."""
     seconds = (F.unix_micros("payment_ts") - F.unix_micros("order_ts")) / 1e6
-    return F.min(F.when(F.col("payment_status") == SUCCESS, seconds)).alias("seconds_to_pay")
+    # Copies of a payment change nothing here, and they compress too well for Spark to see them as a hot key.
+    unlike = payments.drop("payment_seq").distinct()
+    attempts = _payments_in_time(orders, unlike, deadline).groupBy("order_id", "order_ts")
+    return attempts.agg(F.min(F.when(_succeeded(), seconds)).alias("seconds_to_pay"))
 
 
 def _first_payments(orders: DataFrame, payments: DataFrame, deadline: timedelta) -> DataFrame:
-    """The ``payment_seq`` that settles each order. There is one order per id, so no payment is multiplied."""
-    in_time = (F.col("payment_ts") > F.col("order_ts")) & (F.col("payment_ts") <= shift("order_ts", deadline))
-    candidates = payments.join(orders, "order_id").where(in_time).select(*payments.columns)
-    return earliest(candidates, ["order_id"], ["payment_ts", "payment_seq"]).drop("payment_ts")
+    """The ``payment_seq`` that settles each ``order_seq``."""
+    later = _payments_in_time(orders, payments, deadline).where(F.col("payment_ts") > F.col("order_ts"))
+    firsts = earliest(later.drop("order_id", "order_ts"), ["order_seq"], ["payment_ts", "payment_seq"])
+    return firsts.drop("payment_ts")

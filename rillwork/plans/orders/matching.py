@@ -101,20 +101,33 @@ def pair_timely_events(spark: SparkSession, source: str, *, within: JoinRange =
 
 
 def publish_live_pairs(
-    spark: SparkSession, source: str, config: JobConfig | None = None, *, within: JoinRange = NEARBY
+    spark: SparkSession,
+    source: str,
+    config: JobConfig | None = None,
+    *,
+    within: JoinRange = NEARBY,
+    state_store: bool = False,
 ) -> DataFrame:
-    """Append each pair of an order and a payment ``within`` range as soon as both have arrived.
+    """Append each pair of an order and a payment ``within`` range to ``pairs`` as soon as both have arrived.
 
-    This is the live form of :func:`pair_timely_events`. Waiting events are in Spark's state store, where a batch
-    looks up only its own keys, so it suits short trigger intervals. An event is dropped if the watermark has
-    passed its range and the grace.
+    This is the live form of :func:`pair_timely_events`. With ``state_store``, waiting events are held in Spark's
+    state store, where a batch looks up only its own keys. That suits short trigger intervals, but is slower on a
+    backlog and can't spread many copies of one event over several tasks.
     """
+    columns, on = [*_PAIR, "payment_status"], ("order_id", "order_ts", "payment_ts", within)
+
+    def step(batch: MicroBatch) -> None:
+        pairs = joins.interval_join(batch, batch.inputs["orders"], batch.inputs["payments"], *on)
+        batch.table("pairs").append(pairs.select(columns))
+
     job = Job(spark, source, config)
-    orders = order_side(job.stream(ORDERS)).withWatermark("order_ts", interval_text(within.lifetime))
-    payments = payment_side(job.stream(PAYMENTS), "payment_status")
-    payments = payments.withWatermark("payment_ts", interval_text(within.mirrored().lifetime))
-    pairs = interval_join(orders, payments, "order_id", "order_ts", "payment_ts", within)
-    return job.publish(pairs.select(*_PAIR, "payment_status"), "pairs")
+    orders, payments = order_side(job.stream(ORDERS)), payment_side(job.stream(PAYMENTS), "payment_status")
+    if state_store:
+        orders = orders.withWatermark("order_ts", interval_text(within.lifetime))
+        payments = payments.withWatermark("payment_ts", interval_text(within.mirrored().lifetime))
+        return job.publish(interval_join(orders, payments, *on).select(columns), "pairs")
+    job.each_batch({"orders": orders, "payments": payments}, "pairs", step)
+    return job.table("pairs").read()
 
 
 def check_payment_order(

@@ -37,6 +37,8 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Each task merges its own rows into sessions first, so a hot key sends only a few of them through the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A join's hot partitions are split even if the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Small cached results are coalesced, which keeps a small batch from writing many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -135,7 +137,7 @@ class Job:
         def step(batch: MicroBatch) -> None:
             if not write(batch):
                 # Spark's state advances only when a batch is computed, also one that was written before.
-                batch.rows.write.format("noop").mode("append").save()
+                _compute(batch.rows)
 
         self._run_batches(aggregate, name, step, "update")
 
@@ -220,8 +222,14 @@ class MicroBatch:
         return self._writes[-1]
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows until the batch ends."""
-        return self._caches.enter_context(cached(rows))
+        """Cache rows until the batch ends.
+
+        They are computed at once, so that writes running side by side don't each compute them, and so that
+        joins are planned with their real size.
+        """
+        self._caches.enter_context(cached(rows))
+        _compute(rows.select())
+        return rows
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         """An output table."""
@@ -248,6 +256,10 @@ def _as_one_stream(inputs: Mapping[str, DataFrame]) -> DataFrame:
     return merge(*[rows.withColumn(_INPUT, F.lit(name)) for name, rows in inputs.items()], fill=True)
 
 
+def _compute(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
 def _finish_current_batch(query: StreamingQuery) -> None:
     def last_batch() -> int | None:
         return progress.batchId if (progress := query.lastProgress) else None

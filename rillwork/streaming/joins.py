@@ -2,7 +2,7 @@
 
 Spark's own stream-stream join puts every event into its state store and takes it out again. Here a batch is
 joined like a table, and only the events whose windows are still open at its end are stored. On a large batch
-that is many times faster.
+that is several times faster, and Spark can split the join's hot partitions.
 """
 
 from dataclasses import dataclass

@@ -47,14 +47,14 @@ def fold_into(rows: DataFrame, store: KeyedTable, value: ColumnOrName, how: fold
     store.upsert(fold.fold_by_key(rows, store.keys, value, how, start=store.lookup(rows)))
 
 
-def contenders(rows: DataFrame, boards: KeyedTable, score: str, k: int) -> DataFrame:
+def contenders(batch: MicroBatch, rows: DataFrame, boards: KeyedTable, score: str, k: int) -> DataFrame:
     """The rows that can still enter their key's board. Once boards are full, these are very few."""
     if not boards.exists():
         return rows
     key, _ = boards.keys
     lowest = boards.read().where(F.col("place") == k).select(key, F.col(score).alias("_lowest"))
     reaches_board = F.col("_lowest").isNull() | (F.col(score) >= F.col("_lowest"))
-    return rows.join(lowest, key, "left").where(reaches_board).select(*rows.columns)
+    return batch.keep(rows.join(lowest, key, "left").where(reaches_board).select(*rows.columns))
 
 
 def update_boards(
@@ -73,7 +73,7 @@ def update_boards(
 def board_entries(batch: MicroBatch, rows: DataFrame, boards: KeyedTable, score: str, k: int) -> DataFrame:
     """The rows that enter their key's board, with ``place`` and ``evicted_score``."""
     key, _ = boards.keys
-    rows = contenders(rows, boards, score, k)
+    rows = contenders(batch, rows, boards, score, k)
     entries = batch.keep(ranking.board_entries(rows, key, score, k, start=boards.lookup(rows, [key])))
     update_boards(batch, entries.select(key, score, "seq"), boards, score, k, ["seq"])
     return entries

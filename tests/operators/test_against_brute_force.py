@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import SECOND
-from rillwork.operators import clock, lookups, ranking, suppress, totals, windows
+from rillwork.operators import clock, intervals, lookups, ranking, suppress, totals, windows
 from rillwork.operators.fold import Fold, fold_by_key
 from rillwork.operators.intervals import JoinRange, interval_join
 from rillwork.session import default_settings, materialize
@@ -95,9 +95,11 @@ def test_asof_join_by_either_route(spark, monkeypatch, broadcast_rows, events, v
 
 
 @pytest.mark.parametrize(("before", "after"), [(0, 0), (0, 3), (2, 1)])
+@pytest.mark.parametrize("crowded", [False, True])
 @few_examples
 @given(logs(), logs())
-def test_outer_interval_join(spark, before, after, left, right):
+def test_outer_interval_join_by_either_route(spark, monkeypatch, before, after, crowded, left, right):
+    monkeypatch.setattr(intervals, "has_long_groups", lambda *_: crowded)
     within = JoinRange(before * SECOND, after * SECOND)
     sides = [
         frame(spark, SCHEMA, rows).drop("value").toDF(name, "key", f"{name}_ts")

@@ -144,9 +144,10 @@ def test_a_left_view_keeps_a_payment_whose_order_was_deleted(spark, source, conf
     assert view() == [("p", None)]
 
 
-def test_live_pairs_form_across_stops_and_passed_events_leave_the_state(spark, source, config):
+def test_live_pairs_form_across_stops_and_passed_events_leave_the_state_store(spark, source, config):
     def pairs():
-        return rows_of(matching.publish_live_pairs(spark, source.path, config), "order_seq", "payment_seq")
+        published = matching.publish_live_pairs(spark, source.path, config, state_store=True)
+        return rows_of(published, "order_seq", "payment_seq")
 
     source.append("order_events", [order("a")])
     source.append("payment_events", [payment("b")])
