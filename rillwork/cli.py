@@ -1,10 +1,11 @@
-"""The command line: a subcommand for each job and report in :mod:`rillwork.plans`, and ``query`` for their outputs."""
+"""The command line: a subcommand for each job and report in :mod:`rillwork.plans`, and two for their outputs."""
 
 import argparse
 import dataclasses
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import re
 import signal
@@ -21,7 +22,7 @@ from rillwork.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from rillwork.operators.errors import BadRecordError
 from rillwork.session import get_session
 from rillwork.sources.keyed_json import to_payload
-from rillwork.sources.tables import read_output
+from rillwork.sources.tables import Table, read_output
 from rillwork.streaming.job import Job, JobConfig
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
@@ -30,6 +31,8 @@ _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rillwork").setLevel(logging.INFO)
     return options["run"](options)
 
 
@@ -68,6 +71,14 @@ def query_output(options: Mapping[str, Any]) -> int:
     return 0 if lines else 1
 
 
+def list_superseded(options: Mapping[str, Any]) -> int:
+    """Print the folders of some tables that later writes have replaced, and that may therefore be expired."""
+    for path in options["paths"]:
+        for folder in Table(get_session(), path).superseded():
+            print(folder)
+    return 0
+
+
 def find_jobs() -> dict[str, Callable]:
     """The public functions of ``(spark, source, ...)`` in the plans, by command name."""
     jobs = {}
@@ -83,13 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose options and help texts come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="rillwork", description="Run a job on keyed event streams.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    query = commands.add_parser("query", help="Look up or count rows of an output.", description=query_output.__doc__)
-    query.set_defaults(run=query_output)
-    query.add_argument("path", help="the folder of one output")
-    query.add_argument("--where", default="true", help="a SQL condition, such as a key or a range of windows")
-    query.add_argument("--order-by", nargs="+", metavar="COLUMN", help="the order in which to print")
-    query.add_argument("--limit", type=int, default=100, help="the most rows to print (default: %(default)s)")
-    query.add_argument("--count", action="store_true", help="print only the number of rows")
+    _add_output_commands(commands)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
@@ -119,6 +124,20 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _add_output_commands(commands) -> None:
+    query = commands.add_parser("query", help="Look up or count rows of an output.", description=query_output.__doc__)
+    query.set_defaults(run=query_output)
+    query.add_argument("path", help="the folder of one output")
+    query.add_argument("--where", default="true", help="a SQL condition, such as a key or a range of windows")
+    query.add_argument("--order-by", nargs="+", metavar="COLUMN", help="the order in which to print")
+    query.add_argument("--limit", type=int, default=100, help="the most rows to print (default: %(default)s)")
+    query.add_argument("--count", action="store_true", help="print only the number of rows")
+
+    superseded = commands.add_parser("superseded", help=list_superseded.__doc__, description=list_superseded.__doc__)
+    superseded.set_defaults(run=list_superseded)
+    superseded.add_argument("paths", nargs="+", metavar="path", help="the folder of an output or state table")
+
+
 def _parameters(job: Callable) -> dict[str, Any]:
     declared = inspect.signature(job).parameters.values()
     return {parameter.name: parameter.default for parameter in declared if parameter.kind is parameter.KEYWORD_ONLY}

@@ -31,16 +31,19 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, a number that never falls along a long group's order. It is null in other groups."""
-        cuts = F.from_json(F.lit(json.dumps([cut.asDict() for cut in self.cuts])), ArrayType(self.position_type))
         is_long = F.col("_position._group").isin({cut[0] for cut in self.cuts})
         rows = rows.withColumn("_position", self.position).withColumn(SLICE, F.when(is_long, 0))
-        # A binary search with one projection per step, which unlike a lambda runs as generated code.
+        # A binary search with one projection per bit of the result, which unlike a lambda runs as generated code.
+        # Each projection holds only its own level of the search tree, so the plan holds every cut once.
         found = F.col(SLICE)
         for step in (2**power for power in reversed(range(len(self.cuts).bit_length()))):
-            passed = F.get(cuts, found + (step - 1)) <= F.col("_position")
-            rows = rows.withColumn(SLICE, found + F.when(passed, step).otherwise(0))
+            passed = F.get(self._literal(self.cuts[step - 1 :: 2 * step]), found) <= F.col("_position")
+            rows = rows.withColumn(SLICE, 2 * found + F.when(passed, 1).otherwise(0))
         return computed_once(rows.drop("_position"), SLICE, found)
 
+    def _literal(self, cuts: list[Row]) -> Column:
+        return F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(self.position_type))
+
 
 def slice_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
     """How to cut the groups that exceed one task's fair share of the rows; None if there are none.

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillwork.sources.files import Folder
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session that shows times in UTC. Results don't depend on the session's zone."""
@@ -38,8 +40,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/rillwork/{uuid.uuid4().hex}"
+    """A new, empty folder within the shared one. It is removed when the application ends."""
+    workspace = Folder(spark, f"{shared_folder(spark)}/rillwork/{uuid.uuid4().hex}")
+    workspace.create_temporary()
+    return workspace.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     them only if they are small, and otherwise picks a join whose skewed partitions it can split.
     """
     spark = rows.sparkSession
-    path = new_workspace(spark)
+    path = f"{new_workspace(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -46,5 +46,11 @@ class Folder:
         if not self._files.rename(draft, self._resolve(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists() or not self._files.mkdirs(self._resolve("")):
+            raise FileExistsError(f"could not create {self.path} as a new folder")
+        self._files.deleteOnExit(self._resolve(""))
+
     def remove(self, name: str) -> None:
         self._files.delete(self._resolve(name), True)

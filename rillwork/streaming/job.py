@@ -9,6 +9,7 @@ A streaming job takes one of three forms, and each is exactly-once across stops
   one Python task.
 """
 
+import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -30,6 +31,8 @@ from rillwork.sources.files import Folder
 from rillwork.sources.logs import read_log, replay, stream_log
 from rillwork.sources.tables import BatchScope, KeyedTable, Layout, Table
 
+_logger = logging.getLogger(__name__)
+
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 _QUERY_SETTINGS = {
     # State lives on disk, and a batch uploads only its changes.
@@ -81,7 +84,7 @@ class JobConfig:
 
 
 class Job:
-    """A job's access to its source, outputs and state. Without a ``config`` it runs in a new workspace."""
+    """A job's access to its source, outputs and state. Without a ``config``, all it writes is temporary."""
 
     def __init__(self, spark: SparkSession, source: str, config: JobConfig | None = None):
         self.spark = spark
@@ -117,14 +120,16 @@ class Job:
 
     def deliver(self, writer: DataStreamWriter, name: str) -> None:
         """Run a stream into a sink of the caller's own, such as a broker or the console."""
-        query = self._start(writer, name)
+        query, logged = self._start(writer, name), None
         try:
             while not query.awaitTermination(_POLL_SECONDS):
+                logged = _log_batches(query, name, after=logged)
                 if self.config.stop.is_set():
                     _finish_current_batch(query)
                     break
         finally:
             query.stop()
+        _log_batches(query, name, after=logged)
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a table current with the changed rows of a streaming aggregate, and return it read back."""
@@ -260,13 +265,27 @@ def _compute(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def _finish_current_batch(query: StreamingQuery) -> None:
-    def last_batch() -> int | None:
-        return progress.batchId if (progress := query.lastProgress) else None
+def _last_batch(query: StreamingQuery) -> int | None:
+    return progress.batchId if (progress := query.lastProgress) else None
 
-    finished = last_batch()
-    while query.status["isTriggerActive"] and last_batch() == finished and not query.awaitTermination(_POLL_SECONDS):
-        pass
+
+def _finish_current_batch(query: StreamingQuery) -> None:
+    finished = _last_batch(query)
+    while query.status["isTriggerActive"] and _last_batch(query) == finished:
+        if query.awaitTermination(_POLL_SECONDS):
+            break
+
+
+def _log_batches(query: StreamingQuery, name: str, after: str | None) -> str | None:
+    """Log the batches with input that began ``after`` a time, and return the time at which the last one began."""
+    if not _logger.isEnabledFor(logging.INFO) or not query.lastProgress or query.lastProgress.timestamp == after:
+        return after
+    reports = [progress for progress in query.recentProgress if progress.timestamp > (after or "")]
+    for progress in reports:
+        if progress.numInputRows:
+            seconds = progress.batchDuration / 1000
+            _logger.info("%s: batch %d read %d rows in %.1f s", name, progress.batchId, progress.numInputRows, seconds)
+    return max((progress.timestamp for progress in reports), default=after)
 
 
 def _plain_schema(rows: DataFrame) -> StructType:

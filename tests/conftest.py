@@ -10,16 +10,16 @@ from tests.support import TINY_LIMITS, Source, query_logs, rows_of, write_lines
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone far from UTC, so that a job that depended on the zone would fail."""
+    """A local session that retries a failed task once. Its zone is far from UTC, on which no job may depend."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # Tiny inputs spend more time in the optimizing compiler than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

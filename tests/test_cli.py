@@ -63,6 +63,21 @@ def test_an_output_is_queried_by_key_and_counted(source, tmp_path, run, capsys):
     assert query("--count") == (0, [2])
 
 
+def test_each_batch_is_logged_once(source, run, caplog):
+    for names in (["Ida"], ["Joe", "Kim"]):
+        source.append("topic_lines", [{"topic": "users", "line": name} for name in names])
+    assert run("greet-users", "--files-per-batch", "1") == 0
+    logged = [message.partition(" in ")[0] for message in caplog.messages if message.startswith("greetings")]
+    assert logged == ["greetings: batch 0 read 1 rows", "greetings: batch 1 read 2 rows"]
+
+
+def test_what_a_rerun_replaced_is_listed_and_not_removed(tmp_path, run, capsys):
+    assert run("current-players") == run("current-players") == 0
+    assert cli.main(["superseded", f"{tmp_path}/out/report"]) == 0
+    first, _ = sorted((tmp_path / "out/report").iterdir())
+    assert capsys.readouterr().out.splitlines() == [str(first)]
+
+
 def test_a_bad_record_gives_a_message_and_a_failing_status(source, run, capsys):
     source.append("score_events", [{}])
     assert run("export-scores", "--on-error", "fail") == 1

@@ -6,14 +6,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from rillwork.functions.times import MILLISECOND
+from rillwork.operators.totals import count_rows
 from rillwork.plans.games import minutes
 from rillwork.plans.orders import customers
 from rillwork.plans.topics import greeting
 from rillwork.session import shared_folder
 from rillwork.sources.files import Folder
 from rillwork.sources.tables import Table
+from rillwork.streaming.job import Job
+from rillwork.streaming.ordered import running_totals
 from tests.support import assert_matches_sql, at, rows_of, wait_until
 
 
@@ -51,6 +55,31 @@ def test_a_job_that_dies_around_a_commit_counts_nothing_twice(spark, source, con
     assert_matches_sql(job(spark, source.path, config), source.path, job.__name__)
 
 
+def test_tasks_that_die_while_writing_and_a_lost_cache_add_nothing_twice(spark, source, config):
+    def die_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    def step(batch):
+        store = batch.store("counts", ["customer_id"])
+        updates = running_totals(batch, batch.inputs["orders"], store, {"orders": count_rows()})
+        spark.catalog.clearCache()
+        batch.table("updates").append(updates.mapInArrow(die_at_the_end, updates.schema))
+
+    job = Job(spark, source.path, config)
+    for _ in range(2):
+        source.append("order_events", [{"customer_id": "c"}] * 3)
+        job.each_batch({"orders": job.stream("order_events")}, "updates", step)
+    assert rows_of(job.table("updates").read(), "seq", "orders") == [(count, count) for count in range(1, 7)]
+
+
+def test_streams_of_one_batch_must_agree_on_column_types(spark, source):
+    job = Job(spark, source.path)
+    with pytest.raises(ValueError, match="one type"):
+        job.each_batch({log: job.stream(log) for log in ("score_events", "game_scores")}, "scores", print)
+
+
 def test_one_run_may_take_its_input_in_many_batches(spark, source, config):
     for part in range(5):
         add_part(source, part)

@@ -5,15 +5,26 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rillwork.functions.times import SECOND
+from rillwork.operators.intervals import JoinRange, interval_join
 from rillwork.operators.lookups import lookup_join
 from rillwork.operators.slicing import SLICE, SLICE_ROWS_SETTING, slice_long_groups
-from rillwork.plans.games import leaderboards, players
+from rillwork.plans.games import leaderboards, minutes, players
 from rillwork.plans.orders import matching
 from rillwork.plans.tweets import languages, sentiment, trends
 from rillwork.plans.vitals import pulses
 from rillwork.session import default_settings, materialize
 from tests.support import rows_of
 
+# Settings under which a few hundred thousand rows are too many to broadcast, or to give to one task.
+SMALL_CLUSTER = {
+    SLICE_ROWS_SETTING: "1000",
+    "spark.sql.autoBroadcastJoinThreshold": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -48,20 +59,40 @@ def test_only_a_hot_group_is_sliced_and_no_slice_is_large(spark):
     assert all(earlier[4] < later[3] for earlier, later in zip(slices, slices[1:]))
 
 
+def test_a_plan_holds_each_cut_once_however_many_tasks_there_are(spark, plan_of):
+    rows = skewed(spark.newSession())
+    rows.sparkSession.conf.set("spark.sql.shuffle.partitions", "3000")
+    rows.sparkSession.conf.set(SLICE_ROWS_SETTING, "50")
+    slicing = slice_long_groups(rows, ["key"], ["seq"])
+
+    assert len(slicing.cuts) > 1000
+    assert plan_of(slicing.assign(rows)).count(f"[{slicing.cuts[0][0]},") == len(slicing.cuts)
+
+
 def test_a_lookup_in_a_large_table_splits_the_hot_key(spark, plan_of):
     table = materialize(spark.range(300_000).select(F.col("id").alias("key"), F.col("id").alias("value")))
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with default_settings(spark, small_cluster):
+    with default_settings(spark, SMALL_CLUSTER):
         joined = lookup_join(skewed(spark), table, "key")
         assert joined.toArrow().num_rows == 300_000
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_left_interval_join_splits_many_copies_of_one_right_event(spark, plan_of):
+    spark = spark.newSession()
+    # Spark compares compressed sizes, in which copies stand out only against fairly small partitions.
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    left = spark.range(300_000).select(F.col("id").alias("key"), F.timestamp_seconds("id").alias("left_time"))
+    with default_settings(spark, SMALL_CLUSTER):
+        joined = interval_join(left, skewed(spark), "key", "left_time", "time", JoinRange(SECOND, SECOND), "left")
+        assert joined.toArrow().num_rows == 300_000 + 99_999
+        assert "skew=true" in plan_of(joined)
+
+
+def test_judging_lateness_by_closing_points_sorts_no_records(spark, sample_logs, plan_of):
+    plan = plan_of(minutes.compare_grace_periods(spark, sample_logs))
+    assert (nodes(plan, "Sort"), nodes(plan, "Window")) == (0, 0)
+
+
 @pytest.mark.parametrize("report", [languages.translate_tweets, sentiment.score_entities])
 def test_stateless_reports_parse_once_and_never_shuffle(spark, sample_logs, plan_of, report):
     plan = plan_of(report(spark, sample_logs))
@@ -76,7 +107,9 @@ def test_one_scan_and_one_shuffle_are_enough(spark, sample_logs, plan_of, report
 
 
 @pytest.mark.parametrize("report", [leaderboards.daily_leaderboards, trends.trending_hashtags])
-def test_rankings_are_cut_before_their_shuffle(spark, sample_logs, plan_of, report):
+def test_rankings_are_cut_before_their_shuffle(spark, sample_logs, plan_of, monkeypatch, report):
+    # Without stored steps, a report's plan shows all of its work.
+    monkeypatch.setattr(leaderboards, "materialize", lambda rows: rows)
     assert re.search(r"row_number\(\), 3, Partial", plan_of(report(spark, sample_logs)))
 
 
