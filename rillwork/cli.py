@@ -96,7 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_output_commands(commands)
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job)
+        description = re.sub(r":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(run=run_job, job=job)
         command.add_argument("--input", required=True, help="a folder of logs, or kafka://host:port")

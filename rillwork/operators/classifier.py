@@ -49,7 +49,8 @@ class TextClassifier:
     def predict(self, rows: DataFrame, text: ColumnOrName = "text") -> DataFrame:
         """Add the ``predicted`` label, as text, and the ``chances`` of all :attr:`labels`."""
         if self.model is None:
-            return rows.withColumns({"predicted": F.lit(None).cast("string"), "chances": F.array().cast("array<double>")})
+            no_label, no_chances = F.lit(None).cast("string"), F.array().cast("array<double>")
+            return rows.withColumns({"predicted": no_label, "chances": no_chances})
         scored = self.model.transform(rows.withColumn("_text", F.coalesce(as_column(text), F.lit(""))))
         predicted = F.get(F.lit(self.labels), F.col("_best").cast("int"))
         return scored.select(*rows.columns, predicted.alias("predicted"), vector_to_array("_chances").alias("chances"))

@@ -116,7 +116,11 @@ def publish_moving_averages(
 
 
 def keep_active_player_estimates(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Keep the plays and the approximate number of distinct players per game and UTC day."""
+    """Keep the plays and the approximate number of distinct players per game and UTC day.
+
+    An exact count would have to remember every player. The estimate in ``active-players`` is usually within two
+    percent, and its state has a fixed size per game and day. No score is too late to count.
+    """
     job = Job(spark, source, config)
     plays = require(job.stream(LOG), "player_id", "product_id")
     estimates = plays.groupBy("product_id", utc_date("record_ts").alias("score_date")).agg(
@@ -128,7 +132,10 @@ def keep_active_player_estimates(spark: SparkSession, source: str, config: JobCo
 def score_percentiles(
     spark: SparkSession, source: str, *, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Each game's approximate score percentiles. Each is a real score, within ``rank_error`` of its rank."""
+    """Each game's approximate score percentiles. Each is a real score, within ``rank_error`` of its rank.
+
+    They tell a player who isn't on the board roughly where a score stands, at the cost of one pass and no sorting.
+    """
     scores = require(read_log(spark, source, LOG), "product_id", "score")
     found = F.percentile_approx("score", [percent / 100 for percent in percents], int(1 / rank_error))
     named = [found[index].alias(f"p{percent}") for index, percent in enumerate(percents)]

@@ -31,7 +31,12 @@ def add_player_names(
 def add_game_names(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, by: ColumnOrName = "product_id"
 ) -> DataFrame:
-    """Append each score with the name of the game that ``by`` identifies. Scores stay keyed by player."""
+    """Append each score with the name of the game that ``by`` identifies. Scores stay keyed by player.
+
+    Games are looked up as they are when the job starts, and scores of unknown or deleted games are dropped. While
+    the table of games is small, Spark sends it to every executor and the stream isn't shuffled. The output is
+    ``scores-with-games``.
+    """
     job = Job(spark, source, config)
     games = current_names(job.read("products"), "product_id")
     named = lookup_join(select_key(job.stream("score_events"), "player_id"), games, "product_id", by)
@@ -68,7 +73,11 @@ def follow_player_names(
 
 
 def scores_with_player_versions(spark: SparkSession, source: str) -> DataFrame:
-    """Every score with the version of its player that was current at its time, if there was one."""
+    """Every score with the version of its player that was current at its time, if there was one.
+
+    Joining history to today's table would rewrite it with later names and lose the scores of deleted players. Here
+    ``matched`` is false only before a sign-up, after a delete, and for unknown players.
+    """
     scores = read_log(spark, source, "score_events").select("seq", "record_ts", "player_id", "score")
     return asof_join(scores, read_log(spark, source, "players"), "player_id", ["seq", "name"], "player").select(
         "seq",

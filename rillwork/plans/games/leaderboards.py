@@ -63,7 +63,11 @@ def keep_leaderboards(
 def announce_high_scores(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, places: int = BOARD_SIZE
 ) -> DataFrame:
-    """Append an announcement for every score that enters its game's board, with the score it pushes off."""
+    """Append an announcement for every score that enters its game's board, with the score it pushes off.
+
+    ``announcements`` feeds notifications such as "new record". Scores are taken in order of arrival, and a score
+    that is already on the board doesn't enter it again, so a resent record announces nothing.
+    """
 
     def step(batch: MicroBatch) -> None:
         entries = ordered.board_entries(batch, batch.rows, batch.store("boards", BOARD_KEYS), "score", places)
@@ -96,7 +100,11 @@ def look_up_boards(boards: DataFrame, requests: DataFrame | Sequence[int]) -> Da
 def rebuild_leaderboards(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, places: int = BOARD_SIZE
 ) -> DataFrame:
-    """Rebuild the stored boards from the players and games that exist now, and look up every known game."""
+    """Rebuild the stored boards from the players and games that exist now, and look up every known game.
+
+    This is the way to take deleted players off the boards and to bring all names up to date. It replaces
+    ``leader-boards``, and returns what :func:`look_up_boards` answers for every game id in either log.
+    """
     job = Job(spark, source, config)
     scores, products = job.read("score_events"), job.read("products")
     named = lookup_join(scores.select("seq", *SCORE_FIELDS), current_names(products, "product_id"), "product_id")
@@ -107,7 +115,11 @@ def rebuild_leaderboards(
 
 
 def daily_leaderboards(spark: SparkSession, source: str, *, places: int = BOARD_SIZE) -> DataFrame:
-    """Each game's best scores per UTC day, with every current player who reached one of them."""
+    """Each game's best scores per UTC day, with every current player who reached one of them.
+
+    The all-time board gives a place only to the first player who reached its score. Here ties share the place, as
+    is fair for daily prizes. ``first_seq`` is the record with which a player first reached the score.
+    """
     scores = require(read_log(spark, source, "score_events"), *SCORE_FIELDS)
     players = current_names(read_log(spark, source, "players"), "player_id")
     played = lookup_join(scores, players, "player_id").withColumn("score_date", utc_date("record_ts"))
@@ -132,7 +144,11 @@ def player_standings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def count_store_entries(spark: SparkSession, source: str) -> DataFrame:
-    """The exact number of keys in the tables of players, products and counters, and of games with a board."""
+    """The exact number of keys in the tables of players, products and counters, and of games with a board.
+
+    A key counts once, and only if its last record didn't delete it. Use this to check the tables that the streaming
+    jobs keep against their logs.
+    """
     players = materialize(snapshot(read_log(spark, source, "players"), "player_id"))
     products = snapshot(read_log(spark, source, "products"), "product_id")
     scores = require(read_log(spark, source, "score_events"), *SCORE_FIELDS)

@@ -50,7 +50,11 @@ def publish_minute_updates(
 def publish_final_minutes(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, windows: Tumbling = SCORE_MINUTES
 ) -> DataFrame:
-    """Publish one total per game and minute, under ``game@startMillis``, once that window has closed."""
+    """Publish one total per game and minute, under ``game@startMillis``, once that window has closed.
+
+    ``final-totals`` serves consumers that must not act on a partial total. A window closes when any record of its
+    log partition is past the window's end and grace. Later scores for it are dropped.
+    """
 
     def step(batch: MicroBatch) -> None:
         clocks, waiting = batch.buffer("clocks"), batch.buffer("open-minutes")
@@ -66,7 +70,10 @@ def publish_final_minutes(
 def keep_season_totals(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, start: datetime = SEASON_START
 ) -> DataFrame:
-    """Keep each game's totals in a window that opens at ``start`` and never closes."""
+    """Keep each game's totals in a window that opens at ``start`` and never closes.
+
+    A season has no grace period: a score made in it counts in ``season-totals`` however late it arrives.
+    """
     job = Job(spark, source, config)
     in_season = require(job.stream(LOG), "game_key").where(F.col("record_ts") >= start)
     totals = in_season.groupBy("game_key").agg(
@@ -81,7 +88,11 @@ def keep_season_totals(
 def fetch_last_active_hour(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, span: timedelta = HOUR
 ) -> DataFrame:
-    """Store every game's minute totals, late scores included, and fetch the ``span`` up to its last minute."""
+    """Store every game's minute totals, late scores included, and fetch the ``span`` up to its last minute.
+
+    This shows how a game's last match went. ``minute-totals`` stays for other requests, which ``fetch_windows``
+    answers for any keys and ranges. Minutes without scores have no row.
+    """
     job = Job(spark, source, config)
     minutes = SCORE_MINUTES.assign(require(job.read(LOG), "game_key")).groupBy("game_key", "window_start")
     totals = minutes.agg(SCORE_MINUTES.end().alias("window_end"), F.sum(_points()).alias("total_score"))
@@ -94,7 +105,11 @@ def fetch_last_active_hour(
 def classify_arrivals(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, windows: Tumbling = SCORE_MINUTES
 ) -> DataFrame:
-    """Record how timely every score was in ``arrivals``, and copy those that came too late to ``late-scores``."""
+    """Record how timely every score was in ``arrivals``, and copy those that came too late to ``late-scores``.
+
+    A score is ``in_order``, ``out_of_order``, ``in_grace`` or ``dropped`` by its partition's stream time, just as
+    the minute totals judge it. So this explains any total that is lower than the log's.
+    """
     job = Job(spark, source, config)
     scores = job.read(LOG)
     judged = windows.assign(with_stream_time(scores)).withColumn("verdict", windows.arrival()).drop("clock")

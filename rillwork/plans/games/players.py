@@ -31,12 +31,19 @@ def current_names(log: DataFrame, key: str) -> DataFrame:
 
 
 def current_players(spark: SparkSession, source: str) -> DataFrame:
-    """The players that exist now, each with the record that arrived last."""
+    """The players that exist now, each with the record that arrived last.
+
+    Arrival decides and not the record's time. A tombstone removes a player, and a later record brings them back.
+    """
     return snapshot(read_log(spark, source, "players"), "player_id", ["name", "seq", "record_ts"])
 
 
 def publish_player_changes(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Append an insert, update or delete, with the old and the new name, for every player record."""
+    """Append an insert, update or delete, with the old and the new name, for every player record.
+
+    The log holds only new values. ``player-changes`` adds what each one replaced, which audits need, and so does
+    any consumer that has to take the old value back. No two changes are merged.
+    """
 
     def step(batch: MicroBatch) -> None:
         changed = changes.changelog(batch.rows, batch.store("players", ["player_id"]), ["name"])
@@ -55,7 +62,10 @@ def publish_player_changes(spark: SparkSession, source: str, config: JobConfig |
 
 
 def keep_player_counts(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Keep the player table's row count per player: 1 while they exist, and 0 once they are deleted."""
+    """Keep the player table's row count per player: 1 while they exist, and 0 once they are deleted.
+
+    The counts in ``player-counts`` add up to the number of current players, and its rows to all who ever signed up.
+    """
     job = Job(spark, source, config)
     live = (~F.col(TOMBSTONE)).cast("bigint")
     counts = (
@@ -91,7 +101,11 @@ def fan_out_counters(spark: SparkSession, source: str, config: JobConfig | None
 
 
 def compact_counters(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Append new counter records to the stored ``counter-log``, then shrink it to each key's last record."""
+    """Append new counter records to the stored ``counter-log``, then shrink it to each key's last record.
+
+    The same table can be rebuilt from the short log as from the whole one, only faster. A key's final tombstone
+    stays, and ``removed_count`` says how many of its records have gone. An interrupted run leaves the log whole.
+    """
     job = Job(spark, source, config)
     counters = job.stream("player_counters").select("player_id", "seq", "record_ts", "counter")
     uncompacted = counters.withColumn("removed_count", F.lit(0).cast("bigint"))
@@ -102,7 +116,12 @@ def compact_counters(spark: SparkSession, source: str, config: JobConfig | None
 def thin_counter_updates(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, limit: timedelta = 30 * SECOND
 ) -> DataFrame:
-    """Publish a player's latest counter once stream time is ``limit`` past their first waiting update."""
+    """Publish a player's latest counter once stream time is ``limit`` past their first waiting update.
+
+    Counters change in bursts, and consumers of ``counters`` need only where a burst ended. Each published row says
+    which and how many updates it stands for. Unlike a wait for silence, this also publishes a counter that never
+    rests.
+    """
 
     def step(batch: MicroBatch) -> None:
         released = ordered.released_updates(batch, batch.rows, "player_id", ["counter"], limit)
@@ -116,7 +135,10 @@ def thin_counter_updates(
 
 
 def players_with_counters(spark: SparkSession, source: str, *, how: str = "outer") -> DataFrame:
-    """Each player's current name and counter, as an ``inner``, ``left`` or ``outer`` join of the two tables."""
+    """Each player's current name and counter, as an ``inner``, ``left`` or ``outer`` join of the two tables.
+
+    Since a name may be null, ``has_player`` and ``has_counter`` say in which tables the player exists.
+    """
     players = snapshot(read_log(spark, source, "players"), "player_id", ["name"])
     counters = snapshot(as_counter_log(read_log(spark, source, "player_counters")), "player_id", ["counter"])
     return tables.join_tables(players, counters, "player_id", how).select(
@@ -130,7 +152,7 @@ def publish_player_views(
     """Append a player's joined name and counter whenever either changes, so that consumers can mirror the join.
 
     Updates apply in time order. ``deleted`` says that the player now has no row in the ``inner``, ``left`` or
-    ``outer`` join of the two tables.
+    ``outer`` join of the two tables. Batches must follow the records' times.
     """
     values = {"players": ["name"], "player_counters": ["counter"]}
     has_player, has_counter = F.col("players.row").isNotNull(), F.col("player_counters.row").isNotNull()

@@ -26,7 +26,11 @@ def keep_customer_summaries(spark: SparkSession, source: str, config: JobConfig
 
 
 def publish_customer_summaries(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Publish the summary of :func:`keep_customer_summaries` after every single order, keyed by customer."""
+    """Publish a customer's revenue, order count and average after every single order, keyed by customer.
+
+    The figures are those of :func:`keep_customer_summaries`. That table skips the steps within a micro-batch,
+    whereas ``customer-summaries-topic`` has them all, so a consumer can tell which order crossed a threshold.
+    """
     topic = "customer-summaries-topic"
 
     def step(batch: MicroBatch) -> None:
@@ -39,7 +43,11 @@ def publish_customer_summaries(spark: SparkSession, source: str, config: JobConf
 
 
 def keep_customer_holdings(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Keep the number and value of each customer's current orders, as orders change, move or are deleted."""
+    """Keep the number and value of each customer's current orders, as orders change, move or are deleted.
+
+    Unlike the summaries, ``customer-holdings`` counts an order once however often it was sent: an update takes its
+    old version out of the totals. A customer who is left without orders stays, with zeros.
+    """
     name, keys = "customer-holdings", ["customer_id"]
 
     def step(batch: MicroBatch) -> None:
@@ -53,7 +61,11 @@ def keep_customer_holdings(spark: SparkSession, source: str, config: JobConfig |
 
 
 def build_customer_view(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Replace the table ``customers`` by one row per customer, from the current orders and their current payments."""
+    """Replace the table ``customers`` by one row per customer, from the current orders and their current payments.
+
+    It answers in one lookup what a customer has ordered and paid, how often their payments failed, and how many of
+    their orders are still unpaid. Orders without a customer are grouped under ``UNKNOWN``.
+    """
     job = Job(spark, source, config)
     orders = snapshot(job.read(ORDERS), "order_id", ["customer_id", "amount", "record_ts"])
     payments = snapshot(job.read(PAYMENTS), "payment_id", ["order_id", "amount", "status"])

@@ -37,8 +37,8 @@ def publish_payment_status(
 ) -> DataFrame:
     """Publish each order with each of its payments ``within`` range, as paid, failed or pending.
 
-    An order without a payment is published as pending once its window has closed. Payments that name no order
-    go to ``invalid-payments``.
+    An order without a payment is published as pending once its window has closed. Payments that name no order go to
+    ``invalid-payments``. Batches must follow the records' times.
     """
     topic = "order-payment-results"
 
@@ -72,7 +72,11 @@ def reconcile_payments(
     *,
     within: JoinRange = JoinRange(before=5 * MINUTE, after=5 * MINUTE),
 ) -> DataFrame:
-    """Append all pairs ``within`` range, and each side's unmatched events once their windows have closed."""
+    """Append all pairs ``within`` range, and each side's unmatched events once their windows have closed.
+
+    ``reconciled`` thus accounts for every event: it shows orders that nobody paid, and payments for no order.
+    Batches must follow the records' times.
+    """
 
     def step(batch: MicroBatch) -> None:
         orders, payments = batch.inputs["orders"], batch.inputs["payments"]
@@ -89,7 +93,11 @@ def reconcile_payments(
 
 
 def pair_timely_events(spark: SparkSession, source: str, *, within: JoinRange = NEARBY) -> DataFrame:
-    """All pairs ``within`` range, leaving out events whose window had closed by the time they arrived."""
+    """All pairs of an order and a payment ``within`` range, without the events that arrived too late.
+
+    An event is too late if its partition's stream time had passed its range and the grace when it arrived. So this
+    recomputes from the stored logs what a join that runs record by record would have paired.
+    """
 
     def timely(log: str, lifetime: timedelta) -> DataFrame:
         return with_stream_time(read_log(spark, source, log)).where(~lags_clock("record_ts", lifetime))
@@ -133,7 +141,11 @@ def publish_live_pairs(
 def check_payment_order(
     spark: SparkSession, source: str, *, within: JoinRange = JoinRange(before=10 * MINUTE, after=10 * MINUTE)
 ) -> DataFrame:
-    """Label each pair by which came first. A payment made before its order is suspected to be fraud."""
+    """Label each pair of an order and a payment ``within`` range by which came first.
+
+    A payment made before its order is ``FRAUD_SUSPECTED``, and any other is a ``VALID_PAYMENT``. An order without a
+    payment in range gives one row of ``PENDING_PAYMENT``.
+    """
     orders = order_side(read_log(spark, source, ORDERS))
     payments = payment_side(read_log(spark, source, PAYMENTS))
     paid_first = F.col("payment_ts") < F.col("order_ts")

@@ -46,7 +46,11 @@ def validate_payments(spark: SparkSession, source: str, config: JobConfig | None
 
 
 def invalid_payment_rate(spark: SparkSession, source: str) -> DataFrame:
-    """The number and share of invalid payments per UTC hour, and whether they outnumber the hour before's."""
+    """The number and share of invalid payments per UTC hour, and whether they outnumber the hour before's.
+
+    The job that validates payments sets bad ones aside and goes on, so a broken producer shows only in these
+    figures.
+    """
     hours = (
         read_log(spark, source, PAYMENTS)
         .groupBy(window_start("record_ts", HOUR).alias("hour"))

@@ -3,7 +3,7 @@ WITH per_order AS (
         sum(payment_amount) FILTER (payment_status = 'SUCCESS') AS paid,
         count(*) FILTER (payment_status = 'SUCCESS') AS successes,
         count(*) FILTER (payment_status = 'FAILED') AS failures
-    FROM {{replay_current_orders}} o
+    FROM {{keep_current_orders}} o
     JOIN {{order_events}} e ON e.seq = o.seq
     LEFT JOIN {{keep_payments_with_orders}} p ON p.order_id = o.order_id
     GROUP BY ALL

@@ -5,4 +5,4 @@ WITH current_payments AS (
 )
 SELECT payment_id, order_id, p.amount AS payment_amount, p.status AS payment_status,
     customer_id, o.amount AS order_amount, o.status AS order_status
-FROM current_payments p JOIN {{replay_current_orders}} o USING (order_id)
+FROM current_payments p JOIN {{keep_current_orders}} o USING (order_id)

@@ -6,4 +6,6 @@ WITH moves AS (
     QUALIFY entered IS DISTINCT FROM vacated
 ),
 deltas AS (SELECT seq, entered AS status, 1 AS delta FROM moves UNION ALL SELECT seq, vacated, -1 FROM moves)
-SELECT *, (sum(delta) OVER (PARTITION BY status ORDER BY seq))::BIGINT AS order_count FROM deltas WHERE status IS NOT NULL
+SELECT *, (sum(delta) OVER (PARTITION BY status ORDER BY seq))::BIGINT AS order_count
+FROM deltas
+WHERE status IS NOT NULL

@@ -10,7 +10,7 @@ from rillwork.plans.orders.events import COMPLETED, ORDERS, PAYMENTS, events_of,
 from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming import changes, ordered
-from rillwork.streaming.job import Job, JobConfig, MicroBatch, in_parts
+from rillwork.streaming.job import Job, JobConfig, MicroBatch
 
 
 def keep_current_orders(
@@ -32,11 +32,6 @@ def keep_current_orders(
     return orders
 
 
-def replay_current_orders(spark: SparkSession, source: str, *, parts: int = 3) -> DataFrame:
-    """Build the table of current orders from a stored log, which is merged into it in several ``parts``."""
-    return in_parts(keep_current_orders, spark, source, [ORDERS], parts)
-
-
 def keep_payments_with_orders(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, how: str = "inner"
 ) -> DataFrame:
@@ -61,7 +56,11 @@ def keep_payments_with_orders(
 
 
 def keep_hourly_sales(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Keep sales and revenue per UTC hour. An order is sold once, by its first completed record."""
+    """Keep sales and revenue per UTC hour. An order is sold once, by its first completed record.
+
+    Resent records and later changes neither add nor undo a sale, so the figures in ``hourly-sales`` don't depend on
+    how often producers retry. No record is too late to count.
+    """
     name, keys = "hourly-sales", ["hour_start"]
     totals = {"sale_count": count_rows(), "revenue": sum_of(F.zeroifnull("amount"))}
 
@@ -77,7 +76,11 @@ def keep_hourly_sales(spark: SparkSession, source: str, config: JobConfig | None
 
 
 def status_count_history(spark: SparkSession, source: str) -> DataFrame:
-    """The number of orders in a status after every record that moves an order into it or out of it."""
+    """The number of orders in a status after every record that moves an order into it or out of it.
+
+    This is the curve of a backlog, such as pending orders over time. A change of status gives two rows: ``delta``
+    is -1 for the status that the order leaves, and 1 for the one that it enters.
+    """
     orders = read_log(spark, source, ORDERS).withColumn("status", or_unknown("status"))
     moves = changelog(orders, "order_id", ["status"]).where(~F.col("old").eqNullSafe(F.col("new")))
     counted = running(materialize(signed_rows(moves)), ["status"], ["seq"], {"order_count": sum_of("delta")})

@@ -22,7 +22,11 @@ def filter_records(
     condition: Column | str = "int_field > 10",
     streaming: bool = False,
 ) -> DataFrame:
-    """Pass on, whole, the records whose fields meet a condition."""
+    """Pass on, whole, the records whose fields meet a condition.
+
+    Consumers of ``output-topic`` get the original keys and payloads, and read nothing that they don't need. The
+    condition is a column or SQL text. Where it is null, the record is dropped.
+    """
     job = Job(spark, source, config)
     passing = decode_models(job.read(LOG, streaming)).where(condition)
     written = job.publish(passing.select(*ENVELOPE, KEY, "payload"), OUTPUT)
@@ -55,7 +59,10 @@ def enrich_records(
 def rewrite_values(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, streaming: bool = False
 ) -> DataFrame:
-    """Keep each record's key, upper-case its name and double its integer, which is widened to 64 bits."""
+    """Keep each record's key, upper-case its name and double its integer, which is widened to 64 bits.
+
+    This is the pattern for normalizing values without touching keys. The new value has only these two fields.
+    """
     job = Job(spark, source, config)
     value = {"name": F.upper("name"), "int_field": F.col("int_field").cast("bigint") * 2}
     mapped = map_records(decode_models(job.read(LOG, streaming)), value)
@@ -65,7 +72,10 @@ def rewrite_values(
 def key_by_name(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, streaming: bool = False
 ) -> DataFrame:
-    """Re-key records by their name, or by ``UNKNOWN`` if it is null or empty. Values stay as they are."""
+    """Re-key records by their name, or by ``UNKNOWN`` if it is null or empty. Values stay as they are.
+
+    This prepares a topic for counting or joining by name. The previous key is kept as ``old_key``.
+    """
     job = Job(spark, source, config)
     models = decode_models(job.read(LOG, streaming)).withColumnRenamed(KEY, "old_key")
     rekeyed = select_key(models, "name", fallback=UNKNOWN)
@@ -81,7 +91,10 @@ def name_words(records: DataFrame) -> DataFrame:
 def split_names(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, streaming: bool = False
 ) -> DataFrame:
-    """Publish every word of every name under its record's key."""
+    """Publish every word of every name under its record's key.
+
+    Words are separated by white space, and ``word_index`` keeps their order. A blank name gives no record.
+    """
     job = Job(spark, source, config)
     written = publish_json(job, name_words(job.read(LOG, streaming)), OUTPUT, ["name"], keep=["word_index"])
     return written.select("seq", "word_index", KEY, "name")
@@ -90,7 +103,10 @@ def split_names(
 def key_by_word(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, streaming: bool = False
 ) -> DataFrame:
-    """Publish every word of every name under that word in lower case."""
+    """Publish every word of every name under that word in lower case.
+
+    The word keeps its case in the value. Counting ``output-topic`` by key then gives a word count.
+    """
     job = Job(spark, source, config)
     records = name_words(job.read(LOG, streaming))
     written = publish_json(job, records, OUTPUT, ["name"], key=F.lower("name"), keep=["word_index"])

@@ -32,7 +32,11 @@ def branch_by_name(
 def route_by_country(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, fallback: str = UNKNOWN_COUNTRY
 ) -> DataFrame:
-    """Send each record to the destination that its key names, or to ``fallback`` if the key is blank."""
+    """Send each record to the destination that its key names, or to ``fallback`` if the key is blank.
+
+    Each destination is a folder under ``countries`` that appears on first use, so a new country needs no change to
+    the job, and a consumer reads only its own.
+    """
     job = Job(spark, source, config)
     return _deliver(job, route(decode_models(job.stream(LOG)), KEY, fallback), "countries")
 
@@ -44,7 +48,11 @@ def merge_topics(
     *,
     topics: Sequence[str] = ("input-topic-1", "input-topic-2"),
 ) -> DataFrame:
-    """Read topics of one record type as separate streams and publish all their records as one topic."""
+    """Read topics of one record type as separate streams and publish all their records as one topic.
+
+    Consumers then need only ``output-topic``. Nothing is matched or removed, and each record notes its
+    ``source_topic``.
+    """
     job = Job(spark, source, config)
     streams = [job.stream(LOG).where(F.col("topic") == topic) for topic in topics]
     merged = decode_models(merge(*streams)).withColumnRenamed("topic", "source_topic")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import utc_date
-from rillwork.streaming.job import Job, JobConfig, in_parts
+from rillwork.streaming.job import Job, JobConfig
 
 
 def archive_topic(
@@ -12,7 +12,8 @@ def archive_topic(
 ) -> DataFrame:
     """Append every record of a log, unchanged and exactly once, to a table laid out by UTC day.
 
-    Returns what the archive holds per day and log partition.
+    A broker keeps records only for a while, and ``archive`` keeps them for backfills. A restart reads only what
+    hasn't landed. Returns what the archive holds per day and log partition.
     """
     job = Job(spark, source, config)
     dated = job.stream(log).withColumn("record_date", utc_date("record_ts"))
@@ -21,8 +22,3 @@ def archive_topic(
         .groupBy("record_date", "log_partition")
         .agg(F.count("*").alias("record_count"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     )
-
-
-def archive_history(spark: SparkSession, source: str, *, log: str = "pulse_events", parts: int = 2) -> DataFrame:
-    """Archive a stored log from its earliest record in several ``parts``, stopping after each."""
-    return in_parts(archive_topic, spark, source, [log], parts, log=log)

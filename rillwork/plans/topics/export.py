@@ -33,7 +33,11 @@ def publish_orders(
 def export_scores(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, on_error: OnError = OnError.SKIP
 ) -> DataFrame:
-    """Export scores as Avro files and return those read back. Rows that break the schema are quarantined."""
+    """Export scores as Avro files and return those read back. Rows that break the schema are quarantined.
+
+    The files in ``scores-avro`` carry a schema without nullable fields, so their consumers need no null checks. A
+    missing value is never filled with a default.
+    """
     job = Job(spark, source, config)
     scores = job.read("score_events").withColumn("created_at", F.unix_millis("record_ts"))
     valid = screen(scores, SCORE_RECORD.violation(), job.table("quarantine").replace, on_error)

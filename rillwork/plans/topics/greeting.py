@@ -7,7 +7,11 @@ from rillwork.streaming.job import Job, JobConfig
 
 
 def greet_users(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
-    """Append ``Hello <name>!`` to ``greetings`` for every line of the ``users`` topic."""
+    """Append ``Hello <name>!`` to ``greetings`` for every line of the ``users`` topic.
+
+    It needs no state, which makes it a quick check that a cluster can read the input and write output and
+    checkpoints.
+    """
     job = Job(spark, source, config)
     names = job.stream("topic_lines").where(F.col("topic") == "users")
     greeting = F.concat(F.lit("Hello "), "line", F.lit("!"))

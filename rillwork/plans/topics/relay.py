@@ -33,6 +33,10 @@ def outgoing_records(incoming: DataFrame, schema_id: int = 0) -> DataFrame:
 
 
 def relay_topics(spark: SparkSession, source: str, config: JobConfig | None = None, *, schema_id: int = 0) -> None:
-    """Consume tweets and model records from the broker ``source``, and produce the results back to it."""
+    """Consume tweets and model records from the broker ``source``, and produce the results back to it.
+
+    Sentiment goes to ``crypto-sentiment``, and each model record to the topic of its country. A broker takes no
+    transactions from Spark, so a batch that fails midway is sent again.
+    """
     incoming = broker.consume(spark.readStream, source, [ingest.LOG, model.LOG])
     Job(spark, source, config).deliver(broker.produce(outgoing_records(incoming, schema_id), source), "relay")

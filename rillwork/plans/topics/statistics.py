@@ -20,7 +20,11 @@ STORE_KEYS = {
 
 
 def estimate_store_sizes(spark: SparkSession, source: str) -> DataFrame:
-    """Per log, the number of keyed records and about how many distinct keys were ever written."""
+    """Per log, the number of keyed records and about how many distinct keys were ever written.
+
+    That is how many entries a store built on the log would have to hold. It takes one scan of each key column and
+    shuffles no keys.
+    """
     sizes = [
         read_log(spark, source, log).agg(
             F.lit(log).alias("source_table"),
@@ -33,7 +37,10 @@ def estimate_store_sizes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def find_hot_keys(spark: SparkSession, source: str, *, log: str = "pulse_events", share: float = 0.01) -> DataFrame:
-    """The keys that send at least ``share`` of a log's keyed records, such as a placeholder id."""
+    """The keys that send at least ``share`` of a log's keyed records, such as a placeholder id.
+
+    Such a key overloads one broker partition, and often points at a misconfigured producer.
+    """
     found = hot_keys(read_log(spark, source, log), STORE_KEYS[log], share)
     return found.withColumnRenamed("record_count", "approx_count")
 

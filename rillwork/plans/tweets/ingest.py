@@ -37,7 +37,11 @@ def ingest_tweets(
     columns: Mapping[str, str] = COLUMNS,
     on_error: OnError = OnError.SKIP,
 ) -> DataFrame:
-    """Write the typed table ``tweets``, with the fields that ``columns`` names; quarantine corrupt payloads."""
+    """Write the typed table ``tweets``, with the fields that ``columns`` names; quarantine corrupt payloads.
+
+    Later queries then read columns and parse no JSON. ``columns`` maps wire names, which are case-sensitive, to
+    column names. An absent field is null, and fields that aren't named are dropped.
+    """
     job = Job(spark, source, config)
     decoded = with_tweet_fields(job.read(LOG), columns)
     bad_payload = F.when(corruption().isNotNull(), F.col("payload"))

@@ -19,7 +19,11 @@ ENGLISH = "en"
 def split_by_language(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, streaming: bool = False
 ) -> DataFrame:
-    """Publish original tweets to an English and a non-English branch. Those without a language are dropped."""
+    """Publish original tweets to an English and a non-English branch. Those without a language are dropped.
+
+    Retweets are dropped too, since they repeat what was said. The branches are folders under ``branches``, so that
+    only one of them has to go through translation.
+    """
     job = Job(spark, source, config)
     originals = filter_not(decode_tweets(job.read(LOG, streaming)), "retweet")
     conditions = {"english": F.col("lang") == ENGLISH, "non-english": F.col("lang") != ENGLISH}
@@ -30,7 +34,11 @@ def split_by_language(
 def translate_tweets(
     spark: SparkSession, source: str, *, translator: Translator = placeholder_translator, target: str = ENGLISH
 ) -> DataFrame:
-    """Every tweet that has a language and a text, in the ``target`` language. ``lang`` stays the original."""
+    """Every tweet that has a language and a text, in the ``target`` language. ``lang`` stays the original.
+
+    Tweets already in the target language never reach the ``translator``. The default one is a placeholder that only
+    marks the text; ``batch_translator`` plugs in a model or a service.
+    """
     tweets = require(decode_tweets(read_log(spark, source, LOG)), "lang", "text")
     return translate(tweets, translator, target).select("seq", "id", "lang", "translated", "text")
 

@@ -42,7 +42,11 @@ ENTITY_SENTIMENT = AvroRecord(
 
 
 def score_entities(spark: SparkSession, source: str, *, extractor: Extractor = placeholder_extractor) -> DataFrame:
-    """One scored row per entity of every tweet that has a time, an id and a text."""
+    """One scored row per entity of every tweet that has a time, an id and a text.
+
+    The default ``extractor`` is a placeholder: every token is an entity, and its scores mean nothing. Pass
+    ``model_extractor`` or a function of your own for real ones.
+    """
     tweets = require(decode_tweets(read_log(spark, source, LOG)), "created_at", "id", "text")
     entities = extractor(tweets.select("seq", "created_at", "id", "text"))
     return entities.select("seq", "token_index", "created_at", "id", "entity", *SCORES)

@@ -22,7 +22,11 @@ _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 def count_mentions_hourly(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, currencies: Sequence[str] = CURRENCIES
 ) -> DataFrame:
-    """Keep a table of how often original tweets mention each currency, by the UTC hour of their creation."""
+    """Keep a table of how often original tweets mention each currency, by the UTC hour of their creation.
+
+    ``hourly-mentions`` charts attention without translating or scoring anything. It counts mentions, the tweets
+    that hold any, and those of them that aren't English. No tweet is too late to count.
+    """
     job = Job(spark, source, config)
     tweets = filter_not(require(decode_tweets(job.stream(LOG)), *COLUMNS.values()), "retweet")
     dated = tweets.where(F.col("created_at").between(0, _LAST_MILLISECOND_OF_9999)).select(

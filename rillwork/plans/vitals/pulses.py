@@ -12,7 +12,7 @@ from rillwork.operators.records import computed_once, require
 from rillwork.operators.totals import Totals, count_rows, max_of, sum_of, total_by
 from rillwork.operators.windows import sessions
 from rillwork.sources.logs import read_log
-from rillwork.streaming.job import Job, JobConfig, in_parts
+from rillwork.streaming.job import Job, JobConfig
 
 LOG = "pulse_events"
 PULSE_MINUTES = Tumbling(size=MINUTE, grace=15 * SECOND)
@@ -37,13 +37,21 @@ def beats_per_window(pulses: DataFrame, windows: Tumbling = PULSE_MINUTES) -> Da
 
 
 def pulse_event_times(spark: SparkSession, source: str, *, time_field: str = "event_time") -> DataFrame:
-    """Every beat's event time, and whether it came from the payload or from its partition's stream time."""
+    """Every beat's event time, and whether it came from the payload or from its partition's stream time.
+
+    A beat without a time borrows the greatest time that had arrived in its partition before it. A malformed time is
+    never guessed: it gives a null ``event_ts`` and the source ``malformed``.
+    """
     timed = with_event_time(read_log(spark, source, LOG), time_field)
     return timed.select("seq", "patient_id", "event_ts", "time_source")
 
 
 def closed_pulse_counts(spark: SparkSession, source: str, *, windows: Tumbling = PULSE_MINUTES) -> DataFrame:
-    """Recompute the counts that the live monitor reported: closed windows only, without beats that came late."""
+    """Recompute the counts that the live monitor reported: closed windows only, without beats that came late.
+
+    Use it to audit why an alert was or wasn't raised. Like the monitor, it counts per log partition and gives a
+    beat without a time its partition's stream time.
+    """
     pulses = read_log(spark, source, LOG)
     beats = windows.accept(require(with_event_time(pulses, "event_time"), "patient_id", "event_ts"), "event_ts")
     counts = total_by(beats, [PARTITION, "patient_id", "window_start"], beat_totals())
@@ -65,11 +73,6 @@ def keep_live_pulse_counts(
     return job.upsert(_count_live(beats, "event_ts", windows), "pulse-counts", ["patient_id", "window_start"])
 
 
-def replay_live_pulse_counts(spark: SparkSession, source: str, *, parts: int = 3) -> DataFrame:
-    """Fill the dashboard table from a stored log, which is replayed in order of arrival in several ``parts``."""
-    return in_parts(keep_live_pulse_counts, spark, source, [LOG], parts)
-
-
 def keep_processing_time_counts(
     spark: SparkSession, source: str, config: JobConfig | None = None, *, size: timedelta = MINUTE
 ) -> DataFrame:
@@ -87,7 +90,11 @@ def keep_processing_time_counts(
 def compare_time_domains(
     spark: SparkSession, source: str, *, domains: Sequence[str] = ("event", "ingestion"), size: timedelta = MINUTE
 ) -> DataFrame:
-    """Beats per window over all patients, counted in each of the time ``domains`` in one pass."""
+    """Beats per window over all patients, counted in each of the time ``domains`` in one pass.
+
+    Event time is when a heart beat, and ingestion time is when the broker heard of it. Where the two curves part,
+    devices sent backlogs or had wrong clocks.
+    """
     starts = [window_start(time_in_domain(domain), size).alias(domain) for domain in domains]
     placed = read_log(spark, source, LOG).select(*starts).unpivot([], list(domains), "time_domain", "window_start")
     counts = placed.groupBy("time_domain", "window_start").agg(F.count("window_start").alias("beat_count"))
@@ -95,7 +102,10 @@ def compare_time_domains(
 
 
 def high_pulse_episodes(spark: SparkSession, source: str, *, high_pulse: int = HIGH_PULSE) -> DataFrame:
-    """Each run of consecutive minutes in which a patient had at least ``high_pulse`` beats, as one row."""
+    """Each run of consecutive minutes in which a patient had at least ``high_pulse`` beats, as one row.
+
+    Staff then see one entry with its length and peak, and not one per minute. All beats count, however late.
+    """
     high = beats_per_window(read_log(spark, source, LOG)).where(F.col("beat_count") >= high_pulse)
     totals = {
         "episode_end": max_of(PULSE_MINUTES.end()),

@@ -5,7 +5,9 @@ WITH records AS (
 ),
 parsed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(event_time, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)')
+        CASE WHEN regexp_full_match(
+            event_time, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)'
+        )
             THEN date_trunc('millisecond', make_timestamp(epoch_us(TRY_CAST(event_time AS TIMESTAMPTZ))))
         END AS device_ts
     FROM records

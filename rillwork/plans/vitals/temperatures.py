@@ -43,11 +43,23 @@ def exponential_smoothing(weight: float) -> Fold:
 
 
 def smooth_temperatures(
-    spark: SparkSession, source: str, config: JobConfig | None = None, *, weight: float = 0.2, streaming: bool = True
+    spark: SparkSession,
+    source: str,
+    config: JobConfig | None = None,
+    *,
+    weight: float = 0.2,
+    fold: Fold | None = None,
+    streaming: bool = True,
 ) -> DataFrame:
-    """Keep each patient's exponentially smoothed temperature, taking readings in order of arrival."""
+    """Keep each patient's exponentially smoothed temperature, taking readings in order of arrival.
+
+    Smoothing damps a single odd reading, and each step depends on the one before, so no built-in aggregate can do
+    it. Pass another ``fold`` over readings of ``seq`` and ``temperature`` to get each patient's ``state`` of that
+    instead.
+    """
     name, keys = "smoothed-temperatures", ["patient_id"]
-    reading, fold = F.struct("seq", "temperature"), exponential_smoothing(weight)
+    shown = ["state"] if fold else ["state.smoothed", "state.reading_count", "state.last_seq"]
+    reading, fold = F.struct("seq", "temperature"), fold or exponential_smoothing(weight)
 
     def step(batch: MicroBatch) -> None:
         fold_into(batch.rows, batch.keyed_table(name, keys), reading, fold)
@@ -59,7 +71,7 @@ def smooth_temperatures(
         states = job.keyed_table(name, keys).read()
     else:
         states = job.publish(fold_by_key(readings, keys, reading, fold), name)
-    return states.select(*keys, "state.smoothed", "state.reading_count", "state.last_seq")
+    return states.select(*keys, *shown)
 
 
 def flag_temperature_jumps(
@@ -73,8 +85,8 @@ def flag_temperature_jumps(
 ) -> DataFrame:
     """Append the Fahrenheit readings that lie more than ``jump`` from the patient's mean of the ``span`` before.
 
-    A baseline needs ``min_readings``. Distances are compared at six decimals, so that the order in which
-    doubles are added can't tip a reading over the limit.
+    A baseline needs ``min_readings``. Distances are compared at six decimals, so that the order in which doubles
+    are added can't tip a reading over the limit. Batches must follow the readings' times.
     """
     columns = ["seq", "patient_id", "event_ts", "temperature"]
     totals = {"baseline_count": count_rows(), "baseline_sum": sum_of("temperature")}

@@ -28,7 +28,7 @@ from rillwork.functions.times import interval_text
 from rillwork.operators.records import merge
 from rillwork.session import cached, default_settings, new_workspace
 from rillwork.sources.files import Folder
-from rillwork.sources.logs import read_log, replay, stream_log
+from rillwork.sources.logs import read_log, stream_log
 from rillwork.sources.tables import BatchScope, KeyedTable, Layout, Table
 
 _logger = logging.getLogger(__name__)
@@ -291,20 +291,3 @@ def _log_batches(query: StreamingQuery, name: str, after: str | None) -> str | N
 def _plain_schema(rows: DataFrame) -> StructType:
     """A stream's schema without the watermark notes on its columns."""
     return StructType([StructField(column.name, column.dataType) for column in rows.schema])
-
-
-def in_parts(
-    run: Callable[..., DataFrame],
-    spark: SparkSession,
-    source: str,
-    logs: Sequence[str],
-    parts: int,
-    order: str = "seq",
-    **parameters,
-) -> DataFrame:
-    """Replay stored logs through a streaming job in a new workspace, stopping and resuming between parts."""
-    workspace = new_workspace(spark)
-    config, replayed = JobConfig.under(workspace), f"{workspace}/input"
-    for _ in replay(spark, source, replayed, logs, parts, order):
-        result = run(spark, replayed, config, **parameters)
-    return result

@@ -44,7 +44,7 @@ PULSES, READINGS, ORDERS, PAYMENTS = ("pulse_events",), ("body_temp_events",), (
 
 CASES = [
     Case(greeting.greet_users, ("topic_lines",)),
-    Case(archive.archive_history),
+    Case(archive.archive_topic, PULSES),
     Case(export.publish_orders, sql="order_records", unchecked=("payload",)),
     Case(export.export_scores),
     Case(export.key_scores_by_player),
@@ -126,8 +126,7 @@ CASES = [
     Case(customers.publish_customer_summaries, ORDERS),
     Case(customers.keep_customer_holdings, ORDERS),
     Case(customers.build_customer_view),
-    Case(views.replay_current_orders),
-    Case(views.keep_current_orders, ORDERS, "record_ts", sql="replay_current_orders"),
+    Case(views.keep_current_orders, ORDERS, "record_ts"),
     Case(views.keep_payments_with_orders, ORDERS + PAYMENTS),
     Case(views.keep_hourly_sales, ORDERS),
     Case(views.status_count_history),

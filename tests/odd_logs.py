@@ -14,8 +14,12 @@ from tests.support import Source, at, iso
 _NAMES = [None, "", " ", "UNKNOWN", "Ada", "ada lo", "Ada\tLo  Mi", "Émile", "Bo\n", "z ", "Straße", "a b", "7|x"]
 _COUNTRIES = [None, "", " \t", " ", " ", "Avia", "avia", "Avia ", "../up", "a=b/c", "Île", "007", "x" * 300]
 _BROKEN = [None, "", " ", "null", "[]", "[{}]", "7", '{"name":', "retry", "{}"]
-_BAD_TIMES = [None, None, "", "soon", "2025-03-04 00:00:07.250", "1741046407250", "2025-02-30T00:00:00Z", "2025-03-04T00:00:07"]
-_WORDS = ["Bitcoin", "#bitcoin", "bit#coin", "bitcoin,", "ETHEREUM", "", "#", "##Up", "#up!", "#é", "a#b", "x\tbitcoin", "so"]
+_BAD_TIMES = [
+    None, None, "", "soon", "2025-03-04 00:00:07.250", "1741046407250", "2025-02-30T00:00:00Z", "2025-03-04T00:00:07"
+]
+_WORDS = [
+    "Bitcoin", "#bitcoin", "bit#coin", "bitcoin,", "ETHEREUM", "", "#", "##Up", "#up!", "#é", "a#b", "x\tbitcoin", "so"
+]
 
 
 def write_odd_logs(source: Source, seed: int = 0) -> None:
@@ -35,7 +39,8 @@ def write_odd_logs(source: Source, seed: int = 0) -> None:
         ("model_records", maker.model, 150, 10),
     ):
         source.append(log, maker.log(make, count, pace))
-    source.append("topic_lines", [{"topic": topic, "line": name or ""} for name in _NAMES for topic in ("users", "Users")])
+    lines = [{"topic": topic, "line": name or ""} for name in _NAMES for topic in ("users", "Users")]
+    source.append("topic_lines", lines)
 
 
 class _Maker:
@@ -84,7 +89,11 @@ class _Maker:
         return {"player_id": self.key(8), "counter": self.pick([None, 0, 1, 2, 2**40])}
 
     def game_score(self, _: float) -> dict:
-        return {"game_key": self.text_key(4), "game_name": self.pick(_NAMES), "score": self.pick([None, -3, 8, 2**31 - 1])}
+        return {
+            "game_key": self.text_key(4),
+            "game_name": self.pick(_NAMES),
+            "score": self.pick([None, -3, 8, 2**31 - 1]),
+        }
 
     def order(self, _: float) -> dict:
         return {

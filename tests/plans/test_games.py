@@ -133,7 +133,8 @@ def test_the_fanned_out_table_holds_only_latest_live_counters(spark, source, con
     for updates in ([(1, 10), (1, 20), (2, 5)], [(1, 30), (2, None), (None, 9)]):
         source.append("player_counters", [{"player_id": key, "counter": counter} for key, counter in updates])
         published = players.fan_out_counters(spark, source.path, config)
-    assert rows_of(published.groupBy("destination").count()) == [("k-table-output-topic", 5), ("stream-output-topic", 6)]
+    counts = published.groupBy("destination").count()
+    assert rows_of(counts) == [("k-table-output-topic", 5), ("stream-output-topic", 6)]
     assert rows_of(output_of(spark, config, "latest-counters"), "player_id", "counter") == [(1, 30)]
 
 
@@ -185,7 +186,8 @@ def test_a_late_score_bridges_two_sessions(spark, source, config):
 
 def test_active_player_estimates_count_a_player_once_across_stops(spark, source, config):
     for first in (0, 2000):
-        source.append("score_events", [score(key, 7, None) for key in range(first, first + 4000)] + [score(1, 8, 1, -1)])
+        crowd = [score(key, 7, None) for key in range(first, first + 4000)]
+        source.append("score_events", [*crowd, score(1, 8, 1, -1)])
         estimates = activity.keep_active_player_estimates(spark, source.path, config)
     exact = rows_of(expected(source.path, "exact_active_players"))
     assert rows_of(estimates) == [(*group, pytest.approx(distinct, rel=0.03)) for *group, distinct in exact]

@@ -102,7 +102,7 @@ def test_the_average_divides_completed_revenue_by_all_orders(spark, source):
 
 
 def test_retracting_a_huge_order_leaves_the_small_ones_exact(spark, source, config):
-    source.append("order_events", [order(key, customer_id="x", amount=amount) for key, amount in [("s", 0.07), ("h", 1e18)]])
+    source.append("order_events", [order("s", customer_id="x", amount=0.07), order("h", customer_id="x", amount=1e18)])
     source.append("order_events", [order("g", customer_id="x", amount=1e300)])
     customers.keep_customer_holdings(spark, source.path, config)
     source.append("order_events", [order("h", customer_id="y", amount=1.0), order("h", tombstone=True), order("g")])

@@ -63,7 +63,8 @@ def test_a_record_takes_the_first_branch_that_matches(spark, source, config):
     result = routing.branch_by_name(spark, source.path, config, conditions=conditions)
     branches = ["huge", "large", "default", "default"]
     assert rows_of(result, "seq", "destination") == [(n, f"output-topic-{b}") for n, b in enumerate(branches, 1)]
-    assert {path.name for path in Path(config.output).glob("branches/to=*")} == {f"to=output-topic-{b}" for b in branches}
+    folders = {path.name for path in Path(config.output).glob("branches/to=*")}
+    assert folders == {f"to=output-topic-{branch}" for branch in branches}
 
 
 def test_every_key_gets_a_folder_of_its_own_inside_the_output(spark, source, config):

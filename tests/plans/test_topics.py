@@ -85,7 +85,8 @@ def test_a_rekeyed_topic_keeps_each_key_in_one_partition_and_in_order(spark, odd
     export.key_scores_by_player(spark, odd_logs, config, partitions=3)
     keys_seen = set()
     for partition in Path(config.output).glob("scores-by-player/*/log_partition=*"):
-        records = [row for file in sorted(partition.glob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+        files = sorted(partition.glob("*.parquet"))
+        records = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
         assert [row["seq"] for row in records] == sorted(row["seq"] for row in records)
         keys = {row["record_key"] for row in records}
         assert keys.isdisjoint(keys_seen)

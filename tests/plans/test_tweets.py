@@ -28,7 +28,8 @@ def test_mentions_are_published_as_avro_and_bad_tweets_quarantined(spark, source
     source.append("tweets", tweets)
     mentions = sentiment.publish_crypto_sentiment(spark, source.path, config)
 
-    assert rows_of(mentions, "seq", "token_index", "entity") == [(1, 0, "bitcoin"), (1, 5, "ethereum"), (4, 2, "bitcoin")]
+    found = rows_of(mentions, "seq", "token_index", "entity")
+    assert found == [(1, 0, "bitcoin"), (1, 5, "ethereum"), (4, 2, "bitcoin")]
     assert rows_of(mentions.where("seq = 4"), "text") == [("Translated: mehr Bitcoin",)]
     avro = Table(spark, f"{config.output}/crypto-sentiment", sentiment.ENTITY_SENTIMENT.layout).read()
     assert rows_of(avro) == rows_of(mentions.drop("seq", "token_index"))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import DAY, HOUR
 from rillwork.operators.errors import BadRecordError, OnError
+from rillwork.operators.fold import Fold
 from rillwork.plans.vitals import alerts, ingest, pulses, temperatures
+from rillwork.sources.logs import replay
 from rillwork.sources.tables import Table
 from tests.support import NUMBERED, START, assert_matches_sql, at, expected, iso, output_of, rows_of, write_lines
 
@@ -69,9 +71,11 @@ def test_a_backfill_replaces_only_its_days(spark, source, config):
 
 
 @pytest.mark.parametrize("logs", ["sample_logs", "odd_logs"])
-def test_live_counts_hold_every_timely_beat_and_none_twice(spark, request, logs):
+def test_live_counts_hold_every_timely_beat_and_none_twice(spark, request, source, config, logs):
     stored = request.getfixturevalue(logs)
-    live = {(patient, start): count for patient, start, count in rows_of(pulses.replay_live_pulse_counts(spark, stored))}
+    for _ in replay(spark, stored, source.path, ["pulse_events"], parts=3):
+        counts = rows_of(pulses.keep_live_pulse_counts(spark, source.path, config))
+    live = {(patient, start): count for patient, start, count in counts}
     for patient, start, beats, timely, _ in rows_of(expected(stored, "beats_per_minute")):
         assert timely <= live.pop((patient, start), 0) <= beats
     assert not live
@@ -107,6 +111,14 @@ def test_smoothing_gives_the_same_on_a_table(spark, odd_logs):
     assert_matches_sql(smoothed, odd_logs, "smooth_temperatures")
 
 
+def test_an_own_fold_continues_across_stops(spark, source, config):
+    history = Fold(start=str, step=lambda text, value: f"{text}>{value['temperature']:g}", state_type="string")
+    for batch in ([98, None, 99], [97]):
+        source.append("body_temp_events", [reading(0, temperature) for temperature in batch])
+        states = temperatures.smooth_temperatures(spark, source.path, config, fold=history)
+    assert rows_of(states) == [("a", ">98>99>97")]
+
+
 def test_a_baseline_reaches_back_across_stops(spark, source, config):
     parts = [
         [reading(-1, 50), reading(0, 98), reading(100, 98), reading(200, 98), reading(300, 90, "b")],

@@ -1,7 +1,9 @@
 import json
 import os
+import re
 import signal
 import threading
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +27,11 @@ def test_every_job_has_a_command_with_help(capsys):
     assert "--rule.windows.grace" in capsys.readouterr().out
 
 
+def test_the_list_of_jobs_names_every_command():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `([a-z-]+)` \|", listing, re.MULTILINE)) == sorted(cli.find_jobs())
+
+
 def test_nested_parameters_reach_the_job(spark, source, tmp_path, run):
     source.append("pulse_events", [{"patient_id": "a", "event_time": iso(seconds)} for seconds in (1, 2, 11)])
     source.append("body_temp_events", [{"patient_id": "a", "event_time": iso(3), "temperature": 38.5}])
