@@ -1,4 +1,4 @@
-"""The command line: a subcommand for each job and report in :mod:`rillwork.plans`, and two for their outputs."""
+"""The command line: a subcommand for each job and report in :mod:`rillwork.plans`, and some for their outputs."""
 
 import argparse
 import dataclasses
@@ -22,7 +22,7 @@ from rillwork.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from rillwork.operators.errors import BadRecordError
 from rillwork.session import get_session
 from rillwork.sources.keyed_json import to_payload
-from rillwork.sources.tables import Table, read_output
+from rillwork.sources.tables import Table, open_table, read_output
 from rillwork.streaming.job import Job, JobConfig
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
@@ -71,10 +71,20 @@ def query_output(options: Mapping[str, Any]) -> int:
     return 0 if lines else 1
 
 
+def compact_tables(options: Mapping[str, Any]) -> int:
+    """Merge the many small writes that a long-running job has appended to some tables. The job may keep running."""
+    for path in options["paths"]:
+        table = open_table(get_session(), path)
+        # Keyed tables do this by themselves.
+        if isinstance(table, Table):
+            table.compact()
+    return 0
+
+
 def list_superseded(options: Mapping[str, Any]) -> int:
     """Print the folders of some tables that later writes have replaced, and that may therefore be expired."""
     for path in options["paths"]:
-        for folder in Table(get_session(), path).superseded():
+        for folder in open_table(get_session(), path).superseded():
             print(folder)
     return 0
 
@@ -133,9 +143,10 @@ def _add_output_commands(commands) -> None:
     query.add_argument("--limit", type=int, default=100, help="the most rows to print (default: %(default)s)")
     query.add_argument("--count", action="store_true", help="print only the number of rows")
 
-    superseded = commands.add_parser("superseded", help=list_superseded.__doc__, description=list_superseded.__doc__)
-    superseded.set_defaults(run=list_superseded)
-    superseded.add_argument("paths", nargs="+", metavar="path", help="the folder of an output or state table")
+    for name, run in (("compact", compact_tables), ("superseded", list_superseded)):
+        upkeep = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        upkeep.set_defaults(run=run)
+        upkeep.add_argument("paths", nargs="+", metavar="path", help="the folder of an output or state table")
 
 
 def _parameters(job: Callable) -> dict[str, Any]:

@@ -40,7 +40,7 @@ def publish_minute_updates(
     def step(batch: MicroBatch) -> None:
         accepted = require(ordered.timely_records(batch, batch.rows, windows, batch.buffer("clocks")), "game_key")
         store = batch.keyed_table("minute-totals", ["game_key", "window_start", PARTITION])
-        batch.table("updates").append(_as_records(ordered.running_totals(batch, accepted, store, _minute_totals())))
+        batch.table("updates").append(_as_records(ordered.running_totals(accepted, store, _minute_totals())))
 
     job = Job(spark, source, config)
     job.each_batch(job.stream(LOG), "updates", step)

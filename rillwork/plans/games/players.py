@@ -161,7 +161,7 @@ def publish_player_views(
 
     def step(batch: MicroBatch) -> None:
         store, totals = batch.store("player-views", ["player_id"]), tables.joined_row_totals(list(values))
-        joined = ordered.running_totals(batch, batch.rows, store, totals, tables.UPDATE_ORDER)
+        joined = ordered.running_totals(batch.rows, store, totals, tables.UPDATE_ORDER)
         batch.table("player-views").append(
             joined.select(
                 "source_table",

@@ -34,7 +34,7 @@ def publish_customer_summaries(spark: SparkSession, source: str, config: JobConf
     topic = "customer-summaries-topic"
 
     def step(batch: MicroBatch) -> None:
-        updates = running_totals(batch, batch.rows, batch.store("totals", ["customer_id"]), _summary_totals())
+        updates = running_totals(batch.rows, batch.store("totals", ["customer_id"]), _summary_totals())
         batch.table(topic).append(encode(updates, F.struct(*_summary()), "customer_id"))
 
     job = Job(spark, source, config)

@@ -31,7 +31,7 @@ def sum_by_name(spark: SparkSession, source: str, config: JobConfig | None = Non
     totals = {"first": first_of(F.struct("name")), "records": count_rows(), "sum": sum_of("double_field")}
 
     def step(batch: MicroBatch) -> None:
-        updates = running_totals(batch, batch.keep(batch.rows), batch.store("sums", ["group_key"]), totals)
+        updates = running_totals(batch.keep(batch.rows), batch.store("sums", ["group_key"]), totals)
         total = F.coalesce("sum", F.when(F.col("records") > 1, 0.0))
         value = F.struct("first.name", total.alias("double_field"))
         batch.table("output-topic").append(encode(updates, value, "group_key"))

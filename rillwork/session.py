@@ -20,6 +20,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A micro-batch may need more generated classes than the 100 that Spark keeps, and would compile them anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
@@ -52,10 +54,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this tells the planner the real size of the rows, so that it broadcasts
     them only if they are small, and otherwise picks a join whose skewed partitions it can split.
     """
-    spark = rows.sparkSession
-    path = f"{new_workspace(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_workspace(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that are needed only within the block."""
+    workspace = new_workspace(rows.sparkSession)
+    try:
+        yield _write_and_read(rows, workspace)
+    finally:
+        Folder(rows.sparkSession, workspace).remove()
+
+
+def _write_and_read(rows: DataFrame, workspace: str) -> DataFrame:
+    rows.write.parquet(f"{workspace}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{workspace}/rows")
 
 
 @contextmanager

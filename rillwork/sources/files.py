@@ -28,6 +28,10 @@ class Folder:
         """The full paths that match a pattern."""
         return [found.getPath().toString() for found in self._files.globStatus(self._resolve(pattern)) or ()]
 
+    def size(self, name: str) -> int:
+        """The bytes in a folder's files."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
         try:
@@ -52,5 +56,7 @@ class Folder:
             raise FileExistsError(f"could not create {self.path} as a new folder")
         self._files.deleteOnExit(self._resolve(""))
 
-    def remove(self, name: str) -> None:
+    def remove(self, name: str = "") -> None:
+        """Remove a folder with all that is in it. This is only for folders that the same run has made."""
         self._files.delete(self._resolve(name), True)
+        self._files.cancelDeleteOnExit(self._resolve(name))

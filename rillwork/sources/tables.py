@@ -22,8 +22,10 @@ from rillwork.operators.tables import latest
 from rillwork.sources.files import Folder
 
 COMPACT_EVERY_SETTING = "spark.rillwork.compactEvery"
+LARGE_TABLE_SETTING = "spark.rillwork.largeTableBytes"
 
 _DEFAULT_COMPACT_EVERY = 16
+_DEFAULT_LARGE_TABLE_BYTES = 16 * 2**20
 _MARKER = "_committed"
 _COMMIT = "commit_id"
 _DELETED = "_deleted"
@@ -48,11 +50,13 @@ class BatchScope:
 
     Attributes:
         submit: starts a write in the background. Reading a table waits for its write.
+        materialize: stores rows until the batch ends, so that their size is known.
         written: the folders made during this run of the job, which are the only ones it ever removes.
     """
 
     number: int
     submit: Callable[[Callable[[], None]], Future]
+    materialize: Callable[[DataFrame], DataFrame]
     written: set[str]
 
 
@@ -62,8 +66,8 @@ class _Commit(NamedTuple):
     folder: str
 
 
-class Table:
-    """A folder of rows that can be appended to or replaced as a whole."""
+class StoredTable:
+    """What :class:`Table` and :class:`KeyedTable` share: a folder of atomic writes."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), scope: BatchScope | None = None):
         self.spark = spark
@@ -73,33 +77,6 @@ class Table:
         self._visible_through = None if scope is None else scope.number - 1
         self._pending: Future | None = None
 
-    @staticmethod
-    def open(spark: SparkSession, path: str) -> "Table":
-        """The table that was written at ``path``, with the format and the keys that it was written with."""
-        table = Table(spark, path)
-        commits = table._commits()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been written to {path}")
-        described = table._read_marker(commits[-1])
-        if "keys" in described:
-            return KeyedTable(spark, path, described["keys"], described["version"])
-        return Table(spark, path, Layout(**described["layout"]))
-
-    def append(self, rows: DataFrame) -> bool:
-        """Add rows. Returns False if this micro-batch had added them already."""
-        return self._write(rows, self._next_number(), is_base=False)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(rows, self._next_number(), is_base=True)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the rows stored so far by ``change`` of them. Rows appended in the meantime stay."""
-        commits = self._live_commits()
-        if commits and not commits[-1].is_base:
-            self._write(change(self._scan(commits).drop(_COMMIT)), commits[-1].number, is_base=True)
-        return self.read()
-
     def exists(self) -> bool:
         """Whether anything has been written, even if it was no rows."""
         return bool(self._live_commits())
@@ -116,6 +93,13 @@ class Table:
         commits = self._live_commits()
         return self._scan(commits).drop(_COMMIT) if commits else None
 
+    def description(self) -> dict:
+        """The schema, layout and any keys with which the table was last written."""
+        commits = self._commits()
+        if not commits:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        return self._read_marker(commits[-1])
+
     def superseded(self) -> list[str]:
         """Paths that no new reader needs. Those of earlier runs are left for the table's owner to expire."""
         stale = set(self._commits()) - set(self._live_commits())
@@ -187,7 +171,33 @@ class Table:
                 own.remove(commit.folder)
 
 
-class KeyedTable(Table):
+class Table(StoredTable):
+    """Rows that can be appended to or replaced as a whole."""
+
+    def append(self, rows: DataFrame) -> bool:
+        """Add rows. Returns False if this micro-batch had added them already."""
+        return self._write(rows, self._next_number(), is_base=False)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._write(rows, self._next_number(), is_base=True)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows stored so far by ``change`` of them. Rows appended in the meantime stay.
+
+        Nothing is written unless rows have been appended since the table was last replaced or rewritten.
+        """
+        commits = self._live_commits()
+        if commits and not commits[-1].is_base:
+            self._write(change(self._scan(commits).drop(_COMMIT)), commits[-1].number, is_base=True)
+        return self.read()
+
+    def compact(self) -> None:
+        """Merge what has been appended into few large files, without changing any row."""
+        self.rewrite(lambda rows: rows.hint("rebalance", *self.layout.partition_by))
+
+
+class KeyedTable(StoredTable):
     """A table with one row per key, changed by upserts and deletes.
 
     A write stores only the changed keys, and readers take each key's newest row. Every so many writes the
@@ -223,32 +233,40 @@ class KeyedTable(Table):
         return self._write(changes.sortWithinPartitions(*self.keys), number, is_base=compact)
 
     def read_if_written(self) -> DataFrame | None:
-        return self._current(lambda stored: stored)
+        commits = self._live_commits()
+        return self._current(self._scan(commits), commits) if commits else None
 
     def lookup(self, probe: DataFrame, on: Sequence[str] | None = None) -> DataFrame | None:
         """The rows whose columns ``on``, by default the keys, occur in ``probe``; None before the first write.
 
-        Stored rows are narrowed before they are merged, so only the probed keys are aggregated.
+        Stored rows are narrowed before they are merged, so only the probed keys are aggregated. A micro-batch that
+        probes a large table stores its keys first. Spark then sees if they are few, and scans the table once without
+        shuffling it.
         """
-        on = self.keys if on is None else list(on)
-        if set(on) <= set(self.keys):
-            return self._current(lambda stored: _matching(stored, probe, on))
-        candidates = self._current(lambda stored: _matching(stored, _matching(stored, probe, on), self.keys))
-        return None if candidates is None else _matching(candidates, probe, on)
+        commits = self._live_commits()
+        if not commits:
+            return None
+        measured = self._scope.materialize if self._scope and self._is_large(commits) else lambda rows: rows
+        stored, wanted = self._scan(commits), measured(probe.select(*(on or self.keys)).distinct())
+        if set(wanted.columns) <= set(self.keys):
+            return measured(self._current(_matching(stored, wanted), commits))
+        # A key that once had a wanted value may have another by now, so all of its rows are merged.
+        candidates = measured(_matching(stored, wanted).select(*self.keys).distinct())
+        return measured(_matching(self._current(_matching(stored, candidates), commits), wanted))
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table doesn't hold."""
         present = self.lookup(rows)
-        return rows if present is None else _matching(rows, present, self.keys, "left_anti")
+        return rows if present is None else _matching(rows, present.select(*self.keys), "left_anti")
+
+    def _is_large(self, commits: Sequence[_Commit]) -> bool:
+        limit = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(_DEFAULT_LARGE_TABLE_BYTES)))
+        return sum(self.folder.size(commit.folder) for commit in commits) >= limit
 
     def _describe(self, rows: DataFrame) -> dict:
         return super()._describe(rows) | {"keys": self.keys, "version": self.version}
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        commits = self._live_commits()
-        if not commits:
-            return None
-        stored = narrow(self._scan(commits))
+    def _current(self, stored: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
         newest = self._newest(stored) if len(commits) > 1 else stored
         return newest.where(~F.col(_DELETED)).drop(_DELETED, _COMMIT)
 
@@ -256,13 +274,23 @@ class KeyedTable(Table):
         return latest(stored, self.keys, [self.version or _COMMIT]).select(*stored.drop(_COMMIT).columns)
 
 
+def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
+    """The table at ``path``, with the layout or the keys that it was written with."""
+    described = StoredTable(spark, path).description()
+    if "keys" in described:
+        return KeyedTable(spark, path, described["keys"], described["version"])
+    return Table(spark, path, Layout(**described["layout"]))
+
+
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any job's output, also while the job is running."""
     if Folder(spark, path).exists("_spark_metadata"):
         return spark.read.parquet(path)
-    return Table.open(spark, path).read()
+    return open_table(spark, path).read()
 
 
-def _matching(rows: DataFrame, probe: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
-    wanted = probe.select(*[F.col(name).alias(f"_probe_{name}") for name in on]).distinct()
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_probe_{name}")) for name in on], how)
+def _matching(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all its columns. Null agrees with null."""
+    renamed = {name: f"_wanted_{name}" for name in wanted.columns}
+    agree = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(wanted.withColumnsRenamed(renamed), agree, how)

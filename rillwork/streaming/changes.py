@@ -49,20 +49,32 @@ def asof_join(
     """
     history = batch.store(f"{name}-versions", [key, _SLOT])
     arrived = require(log, key).select(key, "record_ts", "seq", *values, TOMBSTONE)
-    versions = merge(arrived, history.lookup(events, [key]), fill=True)
-    _remember_versions(batch, arrived, history, retention)
-    return lookups.asof_join(events, versions, key, values, name)
+    stored = history.lookup(merge(events.select(key), arrived.select(key)), [key])
+    _remember_versions(history, arrived, stored, horizon=shift(arrived.agg(F.max("record_ts")).scalar(), -retention))
+    if stored is not None:
+        stored = batch.materialize(_versions_since(stored, key, events.agg(F.min("record_ts")).scalar()).drop(_SLOT))
+    return lookups.asof_join(events, merge(arrived, stored), key, values, name)
 
 
-def _remember_versions(batch: MicroBatch, arrived: DataFrame, history: KeyedTable, retention: timedelta) -> None:
-    """Store each recent version in the slot of its time. A key's older ones share a slot, where the last one stays."""
+def _versions_since(versions: DataFrame, key: str, time: Column) -> DataFrame:
+    """The versions that hold at ``time`` or after it.
+
+    Later versions get their own time as their slot. A key's earlier ones share the null slot, where the last stays.
+    """
+    slotted = versions.withColumn(_SLOT, F.when(F.col("record_ts") >= time, F.col("record_ts")))
+    return tables.latest(slotted, [key, _SLOT], ["record_ts", "seq"])
+
+
+def _remember_versions(history: KeyedTable, arrived: DataFrame, stored: DataFrame | None, horizon: Column) -> None:
+    """Add the arrived versions, and let go of stored ones that were replaced before the ``horizon``."""
     key, _ = history.keys
-    stored = batch.keep(history.lookup(arrived, [key])) if history.exists() else None
-    horizon = shift(arrived.agg(F.max("record_ts")).scalar(), -retention)
-    slot = F.when(F.col("record_ts") >= horizon, F.col("record_ts"))
-    kept = tables.latest(merge(arrived, stored, fill=True).withColumn(_SLOT, slot), history.keys, ["record_ts", "seq"])
-    vacated = None if stored is None else stored.where(F.col(_SLOT) < horizon).withColumn("vacated", F.lit(True))
-    history.upsert(merge(kept.withColumn("vacated", F.lit(False)), vacated), deleted="vacated")
+    changed, vacated = arrived, None
+    if stored is not None:
+        has_aged = F.col(_SLOT) < horizon
+        changed = merge(arrived, stored.where(F.col(_SLOT).isNull() | has_aged).drop(_SLOT))
+        vacated = stored.where(has_aged).withColumn("vacated", F.lit(True))
+    kept = _versions_since(changed, key, horizon).withColumn("vacated", F.lit(False))
+    history.upsert(merge(kept, vacated), deleted="vacated")
 
 
 def aggregate_changes(batch: MicroBatch, changes: DataFrame, groups: KeyedTable, group: Column, amount: str) -> None:
@@ -109,7 +121,7 @@ def foreign_key_join(
     else:
         unchanged = of_changed_parents.join(changed, child_key, "left_anti").withColumn(TOMBSTONE, F.lit(False))
         affected = batch.keep(merge(changed, unchanged))
-        their_parents = batch.keep(parents.lookup(affected))
+        their_parents = parents.lookup(affected)
 
     joined = affected.join(their_parents.withColumn("_has_parent", F.lit(True)), parent_key, "left")
     gone = F.col(TOMBSTONE) if how == "left" else F.col(TOMBSTONE) | F.col("_has_parent").isNull()

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rillwork.functions.times import interval_text
 from rillwork.operators.records import merge
-from rillwork.session import cached, default_settings, new_workspace
+from rillwork.session import cached, default_settings, materialized, new_workspace
 from rillwork.sources.files import Folder
 from rillwork.sources.logs import read_log, stream_log
 from rillwork.sources.tables import BatchScope, KeyedTable, Layout, Table
@@ -210,14 +210,14 @@ class MicroBatch:
         self.inputs: Mapping[str, DataFrame] = {}
         self._spark = rows.sparkSession
         self._config = config
-        self._scope = BatchScope(number, self._submit, written)
-        self._caches = ExitStack()
+        self._scope = BatchScope(number, self._submit, self.materialize, written)
+        self._temporaries = ExitStack()
         self._writers = ThreadPoolExecutor(_PARALLEL_WRITES)
         self._writes: list[Future] = []
 
     def run(self, step: Callable[["MicroBatch"], None]) -> None:
         """Run a step, and return once all that it writes is committed."""
-        with self._caches, self._writers:
+        with self._temporaries, self._writers:
             step(self)
             for write in self._writes:
                 write.result()
@@ -232,10 +232,17 @@ class MicroBatch:
         They are computed at once, so that writes running side by side don't each compute them, and so that
         joins are planned with their real size.
         """
-        self._caches.enter_context(cached(rows))
+        self._temporaries.enter_context(cached(rows))
         _compute(rows.select())
         return rows
 
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store rows in the shared folder until the batch ends.
+
+        Unlike :meth:`keep`, this cuts the lineage. Plans that nest several caches become slow to handle.
+        """
+        return self._temporaries.enter_context(materialized(rows))
+
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         """An output table."""
         return Table(self._spark, f"{self._config.output}/{name}", layout, scope=self._scope)

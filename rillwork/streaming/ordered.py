@@ -21,11 +21,9 @@ from rillwork.streaming.job import MicroBatch
 _BEFORE_ALL_RECORDS = -(2**63)
 
 
-def running_totals(
-    batch: MicroBatch, rows: DataFrame, store: KeyedTable, totals: Totals, order: Sequence[str] = ("seq",)
-) -> DataFrame:
+def running_totals(rows: DataFrame, store: KeyedTable, totals: Totals, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Every row with its key's totals so far. ``store`` keeps each key's final totals."""
-    start = batch.keep(store.lookup(rows)) if store.exists() else None
+    start = store.lookup(rows)
     store.upsert(continue_totals(start, total_by(rows, store.keys, totals, order), store.keys, totals))
     return running(rows, store.keys, order, totals, start=start)
 
@@ -54,7 +52,7 @@ def contenders(batch: MicroBatch, rows: DataFrame, boards: KeyedTable, score: st
     key, _ = boards.keys
     lowest = boards.read().where(F.col("place") == k).select(key, F.col(score).alias("_lowest"))
     reaches_board = F.col("_lowest").isNull() | (F.col(score) >= F.col("_lowest"))
-    return batch.keep(rows.join(lowest, key, "left").where(reaches_board).select(*rows.columns))
+    return batch.materialize(rows.join(lowest, key, "left").where(reaches_board).select(*rows.columns))
 
 
 def update_boards(
@@ -64,7 +62,7 @@ def update_boards(
     key, _ = boards.keys
     best = ranking.top_scores(rows, [key], score, k, order)
     if boards.exists():
-        best = batch.keep(best)
+        best = batch.materialize(best)
         candidates = merge(best, boards.lookup(best, [key])).drop("place")
         best = ranking.top_scores(candidates, [key], score, k, order)
     boards.upsert(best)

@@ -7,21 +7,34 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillwork.plans.topics.relay import outgoing_records
+from rillwork.plans.games.leaderboards import keep_leaderboards
+from rillwork.plans.topics.relay import outgoing_records, relay_topics
 from rillwork.sources import broker
 from rillwork.sources.schemas import SCHEMAS
 from tests.support import START, frame, rows_of
 
+ADDRESS = "kafka://nowhere:9092"
+RAW_SCHEMA = "topic string, key binary, value binary, partition int, offset bigint, timestamp timestamp"
+
 
 @pytest.fixture
 def raw(spark):
     def make(*records):
-        schema = "topic string, key binary, value binary, partition int, offset bigint, timestamp timestamp"
-        return frame(spark, schema, [(*record, index % 2, index // 2, START) for index, record in enumerate(records)])
+        placed = [(*record, index % 2, index // 2, START) for index, record in enumerate(records)]
+        return frame(spark, RAW_SCHEMA, placed)
 
     return make
 
 
+@pytest.fixture
+def stand_in(tmp_path, monkeypatch):
+    """Two folders in place of a broker: records are consumed from the first, and produced to the second."""
+    consumed, produced = f"{tmp_path}/consumed", f"{tmp_path}/produced"
+    monkeypatch.setattr(broker, "consume", lambda reader, *_: reader.schema(RAW_SCHEMA).parquet(consumed))
+    monkeypatch.setattr(broker, "produce", lambda records, _: records.writeStream.option("path", produced))
+    return consumed, produced
+
+
 def test_topics_are_consumed_from_the_earliest_offset_with_the_given_options():
     reader = Mock()
     broker.consume(reader, "kafka://a:9092,b:9092?maxOffsetsPerTrigger=5", ["tweets", "model_records"])
@@ -72,6 +85,23 @@ def test_the_relay_produces_sentiment_and_routes_records_to_legal_topics(raw):
     assert produced[b"a/b"][0].startswith("a_b_") and produced[b"tweets"][0].startswith("tweets_")
 
 
+def test_the_relay_resumes_without_producing_a_record_again(spark, raw, stand_in, config):
+    consumed, produced = stand_in
+    for key in (b"Avia", b"Borea"):
+        raw(("input-topic-1", key, b"{}")).write.mode("append").parquet(consumed)
+        relay_topics(spark, ADDRESS, config)
+    assert rows_of(spark.read.parquet(produced)) == [("Avia", b"Avia", b"{}"), ("Borea", b"Borea", b"{}")]
+
+
+def test_a_job_takes_a_broker_in_place_of_a_folder(spark, raw, stand_in):
+    raw(
+        ("players", b"1", b'{"id": 1, "name": "Ida"}'),
+        ("products", b"7", b'{"id": 7, "name": "Darts"}'),
+        ("score-events", None, b'{"player_id": 1, "product_id": 7, "score": 50}'),
+    ).write.parquet(stand_in[0])
+    assert rows_of(keep_leaderboards(spark, ADDRESS)) == [(7, 1, 50.0, 1, "Ida", "Darts")]
+
+
 def test_avro_values_are_framed_with_their_schema_id(spark):
     framed = spark.range(1).select(broker.with_schema_id(F.lit(b"\x02"), 258))
     assert rows_of(framed) == [(b"\x00\x00\x00\x01\x02\x02",)]

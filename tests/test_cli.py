@@ -85,6 +85,18 @@ def test_what_a_rerun_replaced_is_listed_and_not_removed(tmp_path, run, capsys):
     assert capsys.readouterr().out.splitlines() == [str(first)]
 
 
+def test_a_job_goes_on_after_its_output_was_compacted(spark, source, tmp_path, run):
+    path = f"{tmp_path}/out/player-changes"
+    for name in ("Ida", "Ida B", "Ida C"):
+        source.append("players", [{"player_id": 1, "name": name}])
+        assert run("publish-player-changes") == 0
+        if name == "Ida B":
+            assert cli.main(["compact", path]) == 0
+    changes = read_output(spark, path)
+    assert rows_of(changes, "seq", "old_name") == [(1, None), (2, "Ida"), (3, "Ida B")]
+    assert len(changes.inputFiles()) == 2
+
+
 def test_a_bad_record_gives_a_message_and_a_failing_status(source, run, capsys):
     source.append("score_events", [{}])
     assert run("export-scores", "--on-error", "fail") == 1

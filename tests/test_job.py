@@ -63,7 +63,7 @@ def test_tasks_that_die_while_writing_and_a_lost_cache_add_nothing_twice(spark,
 
     def step(batch):
         store = batch.store("counts", ["customer_id"])
-        updates = running_totals(batch, batch.inputs["orders"], store, {"orders": count_rows()})
+        updates = running_totals(batch.inputs["orders"], store, {"orders": count_rows()})
         spark.catalog.clearCache()
         batch.table("updates").append(updates.mapInArrow(die_at_the_end, updates.schema))
 

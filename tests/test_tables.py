@@ -13,7 +13,7 @@ from tests.support import frame, rows_of
 def scope():
     """Makes the scope of a micro-batch from its number and the folders that its run has written."""
     with ThreadPoolExecutor(1) as pool:
-        yield lambda number, written=None: BatchScope(number, pool.submit, set() if written is None else written)
+        yield lambda number, written: BatchScope(number, pool.submit, lambda rows: rows, written)
 
 
 @pytest.fixture
@@ -47,7 +47,7 @@ def test_rows_appended_during_a_rewrite_stay(spark, tmp_path, pairs):
 def test_a_batch_that_runs_again_sees_the_same_state_and_adds_nothing(spark, tmp_path, pairs, scope):
     Table(spark, str(tmp_path)).append(pairs(("a", 1)))
     for is_first_attempt in (True, False):
-        table = Table(spark, str(tmp_path), scope=scope(2))
+        table = Table(spark, str(tmp_path), scope=scope(2, set()))
         assert rows_of(table.read()) == [("a", 1)]
         assert table.append(pairs(("b", 2))) is is_first_attempt
         assert rows_of(table.read()) == [("a", 1), ("b", 2)]
