@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rillwork import plans
@@ -29,11 +30,15 @@ _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command and return its exit status, which is 2 for a wrong path, column or condition."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rillwork").setLevel(logging.INFO)
-    return options["run"](options)
+    try:
+        return options["run"](options)
+    except (FileNotFoundError, AnalysisException) as error:
+        print(f"error: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+        return 2
 
 
 def run_job(options: Mapping[str, Any]) -> int:

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ WORD_PIECES = r"\p{L}{1,3}"
 class TextClassifier:
     """Naive Bayes over which terms a text has.
 
-    Training only counts, with no iterations. The model's size is bounded by its vocabulary, so prediction
-    needs no shuffle and works on streams. A term counts once per text, which keeps very long texts from
-    outweighing the rest. A classifier that had no examples has no model and predicts null.
+    Training only counts, with no iterations. Terms are hashed into a fixed number of buckets, which bounds the
+    vocabulary however many texts there are. So prediction needs no shuffle and works on streams. A term counts once
+    per text, which keeps very long texts from outweighing the rest. A classifier that had no examples has no model
+    and predicts null.
     """
 
     def __init__(self, model: PipelineModel | None):
@@ -27,15 +28,18 @@ class TextClassifier:
         self.labels: list[str] = list(model.stages[0].labels) if model else []
 
     @classmethod
-    def train(cls, examples: DataFrame, terms: str = WORDS, vocabulary: int = 2**18) -> "TextClassifier":
+    def train(cls, examples: DataFrame, terms: str = WORDS, buckets: int = 2**18) -> "TextClassifier":
         """Learn from rows with a ``text`` and a ``label``, neither of them null."""
         if examples.isEmpty():
             return cls(None)
+        hashed = f"transform(_terms, term -> string(pmod(hash(term), {buckets})))"
         stages = [
             StringIndexer(inputCol="_label", outputCol="_class", stringOrderType="alphabetAsc"),
             # The end of the text is a term as well, so that the vocabulary is never empty.
             RegexTokenizer(inputCol="_text", outputCol="_terms", pattern=rf"{terms}|\z", gaps=False, minTokenLength=0),
-            CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=vocabulary, binary=True),
+            SQLTransformer(statement=f"SELECT *, {hashed} AS _buckets FROM __THIS__"),
+            # Unlike plain feature hashing, this ignores unseen terms, which would count for the rarer label.
+            CountVectorizer(inputCol="_buckets", outputCol="_features", vocabSize=buckets, binary=True),
             NaiveBayes(featuresCol="_features", labelCol="_class", predictionCol="_best", probabilityCol="_chances"),
         ]
         training = examples.select(F.col("text").alias("_text"), F.col("label").cast("string").alias("_label"))

@@ -66,6 +66,10 @@ class _Commit(NamedTuple):
     folder: str
 
 
+def _since_last_base(commits: list[_Commit]) -> list[_Commit]:
+    return commits[max((index for index, commit in enumerate(commits) if commit.is_base), default=0) :]
+
+
 class StoredTable:
     """What :class:`Table` and :class:`KeyedTable` share: a folder of atomic writes."""
 
@@ -101,8 +105,12 @@ class StoredTable:
         return self._read_marker(commits[-1])
 
     def superseded(self) -> list[str]:
-        """Paths that no new reader needs. Those of earlier runs are left for the table's owner to expire."""
-        stale = set(self._commits()) - set(self._live_commits())
+        """Paths that nothing needs any more. Those of earlier runs are left for the table's owner to expire.
+
+        The table as it was before its last write stays: a reader may be under way, or a micro-batch may run again.
+        """
+        commits = self._commits()
+        stale = set(commits) - set(_since_last_base(commits)) - set(_since_last_base(commits[:-1]))
         return [f"{self.folder.path}/{commit.folder}" for commit in sorted(stale)]
 
     def _commits(self, number: int | None = None) -> list[_Commit]:
@@ -118,8 +126,7 @@ class StoredTable:
         if self._pending is not None:
             self._pending.result()
         limit = self._visible_through
-        commits = [commit for commit in self._commits() if limit is None or commit.number <= limit]
-        return commits[max((index for index, commit in enumerate(commits) if commit.is_base), default=0) :]
+        return _since_last_base([commit for commit in self._commits() if limit is None or commit.number <= limit])
 
     def _next_number(self) -> int:
         if self._scope is not None:

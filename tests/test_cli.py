@@ -79,9 +79,9 @@ def test_each_batch_is_logged_once(source, run, caplog):
 
 
 def test_what_a_rerun_replaced_is_listed_and_not_removed(tmp_path, run, capsys):
-    assert run("current-players") == run("current-players") == 0
+    assert [run("current-players") for _ in range(3)] == [0, 0, 0]
     assert cli.main(["superseded", f"{tmp_path}/out/report"]) == 0
-    first, _ = sorted((tmp_path / "out/report").iterdir())
+    first, _, _ = sorted((tmp_path / "out/report").iterdir())
     assert capsys.readouterr().out.splitlines() == [str(first)]
 
 
@@ -103,6 +103,12 @@ def test_a_bad_record_gives_a_message_and_a_failing_status(source, run, capsys):
     assert "record 1 was rejected" in capsys.readouterr().err
 
 
+def test_a_wrong_path_or_column_gives_a_one_line_message(tmp_path, run, capsys):
+    assert cli.main(["query", f"{tmp_path}/nothing"]) == run("filter-records", "--condition", "nope > 1") == 2
+    wrong_path, wrong_column = [line for line in capsys.readouterr().err.splitlines() if line.startswith("error: ")]
+    assert "nothing has been written" in wrong_path and "`nope`" in wrong_column
+
+
 def test_a_signal_ends_a_following_job_cleanly(spark, source, tmp_path, run):
     def interrupt():
         wait_until((tmp_path / "out/_state/checkpoints/greetings/offsets/0").exists)

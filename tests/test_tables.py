@@ -84,3 +84,12 @@ def test_a_run_removes_only_superseded_folders_of_its_own(spark, tmp_path, pairs
         table.replace(pairs(("this run", number)))
         assert rows_of(table.read()) == [("this run", number)]
     assert sorted(int(path.name.split("=")[1].split("-")[0]) for path in Path(tmp_path).iterdir()) == [1, 4, 5]
+
+
+def test_the_state_that_a_repeated_batch_starts_from_is_not_superseded(spark, tmp_path, pairs, scope):
+    for number in (1, 2, 3):
+        table = Table(spark, str(tmp_path), scope=scope(number, set()))
+        table.replace(pairs(("batch", number)))
+        assert table.exists()
+    first, _, _ = sorted(tmp_path.iterdir())
+    assert Table(spark, str(tmp_path)).superseded() == [str(first)]
