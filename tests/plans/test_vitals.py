@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,7 +155,7 @@ def test_an_interrupted_or_repeated_replay_adds_no_record_twice(spark, source, c
     assert rows_of(letters, "seq", "event_ts") == [(3, at(1.5)), (4, at(2)), (5, None)]
 
     clean, dead_letters = (Table(spark, f"{config.output}/{name}") for name in ("clean-pulses", "dead-letters"))
-    (before_the_replay,) = dead_letters.superseded()
+    before_the_replay = str(min(Path(dead_letters.folder.path).iterdir()))
     dead_letters.replace(spark.read.parquet(before_the_replay))
     for _ in range(2):
         ingest.replay_dead_letters(clean, dead_letters)
