@@ -48,13 +48,13 @@ def new_workspace(spark: SparkSession) -> str:
     return workspace.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     Besides cutting the lineage, this tells the planner the real size of the rows, so that it broadcasts
     them only if they are small, and otherwise picks a join whose skewed partitions it can split.
     """
-    return _write_and_read(rows, new_workspace(rows.sparkSession))
+    return _write_and_read(rows, new_workspace(rows.sparkSession), compression)
 
 
 @contextmanager
@@ -67,8 +67,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         Folder(rows.sparkSession, workspace).remove()
 
 
-def _write_and_read(rows: DataFrame, workspace: str) -> DataFrame:
-    rows.write.parquet(f"{workspace}/rows")
+def _write_and_read(rows: DataFrame, workspace: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{workspace}/rows", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{workspace}/rows")
 
 

@@ -14,6 +14,11 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same to programs that don't know Spark's default file system."""
+        return self._files.makeQualified(self._resolve("")).toString()
+
     @property
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
