@@ -24,8 +24,8 @@ _COORDINATES = {
     "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.06,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
+    "asin(sqrt(n_repeat_words / n_words))": 0.2,
 }
 
 

@@ -2,6 +2,10 @@
 
 A text's features say which hashed words, word pairs and skip-grams it holds. Each has a learning rate of its own, and
 the L1 penalty leaves most weights at exactly zero, so the model is small. Scoring is one pass without a shuffle.
+
+A few words make a long text toxic, and must stand out among its thousands of features. So a feature is scaled by how
+much more often it occurs in toxic examples (Wang and Manning, ACL 2012). One that doesn't is left out, which also keeps
+harmless padding from hiding an insult.
 """
 
 from collections.abc import Iterator
@@ -10,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.llm import ragged
@@ -20,25 +24,29 @@ from rillwork.session import materialized
 
 # How far apart the words of a feature lie, and its value. Pairs are many and mostly seen once, so they count for less.
 _FEATURE_VALUES = {0: 1.0, 1: 0.5, 2: 0.25, 3: 0.25}
+_MODEL_TYPES = "hash_bits long, bias double, features array<bigint>, weights array<double>"
+_MAX_MARGIN = 35.0
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """How to fit. A coordinate's learning rate is ``alpha / (beta + sqrt(sum of its squared gradients))``.
 
-    ``l1`` and ``l2`` apply once per epoch. There are ``2 ** hash_bits`` features, which bounds the broadcast model.
-    At most ``max_examples`` labels are used, chosen by a hash of their ids. Each ``task_bytes`` of their texts are
-    fitted by one task, and the tasks' weights are averaged.
+    ``l1`` and ``l2`` apply once per epoch. ``smoothing`` is added to a feature's counts before they are compared.
+    There are ``2 ** hash_bits`` features, which bounds the broadcast model. FTRL learns from one example after another,
+    so one task fits a sample: the labelled documents in the order of a hash of their ids, up to ``max_examples`` of
+    them and ``max_sample_bytes`` of text.
     """
 
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 1.0
-    l2: float = 0.01
-    epochs: int = 10
-    hash_bits: int = 22
+    l2: float = 0.1
+    smoothing: float = 20.0
+    epochs: int = 4
+    hash_bits: int = 23
     max_examples: int = 20_000
-    task_bytes: int = 12 << 20
+    max_sample_bytes: int = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -55,41 +63,38 @@ class ToxicityModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
-        row = spark.read.parquet(path).first()
+        return cls.from_row(spark.read.parquet(path).first())
+
+    @classmethod
+    def from_row(cls, row: Row) -> "ToxicityModel":
         return cls(row.hash_bits, row.bias, np.array(row.features, np.int64), np.array(row.weights))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) cover.
 
-    Null labels and ids are ignored, and repeated rows count each time. Without any example, the model gives every
-    text a score just under one half, and so rejects none.
+    Null labels and ids are ignored, and copies of a text with the same label count once. Both classes weigh the same
+    in total. Unless there are examples of both, nothing can be learnt, and the model calls no text toxic.
     """
-    usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    usable = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     # The limit is what makes this broadcast safe.
     chosen = F.broadcast(usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(ftrl.max_examples))
-    examples = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
-    drawn = examples.withColumns({"draw": F.xxhash64("doc_id", "text", "toxic"), "size": F.octet_length("text") + 64})
-    bias_feature = 1 << ftrl.hash_bits
-
-    def fit(part: pa.Table) -> pa.Table:
-        part = part.sort_by("draw")
-        rows = [row for texts in slices(part["text"].chunks) for row in _distinct_features(texts, ftrl.hash_bits)]
-        weights = fit_ftrl(rows, part["toxic"].to_numpy(), ftrl)
-        features = np.append(np.flatnonzero(weights[:-1]), bias_feature)
-        return pa.table({"feature": features, "weight": weights[features] * len(rows) / n_examples})
-
-    with materialized(drawn.drop("doc_id")) as stored:
-        n_examples, size = stored.agg(F.count("*"), F.sum("size")).first()
-        if not n_examples:
-            return ToxicityModel(ftrl.hash_bits, -1e-9, np.zeros(0, np.int64), np.zeros(0))
-        n_parts = -(-size // ftrl.task_bytes)
-        part = F.floor(F.col("offset") * n_parts / size).cast("int")
-        parts = with_offsets(stored, ["draw"], "size").withColumn("part", part).repartitionById(n_parts, F.col("part"))
-        fitted = parts.groupBy("part").applyInArrow(fit, "feature long, weight double")
-        merged = fitted.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow().sort_by("feature")
-    features, weights = merged["feature"].to_numpy(), merged["weight"].to_numpy()
-    return ToxicityModel(ftrl.hash_bits, float(weights[-1]), features[:-1], weights[:-1])
+    labelled = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
+    examples = labelled.select("text", "toxic").distinct()
+    drawn = examples.withColumns({"draw": F.xxhash64("text", "toxic"), "size": F.octet_length("text")})
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, is_toxic = [], []
+        for batch in slices(batches):
+            rows += _distinct_features(batch["text"], ftrl.hash_bits)
+            is_toxic += batch["toxic"].to_pylist()
+        model = fit_ftrl(rows, np.array(is_toxic, bool), ftrl)
+        yield pa.record_batch({name: [value] for name, value in vars(model).items()})
+
+    with materialized(drawn) as stored:
+        sample = with_offsets(stored, ["draw"], "size").where(F.col("offset") < ftrl.max_sample_bytes)
+        (fitted,) = sample.repartition(1).sortWithinPartitions("draw").mapInArrow(fit, _MODEL_TYPES).collect()
+    return ToxicityModel.from_row(fitted)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -121,10 +126,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity(text_of(), model) < threshold)
 
 
-def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, ftrl: Ftrl) -> np.ndarray:
-    """The weight of every feature, and last the bias, which isn't penalised. A row lists distinct features."""
-    z, squares = np.zeros((2, (1 << ftrl.hash_bits) + 1))
-    feature_values = np.array(list(_FEATURE_VALUES.values()))
+def fit_ftrl(rows: list[np.ndarray], is_toxic: np.ndarray, ftrl: Ftrl) -> ToxicityModel:
+    """Fit on examples that each list their distinct features."""
+    if is_toxic.all() or not is_toxic.any():
+        return ToxicityModel(ftrl.hash_bits, -_MAX_MARGIN, np.zeros(0, np.int64), np.zeros(0))
+    class_share = np.where(is_toxic, is_toxic.mean(), 1 - is_toxic.mean())
+    importance = class_share.max() / class_share
+    # The bias is a last feature that every example has, and that isn't penalised.
+    scales = np.append(_scales(rows, is_toxic, 1 / class_share, ftrl), np.float32(1))
+    bias = len(scales) - 1
+    z, squares = np.zeros((2, len(scales)), np.float32)
 
     def weights_of(z: np.ndarray, roots: np.ndarray, epoch: int) -> np.ndarray:
         inertia = (ftrl.beta + roots) / ftrl.alpha
@@ -134,17 +145,26 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, ftrl: Ftrl) -> np.ndarr
 
     for epoch in range(1, ftrl.epochs + 1):
         for row in np.random.default_rng(epoch).permutation(len(rows)):
-            features = np.append(rows[row], len(z) - 1)
-            values, old_z, old_squares = feature_values[features & 3], z[features], squares[features]
+            features = np.append(rows[row][scales[rows[row]] > 0], bias)
+            values, old_z, old_squares = scales[features], z[features], squares[features]
             roots = np.sqrt(old_squares)
             weights = weights_of(old_z, roots, epoch)
-            gradient = (_sigmoid(weights @ values) - labels[row]) * values
+            gradient = float(importance[row] * (_sigmoid(weights @ values) - is_toxic[row])) * values
             squares[features] = new_squares = old_squares + gradient * gradient
             z[features] = old_z + gradient - (np.sqrt(new_squares) - roots) / ftrl.alpha * weights
-    active = np.append(np.flatnonzero(np.abs(z[:-1]) > ftrl.l1 * ftrl.epochs), len(z) - 1)
-    weights = np.zeros(len(z))
-    weights[active] = weights_of(z[active], np.sqrt(squares[active]), ftrl.epochs)
-    return weights
+
+    active = np.append(np.flatnonzero(np.abs(z[:-1]) > ftrl.l1 * ftrl.epochs), bias)
+    weights = (weights_of(z[active], np.sqrt(squares[active]), ftrl.epochs) * scales[active]).astype(np.float64)
+    return ToxicityModel(ftrl.hash_bits, float(weights[-1]), active[:-1], weights[:-1])
+
+
+def _scales(rows: list[np.ndarray], is_toxic: np.ndarray, row_weights: np.ndarray, ftrl: Ftrl) -> np.ndarray:
+    """Each feature's value: the logarithm of the ratio of its weighted counts in the two classes, if that is positive."""
+    clean, toxic = np.full((2, 1 << ftrl.hash_bits), ftrl.smoothing, np.float32)
+    for features, label, weight in zip(rows, is_toxic, row_weights.tolist()):
+        (toxic if label else clean)[features] += weight
+    ratios = np.log(np.maximum(np.divide(toxic, clean, out=toxic), 1, out=toxic), out=toxic)
+    return (ratios.reshape(-1, len(_FEATURE_VALUES)) * np.array([*_FEATURE_VALUES.values()], np.float32)).ravel()
 
 
 def _features(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -165,4 +185,4 @@ def _distinct_features(texts: pa.Array, hash_bits: int) -> list[np.ndarray]:
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
+    return 1 / (1 + np.exp(-np.clip(margin, -_MAX_MARGIN, _MAX_MARGIN)))
