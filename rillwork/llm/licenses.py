@@ -1,14 +1,16 @@
 """Tell each file's licence from its own text or from the nearest licence file above it, with built-in functions only.
 
 Passages are compared with templates by the cosine of their TF-IDF vectors. A term weighs ``1 + ln(count)`` times its
-inverse frequency among the licences, so a file's verdict doesn't depend on the rest of the corpus. A text's passages
-are its lines, its paragraphs, its comment blocks and the whole of it, so a notice is found wherever it stands.
+inverse frequency among the licences, so a file's verdict doesn't depend on the rest of the corpus. A term that no
+template has takes the mean of those that they have. A text's passages are its lines, its paragraphs, its comment blocks
+and the whole of it, so a notice is found wherever it stands.
 """
 
 import math
 import re
 from collections import Counter
 from collections.abc import Sequence
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,9 +42,10 @@ def match_licenses(
 ) -> DataFrame:
     """``doc_id``, ``license`` and ``similarity`` for each id with a passage that is close enough to a template.
 
-    A passage takes its closest template. Of a document's passages, the one with the greatest product with its
-    template wins, so a whole licence beats a phrase in it. Ties go to the greater identifier. Rows that share an id
-    are parts of one document. Null and empty texts match nothing.
+    A passage takes the closest template with which it has two terms in common, since one word, such as the German
+    "mit", declares nothing. Of a document's passages, the one with the greatest product with its template wins, so a
+    whole licence beats a phrase in it. Ties go to the greater identifier. Rows that share an id are parts of one
+    document. Null and empty texts match nothing.
     """
     index = _index(templates)
     terms = F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), 0)
@@ -61,7 +64,9 @@ def match_licenses(
         .agg(
             F.sum(F.col("weight") * F.col("template_weight")).alias("product"),
             F.max(F.col("norm") * F.col("template_norm")).alias("norms"),
+            F.count("*").alias("common_terms"),
         )
+        .where(F.col("common_terms") >= 2)
     )
     rounded = {"similarity": F.round(F.col("product") / F.col("norms"), 9), "product": F.round("product", 9)}
     close = products.withColumns(rounded).where(F.col("similarity") >= min_similarity)
@@ -119,7 +124,7 @@ def _index(templates: Sequence[tuple[str, str]]) -> _Index:
     n_licenses = len({name for name, _ in templates})
     idf = {term: 1 + math.log((1 + n_licenses) / (1 + count)) for term, count in sorted(users.items())}
     vectors = [{term: (1 + math.log(count)) * idf[term] for term, count in own.items()} for own in counts]
-    return _Index(idf, 1 + math.log(1 + n_licenses), vectors)
+    return _Index(idf, fmean(idf[term] for own in counts for term in own), vectors)
 
 
 def _may_match(text: Column, index: _Index, min_similarity: float) -> Column:

@@ -93,8 +93,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
 
     with materialized(drawn) as stored:
         sample = with_offsets(stored, ["draw"], "size").where(F.col("offset") < ftrl.max_sample_bytes)
-        (fitted,) = sample.repartition(1).sortWithinPartitions("draw").mapInArrow(fit, _MODEL_TYPES).collect()
-    return ToxicityModel.from_row(fitted)
+        fitted = sample.repartition(1).sortWithinPartitions("draw").mapInArrow(fit, _MODEL_TYPES).collect()
+    return ToxicityModel.from_row(fitted[0]) if fitted else fit_ftrl([], np.zeros(0, bool), ftrl)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
