@@ -41,9 +41,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_workspace(spark: SparkSession) -> str:
-    """A new, empty folder within the shared one. It is removed when the application ends."""
-    workspace = Folder(spark, f"{shared_folder(spark)}/rillwork/{uuid.uuid4().hex}")
+def new_workspace(spark: SparkSession, parent: str | None = None) -> str:
+    """A new, empty folder within ``parent``, or else the shared one. It is removed when the application ends."""
+    workspace = Folder(spark, f"{parent or shared_folder(spark) + '/rillwork'}/{uuid.uuid4().hex}")
     workspace.create_temporary()
     return workspace.path
 
@@ -58,9 +58,9 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, parent: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only within the block."""
-    workspace = new_workspace(rows.sparkSession)
+    workspace = new_workspace(rows.sparkSession, parent)
     try:
         yield _write_and_read(rows, workspace)
     finally:

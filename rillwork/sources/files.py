@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,9 @@ class Folder:
         """The bytes in a folder's files."""
         return self._files.getContentSummary(self._resolve(name)).getLength()
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._resolve("")).getFileCount()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
         try:
@@ -46,7 +51,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft = self._resolve(f"{name}.draft")
+        draft = self._resolve(f"{name}.{uuid.uuid4().hex[:8]}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -62,6 +67,6 @@ class Folder:
         self._files.deleteOnExit(self._resolve(""))
 
     def remove(self, name: str = "") -> None:
-        """Remove a folder with all that is in it. This is only for folders that the same run has made."""
+        """Remove a file, or a folder with all that is in it. This is only for what the same run has made."""
         self._files.delete(self._resolve(name), True)
         self._files.cancelDeleteOnExit(self._resolve(name))

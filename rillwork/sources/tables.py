@@ -1,9 +1,8 @@
 """Result and state tables on plain files, whose writes are atomic and safe to repeat.
 
 Parquet has no transactions, so every write goes to a new subfolder and counts only once a marker file, which
-describes the table, is in it. A write either adds to the table or is a *base* that supersedes all before it.
-Nothing is overwritten, so a reader sees a table before a write or after it, whenever the writer dies.
-A table has one writer at a time.
+describes the table, is in it. Nothing is overwritten, so a reader sees a table before a write or after it, whenever
+the writer dies. A table has one writer at a time.
 """
 
 import json
@@ -13,23 +12,34 @@ from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType, TimestampType
 
+from rillwork.functions.times import HOUR, window_start
 from rillwork.operators.records import merge
 from rillwork.operators.tables import latest
 from rillwork.sources.files import Folder
 
+BUCKET_BYTES_SETTING = "spark.rillwork.bucketBytes"
 COMPACT_EVERY_SETTING = "spark.rillwork.compactEvery"
 LARGE_TABLE_SETTING = "spark.rillwork.largeTableBytes"
 
+_DEFAULT_BUCKET_BYTES = 64 * 2**20
 _DEFAULT_COMPACT_EVERY = 16
 _DEFAULT_LARGE_TABLE_BYTES = 16 * 2**20
+_MAX_BUCKETS = 4096
 _MARKER = "_committed"
 _COMMIT = "commit_id"
+_BUCKET = "_bucket"
 _DELETED = "_deleted"
 
+# A write adds rows, replaces the part of the earlier rows that meets a condition, or is a base that replaces all.
+_ADD, _PART, _BASE = "add", "part", "base"
+
+# The folders that hold one bucket of a keyed table, with their sizes in bytes.
+_Bucket = dict[str, int]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -62,12 +72,12 @@ class BatchScope:
 
 class _Commit(NamedTuple):
     number: int
-    is_base: bool
+    kind: str
     folder: str
 
 
 def _since_last_base(commits: list[_Commit]) -> list[_Commit]:
-    return commits[max((index for index, commit in enumerate(commits) if commit.is_base), default=0) :]
+    return commits[max((index for index, commit in enumerate(commits) if commit.kind == _BASE), default=0) :]
 
 
 class StoredTable:
@@ -95,7 +105,7 @@ class StoredTable:
     def read_if_written(self) -> DataFrame | None:
         """The table's rows, or None before its first write."""
         commits = self._live_commits()
-        return self._scan(commits).drop(_COMMIT) if commits else None
+        return self._rows_of(commits) if commits else None
 
     def description(self) -> dict:
         """The schema, layout and any keys with which the table was last written."""
@@ -119,7 +129,7 @@ class StoredTable:
         for marker in self.folder.glob(f"{_COMMIT}={prefix}*/{_MARKER}"):
             folder = marker.split("/")[-2]
             found, kind, _ = folder.partition("=")[2].split("-")
-            commits.append(_Commit(int(found), kind == "base", folder))
+            commits.append(_Commit(int(found), kind, folder))
         return sorted(commits)
 
     def _live_commits(self) -> list[_Commit]:
@@ -133,61 +143,74 @@ class StoredTable:
             return self._scope.number
         return max((commit.number for commit in self._commits()), default=0) + 1
 
-    def _describe(self, rows: DataFrame) -> dict:
-        return {"schema": rows.schema.jsonValue(), "layout": asdict(self.layout)}
-
     def _read_marker(self, commit: _Commit) -> dict:
         return json.loads(self.folder.read_text(f"{commit.folder}/{_MARKER}"))
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = StructType.fromJson(self._read_marker(commits[-1])["schema"])
-        reader = self.spark.read.format(self.layout.file_format).schema(schema.add(_COMMIT, "string"))
-        paths = [f"{self.folder.path}/{commit.folder}" for commit in commits]
-        return reader.option("basePath", self.folder.path).load(paths).select(*schema.names)
-
-    def _write(self, rows: DataFrame, number: int, is_base: bool) -> bool:
+    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
+        rows = self._scan(self._read_marker(commits[-1]), [commit.folder for commit in commits])
+        for commit in commits:
+            if commit.kind == _PART:
+                is_replaced = F.expr(self._read_marker(commit)["replaces"]).eqNullSafe(True)
+                rows = rows.where((F.col(_COMMIT) >= commit.folder.partition("=")[2]) | ~is_replaced)
+        return rows.drop(_COMMIT)
+
+    def _scan(self, marker: dict, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(marker["schema"]).add(_COMMIT, "string")
+        reader = self.spark.read.format(self.layout.file_format).schema(schema).option("basePath", self.folder.path)
+        return reader.load([f"{self.folder.path}/{folder}" for folder in folders]).select(*schema.names)
+
+    def _write(self, rows: DataFrame, number: int, kind: str, notes: Callable[[str], dict] = lambda folder: {}) -> bool:
+        """``notes`` gives what else the marker says, once the rows are in their folder."""
         if self._scope is None:
-            self._commit(rows, number, is_base)
+            self._commit(rows, number, kind, notes)
             return True
         if self._visible_through == number:
             raise RuntimeError(f"{self.folder.path} can be written only once per micro-batch")
         self._visible_through = number
         if self._commits(number):
             return False
-        self._pending = self._scope.submit(lambda: self._commit(rows, number, is_base))
+        self._pending = self._scope.submit(lambda: self._commit(rows, number, kind, notes))
         return True
 
-    def _commit(self, rows: DataFrame, number: int, is_base: bool) -> None:
-        folder = f"{_COMMIT}={number:012d}-{'base' if is_base else 'add'}-{uuid.uuid4().hex[:12]}"
+    def _commit(self, rows: DataFrame, number: int, kind: str, notes: Callable[[str], dict]) -> None:
+        folder = f"{_COMMIT}={number:012d}-{kind}-{len(self._commits(number)):06d}{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.save(f"{self.folder.path}/{folder}", partitionBy=list(self.layout.partition_by) or None)
-        self.folder.create_text(f"{folder}/{_MARKER}", json.dumps(self._describe(rows)))
+        partition_by = [_BUCKET] if _BUCKET in rows.columns else list(self.layout.partition_by)
+        writer.save(f"{self.folder.path}/{folder}", partitionBy=partition_by or None)
+        marker = {"schema": rows.drop(_BUCKET).schema.jsonValue(), "layout": asdict(self.layout), **notes(folder)}
+        self.folder.create_text(f"{folder}/{_MARKER}", json.dumps(marker))
         if self._scope is not None:
             self._scope.written.add(folder)
-            if is_base:
-                self._remove_superseded(self._scope.written)
+            for stale in self._expired(number, kind):
+                if stale.partition("/")[0] in self._scope.written:
+                    self.folder.remove(stale)
+                    self._scope.written.discard(stale)
 
-    def _remove_superseded(self, own: set[str]) -> None:
-        """Free what this run wrote before the previous base, which stays for readers that are under way."""
-        commits = self._commits()
-        bases = [commit for commit in commits if commit.is_base]
-        for commit in commits:
-            if len(bases) > 1 and commit < bases[-2] and commit.folder in own:
-                self.folder.remove(commit.folder)
-                own.remove(commit.folder)
+    def _expired(self, number: int, kind: str) -> list[str]:
+        """What a run may free after a write: all before the previous base, which stays for readers under way."""
+        commits = self._commits() if kind == _BASE else []
+        bases = [commit for commit in commits if commit.kind == _BASE]
+        return [commit.folder for commit in commits if len(bases) > 1 and commit < bases[-2]]
 
 
 class Table(StoredTable):
-    """Rows that can be appended to or replaced as a whole."""
+    """Rows that can be appended to, or replaced in part or as a whole."""
 
     def append(self, rows: DataFrame) -> bool:
         """Add rows. Returns False if this micro-batch had added them already."""
-        return self._write(rows, self._next_number(), is_base=False)
+        return self._write(rows, self._next_number(), _ADD)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(rows, self._next_number(), is_base=True)
+        self._write(rows, self._next_number(), _BASE)
+
+    def replace_where(self, condition: str, rows: DataFrame) -> None:
+        """Replace the rows that meet a SQL ``condition`` by those of ``rows`` that do. No others are read or written.
+
+        Readers skip the replaced files if the condition is on partition columns. :meth:`compact` lets go of them.
+        """
+        self._write(rows.where(condition), self._next_number(), _PART, lambda folder: {"replaces": condition})
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows stored so far by ``change`` of them. Rows appended in the meantime stay.
@@ -195,8 +218,8 @@ class Table(StoredTable):
         Nothing is written unless rows have been appended since the table was last replaced or rewritten.
         """
         commits = self._live_commits()
-        if commits and not commits[-1].is_base:
-            self._write(change(self._scan(commits).drop(_COMMIT)), commits[-1].number, is_base=True)
+        if commits and commits[-1].kind != _BASE:
+            self._write(change(self._rows_of(commits)), commits[-1].number, _BASE)
         return self.read()
 
     def compact(self) -> None:
@@ -207,9 +230,12 @@ class Table(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key, changed by upserts and deletes.
 
-    A write stores only the changed keys, and readers take each key's newest row. Every so many writes the
-    changes are merged into a new base. If ``version`` names a column, its greatest value wins instead of
-    the last write, and deletes are remembered, so that changes may come in any order.
+    A write stores only the changed keys, and readers take each key's newest row. If ``version`` names a column, its
+    greatest value wins instead of the last write, and deletes are remembered, so that changes may come in any order.
+
+    A large table is cut into buckets by a hash of its first key, or of that key's hour if it is a time. A lookup reads
+    only the buckets of its keys, and a bucket's changes are merged on their own once it has had so many. The whole
+    table is rewritten only to double its buckets or more, when it has outgrown them.
     """
 
     def __init__(
@@ -230,51 +256,123 @@ class KeyedTable(StoredTable):
         Returns False if this micro-batch had been applied already.
         """
         changes = rows.withColumnRenamed(deleted, _DELETED) if deleted else rows.withColumn(_DELETED, F.lit(False))
-        commits = self._live_commits()
-        compact = len(commits) >= int(self.spark.conf.get(COMPACT_EVERY_SETTING, str(_DEFAULT_COMPACT_EVERY)))
-        number = self._next_number()
-        if compact:
-            changes = self._newest(merge(self._scan(commits), changes.withColumn(_COMMIT, F.lit(f"{number:012d}"))))
+        marker = self._live_marker()
+        before = marker["buckets"] if marker else [{}]
+        count = self._bucket_count(before)
+        if count == len(before):
+            kept = [bucket if len(bucket) < self._compact_every() else {} for bucket in before]
+            merged = [folder for bucket, stays in zip(before, kept) if not stays for folder in bucket]
+        else:
+            kept, merged = [{} for _ in range(count)], _folders(before)
+
+        bucket = self._bucket_of(changes.schema[self.keys[0]].dataType, count)
+        if merged:
+            # A letter sorts after the digits with which every stored write's name begins.
+            changes = self._newest(merge(self._scan(marker, merged), changes.withColumn(_COMMIT, F.lit("new"))))
             if self.version is None:
-                changes = changes.where(~F.col(_DELETED))
-        return self._write(changes.sortWithinPartitions(*self.keys), number, is_base=compact)
+                has_older_rows = bucket.isin([index for index, folders in enumerate(kept) if folders])
+                changes = changes.where(~F.col(_DELETED) | has_older_rows)
+        if count > 1:
+            changes = changes.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+
+        def notes(folder: str) -> dict:
+            for index, path in (self._bucket_folders(folder) if count > 1 else {0: folder}).items():
+                kept[index][path] = self.folder.size(path)
+            return {"keys": self.keys, "version": self.version, "buckets": kept}
+
+        order = [_BUCKET, *self.keys] if count > 1 else self.keys
+        return self._write(changes.sortWithinPartitions(*order), self._next_number(), _ADD, notes)
 
     def read_if_written(self) -> DataFrame | None:
-        commits = self._live_commits()
-        return self._current(self._scan(commits), commits) if commits else None
+        marker = self._live_marker()
+        return marker and self._read_buckets(marker, marker["buckets"])
 
     def lookup(self, probe: DataFrame, on: Sequence[str] | None = None) -> DataFrame | None:
         """The rows whose columns ``on``, by default the keys, occur in ``probe``; None before the first write.
 
-        Stored rows are narrowed before they are merged, so only the probed keys are aggregated. A micro-batch that
-        probes a large table stores its keys first. Spark then sees if they are few, and scans the table once without
-        shuffling it.
+        Unless ``on`` holds the first key, all buckets are read. Stored rows are narrowed before they are merged, so
+        only the probed keys are aggregated. A micro-batch that probes a large table stores its keys first. Spark then
+        sees if they are few, and scans the buckets without shuffling them.
         """
-        commits = self._live_commits()
-        if not commits:
+        marker = self._live_marker()
+        if marker is None:
             return None
-        measured = self._scope.materialize if self._scope and self._is_large(commits) else lambda rows: rows
-        stored, wanted = self._scan(commits), measured(probe.select(*(on or self.keys)).distinct())
+        buckets = marker["buckets"]
+        is_large = _size(buckets) >= int(self.spark.conf.get(LARGE_TABLE_SETTING, str(_DEFAULT_LARGE_TABLE_BYTES)))
+        measured = self._scope.materialize if self._scope and is_large else lambda rows: rows
+        wanted = measured(probe.select(*(on or self.keys)).distinct())
+        if self.keys[0] in wanted.columns:
+            buckets = self._reached(marker, wanted)
+        stored = self._scan(marker, _folders(buckets))
         if set(wanted.columns) <= set(self.keys):
-            return measured(self._current(_matching(stored, wanted), commits))
+            return measured(self._current(_matching(stored, wanted), buckets))
         # A key that once had a wanted value may have another by now, so all of its rows are merged.
         candidates = measured(_matching(stored, wanted).select(*self.keys).distinct())
-        return measured(_matching(self._current(_matching(stored, candidates), commits), wanted))
+        return measured(_matching(self._current(_matching(stored, candidates), buckets), wanted))
+
+    def read_near(self, probe: DataFrame) -> DataFrame | None:
+        """All rows of the buckets that the first keys in ``probe`` fall into: for times, of their hours and some more."""
+        marker = self._live_marker()
+        return marker and self._read_buckets(marker, self._reached(marker, probe))
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table doesn't hold."""
         present = self.lookup(rows)
         return rows if present is None else _matching(rows, present.select(*self.keys), "left_anti")
 
-    def _is_large(self, commits: Sequence[_Commit]) -> bool:
-        limit = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(_DEFAULT_LARGE_TABLE_BYTES)))
-        return sum(self.folder.size(commit.folder) for commit in commits) >= limit
+    def superseded(self) -> list[str]:
+        return [f"{self.folder.path}/{folder}" for folder in self._unneeded(by_last=2)]
+
+    def _expired(self, number: int, kind: str) -> list[str]:
+        every = self._compact_every()
+        return self._unneeded(by_last=every + 1) if number % every == 0 else []
+
+    def _unneeded(self, by_last: int) -> list[str]:
+        """The folders that the table as of its last few writes doesn't need."""
+        commits = self._commits()
+        if len(commits) <= by_last:
+            return []
+        live, unneeded = set(_folders(self._read_marker(commits[-by_last])["buckets"])), []
+        for commit in commits[:-by_last]:
+            own = {*self._bucket_folders(commit.folder).values()} or {commit.folder}
+            unneeded += sorted(own - live) if own & live else [commit.folder]
+        return unneeded
+
+    def _next_number(self) -> int:
+        """A write between two micro-batches shares the earlier one's number, which leaves the next one free."""
+        return super()._next_number() - (self._scope is None)
+
+    def _live_marker(self) -> dict | None:
+        commits = self._live_commits()
+        return self._read_marker(commits[-1]) if commits else None
+
+    def _compact_every(self) -> int:
+        return int(self.spark.conf.get(COMPACT_EVERY_SETTING, str(_DEFAULT_COMPACT_EVERY)))
 
-    def _describe(self, rows: DataFrame) -> dict:
-        return super()._describe(rows) | {"keys": self.keys, "version": self.version}
+    def _bucket_count(self, buckets: list[_Bucket]) -> int:
+        filled = _size(buckets) // int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        return max(len(buckets), min(1 << filled.bit_length() >> 1, _MAX_BUCKETS))
 
-    def _current(self, stored: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
-        newest = self._newest(stored) if len(commits) > 1 else stored
+    def _bucket_of(self, key_type: DataType, count: int) -> Column:
+        key = F.col(self.keys[0]).try_cast(key_type)
+        return F.pmod(F.xxhash64(window_start(key, HOUR) if key_type == TimestampType() else key), F.lit(count))
+
+    def _reached(self, marker: dict, probe: DataFrame) -> list[_Bucket]:
+        buckets = marker["buckets"]
+        if len(buckets) == 1:
+            return buckets
+        bucket = self._bucket_of(StructType.fromJson(marker["schema"])[self.keys[0]].dataType, len(buckets))
+        return [buckets[index] for (index,) in probe.select(bucket).distinct().collect()]
+
+    def _read_buckets(self, marker: dict, buckets: list[_Bucket]) -> DataFrame:
+        return self._current(self._scan(marker, _folders(buckets)), buckets)
+
+    def _bucket_folders(self, folder: str) -> dict[int, str]:
+        indexes = [int(path.rpartition("=")[2]) for path in self.folder.glob(f"{folder}/{_BUCKET}=*")]
+        return {index: f"{folder}/{_BUCKET}={index}" for index in indexes}
+
+    def _current(self, stored: DataFrame, buckets: list[_Bucket]) -> DataFrame:
+        newest = self._newest(stored) if any(len(bucket) > 1 for bucket in buckets) else stored
         return newest.where(~F.col(_DELETED)).drop(_DELETED, _COMMIT)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
@@ -296,6 +394,14 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return open_table(spark, path).read()
 
 
+def _folders(buckets: list[_Bucket]) -> list[str]:
+    return [folder for bucket in buckets for folder in bucket]
+
+
+def _size(buckets: list[_Bucket]) -> int:
+    return sum(sum(bucket.values()) for bucket in buckets)
+
+
 def _matching(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows that agree with some row of ``wanted`` in all its columns. Null agrees with null."""
     renamed = {name: f"_wanted_{name}" for name in wanted.columns}

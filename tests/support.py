@@ -18,14 +18,19 @@ from rillwork.plans.expected import expected_sql
 from rillwork.sources.lines import LineFormat
 from rillwork.sources.logs import log_path
 from rillwork.sources.schemas import SCHEMAS
-from rillwork.sources.tables import COMPACT_EVERY_SETTING, LARGE_TABLE_SETTING, read_output
+from rillwork.sources.tables import BUCKET_BYTES_SETTING, COMPACT_EVERY_SETTING, LARGE_TABLE_SETTING, read_output
 from rillwork.streaming.job import JobConfig
 
 START = datetime(2025, 3, 4)
 NUMBERED = LineFormat(numbered=True)
 
-# Settings under which small inputs take the paths of large ones: groups are sliced and tables compacted.
-TINY_LIMITS = {SLICE_ROWS_SETTING: "8", COMPACT_EVERY_SETTING: "2", LARGE_TABLE_SETTING: "0"}
+# Settings under which small inputs take the paths of large ones: groups are sliced, tables bucketed and compacted.
+TINY_LIMITS = {
+    SLICE_ROWS_SETTING: "8",
+    BUCKET_BYTES_SETTING: "1500",
+    COMPACT_EVERY_SETTING: "2",
+    LARGE_TABLE_SETTING: "0",
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

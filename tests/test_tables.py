@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from rillwork.session import default_settings
 from rillwork.sources.files import Folder
-from rillwork.sources.tables import BatchScope, KeyedTable, Layout, Table
+from rillwork.sources.tables import BUCKET_BYTES_SETTING, COMPACT_EVERY_SETTING, BatchScope, KeyedTable, Layout, Table
 from tests.support import frame, rows_of
 
 
@@ -76,6 +77,35 @@ def test_upserts_deletes_and_null_keys_survive_compaction(spark, tmp_path, pairs
     assert len(table.superseded()) == 2
 
 
+@pytest.mark.parametrize("key", ["id", "timestamp_seconds(60 * id)"])
+def test_a_batch_with_one_key_reads_and_merges_only_its_bucket(spark, tmp_path, scope, key):
+    def rows(start, end, value):
+        return spark.range(start, end).selectExpr(f"{key} AS key", f"{value}L AS value")
+
+    def upsert(number, changes):
+        table = KeyedTable(spark, str(tmp_path), ["key"], scope=scope(number, written))
+        table.upsert(changes.withColumn("gone", F.col("value") < 0), deleted="gone")
+        return table, set(table.read().inputFiles())
+
+    def buckets(files):
+        return {Path(file).parent.name for file in files}
+
+    written = set()
+    with default_settings(spark, {BUCKET_BYTES_SETTING: "10000", COMPACT_EVERY_SETTING: "2"}):
+        upsert(1, rows(0, 20_000, 0))
+        _, before = upsert(2, rows(7, 8, -1))
+        spark.conf.set(BUCKET_BYTES_SETTING, "1000000")
+        for number in range(3, 9):
+            table, after = upsert(number, rows(5, 6, number))
+
+    found = table.lookup(rows(5, 6, 0))
+    assert rows_of(found, "value") == [(8,)]
+    assert len(buckets(before)) >= 8
+    assert buckets(found.inputFiles()) == buckets(before ^ after) and len(buckets(before - after)) == 1
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 19_998), (8, 1)]
+    assert len(list(tmp_path.rglob("*.parquet"))) <= len(after) + 2
+
+
 def test_a_run_removes_only_superseded_folders_of_its_own(spark, tmp_path, pairs, scope):
     Table(spark, str(tmp_path)).replace(pairs(("earlier run", 1)))
     written = set()
