@@ -1,5 +1,6 @@
 """Joining two event streams on a key and a range of time."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
@@ -53,6 +54,7 @@ def interval_join(
     right_time: str,
     within: JoinRange,
     how: str = "inner",
+    crowded: bool | None = None,
 ) -> DataFrame:
     """Pair the events of equal ``key`` whose times lie ``within`` the range. Other column names must differ.
 
@@ -61,30 +63,43 @@ def interval_join(
 
     The join key includes a time bucket, so a hot key spreads over many tasks and each event is compared only with
     its neighbours in time. A single bucket that is too full, as with many copies of one event, is split by Spark.
+    Joins other than the inner need another plan for that, if the events are ``crowded``; by default they find out.
 
     An inner join also takes two streams with watermarks on their times. Spark then keeps each event in its state
     until the watermark has passed its range.
     """
     check_choice("how", how, ("inner",) if left.isStreaming else ("inner", "left", "outer", "semi", "anti"))
+    if crowded is None and how != "inner":
+        crowded = is_crowded({right_time: right} | ({left_time: left} if how == "outer" else {}), key, within)
     if how == "outer":
         # A right event is copied into two buckets and may miss in one, so its misses need a join of their own.
-        pairs = interval_join(left, right, key, left_time, right_time, within, "left")
-        misses = interval_join(right, left, key, right_time, left_time, within.mirrored(), "anti")
+        pairs = interval_join(left, right, key, left_time, right_time, within, "left", crowded)
+        misses = interval_join(right, left, key, right_time, left_time, within.mirrored(), "anti", crowded)
         return merge(pairs, misses, fill=True)
 
     join = partial(_join_by_bucket, left, key=key, left_time=left_time, right_time=right_time, within=within)
-    cells = right.select(key, right_time, window_start(right_time, within.span + MICROSECOND).alias("_cell"))
-    if how == "inner" or not has_long_groups(cells, [key, "_cell"]):
+    if how == "inner" or not crowded:
         return join(right, how=how)
     # Spark can split a full bucket of right events only in an inner join. Whether a left event has a partner at all
     # can be told from each cell's first and last event, since a range that overlaps a cell covers one of its ends.
-    ends = cells.groupBy(key, "_cell").agg(F.array(F.min(right_time), F.max(right_time)).alias("_ends"))
+    cells = right.groupBy(key, _cell(right_time, within))
+    ends = cells.agg(F.array(F.min(right_time), F.max(right_time)).alias("_ends"))
     witnesses = ends.select(key, F.explode("_ends").alias(right_time))
     if how == "left":
         return merge(join(right, how="inner"), join(witnesses, how="anti"), fill=True)
     return join(witnesses, how=how)
 
 
+def is_crowded(sides: Mapping[str, DataFrame], key: str, within: JoinRange) -> bool:
+    """Whether one key has more events within one range than a task should get. ``sides`` are named by their times."""
+    cells = merge(*[events.select(key, _cell(time, within)) for time, events in sides.items()])
+    return has_long_groups(cells, cells.columns)
+
+
+def _cell(time: str, within: JoinRange) -> Column:
+    return window_start(time, within.span + MICROSECOND).alias("_cell")
+
+
 def _join_by_bucket(
     left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, within: JoinRange, how: str
 ) -> DataFrame:

@@ -17,6 +17,8 @@ BEGINS = "_begins"
 SLICE_ROWS_SETTING = "spark.rillwork.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 100_000
+# Some operators hold a slice's few numeric columns in memory, so more slices are cut as the rows grow.
+_MAX_SLICE_ROWS = 4_000_000
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
 
@@ -50,7 +52,7 @@ def slice_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 
     Cut points are drawn from a sample, as for a range partitioning, so they follow the real distribution even
     if a third of the rows share one key and one timestamp. The sample only balances the work: results are the
-    same wherever the cuts fall. Its size depends on the number of tasks and not on the number of rows.
+    same wherever the cuts fall. It has a few rows per slice, and about a million at most.
 
     This reads ``keys`` and ``order`` up to twice, so rows that are costly to compute should be stored first.
     """
@@ -58,7 +60,7 @@ def slice_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     least = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count()
-    slice_rows = max(least, ceil(row_count / min(2 * tasks, _MAX_SLICES)))
+    slice_rows = max(least, min(ceil(row_count / (2 * tasks)), _MAX_SLICE_ROWS), ceil(row_count / _MAX_SLICES))
     if row_count < 2 * slice_rows:
         return None
 

@@ -1,6 +1,7 @@
 """Upsert logs read as tables: current rows, change streams and joins between tables."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,33 @@ def changelog(log: DataFrame, key: str, values: Sequence[str], start: DataFrame
     return traced.select("seq", key, F.col("_before.new").alias("old"), "new")
 
 
+def versions(instants: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Each longest period in which a key had the same ``values``, from a log with one record per key and time.
+
+    It lasts from ``valid_from`` up to ``valid_to``, and is ``ended_by`` an ``update`` or a ``delete``. The last two are
+    null while it holds. The log is read more than once, so it should be stored.
+    """
+    states = instants.select(key, "record_ts", live_value(values).alias("state"))
+    traced = running(states, [key], ["record_ts"], {"_now": last_of(F.struct("state"))}, before={"_then": "_now"})
+    changes = traced.where(~F.col("state").eqNullSafe(F.col("_then.state"))).select(states.columns)
+    ending = F.struct("record_ts", F.when(F.col("state").isNull(), "delete").otherwise("update").alias("kind"))
+    newest_first = changes.withColumn("_age", -F.unix_micros("record_ts"))
+    ended = running(newest_first, [key], ["_age"], {"_own": last_of(ending)}, before={"_next": "_own"})
+    return require(ended, "state").select(
+        key,
+        F.col("record_ts").alias("valid_from"),
+        F.col("_next.record_ts").alias("valid_to"),
+        "state.*",
+        F.col("_next.kind").alias("ended_by"),
+    )
+
+
+def as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The table as it stood at a moment, from its :func:`versions`."""
+    has_ended = F.coalesce(F.col("valid_to") <= moment, F.lit(False))
+    return history.where((F.col("valid_from") <= moment) & ~has_ended).drop("valid_to", "ended_by")
+
+
 def change_type() -> Column:
     """Whether a row of :func:`changelog` is an insert, an update or a delete."""
     return F.when(F.col("new").isNull(), "delete").when(F.col("old").isNull(), "insert").otherwise("update")

@@ -97,34 +97,40 @@ def running(
     *,
     before: Mapping[str, str] | None = None,
     start: DataFrame | None = None,
+    onward: Totals | None = None,
 ) -> DataFrame:
     """Add to every row its key's totals over the rows up to and including it.
 
     Long groups are cut into slices. Each slice is reduced to one row before the shuffle, and the totals of
-    all earlier slices enter a slice as an extra opening row, so the data itself is shuffled only once.
+    all earlier slices enter a slice as an extra opening row, so the data itself is shuffled only once. It is then
+    read twice, after a count and a sample of its keys.
 
     Args:
         order: ascending columns that are never null and together unique within a key.
         totals: the columns to add, by name.
         before: further columns to add, each naming a total whose value just before the row it gets.
         start: at most one row per key, with the totals of rows that came before all of ``rows``.
+        onward: further totals to add, over the row and those after it. They must not depend on order.
     """
+    onward = onward or {}
     slices = slice_long_groups(rows, keys, order)
-    work = _with_values(rows, totals)
+    work = _with_values(rows, {**totals, **onward})
     if start is not None:
         work = merge(work, start.select(*keys, *totals), fill=True)
     groups = list(keys)
     if slices is not None:
         groups.append(SLICE)
         work = slices.assign(work)
-        work = merge(work, _totals_of_earlier_slices(work, keys, order, totals), fill=True)
+        work = merge(work, _totals_of_other_slices(work, keys, order, totals, onward), fill=True)
 
-    # Opening rows have a null order, which sorts first and tells them from the caller's rows.
+    # Opening rows have a null order, which sorts first in both directions and tells them from the caller's rows.
     ordered = Window.partitionBy(*groups).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    from_here = so_far.orderBy(*map(F.desc_nulls_first, order))
     columns = {name: total.combine(name).over(so_far) for name, total in totals.items()}
     columns |= {alias: totals[name].combine(name).over(earlier) for alias, name in (before or {}).items()}
+    columns |= {name: total.combine(name).over(from_here) for name, total in onward.items()}
     return work.withColumns(columns).where(F.col(order[0]).isNotNull()).drop(SLICE)
 
 
@@ -132,9 +138,11 @@ def _with_values(rows: DataFrame, totals: Totals) -> DataFrame:
     return rows.withColumns({name: total.value for name, total in totals.items()})
 
 
-def _totals_of_earlier_slices(
-    work: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Totals
+def _totals_of_other_slices(
+    work: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Totals, onward: Totals
 ) -> DataFrame:
-    per_slice = combine_by(work.where(F.col(SLICE).isNotNull()), [*keys, SLICE], totals, order)
+    """For each slice, the ``totals`` of the slices before it and the ``onward`` totals of those after it."""
+    per_slice = combine_by(work.where(F.col(SLICE).isNotNull()), [*keys, SLICE], {**totals, **onward}, order)
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return per_slice.withColumns({name: total.combine(name).over(earlier) for name, total in totals.items()})
+    frames = ((totals, earlier), (onward, earlier.orderBy(F.desc(SLICE))))
+    return per_slice.withColumns({name: own[name].combine(name).over(frame) for own, frame in frames for name in own})

@@ -8,9 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import floor_to
-from rillwork.functions.times import MICROSECOND, micros, shift, window_start
+from rillwork.functions.times import DAY, MICROSECOND, interval_text, micros, shift, window_start
 from rillwork.operators.totals import Totals, combine_by, max_of, min_of, running, total_by
 
+# Enough to lift every time from the year 0 on past 1970.
+_LEAST_LIFT = 750_000 * DAY
+
+
+def with_watermark(
+    stream: DataFrame, time: str, grace: timedelta, period: timedelta = MICROSECOND
+) -> tuple[DataFrame, timedelta]:
+    """Move ``time`` forward by a whole number of ``period`` and watermark it. Also returns how far it was moved.
+
+    Spark's watermark starts at 1970, and would drop every earlier row as late even if it is the first to come.
+    """
+    lift = -(-_LEAST_LIFT // period) * period
+    return stream.withColumn(time, shift(time, lift)).withWatermark(time, interval_text(grace)), lift
+
 
 def sliding_totals(
     instants: DataFrame, keys: Sequence[str], time: str, totals: Totals, size: timedelta, trailing: bool = False
@@ -22,8 +36,8 @@ def sliding_totals(
     once, so it should be stored or cached.
 
     Time is cut into blocks as long as the window, so a window is the tail of one block plus the head of the next.
-    Both are running totals. The work is thus linear, where a range frame adds up every window anew; a hot key
-    spreads over its blocks; and nothing is subtracted, so no outlier spoils later windows.
+    Both are running totals, taken in one shuffle. The work is thus linear, where a range frame adds up every window
+    anew; a hot key spreads over its blocks; and nothing is subtracted, so no outlier spoils later windows.
     """
     if any(total.pick for total in totals.values()):
         raise ValueError("a sliding window takes only totals that don't depend on order")
@@ -40,11 +54,9 @@ def sliding_totals(
     def part(prefix: str, counts: Column) -> Totals:
         return {prefix + name: replace(total, value=F.when(counts, F.col(name))) for name, total in totals.items()}
 
-    groups = [*keys, "_block"]
     heads = {f"_head_{name}": f"_through_{name}" for name in totals}
-    entries = running(entries, groups, ["_forward"], part("_through_", in_head), before=heads)
-    entries = entries.where(collects | ~in_head).withColumn("_backward", -F.col("_forward"))
-    entries = running(entries, groups, ["_backward"], part("_tail_", ~in_head))
+    through, tails = part("_through_", in_head), part("_tail_", ~in_head)
+    entries = running(entries, [*keys, "_block"], ["_forward"], through, before=heads, onward=tails)
     whole = [total.pair(F.col(f"_tail_{name}"), F.col(f"_head_{name}")).alias(name) for name, total in totals.items()]
     return entries.where(collects).select(*keys, time, *whole)
 

@@ -1,14 +1,17 @@
 """Properties of the plans that matter on large, skewed inputs."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import SECOND
+from rillwork.operators import slicing, totals
 from rillwork.operators.intervals import JoinRange, interval_join
 from rillwork.operators.lookups import lookup_join
 from rillwork.operators.slicing import SLICE, SLICE_ROWS_SETTING, slice_long_groups
+from rillwork.operators.windows import sliding_totals
 from rillwork.plans.games import leaderboards, minutes, players
 from rillwork.plans.orders import matching
 from rillwork.plans.tweets import languages, sentiment, trends
@@ -63,10 +66,29 @@ def test_a_plan_holds_each_cut_once_however_many_tasks_there_are(spark, plan_of)
     rows = skewed(spark.newSession())
     rows.sparkSession.conf.set("spark.sql.shuffle.partitions", "3000")
     rows.sparkSession.conf.set(SLICE_ROWS_SETTING, "50")
-    slicing = slice_long_groups(rows, ["key"], ["seq"])
+    found = slice_long_groups(rows, ["key"], ["seq"])
 
-    assert len(slicing.cuts) > 1000
-    assert plan_of(slicing.assign(rows)).count(f"[{slicing.cuts[0][0]},") == len(slicing.cuts)
+    assert len(found.cuts) > 1000
+    assert plan_of(found.assign(rows)).count(f"[{found.cuts[0][0]},") == len(found.cuts)
+
+
+def test_sliced_sliding_windows_are_sampled_once_and_shuffle_their_rows_once(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(totals, "slice_long_groups", probe := Mock(wraps=slice_long_groups))
+    instants = materialize(spark.range(20_000).selectExpr("0 AS key", "timestamp_micros(id) AS time", "1L AS plays"))
+    with default_settings(spark, {SLICE_ROWS_SETTING: "1000"}):
+        windows = sliding_totals(instants, ["key"], "time", {"plays": totals.sum_of("plays")}, SECOND)
+    plan = plan_of(windows)
+
+    assert probe.call_count == 1 and SLICE in plan
+    # The second scan and two of the exchanges serve the summary, which has one row per slice.
+    assert (nodes(plan, "Scan"), nodes(plan, "Exchange")) == (2, 3)
+    assert windows.where(F.col("plays") == 20_000 - F.unix_micros("time")).count() == 20_000
+
+
+def test_an_outer_join_of_streams_looks_for_hot_keys_once_per_batch(spark, sample_logs, monkeypatch):
+    monkeypatch.setattr(slicing, "slice_long_groups", probe := Mock(wraps=slice_long_groups))
+    matching.reconcile_payments(spark, sample_logs)
+    assert probe.call_count == 1
 
 
 def test_a_lookup_in_a_large_table_splits_the_hot_key(spark, plan_of):
