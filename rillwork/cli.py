@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rillwork import plans
 from rillwork.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
-from rillwork.operators.errors import BadRecordError
+from rillwork.operators.errors import BadRecordError, OnError
 from rillwork.session import get_session
 from rillwork.sources.keyed_json import to_payload
 from rillwork.sources.tables import Table, open_table, read_output
@@ -45,7 +45,7 @@ def run_job(options: Mapping[str, Any]) -> int:
     """Run one job. SIGINT or SIGTERM ends a streaming job after its current micro-batch."""
     job, source = options["job"], options["input"]
     state = options["state"] or f"{options['output']}/_state"
-    config = JobConfig(options["output"], state, options["follow"], options["files_per_batch"])
+    config = JobConfig(options["output"], state, options["follow"], options["files_per_batch"], options["on_disorder"])
     parameters = {name: _chosen(name, default, options) for name, default in _parameters(job).items()}
     spark = get_session()
     try:
@@ -114,11 +114,23 @@ def build_parser() -> argparse.ArgumentParser:
         description = re.sub(r":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(run=run_job, job=job)
-        command.add_argument("--input", required=True, help="a folder of logs, or kafka://host:port")
+        command.add_argument("--input", required=True, help="a folder of logs, kafka://host:port or dump:FOLDER")
         command.add_argument("--output", required=True, help="the folder for results")
         command.add_argument("--state", help="the folder for checkpoints and state (default: OUTPUT/_state)")
         command.add_argument("--follow", type=duration, help="keep running, and look for input this often")
-        command.add_argument("--files-per-batch", type=int, help="the most files of each log in one micro-batch")
+        command.add_argument(
+            "--files-per-batch",
+            type=int,
+            default=JobConfig.files_per_batch,
+            help="the most files of each log in one micro-batch, or 0 for all (default: %(default)s)",
+        )
+        command.add_argument(
+            "--on-disorder",
+            type=OnError,
+            choices=list(OnError),
+            default=JobConfig.on_disorder,
+            help="what to do with a record whose file was added out of order (default: %(default)s)",
+        )
         command.add_argument("--show", type=int, metavar="ROWS", help="print some of the result")
         for parameter, default in _parameters(job).items():
             _add_option(command, parameter, default)
@@ -169,7 +181,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> No
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", type=type(default[0]) if default else str, metavar="VALUE", **shared)
-    elif isinstance(default, dict):
+    elif isinstance(default, Mapping):
         command.add_argument(flag, type=json.loads, metavar="JSON", **shared)
     elif default is not None and not callable(default):
         parse = {timedelta: duration, datetime: instant, date: date.fromisoformat}.get(type(default), type(default))

@@ -10,7 +10,7 @@ from rillwork.functions.times import MINUTE, interval_text, shift, utc_date
 from rillwork.operators.records import require
 from rillwork.operators.sketches import approx_distinct
 from rillwork.operators.totals import Totals, count_rows, sum_of, total_by
-from rillwork.operators.windows import sliding_totals
+from rillwork.operators.windows import sliding_totals, with_watermark
 from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
@@ -34,11 +34,11 @@ def keep_hopping_totals(
     A window's state is let go, and later scores for it are dropped, once the stream is ``grace`` past its end.
     """
     job = Job(spark, source, config)
-    scores = require(job.stream(LOG), "product_id").withWatermark("record_ts", interval_text(grace))
+    scores, lift = with_watermark(require(job.stream(LOG), "product_id"), "record_ts", grace, advance)
     totals = scores.groupBy("product_id", F.window("record_ts", interval_text(size), interval_text(advance))).agg(
         F.count("*").alias("play_count"), F.sum("score").alias("total_score"), F.max("score").alias("best_score")
     )
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    bounds = [shift(f"window.{edge}", -lift).alias(f"window_{edge}") for edge in ("start", "end")]
     flat = totals.select("product_id", *bounds, "play_count", "total_score", "best_score")
     return job.upsert(flat, "hopping-totals", ["product_id", "window_start"])
 
@@ -75,11 +75,10 @@ def publish_closed_sessions(
     last score. Its state is then let go, so a later score no longer changes it.
     """
     job = Job(spark, source, config)
-    scores = require(job.stream(LOG), "player_id").withWatermark("record_ts", interval_text(grace))
+    scores, lift = with_watermark(require(job.stream(LOG), "player_id"), "record_ts", grace)
     closed = scores.groupBy("player_id", F.session_window("record_ts", interval_text(gap))).agg(
-        # As numbers, because a copy of the watermarked column would count as a second event time.
-        F.timestamp_micros(F.min(F.unix_micros("record_ts"))).alias("session_start"),
-        F.timestamp_micros(F.max(F.unix_micros("record_ts"))).alias("session_end"),
+        F.min(shift("record_ts", -lift)).alias("session_start"),
+        F.max(shift("record_ts", -lift)).alias("session_end"),
         F.count("*").alias("play_count"),
         F.sum(F.zeroifnull("score")).alias("total_score"),
     )
@@ -97,21 +96,24 @@ def moving_average_scores(spark: SparkSession, source: str, *, size: timedelta =
 
 
 def publish_moving_averages(
-    spark: SparkSession, source: str, config: JobConfig | None = None, *, size: timedelta = 5 * MINUTE
+    spark: SparkSession,
+    source: str,
+    config: JobConfig | None = None,
+    *,
+    size: timedelta = 5 * MINUTE,
+    grace: timedelta = timedelta(0),
 ) -> DataFrame:
-    """Append each window of :func:`moving_average_scores` once, as soon as a score past its end has arrived.
+    """Append each window of :func:`moving_average_scores` once, when a score is more than ``grace`` past its end.
 
-    Batches must follow the scores' times.
+    A score that is more than ``grace`` behind the newest of an earlier batch counts nowhere, and goes to ``late``.
     """
 
     def step(batch: MicroBatch) -> None:
-        waiting = batch.buffer("open-windows")
-        ended = ended_sliding_totals(batch, batch.rows, waiting, ["product_id"], "record_ts", _play_totals(), size)
+        ended = ended_sliding_totals(batch, ["product_id"], "record_ts", _play_totals(), size, grace)
         batch.table("moving-averages").append(_averages(ended, size))
 
     job = Job(spark, source, config)
-    scores = require(job.stream(LOG), "product_id", "score").select("product_id", "record_ts", "score")
-    job.each_batch(scores, "moving-averages", step)
+    job.each_batch(require(job.stream(LOG), "product_id", "score"), "moving-averages", step)
     return job.table("moving-averages").read()
 
 

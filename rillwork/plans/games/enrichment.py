@@ -1,17 +1,16 @@
 """Scores enriched with their players and games."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions import ColumnOrName
 from rillwork.operators.lookups import asof_join, lookup_join
 from rillwork.operators.records import KEY, require, select_key
-from rillwork.plans.games.players import VERSION_RETENTION, current_names
+from rillwork.plans.games.players import current_names
 from rillwork.sources.logs import read_log
 from rillwork.streaming import changes
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
+from rillwork.streaming.sequencing import each_aligned_batch
 
 
 def add_player_names(
@@ -43,32 +42,50 @@ def add_game_names(
     return job.publish(named, "scores-with-games").select("seq", KEY, "product_id", "score", "game_name")
 
 
+def follow_game_names(
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, by: ColumnOrName = "product_id"
+) -> DataFrame:
+    """Append each score with the game that ``by`` identifies, from a table of games that follows its updates.
+
+    Unlike :func:`add_game_names`, this needs no restart for added, renamed or deleted games. Each batch first applies
+    all game records that have come, so a score sees the table as loaded so far, and not as of its own time. Scores of
+    unknown games are dropped, and what is in ``scores-with-games`` is never revised.
+    """
+    topic = "scores-with-games"
+
+    def step(batch: MicroBatch) -> None:
+        games = batch.store("games", ["product_id"], version="seq")
+        changes.apply_updates(batch.inputs["products"], games, ["seq", "name"])
+        current = games.read().withColumnsRenamed({"seq": "product_seq", "name": "game_name"})
+        named = lookup_join(batch.inputs["scores"], batch.materialize(current), "product_id", by)
+        batch.table(topic).append(select_key(named, "player_id"))
+
+    job = Job(spark, source, config)
+    # Spark looks for new input in this order, so it finds every game that was delivered before a score that it finds.
+    job.each_batch({"scores": job.stream("score_events"), "products": job.stream("products", whole=True)}, topic, step)
+    return job.table(topic).read().select("seq", "player_id", "product_id", "score", "product_seq", "game_name")
+
+
 def follow_player_names(
-    spark: SparkSession,
-    source: str,
-    config: JobConfig | None = None,
-    *,
-    keep_unknown: bool = False,
-    retention: timedelta = VERSION_RETENTION,
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, keep_unknown: bool = False
 ) -> DataFrame:
     """Append each score, keyed by player, with the name that the player had when it was made.
 
     Unlike :func:`add_player_names`, this follows sign-ups, renames and deletes while it runs. A score of a player
-    who didn't exist at its time is dropped, unless ``keep_unknown`` is set. Earlier names are kept for
-    ``retention``, for scores that come late.
+    who didn't exist at its time is dropped, unless ``keep_unknown`` is set. No score is too late.
     """
     topic = "scores-with-players"
 
     def step(batch: MicroBatch) -> None:
         scores, players = batch.inputs["score_events"], batch.inputs["players"]
-        found = changes.asof_join(batch, scores, players, "player_id", ["name"], "player", retention)
+        found = changes.asof_join(batch, scores, players, "player_id", ["name"], "player")
         if not keep_unknown:
             found = require(found, "player")
         named = found.withColumn("player_name", F.col("player.name")).drop("player")
         batch.table(topic).append(select_key(named, "player_id"))
 
     job = Job(spark, source, config)
-    job.each_batch({log: job.stream(log) for log in ("score_events", "players")}, topic, step)
+    each_aligned_batch(job, ["score_events", "players"], topic, step)
     return job.table(topic).read().select("seq", "player_id", "product_id", "score", "player_name")
 
 

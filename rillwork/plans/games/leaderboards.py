@@ -5,7 +5,6 @@ changes nothing, and one player may hold several places.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,12 @@ from rillwork.operators.lookups import lookup_join
 from rillwork.operators.ranking import ranked_list, score_places, score_ranks, top_scores
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import snapshot
-from rillwork.plans.games.players import VERSION_RETENTION, as_counter_log, current_names
+from rillwork.plans.games.players import as_counter_log, current_names
 from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming import changes, ordered
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
+from rillwork.streaming.sequencing import each_aligned_batch, each_ordered_batch
 
 BOARDS = "leader-boards"
 BOARD_SIZE = 3
@@ -35,14 +35,12 @@ def keep_leaderboards(
     config: JobConfig | None = None,
     *,
     places: int = BOARD_SIZE,
-    retention: timedelta = VERSION_RETENTION,
     on_error: OnError = OnError.SKIP,
 ) -> DataFrame:
     """Keep the table ``leader-boards`` current from the streams of scores, players and products.
 
     A score takes the names that its player and its game had at its time, and is dropped if either didn't exist
-    then. Later renames and deletes alter no entry. Earlier names are kept for ``retention``, for scores that come
-    late. Incomplete scores go to ``quarantine``.
+    then, however late it comes. Later renames and deletes alter no entry. Incomplete scores go to ``quarantine``.
     """
 
     def step(batch: MicroBatch) -> None:
@@ -50,13 +48,14 @@ def keep_leaderboards(
         quarantine = batch.table("quarantine").append
         scores = screen(batch.inputs["score_events"], missing(*SCORE_FIELDS), quarantine, on_error)
         scores = ordered.contenders(batch, scores.select("seq", "record_ts", *SCORE_FIELDS), boards, "score", places)
-        for log, key, name in (("products", "product_id", "game"), ("players", "player_id", "player")):
-            found = changes.asof_join(batch, scores, batch.inputs[log], key, ["name"], name, retention)
+        # Players come first. Their history is the long one, whose join reads the scores again to slice them.
+        for log, key, name in (("players", "player_id", "player"), ("products", "product_id", "game")):
+            found = changes.asof_join(batch, scores, batch.inputs[log], key, ["name"], name)
             scores = require(found, name).withColumn(f"{name}_name", F.col(name)["name"]).drop(name)
         ordered.update_boards(batch, scores, boards, "score", places, ["record_ts", "seq"])
 
-    job = Job(spark, source, config)
-    job.each_batch({log: job.stream(log) for log in ("score_events", "players", "products")}, BOARDS, step)
+    job = Job(spark, source, config, on_error)
+    each_aligned_batch(job, ["score_events", "players", "products"], BOARDS, step)
     return job.keyed_table(BOARDS, BOARD_KEYS).read().select(*BOARD_COLUMNS)
 
 
@@ -75,7 +74,7 @@ def announce_high_scores(
 
     job = Job(spark, source, config)
     scores = require(job.stream("score_events"), *SCORE_FIELDS).select("seq", "product_id", "player_id", "score")
-    job.each_batch(scores, "announcements", step)
+    each_ordered_batch(job, scores, "announcements", step)
     return job.table("announcements").read()
 
 

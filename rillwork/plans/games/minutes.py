@@ -19,10 +19,11 @@ from rillwork.operators.records import KEY, require
 from rillwork.operators.totals import Totals, first_of, sum_of
 from rillwork.operators.windows import fetch_windows
 from rillwork.session import materialize
-from rillwork.sources.keyed_json import decode_fields, encode
+from rillwork.sources.keyed_json import encode, read_back
 from rillwork.sources.logs import read_log
 from rillwork.streaming import ordered
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
+from rillwork.streaming.sequencing import each_ordered_batch
 
 LOG = "game_scores"
 SCORE_MINUTES = Tumbling(size=MINUTE, grace=20 * SECOND)
@@ -39,11 +40,11 @@ def publish_minute_updates(
 
     def step(batch: MicroBatch) -> None:
         accepted = require(ordered.timely_records(batch, batch.rows, windows, batch.buffer("clocks")), "game_key")
-        store = batch.keyed_table("minute-totals", ["game_key", "window_start", PARTITION])
+        store = batch.keyed_table("minute-totals", ["window_start", "game_key", PARTITION])
         batch.table("updates").append(_as_records(ordered.running_totals(accepted, store, _minute_totals())))
 
     job = Job(spark, source, config)
-    job.each_batch(job.stream(LOG), "updates", step)
+    each_ordered_batch(job, job.stream(LOG), "updates", step)
     return _from_records(job.table("updates").read(), "seq")
 
 
@@ -63,7 +64,7 @@ def publish_final_minutes(
         batch.table("final-totals").append(_as_records(closed))
 
     job = Job(spark, source, config)
-    job.each_batch(job.stream(LOG), "final-totals", step)
+    each_ordered_batch(job, job.stream(LOG), "final-totals", step)
     return _from_records(job.table("final-totals").read(), PARTITION)
 
 
@@ -159,5 +160,5 @@ def _as_records(totals: DataFrame) -> DataFrame:
 
 
 def _from_records(records: DataFrame, origin: str) -> DataFrame:
-    decoded = decode_fields(records, "game_name string, score bigint")
+    decoded = read_back(records, "game_name string, score bigint")
     return decoded.select(origin, F.col(KEY).alias("window_key"), "game_name", F.col("score").alias("total_score"))

@@ -1,11 +1,11 @@
 """The upsert logs of players and of their counters, read as tables."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import DAY, SECOND
+from rillwork.functions.times import SECOND
 from rillwork.operators import check_choice, tables
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import TOMBSTONE, snapshot
@@ -13,10 +13,10 @@ from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming import changes, ordered
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
+from rillwork.streaming.sequencing import each_aligned_batch, each_ordered_batch
 
-# How long replaced versions of players and games are kept for scores that arrive late.
-VERSION_RETENTION = DAY
-
+_FAR_FUTURE = datetime(9999, 1, 1, tzinfo=UTC)
+_HISTORY, _HISTORY_KEYS = "player-history", ["player_id", "valid_from"]
 _NAME_COLUMNS = {"player_id": "player_name", "product_id": "game_name"}
 
 
@@ -57,10 +57,32 @@ def publish_player_changes(spark: SparkSession, source: str, config: JobConfig |
         batch.table("player-changes").append(described)
 
     job = Job(spark, source, config)
-    job.each_batch(job.stream("players"), "player-changes", step)
+    each_ordered_batch(job, job.stream("players"), "player-changes", step)
     return job.table("player-changes").read()
 
 
+def keep_player_history(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
+    """Keep every name that a player has had, with the period in which it held, in ``player-history``.
+
+    Periods follow the records' times, whatever the order of arrival: a late record splits or joins stored periods,
+    and those that it supersedes are withdrawn. Repeats and unchanged names start no period, but a return does.
+    """
+
+    def step(batch: MicroBatch) -> None:
+        changes.update_history(batch, batch.rows, batch.keyed_table(_HISTORY, _HISTORY_KEYS), ["name"])
+
+    job = Job(spark, source, config)
+    job.each_batch(job.stream("players"), _HISTORY, step)
+    return job.keyed_table(_HISTORY, _HISTORY_KEYS).read()
+
+
+def players_as_of(
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, moment: datetime = _FAR_FUTURE
+) -> DataFrame:
+    """The players as they stood at ``moment``, from the periods of :func:`keep_player_history`, brought up to date."""
+    return tables.as_of(keep_player_history(spark, source, config), moment)
+
+
 def keep_player_counts(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
     """Keep the player table's row count per player: 1 while they exist, and 0 once they are deleted.
 
@@ -92,7 +114,7 @@ def fan_out_counters(spark: SparkSession, source: str, config: JobConfig | None
         changes.apply_updates(as_counter_log(records), latest, ["seq", "counter"])
 
     job = Job(spark, source, config)
-    job.each_batch(job.stream("player_counters"), stream_topic, step)
+    each_ordered_batch(job, job.stream("player_counters"), stream_topic, step)
     published = [
         job.table(topic).read().select(F.lit(topic).alias("destination"), "seq", "player_id", "counter")
         for topic in (stream_topic, table_topic)
@@ -130,7 +152,7 @@ def thin_counter_updates(
         )
 
     job = Job(spark, source, config)
-    job.each_batch(require(job.stream("player_counters"), "player_id"), "counters", step)
+    each_ordered_batch(job, require(job.stream("player_counters"), "player_id"), "counters", step)
     return job.table("counters").read()
 
 
@@ -152,7 +174,7 @@ def publish_player_views(
     """Append a player's joined name and counter whenever either changes, so that consumers can mirror the join.
 
     Updates apply in time order. ``deleted`` says that the player now has no row in the ``inner``, ``left`` or
-    ``outer`` join of the two tables. Batches must follow the records' times.
+    ``outer`` join of the two tables. Each log's files must follow its records' times.
     """
     values = {"players": ["name"], "player_counters": ["counter"]}
     has_player, has_counter = F.col("players.row").isNotNull(), F.col("player_counters.row").isNotNull()
@@ -161,7 +183,8 @@ def publish_player_views(
 
     def step(batch: MicroBatch) -> None:
         store, totals = batch.store("player-views", ["player_id"]), tables.joined_row_totals(list(values))
-        joined = ordered.running_totals(batch.rows, store, totals, tables.UPDATE_ORDER)
+        logs = {**batch.inputs, "player_counters": as_counter_log(batch.inputs["player_counters"])}
+        joined = ordered.running_totals(tables.interleave(logs, "player_id", values), store, totals, tables.UPDATE_ORDER)
         batch.table("player-views").append(
             joined.select(
                 "source_table",
@@ -175,6 +198,5 @@ def publish_player_views(
         )
 
     job = Job(spark, source, config)
-    logs = {"players": job.stream("players"), "player_counters": as_counter_log(job.stream("player_counters"))}
-    job.each_batch(tables.interleave(logs, "player_id", values), "player-views", step)
+    each_aligned_batch(job, list(values), "player-views", step)
     return job.table("player-views").read()

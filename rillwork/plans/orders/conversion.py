@@ -15,6 +15,7 @@ from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
 from rillwork.streaming.ordered import first_occurrences
+from rillwork.streaming.sequencing import each_aligned_batch
 
 PAYMENT_DEADLINE = 10 * MINUTE
 
@@ -25,11 +26,11 @@ def match_first_payments(
     """Append each order with its first strictly later payment within the ``deadline``, as ``MATCHED``.
 
     An order is ``ABANDONED`` once either stream has passed its deadline, and every other payment is an
-    ``ORPHAN``. Batches must follow the records' times.
+    ``ORPHAN``. Each log's files must follow its records' times; an outcome is never taken back for a late record.
     """
 
     def step(batch: MicroBatch) -> None:
-        orders, payments = batch.inputs["orders"], batch.inputs["payments"]
+        orders, payments = order_side(batch.inputs[ORDERS]), payment_side(batch.inputs[PAYMENTS])
         placed = first_occurrences(batch, orders, batch.store("known-orders", ["order_id"]), ["order_ts", "order_seq"])
         buffer = batch.buffer("open-orders")
         if buffer.exists():
@@ -47,8 +48,7 @@ def match_first_payments(
         batch.table("matches").append(results.select("order_seq", "payment_seq", "order_id", "outcome"))
 
     job = Job(spark, source, config)
-    inputs = {"orders": order_side(job.stream(ORDERS)), "payments": payment_side(job.stream(PAYMENTS))}
-    job.each_batch(inputs, "matches", step)
+    each_aligned_batch(job, [ORDERS, PAYMENTS], "matches", step)
     return job.table("matches").read()
 
 

@@ -7,10 +7,12 @@ from rillwork.operators.records import filter_not
 from rillwork.operators.tables import TOMBSTONE, snapshot
 from rillwork.operators.totals import Totals, count_rows, sum_of, total_by
 from rillwork.plans.orders.events import COMPLETED, FAILED, ORDERS, PAYMENTS, SUCCESS, or_unknown
-from rillwork.sources.keyed_json import decode_fields, encode
+from rillwork.sources.keyed_json import encode, read_back
 from rillwork.streaming import changes
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
 from rillwork.streaming.ordered import running_totals
+from rillwork.streaming.sequencing import each_ordered_batch
+from rillwork.streaming.topics import Sink
 
 _SUMMARY_SCHEMA = "customer_id string, total_amount double, order_count bigint, avg_order_value double"
 
@@ -25,7 +27,9 @@ def keep_customer_summaries(spark: SparkSession, source: str, config: JobConfig
     return job.upsert(totals.select(*_summary()), "customer-summaries", ["customer_id"])
 
 
-def publish_customer_summaries(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
+def publish_customer_summaries(
+    spark: SparkSession, source: str, config: JobConfig | None = None, *, sink: Sink = Sink()
+) -> DataFrame:
     """Publish a customer's revenue, order count and average after every single order, keyed by customer.
 
     The figures are those of :func:`keep_customer_summaries`. That table skips the steps within a micro-batch,
@@ -35,11 +39,11 @@ def publish_customer_summaries(spark: SparkSession, source: str, config: JobConf
 
     def step(batch: MicroBatch) -> None:
         updates = running_totals(batch.rows, batch.store("totals", ["customer_id"]), _summary_totals())
-        batch.table(topic).append(encode(updates, F.struct(*_summary()), "customer_id"))
+        sink.append(batch, topic, encode(updates, F.struct(*_summary()), "customer_id"))
 
     job = Job(spark, source, config)
-    job.each_batch(_customer_orders(job), topic, step)
-    return decode_fields(job.table(topic).read(), _SUMMARY_SCHEMA).drop("record_ts", "record_key", "payload")
+    each_ordered_batch(job, _customer_orders(job), topic, step)
+    return read_back(job.table(topic).read(), _SUMMARY_SCHEMA).drop("record_ts", "record_key", "payload")
 
 
 def keep_customer_holdings(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
@@ -55,7 +59,7 @@ def keep_customer_holdings(spark: SparkSession, source: str, config: JobConfig |
         changes.aggregate_changes(batch, changed, batch.keyed_table(name, keys), or_unknown("customer_id"), "amount")
 
     job = Job(spark, source, config)
-    job.each_batch(job.stream(ORDERS), name, step)
+    each_ordered_batch(job, job.stream(ORDERS), name, step)
     holdings = job.keyed_table(name, keys).read()
     return holdings.select("customer_id", F.col("row_count").alias("order_count"), F.col("total").alias("total_amount"))
 

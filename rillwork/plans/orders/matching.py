@@ -1,5 +1,6 @@
 """Matching orders with their payments by id and time. Every record is an event of its own, repeats included."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +13,12 @@ from rillwork.operators.records import KEY, first_match, merge, require
 from rillwork.operators.totals import count_rows, max_of, min_of, running
 from rillwork.plans.orders.events import FAILED, ORDERS, PAYMENTS, SUCCESS, events_of, order_side, payment_side
 from rillwork.plans.orders.payments import invalid_reason
-from rillwork.sources.keyed_json import decode_fields, encode
+from rillwork.sources.keyed_json import encode, read_back
 from rillwork.sources.logs import read_log
 from rillwork.streaming import joins
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
+from rillwork.streaming.sequencing import each_aligned_batch
+from rillwork.streaming.topics import Sink
 
 NEARBY = JoinRange(before=5 * MINUTE, after=5 * MINUTE, grace=MINUTE)
 
@@ -34,11 +37,12 @@ def publish_payment_status(
     config: JobConfig | None = None,
     *,
     within: JoinRange = JoinRange(before=timedelta(0), after=10 * MINUTE),
+    sink: Sink = Sink(),
 ) -> DataFrame:
     """Publish each order with each of its payments ``within`` range, as paid, failed or pending.
 
     An order without a payment is published as pending once its window has closed. Payments that name no order go to
-    ``invalid-payments``. Batches must follow the records' times.
+    ``invalid-payments``. Each log's files must follow its records' times.
     """
     topic = "order-payment-results"
 
@@ -48,11 +52,11 @@ def publish_payment_status(
         orders = order_side(batch.inputs[ORDERS], "customer_id", "order_amount", "order_status")
         payments = payment_side(received, "payment_id", "payment_amount", "payment_status", "method")
         joined = joins.interval_join(batch, orders, payments, "order_id", "order_ts", "payment_ts", within, "left")
-        batch.table(topic).append(encode(joined, _order_with_payment(), "order_id", keep=["order_seq", "payment_seq"]))
+        sink.append(batch, topic, encode(joined, _order_with_payment(), "order_id", keep=["order_seq", "payment_seq"]))
 
     job = Job(spark, source, config)
-    job.each_batch({log: job.stream(log) for log in (ORDERS, PAYMENTS)}, topic, step)
-    return decode_fields(job.table(topic).read(), _RESULT_SCHEMA).select(
+    each_aligned_batch(job, [ORDERS, PAYMENTS], topic, step)
+    return read_back(job.table(topic).read(), _RESULT_SCHEMA).select(
         "order_seq",
         "payment_seq",
         F.col(KEY).alias("order_id"),
@@ -75,20 +79,17 @@ def reconcile_payments(
     """Append all pairs ``within`` range, and each side's unmatched events once their windows have closed.
 
     ``reconciled`` thus accounts for every event: it shows orders that nobody paid, and payments for no order.
-    Batches must follow the records' times.
+    Each log's files must follow its records' times.
     """
 
     def step(batch: MicroBatch) -> None:
-        orders, payments = batch.inputs["orders"], batch.inputs["payments"]
+        orders = order_side(batch.inputs[ORDERS], "order_amount")
+        payments = payment_side(batch.inputs[PAYMENTS], "payment_amount")
         joined = joins.interval_join(batch, orders, payments, "order_id", "order_ts", "payment_ts", within, "outer")
         batch.table("reconciled").append(joined.select(*_PAIR, "order_amount", "payment_amount"))
 
     job = Job(spark, source, config)
-    inputs = {
-        "orders": order_side(job.stream(ORDERS), "order_amount"),
-        "payments": payment_side(job.stream(PAYMENTS), "payment_amount"),
-    }
-    job.each_batch(inputs, "reconciled", step)
+    each_aligned_batch(job, [ORDERS, PAYMENTS], "reconciled", step)
     return job.table("reconciled").read()
 
 
@@ -124,17 +125,19 @@ def publish_live_pairs(
     """
     columns, on = [*_PAIR, "payment_status"], ("order_id", "order_ts", "payment_ts", within)
 
+    def sides(records: Callable[[str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        return order_side(records(ORDERS)), payment_side(records(PAYMENTS), "payment_status")
+
     def step(batch: MicroBatch) -> None:
-        pairs = joins.interval_join(batch, batch.inputs["orders"], batch.inputs["payments"], *on)
-        batch.table("pairs").append(pairs.select(columns))
+        batch.table("pairs").append(joins.interval_join(batch, *sides(batch.inputs.get), *on).select(columns))
 
     job = Job(spark, source, config)
-    orders, payments = order_side(job.stream(ORDERS)), payment_side(job.stream(PAYMENTS), "payment_status")
     if state_store:
+        orders, payments = sides(job.stream)
         orders = orders.withWatermark("order_ts", interval_text(within.lifetime))
         payments = payments.withWatermark("payment_ts", interval_text(within.mirrored().lifetime))
         return job.publish(interval_join(orders, payments, *on).select(columns), "pairs")
-    job.each_batch({"orders": orders, "payments": payments}, "pairs", step)
+    each_aligned_batch(job, [ORDERS, PAYMENTS], "pairs", step)
     return job.table("pairs").read()
 
 

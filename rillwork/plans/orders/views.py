@@ -11,6 +11,7 @@ from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming import changes, ordered
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
+from rillwork.streaming.sequencing import each_ordered_batch
 
 
 def keep_current_orders(
@@ -51,7 +52,7 @@ def keep_payments_with_orders(
     job = Job(spark, source, config)
     payments = with_prefix(job.stream(PAYMENTS), "payment").select(*keys, "seq", TOMBSTONE, *payment_values)
     orders = with_prefix(job.stream(ORDERS), "order").select("order_id", "seq", TOMBSTONE, *order_values)
-    job.each_batch({"payments": payments, "orders": orders}, name, step)
+    each_ordered_batch(job, {"payments": payments, "orders": orders}, name, step)
     return job.keyed_table(name, keys).read().select(*keys, *payment_values, *order_values)
 
 
@@ -71,7 +72,7 @@ def keep_hourly_sales(spark: SparkSession, source: str, config: JobConfig | None
     job = Job(spark, source, config)
     completed = events_of(job.stream(ORDERS)).where(F.col("status") == COMPLETED)
     hour_start = window_start("record_ts", HOUR).alias("hour_start")
-    job.each_batch(completed.select("order_id", "seq", hour_start, "amount"), name, step)
+    each_ordered_batch(job, completed.select("order_id", "seq", hour_start, "amount"), name, step)
     return job.keyed_table(name, keys).read()
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rillwork.operators.records import KEY, require
 from rillwork.operators.totals import count_rows, first_of, sum_of
 from rillwork.plans.records.model import LOG, UNKNOWN, decode_models
-from rillwork.sources.keyed_json import decode_fields, encode
+from rillwork.sources.keyed_json import encode, read_back
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
 from rillwork.streaming.ordered import running_totals
+from rillwork.streaming.sequencing import each_ordered_batch
 
 
 def count_by_key(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
@@ -39,6 +40,6 @@ def sum_by_name(spark: SparkSession, source: str, config: JobConfig | None = Non
     job = Job(spark, source, config)
     group_key = F.coalesce("name", F.lit(UNKNOWN)).alias("group_key")
     grouped = decode_models(job.stream(LOG)).select("seq", "record_ts", group_key, "name", "double_field")
-    job.each_batch(grouped, "output-topic", step)
-    published = decode_fields(job.table("output-topic").read(), "name string, double_field double")
+    each_ordered_batch(job, grouped, "output-topic", step)
+    published = read_back(job.table("output-topic").read(), "name string, double_field double")
     return published.select("seq", F.col(KEY).alias("group_key"), "name", F.col("double_field").alias("total"))

@@ -38,7 +38,7 @@ def export_scores(
     The files in ``scores-avro`` carry a schema without nullable fields, so their consumers need no null checks. A
     missing value is never filled with a default.
     """
-    job = Job(spark, source, config)
+    job = Job(spark, source, config, on_error)
     scores = job.read("score_events").withColumn("created_at", F.unix_millis("record_ts"))
     valid = screen(scores, SCORE_RECORD.violation(), job.table("quarantine").replace, on_error)
     exported = job.table("scores-avro", SCORE_RECORD.layout)

@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillwork.operators.records import KEY
 from rillwork.streaming.job import Job, JobConfig
+from rillwork.streaming.topics import Sink
 
 
-def greet_users(spark: SparkSession, source: str, config: JobConfig | None = None) -> DataFrame:
+def greet_users(spark: SparkSession, source: str, config: JobConfig | None = None, *, sink: Sink = Sink()) -> DataFrame:
     """Append ``Hello <name>!`` to ``greetings`` for every line of the ``users`` topic.
 
     It needs no state, which makes it a quick check that a cluster can read the input and write output and
-    checkpoints.
+    checkpoints. A broker gets each greeting as plain text without a key.
     """
     job = Job(spark, source, config)
     names = job.stream("topic_lines").where(F.col("topic") == "users")
     greeting = F.concat(F.lit("Hello "), "line", F.lit("!"))
-    return job.publish(names.select("seq", greeting.alias("greeting")), "greetings")
+    greetings = names.select("seq", greeting.alias("greeting"))
+    if not sink.broker:
+        return job.publish(greetings, "greetings")
+    records = greetings.withColumns({KEY: F.lit(None).cast("string"), "payload": F.col("greeting")})
+    job.each_batch(records, "greetings", lambda batch: sink.append(batch, "greetings", batch.rows))
+    return job.table("greetings").read().select(greetings.columns)

@@ -52,14 +52,17 @@ def enrich_with_model(
     """Score every hashtag, and every mention of ``names``, by what a sentiment model makes of the words near it.
 
     The model is one that :func:`score_sentiment` saved at ``model_path``, or else is learnt here from the labelled
-    tweets in all their languages. With a ``translator``, tweets are put into English first.
+    tweets in all their languages. With a ``translator``, tweets are put into English first, which
+    ``translated`` then says.
     """
     job = Job(spark, source, config)
     tweets = _labelled_tweets(job, _sentiment_label())
-    with cached(translate(tweets, translator) if translator else tweets) as tweets:
+    tweets = translate(tweets, translator) if translator else tweets.withColumn("translated", F.lit(False))
+    with cached(tweets):
         classifier = TextClassifier.load(model_path) if model_path else TextClassifier.train(_examples(tweets))
         entities = model_extractor(classifier, POSITIVE, names)(tweets)
-        return job.publish(entities.select("seq", "token_index", "id", "lang", "entity", *SCORES), "entities")
+        shown = entities.select("seq", "token_index", "id", "lang", "translated", "entity", *SCORES)
+        return job.publish(shown, "entities")
 
 
 def _sentiment_label() -> Column:

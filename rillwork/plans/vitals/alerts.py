@@ -1,22 +1,24 @@
 """Alerts for patients who have a high pulse and a fever at about the same time."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import DAY, MINUTE, SECOND, shift, utc_date
+from rillwork.functions.times import MINUTE, SECOND, utc_date
 from rillwork.operators.clock import PARTITION, Tumbling, lags_clock, resolve_event_time, with_payload_time
-from rillwork.operators.errors import OnError, missing, screen
+from rillwork.operators.errors import OnError, screen
 from rillwork.operators.intervals import JoinRange, interval_join
-from rillwork.operators.records import KEY, merge
+from rillwork.operators.records import KEY, first_match, merge, require
 from rillwork.plans.vitals import pulses, temperatures
-from rillwork.sources.keyed_json import decode_fields, encode
+from rillwork.sources.keyed_json import encode, read_back
 from rillwork.sources.tables import Layout, Table
 from rillwork.streaming import ordered
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
-from rillwork.streaming.joins import hold_for_partners
+from rillwork.streaming.joins import join_with_history
+from rillwork.streaming.sequencing import each_ordered_batch
+from rillwork.streaming.topics import Sink
 
 _ALERT_SCHEMA = "heart_rate int, body_temp struct<timestamp:timestamp,temperature:double,unit:string>"
 
@@ -59,24 +61,23 @@ def monitor_patients(
     config: JobConfig | None = None,
     *,
     rule: AlertRule = AlertRule(),
-    retention: timedelta = DAY,
+    sink: Sink = Sink(),
     on_error: OnError = OnError.SKIP,
 ) -> DataFrame:
     """Append an alert, once, for each closed window with a high pulse and each fever reading near it.
 
     Closed counts are kept in ``pulse-counts``. Records without a patient or a usable time go to ``quarantine``.
-    The two streams may run at different paces: a count or a reading waits for partners until every partition of
-    the other stream is past it, and then for ``retention`` in case a partition has yet to speak.
+    The two streams, and their partitions, may run any distance apart: high counts and fevers are rare, and are kept
+    for good.
     """
     reading_lifetime = rule.within.mirrored().lifetime
-    count_waits = rule.within.after + reading_lifetime + retention
-    fever_waits = rule.within.before + rule.windows.size + rule.windows.grace + retention
 
     def timed_records(batch: MicroBatch, log: str, clocks: Table) -> DataFrame:
         arrived = batch.inputs[log]
-        clocked = batch.keep(ordered.advance_clocks(arrived, clocks, "payload_ts").drop("stream_time"))
-        quarantine = batch.table(f"quarantine/{log}").append
-        return screen(resolve_event_time(clocked), _rejection(), quarantine, on_error, arrived.columns)
+        doubtful = _doubtful_records(arrived, clocks.read_if_written())
+        screen(doubtful, F.col("fault"), batch.table(f"quarantine/{log}").append, on_error, arrived.columns)
+        timed = resolve_event_time(ordered.advance_clocks(arrived, clocks, "payload_ts"))
+        return require(timed, "event_ts", "patient_id")
 
     def step(batch: MicroBatch) -> None:
         pulse_clocks, reading_clocks = batch.buffer("pulse-clocks"), batch.buffer("reading-clocks")
@@ -89,19 +90,17 @@ def monitor_patients(
         )
         batch.table("pulse-counts").append(counts)
 
-        count_expiry, fever_expiry = shift("last_beat_ts", count_waits), shift("temp_ts", fever_waits)
-        high_counts = hold_for_partners(
-            rule.high_counts(counts), batch.buffer("high-counts"), "new_count", count_expiry, reading_clocks
+        stores = (
+            batch.store("high-counts", ["last_beat_ts", "patient_id", PARTITION]),
+            batch.store("fevers", ["temp_ts", "patient_id", "temp_seq"]),
         )
-        fevers = hold_for_partners(
-            rule.fevers(readings), batch.buffer("fevers"), "new_fever", fever_expiry, pulse_clocks
-        )
-        alerts = rule.pair(high_counts, fevers).where(F.col("new_count") | F.col("new_fever"))
-        batch.table("alerts").append(_as_records(alerts))
+        fevers = batch.materialize(rule.fevers(readings))
+        alerts = join_with_history(rule.high_counts(counts), fevers, "patient_id", stores, rule.within)
+        sink.append(batch, "alerts", _as_records(alerts))
 
-    job = Job(spark, source, config)
+    job = Job(spark, source, config, on_error)
     inputs = {log: with_payload_time(job.stream(log), "event_time") for log in (pulses.LOG, temperatures.LOG)}
-    job.each_batch(inputs, "alerts", step)
+    each_ordered_batch(job, inputs, "alerts", step)
     return _from_records(job.table("alerts").read())
 
 
@@ -117,7 +116,7 @@ def backfill_alerts(
     """Recompute alerts from the whole history, including records that came too late for the live monitor.
 
     The table ``alerts-by-day`` is laid out by UTC day. The days from ``first_day`` to ``last_day`` are replaced
-    in one step, also where their alerts have gone, and other days stay as they were.
+    in one step, also where their alerts have gone, and the files of other days are not touched.
     """
     job = Job(spark, source, config)
     high_counts = rule.high_counts(pulses.beats_per_window(job.read(pulses.LOG), rule.windows))
@@ -125,14 +124,31 @@ def backfill_alerts(
     alerts = rule.pair(high_counts, fevers).withColumn("alert_date", utc_date("window_start"))
 
     table = job.table("alerts-by-day", Layout(partition_by=("alert_date",)))
-    redone = F.col("alert_date").between(first_day.isoformat(), last_day.isoformat())
-    other_days = table.read().where(~redone) if table.exists() else None
-    table.replace(merge(alerts.where(redone), other_days).hint("rebalance", "alert_date"))
+    by_day = alerts.hint("rebalance", "alert_date")
+    if (first_day, last_day) == (date.min, date.max):
+        table.replace(by_day)
+    else:
+        table.replace_where(f"alert_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'", by_day)
     return table.read().select("patient_id", "window_start", "heart_rate", "temp_seq", "temp_ts", "temperature")
 
 
-def _rejection() -> Column:
-    return F.when(F.col("time_source") == "malformed", "malformed_time").otherwise(missing("event_ts", "patient_id"))
+def _doubtful_records(arrived: DataFrame, clocks: DataFrame | None) -> DataFrame:
+    """The records without a patient or a time of their own, with the ``fault`` that makes them unusable, if any.
+
+    A record can borrow a time once its partition has seen one. Knowing when that was takes no sorting.
+    """
+    timed = require(arrived, "payload_ts").select(PARTITION, "seq")
+    if clocks is not None:
+        timed = merge(timed, require(clocks, "stream_time").select(PARTITION, F.lit(-(2**63)).alias("seq")))
+    firsts = timed.groupBy(PARTITION).agg(F.min("seq").alias("first_timed"))
+    has_clock = F.coalesce(F.col("seq") >= F.col("first_timed"), F.lit(False))
+    faults = {
+        "malformed_time": F.col("malformed_time").isNotNull(),
+        "missing_event_ts": ~has_clock,
+        "missing_patient_id": F.col("patient_id").isNull(),
+    }
+    doubtful = arrived.where(F.col("payload_ts").isNull() | F.col("patient_id").isNull())
+    return doubtful.join(firsts, PARTITION, "left").withColumn("fault", first_match(faults))
 
 
 def _as_records(alerts: DataFrame) -> DataFrame:
@@ -142,7 +158,7 @@ def _as_records(alerts: DataFrame) -> DataFrame:
 
 
 def _from_records(records: DataFrame) -> DataFrame:
-    return decode_fields(records, _ALERT_SCHEMA).select(
+    return read_back(records, _ALERT_SCHEMA).select(
         PARTITION,
         F.col(KEY).alias("patient_id"),
         "window_start",

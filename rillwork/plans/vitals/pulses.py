@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import MINUTE, SECOND, interval_text, parse_instant, window_start
+from rillwork.functions.times import MINUTE, SECOND, interval_text, parse_instant, shift, window_start
 from rillwork.operators.clock import PARTITION, Tumbling, partition_clocks, time_in_domain, with_event_time
 from rillwork.operators.records import computed_once, require
 from rillwork.operators.totals import Totals, count_rows, max_of, sum_of, total_by
-from rillwork.operators.windows import sessions
+from rillwork.operators.windows import sessions, with_watermark
 from rillwork.sources.logs import read_log
 from rillwork.streaming.job import Job, JobConfig
 
@@ -118,9 +118,9 @@ def high_pulse_episodes(spark: SparkSession, source: str, *, high_pulse: int = H
 
 
 def _count_live(beats: DataFrame, time: str, windows: Tumbling) -> DataFrame:
+    beats, lift = with_watermark(beats, time, windows.grace, windows.size)
     return (
-        beats.withWatermark(time, interval_text(windows.grace))
-        .groupBy("patient_id", F.window(time, interval_text(windows.size)))
+        beats.groupBy("patient_id", F.window(time, interval_text(windows.size)))
         .agg(F.count("*").alias("beat_count"))
-        .select("patient_id", F.col("window.start").alias("window_start"), "beat_count")
+        .select("patient_id", shift("window.start", -lift).alias("window_start"), "beat_count")
     )

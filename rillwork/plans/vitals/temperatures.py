@@ -12,6 +12,7 @@ from rillwork.operators.totals import count_rows, sum_of
 from rillwork.plans.vitals.pulses import with_device_time
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
 from rillwork.streaming.ordered import fold_into
+from rillwork.streaming.sequencing import each_ordered_batch
 from rillwork.streaming.windows import trailing_totals
 
 LOG = "body_temp_events"
@@ -67,7 +68,7 @@ def smooth_temperatures(
     job = Job(spark, source, config)
     readings = require(job.read(LOG, streaming), *keys, "temperature").select("seq", *keys, "temperature")
     if streaming:
-        job.each_batch(readings, name, step)
+        each_ordered_batch(job, readings, name, step)
         states = job.keyed_table(name, keys).read()
     else:
         states = job.publish(fold_by_key(readings, keys, reading, fold), name)
@@ -82,18 +83,19 @@ def flag_temperature_jumps(
     span: timedelta = 5 * MINUTE,
     min_readings: int = 3,
     jump: float = 1.5,
+    grace: timedelta = MINUTE,
 ) -> DataFrame:
     """Append the Fahrenheit readings that lie more than ``jump`` from the patient's mean of the ``span`` before.
 
     A baseline needs ``min_readings``. Distances are compared at six decimals, so that the order in which doubles
-    are added can't tip a reading over the limit. Batches must follow the readings' times.
+    are added can't tip a reading over the limit. A reading that is more than ``grace`` behind the newest of an earlier
+    batch has lost its baseline, and goes to ``late``.
     """
     columns = ["seq", "patient_id", "event_ts", "temperature"]
     totals = {"baseline_count": count_rows(), "baseline_sum": sum_of("temperature")}
 
     def step(batch: MicroBatch) -> None:
-        recent = batch.buffer("recent-readings")
-        compared = trailing_totals(batch, batch.rows, recent, ["patient_id"], "event_ts", totals, span)
+        compared = trailing_totals(batch, ["patient_id"], "event_ts", totals, span, grace)
         baseline = F.col("baseline_sum") / F.col("baseline_count")
         distance = F.round(F.abs(F.col("temperature") - baseline), 6)
         flagged = compared.where((F.col("baseline_count") >= min_readings) & (distance > jump))

@@ -2,22 +2,31 @@
 
 A broker is written ``kafka://host:port[,host:port][?option=value&...]``. The options go to Spark's connector,
 as in ``maxOffsetsPerTrigger=1000000`` or ``kafka.security.protocol=SSL``.
+
+``dump:<folder>`` stands for raw records that were exported from a broker, or wait to be imported into one: Parquet
+files in the connector's columns. They are decoded and encoded in the same way, and need no further package.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rillwork.functions.text import hashed_name, matches
-from rillwork.operators.records import KEY
+from rillwork.operators.errors import OnError
+from rillwork.operators.records import KEY, first_match, merge
+from rillwork.sources.files import Folder
 from rillwork.sources.keyed_json import CORRUPT, decode
 from rillwork.sources.schemas import SCHEMAS
 
+RAW_SCHEMA = "topic string, key binary, value binary, partition int, offset bigint, timestamp timestamp"
+DUMP = "dump:"
+
 # Offsets count per partition. Leaving room for the partition makes ``seq`` unique and keeps its order.
 _MAX_PARTITIONS = 2**16
 
@@ -53,23 +62,68 @@ WIRES = {
 
 
 def is_broker(source: str) -> bool:
-    """Whether a source is a broker and not a folder."""
-    return urlsplit(source).scheme == "kafka"
+    """Whether a source holds raw records, and isn't a folder of logs."""
+    return source.startswith(("kafka://", DUMP))
+
+
+def is_rate_limited(source: str) -> bool:
+    """Whether a micro-batch may leave some of a broker's records unread."""
+    return source.startswith("kafka://") and "maxoffsetspertrigger" in map(str.lower, _options(source))
+
+
+def subscribe(reader: DataFrameReader | DataStreamReader, broker: str, topics: Sequence[str]) -> DataFrame:
+    """The raw records of some topics, from the earliest offset."""
+    if broker.startswith(DUMP):
+        return _read_dump(reader, broker).where(F.col("topic").isin(*topics))
+    options = {"subscribe": ",".join(topics), "startingOffsets": "earliest", **_options(broker)}
+    return reader.format("kafka").load(**options)
 
 
 def consume(reader: DataFrameReader | DataStreamReader, broker: str, logs: Sequence[str]) -> DataFrame:
-    """The raw records of the logs' topics, from the earliest offset."""
-    topics = ",".join(topic for log in logs for topic in WIRES[log].topics)
-    return reader.format("kafka").load(**{"subscribe": topics, "startingOffsets": "earliest", **_options(broker)})
+    """The raw records of the logs' topics."""
+    return subscribe(reader, broker, [topic for log in logs for topic in WIRES[log].topics])
+
+
+def produce(records: DataFrame, broker: str) -> None:
+    """Send a batch's ``topic``, ``key`` and ``value``. A batch that is run again is sent again."""
+    writer = records.select("topic", "key", "value").write.mode("append")
+    if broker.startswith(DUMP):
+        # Spark can't have two writers in one folder, and a dump may have several producers.
+        writer.parquet(f"{broker.removeprefix(DUMP)}/{uuid.uuid4().hex}")
+    else:
+        writer.format("kafka").save(**_options(broker))
 
 
-def produce(records: DataFrame, broker: str) -> DataStreamWriter:
-    """A writer of a stream's ``topic``, ``key`` and ``value``. A batch that is run again is sent again."""
-    return records.select("topic", "key", "value").writeStream.format("kafka").options(**_options(broker))
+def show_dump(spark: SparkSession, broker: str) -> DataFrame:
+    """The ``topic``, ``key`` and ``value`` of a dump's records as text. It has none before anything is produced."""
+    exists = Folder(spark, broker.removeprefix(DUMP)).exists()
+    raw = _read_dump(spark.read, broker) if exists else spark.createDataFrame([], RAW_SCHEMA)
+    return raw.select("topic", *[F.make_valid_utf8(raw[name].cast("string")).alias(name) for name in ("key", "value")])
 
 
-def as_log(raw: DataFrame, log: str) -> DataFrame:
-    """Those raw records that belong to a log, in its columns. A JSON value that doesn't fit stops the job."""
+def as_log(raw: DataFrame, log: str, on_error: OnError = OnError.FAIL) -> DataFrame:
+    """Those raw records that belong to a log, in its columns. The :func:`undecodable` stop the job, or are left out."""
+    records, columns = _decode(raw, log)
+    is_sound = F.col("reason").isNull()
+    if OnError(on_error) is OnError.FAIL:
+        problem = F.format_string("%s record in %s, partition %d, offset %d", "reason", "topic", "partition", "offset")
+        is_sound = F.assert_true(is_sound, problem).isNull()
+    return records.where(is_sound).select(*columns)
+
+
+def undecodable(raw: DataFrame, logs: Sequence[str]) -> DataFrame:
+    """The logs' raw records that can't be read, with the ``reason``: ``bad_key`` or ``corrupt``."""
+    whole = ["topic", "key", F.col("bytes").alias("value"), "partition", "offset", "timestamp", "reason"]
+    return merge(*[_decode(raw, log)[0].where(F.col("reason").isNotNull()).select(*whole) for log in logs])
+
+
+def as_long(column: str) -> Column:
+    """Eight bytes, the most significant first, as a signed number. Any other length gives null."""
+    return F.when(F.length(column) == 8, F.conv(F.hex(column), 16, -10).cast("bigint"))
+
+
+def _decode(raw: DataFrame, log: str) -> tuple[DataFrame, list[Column]]:
+    """A log's raw records with a ``reason`` to reject each, and the expressions of the log's columns."""
     wire, schema = WIRES[log], StructType.fromDDL(SCHEMAS[log])
     topic_index = F.array_position(F.lit(list(wire.topics)), F.col("topic")) - 1
     text, has_value = F.col("bytes").cast("string"), F.col("bytes").isNotNull()
@@ -81,23 +135,27 @@ def as_log(raw: DataFrame, log: str) -> DataFrame:
         "tombstone": ~has_value,
         "payload": text,
         "line": text,
-        "counter": F.conv(F.hex("bytes"), 16, -10),
+        "counter": as_long("bytes"),
         "sentiment_label": F.lit(None),
     }
+    faults = {}
     if wire.key:
-        columns[wire.key] = F.col("key").cast("string")
+        columns[wire.key] = F.col("key").cast("string").try_cast(schema[wire.key].dataType)
+        faults["bad_key"] = F.col("key").isNotNull() & columns[wire.key].isNull()
+    if "counter" in schema.names:
+        faults[CORRUPT] = has_value & columns["counter"].isNull()
     records = raw.where(F.col("topic").isin(*wire.topics)).withColumnRenamed("value", "bytes")
 
     in_json = {column.name: column.dataType.simpleString() for column in schema if column.name not in columns}
     if in_json:
         value_schema = ", ".join(f"{wire.renamed.get(name, name)} {kind}" for name, kind in in_json.items())
         records = decode(records.withColumn("payload", text), value_schema)
-        problem = F.format_string("corrupt record in %s, partition %d, offset %d", "topic", "partition", "offset")
-        records = records.where(F.assert_true(F.col("outcome") != CORRUPT, problem).isNull())
+        faults[CORRUPT] = F.col("outcome") == CORRUPT
         columns |= {name: F.col("value")[wire.renamed.get(name, name)] for name in in_json}
     if not {"tombstone", "payload", "counter"} & set(schema.names):
         records = records.where(has_value)
-    return records.select(*[columns[column.name].cast(column.dataType).alias(column.name) for column in schema])
+    typed = [columns[column.name].cast(column.dataType).alias(column.name) for column in schema]
+    return records.withColumn("reason", first_match(faults)), typed
 
 
 def as_raw(records: DataFrame, topic: Column, value: Column) -> DataFrame:
@@ -106,13 +164,13 @@ def as_raw(records: DataFrame, topic: Column, value: Column) -> DataFrame:
     return records.select(topic.alias("topic"), key.alias("key"), value.cast("binary").alias("value"))
 
 
-def topic_name(destination: str) -> Column:
+def topic_name(destination: str, reserved: Sequence[str] = ()) -> Column:
     """A topic for a destination that comes from the data.
 
-    A name that a broker would refuse, or that would feed a job its own output, is replaced by a hashed one.
+    A name that a broker would refuse, that a log has, or that is ``reserved`` is replaced by a hashed one.
     """
-    is_input = F.col(destination).isin([topic for wire in WIRES.values() for topic in wire.topics])
-    usable = matches(destination, "[A-Za-z0-9][A-Za-z0-9._-]{0,248}") & ~is_input
+    is_taken = F.col(destination).isin([*reserved, *(topic for wire in WIRES.values() for topic in wire.topics)])
+    usable = matches(destination, "[A-Za-z0-9][A-Za-z0-9._-]{0,248}") & ~is_taken
     return F.when(usable, F.col(destination)).otherwise(hashed_name(destination))
 
 
@@ -121,6 +179,10 @@ def with_schema_id(avro: Column, schema_id: int) -> Column:
     return F.concat(F.lit(b"\0" + schema_id.to_bytes(4, "big")), avro)
 
 
+def _read_dump(reader: DataFrameReader | DataStreamReader, broker: str) -> DataFrame:
+    return reader.schema(RAW_SCHEMA).parquet(broker.removeprefix(DUMP), recursiveFileLookup=True)
+
+
 def _options(broker: str) -> dict[str, str]:
     address = urlsplit(broker)
     return {"kafka.bootstrap.servers": address.netloc, **dict(parse_qsl(address.query))}

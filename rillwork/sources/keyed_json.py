@@ -52,6 +52,12 @@ def decode_fields(records: DataFrame, schema: str) -> DataFrame:
     return _parse(records, schema, "payload").where(_fits()).select(*records.columns, "value.*").drop(_UNFIT)
 
 
+def read_back(records: DataFrame, schema: str) -> DataFrame:
+    """Every record that :func:`encode` made, with its fields as further columns. Sums may have become infinite."""
+    value = F.from_json("payload", schema, {"timeZone": "UTC"})
+    return computed_once(records, "value", value).select(*records.columns, "value.*")
+
+
 def to_payload(value: Column) -> Column:
     """A struct as JSON text without its null fields. A null struct stays null, which makes a tombstone."""
     return F.to_json(value, _WRITE_OPTIONS)

@@ -1,14 +1,18 @@
 """Reading the input logs as tables or as streams.
 
 A source is a folder that holds one ``<log>.parquet`` per log, either a file or a growing folder of files.
-It may also be a broker, written ``kafka://host:port``.
+It may also be a broker (:mod:`rillwork.sources.broker`), whose undecodable records are treated as ``on_error`` says.
 """
 
 from collections.abc import Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rillwork.functions.times import utc_date
+from rillwork.operators.errors import OnError
 from rillwork.operators.records import merge
 from rillwork.sources import broker
 from rillwork.sources.files import Folder
@@ -20,24 +24,46 @@ def log_path(source: str, log: str) -> str:
     return f"{source.rstrip('/')}/{log}.parquet"
 
 
-def read_log(spark: SparkSession, source: str, log: str) -> DataFrame:
+def read_log(spark: SparkSession, source: str, log: str, on_error: OnError = OnError.FAIL) -> DataFrame:
     """Everything that a log holds now."""
     if broker.is_broker(source):
-        return broker.as_log(broker.consume(spark.read, source, [log]), log)
+        return broker.as_log(broker.consume(spark.read, source, [log]), log, on_error)
     return spark.read.schema(SCHEMAS[log]).parquet(log_path(source, log))
 
 
-def stream_log(spark: SparkSession, source: str, log: str, files_per_batch: int | None = None) -> DataFrame:
-    """A log as a stream from its earliest record. Files are taken oldest first."""
+def stream_log(
+    spark: SparkSession, source: str, log: str, files_per_batch: int | None = None, on_error: OnError = OnError.FAIL
+) -> DataFrame:
+    """A log as a stream from its earliest record."""
     if broker.is_broker(source):
-        return broker.as_log(broker.consume(spark.readStream, source, [log]), log)
-    reader = spark.readStream.schema(SCHEMAS[log])
+        return broker.as_log(broker.consume(spark.readStream, source, [log]), log, on_error)
+    return stream_files(spark, log_path(source, log), SCHEMAS[log], files_per_batch)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
+    """A Parquet file, or a growing folder of them, as a stream. Files are taken oldest first."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Folder(spark, source).is_file(f"{log}.parquet"):
+    if Folder(spark, path).is_file(""):
         # A file stream takes a folder or a pattern, but not a plain file.
-        return reader.parquet(log_path(source, f"{{{log}}}"))
-    return reader.parquet(log_path(source, log))
+        parent, slash, name = path.rpartition("/")
+        return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(path)
+
+
+def has_unread_files(spark: SparkSession, source: str, log: str, files_per_batch: int | None, checkpoint: str) -> bool:
+    """Whether ``files_per_batch`` has kept files of a log out of the batches that a stream has begun so far.
+
+    A stream's checkpoint lists every file that it has taken, one JSON object to a line.
+    """
+    path = log_path(source, log)
+    if broker.is_broker(source) or not files_per_batch or Folder(spark, path).file_count() <= files_per_batch:
+        return False
+    within_log = F.substring_index("path", f"/{log}.parquet/", -1).alias("file")
+    present = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path"))
+    taken = spark.read.schema("path string").json(f"{checkpoint}/sources/*")
+    return not present.select(within_log).join(taken.select(within_log), "file", "left_anti").isEmpty()
 
 
 def replay(
@@ -59,3 +85,12 @@ def replay(
         for log, records in stored.items():
             records.where(within).write.mode("append").parquet(log_path(target, log))
         yield part
+
+
+def replay_days(spark: SparkSession, source: str, target: str, logs: Sequence[str]) -> Iterator[date]:
+    """Like :func:`replay`, one UTC date of ``record_ts`` after another. Yields each date once it is complete."""
+    stored, day_of = {log: read_log(spark, source, log) for log in logs}, utc_date("record_ts").alias("day")
+    for (day,) in sorted(merge(*[records.select(day_of) for records in stored.values()]).distinct().collect()):
+        for log, records in stored.items():
+            records.where(day_of == day.isoformat()).write.mode("append").parquet(log_path(target, log))
+        yield day

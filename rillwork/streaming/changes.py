@@ -1,13 +1,11 @@
 """Operators on changing tables for :meth:`Job.each_batch`. Batches must follow each log's order."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import split_for_retraction
-from rillwork.functions.times import shift
 from rillwork.operators import check_choice, lookups, tables
 from rillwork.operators.records import merge, require
 from rillwork.operators.tables import TOMBSTONE
@@ -15,8 +13,6 @@ from rillwork.operators.totals import combine_by, sum_of, total_by
 from rillwork.sources.tables import KeyedTable
 from rillwork.streaming.job import MicroBatch
 
-_SLOT = "slot"
-
 
 def apply_updates(log: DataFrame, table: KeyedTable, values: Sequence[str]) -> None:
     """Bring ``table`` up to date with a batch of its upsert log. It keeps the key and ``values``."""
@@ -34,47 +30,46 @@ def changelog(log: DataFrame, table: KeyedTable, values: Sequence[str]) -> DataF
 
 
 def asof_join(
-    batch: MicroBatch,
-    events: DataFrame,
-    log: DataFrame,
-    key: str,
-    values: Sequence[str],
-    name: str,
-    retention: timedelta,
+    batch: MicroBatch, events: DataFrame, log: DataFrame, key: str, values: Sequence[str], name: str
 ) -> DataFrame:
     """Add to each event the struct ``name``: the ``values`` that its key had at the event's time.
 
-    Replaced versions are kept for ``retention``, so an event that comes that late still sees its own version.
-    An event sees no version that arrives in a later batch than itself.
+    All versions are kept, so an event sees its own however late it comes. It sees none that arrives in a later batch
+    than itself, so the two logs should be aligned.
     """
-    history = batch.store(f"{name}-versions", [key, _SLOT])
-    arrived = require(log, key).select(key, "record_ts", "seq", *values, TOMBSTONE)
-    stored = history.lookup(merge(events.select(key), arrived.select(key)), [key])
-    _remember_versions(history, arrived, stored, horizon=shift(arrived.agg(F.max("record_ts")).scalar(), -retention))
+    arrived, stored = _swap_versions(batch.store(f"{name}-versions", [key, "record_ts"], "seq"), log, values, events)
     if stored is not None:
-        stored = batch.materialize(_versions_since(stored, key, events.agg(F.min("record_ts")).scalar()).drop(_SLOT))
+        stored = batch.materialize(stored)
     return lookups.asof_join(events, merge(arrived, stored), key, values, name)
 
 
-def _versions_since(versions: DataFrame, key: str, time: Column) -> DataFrame:
-    """The versions that hold at ``time`` or after it.
+def update_history(batch: MicroBatch, log: DataFrame, history: KeyedTable, values: Sequence[str]) -> None:
+    """Keep ``history``, keyed by a key and ``valid_from``, as the :func:`tables.versions` of a log in any order.
 
-    Later versions get their own time as their slot. A key's earlier ones share the null slot, where the last stays.
+    A late record may split or join versions, and so bring out records that changed nothing before. So all records are
+    kept, and the versions of a batch's keys are derived anew. Only those that differ are written.
     """
-    slotted = versions.withColumn(_SLOT, F.when(F.col("record_ts") >= time, F.col("record_ts")))
-    return tables.latest(slotted, [key, _SLOT], ["record_ts", "seq"])
-
-
-def _remember_versions(history: KeyedTable, arrived: DataFrame, stored: DataFrame | None, horizon: Column) -> None:
-    """Add the arrived versions, and let go of stored ones that were replaced before the ``horizon``."""
     key, _ = history.keys
-    changed, vacated = arrived, None
-    if stored is not None:
-        has_aged = F.col(_SLOT) < horizon
-        changed = merge(arrived, stored.where(F.col(_SLOT).isNull() | has_aged).drop(_SLOT))
-        vacated = stored.where(has_aged).withColumn("vacated", F.lit(True))
-    kept = _versions_since(changed, key, horizon).withColumn("vacated", F.lit(False))
-    history.upsert(merge(kept, vacated), deleted="vacated")
+    arrived, stored = _swap_versions(batch.store("records", [key, "record_ts"], "seq"), log, values, log)
+    instants = batch.materialize(tables.latest(merge(arrived, stored), [key, "record_ts"]))
+    derived, published = tables.versions(instants, key, values), history.lookup(arrived, [key])
+    if published is None:
+        history.upsert(derived)
+        return
+    both = merge(derived.withColumn("withdrawn", F.lit(False)), published.withColumn("withdrawn", F.lit(True)))
+    sides = both.groupBy(*derived.columns).agg(F.every("withdrawn").alias("withdrawn"), F.count("*").alias("sides"))
+    differing = sides.where(F.col("sides") == 1).drop("sides")
+    history.upsert(tables.earliest(differing, history.keys, ["withdrawn"]), deleted="withdrawn")
+
+
+def _swap_versions(
+    store: KeyedTable, log: DataFrame, values: Sequence[str], probe: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """Store a batch's versions. Returns them, and those stored earlier for the keys in ``probe``."""
+    key, _ = store.keys
+    arrived, stored = require(log, key).select(*store.keys, "seq", *values, TOMBSTONE), store.lookup(probe, [key])
+    store.upsert(tables.latest(arrived, store.keys))
+    return arrived, stored
 
 
 def aggregate_changes(batch: MicroBatch, changes: DataFrame, groups: KeyedTable, group: Column, amount: str) -> None:
@@ -106,16 +101,21 @@ def foreign_key_join(
     """Keep ``view`` as the inner or left join of two tables, of which the children hold the parents' key as a value.
 
     Each log has its key, ``seq``, ``tombstone`` and values of its own names. ``view`` is keyed like the children.
-    Only children that changed, or whose parent did, are joined again.
+    Only children that changed, or whose parent did, are joined again. Children are stored under their parent, so
+    that every lookup is by a store's first key.
     """
     check_choice("how", how, ("inner", "left"))
     (child_key,) = view.keys
-    children, parents = batch.store("children", [child_key]), batch.store("parents", [parent_key])
+    parents, parent_of = batch.store("parents", [parent_key]), batch.store("parent-of", [child_key])
+    children = batch.store("children", [parent_key, child_key])
     apply_updates(parent_log, parents, parent_log.drop(parent_key, "seq", TOMBSTONE).columns)
 
     affected = changed = batch.keep(tables.latest(require(child_log, child_key), [child_key]).drop("seq"))
-    of_changed_parents = children.lookup(require(parent_log, parent_key), [parent_key])
-    children.upsert(changed, deleted=TOMBSTONE)
+    of_changed_parents, former = children.lookup(parent_log, [parent_key]), parent_of.lookup(changed)
+    parent_of.upsert(changed.select(*children.keys, TOMBSTONE), deleted=TOMBSTONE)
+    if former is not None:
+        former = former.join(changed, children.keys, "left_anti").withColumn(TOMBSTONE, F.lit(True))
+    children.upsert(require(merge(changed, former, fill=True), parent_key), deleted=TOMBSTONE)
     if of_changed_parents is None:
         their_parents = parents.read()
     else:

@@ -25,8 +25,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from rillwork.functions.times import interval_text
+from rillwork.operators.errors import OnError
 from rillwork.operators.records import merge
 from rillwork.session import cached, default_settings, materialized, new_workspace
+from rillwork.sources import broker
 from rillwork.sources.files import Folder
 from rillwork.sources.logs import read_log, stream_log
 from rillwork.sources.tables import BatchScope, KeyedTable, Layout, Table
@@ -67,14 +69,16 @@ class JobConfig:
         state: the folder for checkpoints and working state.
         follow: keep running and look for new input at this interval. By default a job ends once it has
             processed what was there at its start.
-        files_per_batch: the most files of each log to take into one micro-batch.
+        files_per_batch: the most files of each log to take into one micro-batch, or 0 for all.
+        on_disorder: what a job that needs its files in order of arrival does with a record that breaks that order.
         stop: set it, from any thread, to end the job after its current micro-batch.
     """
 
     output: str
     state: str
     follow: timedelta | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
+    on_disorder: OnError = OnError.FAIL
     stop: threading.Event = field(default_factory=threading.Event)
 
     @classmethod
@@ -84,20 +88,39 @@ class JobConfig:
 
 
 class Job:
-    """A job's access to its source, outputs and state. Without a ``config``, all it writes is temporary."""
+    """A job's access to its source, outputs and state. Without a ``config``, all it writes is temporary.
 
-    def __init__(self, spark: SparkSession, source: str, config: JobConfig | None = None):
+    A broker's records that can't be decoded go whole to the output ``undecodable``, or stop the job, as ``on_error``
+    says.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: str, config: JobConfig | None = None, on_error: OnError = OnError.SKIP
+    ):
         self.spark = spark
         self.source = source
         self.config = config or JobConfig.under(new_workspace(spark))
+        self.on_error = OnError(on_error)
+        self._sets_aside = broker.is_broker(source) and self.on_error is OnError.SKIP
+        self._streamed: set[str] = set()
 
     def read(self, log: str, streaming: bool = False) -> DataFrame:
         """A log as a table, or on request as a stream."""
-        return self.stream(log) if streaming else read_log(self.spark, self.source, log)
-
-    def stream(self, log: str) -> DataFrame:
-        """A log as a stream."""
-        return stream_log(self.spark, self.source, log, self.config.files_per_batch)
+        if streaming:
+            return self.stream(log)
+        if self._sets_aside:
+            raw = broker.consume(self.spark.read, self.source, [log])
+            self.table(f"undecodable-{log}").replace(broker.undecodable(raw, [log]))
+        return read_log(self.spark, self.source, log, self.on_error)
+
+    def stream(self, log: str, whole: bool = False) -> DataFrame:
+        """A log as a stream. Each micro-batch takes all that has come if ``whole`` is set, and else a bounded part."""
+        self._streamed.add(log)
+        return stream_log(self.spark, self.source, log, 0 if whole else self.config.files_per_batch, self.on_error)
+
+    def checkpoint(self, name: str) -> str:
+        """Where the query that writes the output ``name`` keeps its progress."""
+        return f"{self.config.state}/checkpoints/{name}"
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         """An output table."""
@@ -120,16 +143,17 @@ class Job:
 
     def deliver(self, writer: DataStreamWriter, name: str) -> None:
         """Run a stream into a sink of the caller's own, such as a broker or the console."""
-        query, logged = self._start(writer, name), None
-        try:
-            while not query.awaitTermination(_POLL_SECONDS):
-                logged = _log_batches(query, name, after=logged)
-                if self.config.stop.is_set():
-                    _finish_current_batch(query)
-                    break
-        finally:
-            query.stop()
-        _log_batches(query, name, after=logged)
+        writers = {name: writer}
+        if self._sets_aside and (logs := sorted(self._streamed)):
+            rejected = broker.undecodable(broker.consume(self.spark.readStream, self.source, logs), logs)
+            writers["undecodable"] = rejected.writeStream.option("path", f"{self.config.output}/undecodable")
+        with ExitStack() as running:
+            queries = {}
+            for output, own_writer in writers.items():
+                queries[output] = self._start(own_writer, output)
+                running.callback(queries[output].stop)
+            for output, query in queries.items():
+                self._await(query, output)
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a table current with the changed rows of a streaming aggregate, and return it read back."""
@@ -186,8 +210,17 @@ class Job:
             # No input has come yet. An empty batch leaves the job's tables in place, with their schemas.
             process(self.spark.createDataFrame([], _plain_schema(stream)), -1)
 
+    def _await(self, query: StreamingQuery, name: str) -> None:
+        logged = None
+        while not query.awaitTermination(_POLL_SECONDS):
+            logged = _log_batches(query, name, after=logged)
+            if self.config.stop.is_set():
+                _finish_current_batch(query)
+                query.stop()
+        _log_batches(query, name, after=logged)
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        checkpoint = Folder(self.spark, f"{self.config.state}/checkpoints/{name}")
+        checkpoint = Folder(self.spark, self.checkpoint(name))
         if not checkpoint.exists() and Folder(self.spark, self.config.output).exists(name):
             raise ValueError(f"{self.config.output}/{name} was written with other state than {self.config.state}")
         if self.config.follow is None:
@@ -207,6 +240,7 @@ class MicroBatch:
 
     def __init__(self, rows: DataFrame, config: JobConfig, number: int, written: set[str]):
         self.rows = rows
+        self.number = number
         self.inputs: Mapping[str, DataFrame] = {}
         self._spark = rows.sparkSession
         self._config = config
@@ -237,11 +271,11 @@ class MicroBatch:
         return rows
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Store rows in the shared folder until the batch ends.
+        """Store rows beside the job's state until the batch ends.
 
         Unlike :meth:`keep`, this cuts the lineage. Plans that nest several caches become slow to handle.
         """
-        return self._temporaries.enter_context(materialized(rows))
+        return self._temporaries.enter_context(materialized(rows, f"{self._config.state}/scratch"))
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         """An output table."""
@@ -255,9 +289,9 @@ class MicroBatch:
         """Short-lived working state, which each batch replaces by what is still needed."""
         return Table(self._spark, f"{self._config.state}/{name}", scope=self._scope)
 
-    def store(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def store(self, name: str, keys: Sequence[str], version: str | None = None) -> KeyedTable:
         """Long-lived working state, of which each batch changes only its own keys."""
-        return KeyedTable(self._spark, f"{self._config.state}/{name}", keys, scope=self._scope)
+        return KeyedTable(self._spark, f"{self._config.state}/{name}", keys, version, scope=self._scope)
 
 
 def _as_one_stream(inputs: Mapping[str, DataFrame]) -> DataFrame:

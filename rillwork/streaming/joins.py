@@ -5,17 +5,19 @@ joined like a table, and only the events whose windows are still open at its end
 that is several times faster, and Spark can split the join's hot partitions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import micros
+from rillwork.functions.times import HOUR, micros, shift, window_start
 from rillwork.operators import intervals
 from rillwork.operators.intervals import JoinRange
 from rillwork.operators.records import merge
-from rillwork.sources.tables import Table
+from rillwork.sources.tables import KeyedTable, Table
 from rillwork.streaming.job import MicroBatch
 
 
@@ -63,6 +65,9 @@ def interval_join(
     buffers = [batch.buffer(f"open-{side.name}") for side in sides]
     events = [_open_events(batch, side, buffer, clock_before) for side, buffer in zip(sides, buffers)]
     paired = F.col(left_time).isNotNull() & F.col(right_time).isNotNull()
+    sides_by_time = {side.time: own for side, own in zip(sides, events)}
+    crowded = how != "inner" and intervals.is_crowded(sides_by_time, key, within)
+    join = partial(intervals.interval_join, key=key, crowded=crowded)
 
     wanted = paired & (F.col(sides[0].is_new) | F.col(sides[1].is_new))
     for index, (side, buffer) in enumerate(zip(sides, buffers)):
@@ -70,25 +75,35 @@ def interval_join(
         if side.reports_misses:
             wanted |= ~paired & ~F.col(side.had_partner) & ~side.is_open_at(clock)
             reach = within.mirrored() if index else within
-            still_open = _note_partners(still_open, side, events[1 - index], sides[1 - index], key, reach, clock)
+            still_open = _note_partners(still_open, side, events[1 - index], sides[1 - index], join, reach, clock)
         buffer.replace(still_open.drop(side.is_new))
 
-    joined = intervals.interval_join(*events, key, left_time, right_time, within, how)
+    joined = join(*events, left_time=left_time, right_time=right_time, within=within, how=how)
     return joined.where(wanted).drop(*[flag for side in sides for flag in (side.is_new, side.had_partner)])
 
 
-def hold_for_partners(rows: DataFrame, buffer: Table, is_new: str, until: Column, partner_clocks: Table) -> DataFrame:
-    """One side of an inner join of streams that run at their own paces.
+def join_with_history(
+    left: DataFrame, right: DataFrame, key: str, stores: tuple[KeyedTable, KeyedTable], within: JoinRange
+) -> DataFrame:
+    """The pairs that this batch adds to the inner join of two sparse streams, however far apart those run.
 
-    Gives this batch's rows, flagged ``is_new``, and the earlier ones that still wait. A row waits in ``buffer``
-    until the clocks of all partitions of the other side have passed ``until``.
+    Nothing expires. Each side has a store that is keyed by its time, by ``key`` and by whatever else tells its rows
+    apart. New rows meet only the stored rows of the hours that they reach, and stored rows never meet each other.
     """
-    side = rows.withColumn(is_new, F.lit(True))
-    if buffer.exists():
-        side = merge(side, buffer.read().where(~F.col("expired")).drop("expired").withColumn(is_new, F.lit(False)))
-    slowest = partner_clocks.read().agg(F.min("stream_time")).scalar()
-    buffer.replace(side.withColumn("expired", F.coalesce(slowest > until, F.lit(False))))
-    return buffer.read().drop("expired")
+    left_store, right_store = stores
+    on = (key, left_store.keys[0], right_store.keys[0], within)
+    old_left = _in_reach(left_store, right, right_store.keys[0], within.mirrored())
+    old_right = _in_reach(right_store, left, left_store.keys[0], within)
+    left_store.upsert(left)
+    right_store.upsert(right)
+    with_new_left = intervals.interval_join(left, merge(right, old_right), *on)
+    return merge(with_new_left, None if old_left is None else intervals.interval_join(old_left, right, *on))
+
+
+def _in_reach(store: KeyedTable, events: DataFrame, time: str, within: JoinRange) -> DataFrame | None:
+    first, last = (F.unix_micros(window_start(shift(time, lag), HOUR)) for lag in (-within.before, within.after))
+    hours = F.transform(F.sequence(first, last, F.lit(micros(HOUR))), lambda start: F.timestamp_micros(start))
+    return store.read_near(events.select(F.explode(hours).alias(store.keys[0])))
 
 
 def _advance_shared_clock(sides: tuple[_Side, _Side], stored: Table) -> tuple[int | None, int | None]:
@@ -109,11 +124,16 @@ def _open_events(batch: MicroBatch, side: _Side, buffer: Table, clock_before: in
 
 
 def _note_partners(
-    still_open: DataFrame, side: _Side, others: DataFrame, other: _Side, key: str, reach: JoinRange, clock: int | None
+    still_open: DataFrame,
+    side: _Side,
+    others: DataFrame,
+    other: _Side,
+    join: Callable[..., DataFrame],
+    reach: JoinRange,
+    clock: int | None,
 ) -> DataFrame:
     """Remember which open events have a partner now, since that partner may close before they do."""
     recent = others.where(F.unix_micros(other.time) + micros(reach.before + side.lifetime) >= F.lit(clock))
-    paired, alone = (
-        intervals.interval_join(still_open, recent, key, side.time, other.time, reach, how) for how in ("semi", "anti")
-    )
+    on = {"left_time": side.time, "right_time": other.time, "within": reach}
+    paired, alone = (join(still_open, recent, how=how, **on) for how in ("semi", "anti"))
     return merge(paired.withColumn(side.had_partner, F.lit(True)), alone)

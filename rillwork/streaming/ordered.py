@@ -83,7 +83,12 @@ def advance_clocks(records: DataFrame, clocks: Table, time: str = "record_ts") -
 
 
 def timely_records(batch: MicroBatch, records: DataFrame, windows: clock.Tumbling, clocks: Table) -> DataFrame:
-    """The records that found the window of their ``record_ts`` open, with its ``window_start``.
+    """The records of :func:`with_lateness` that found their window open."""
+    return with_lateness(batch, records, windows, clocks).where(~F.col("is_late")).drop("is_late")
+
+
+def with_lateness(batch: MicroBatch, records: DataFrame, windows: clock.Tumbling, clocks: Table) -> DataFrame:
+    """Add the ``window_start`` of each record's ``record_ts``, and ``is_late`` if that window had closed.
 
     Afterwards ``clocks`` holds the new clocks. Unlike :func:`advance_clocks`, this doesn't sort the records.
     """
@@ -95,7 +100,7 @@ def timely_records(batch: MicroBatch, records: DataFrame, windows: clock.Tumblin
     points = batch.buffer("closing-points")
     points.replace(clock.closing_points(times, windows.size, {"closing_seq": windows.grace}))
     placed = clock.with_closing_points(records, windows.size, points.read())
-    return placed.where(~clock.came_after("closing_seq")).drop("closing_seq")
+    return placed.withColumn("is_late", clock.came_after("closing_seq")).drop("closing_seq")
 
 
 def closed_windows(

@@ -1,6 +1,7 @@
 """Publishing rows as output topics of keyed JSON records, and reading them as a consumer would."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,26 @@ from pyspark.sql import functions as F
 from rillwork.functions import ColumnOrName
 from rillwork.functions.text import folder_name
 from rillwork.operators.records import KEY
-from rillwork.sources.keyed_json import decode_fields, encode, schema_of
-from rillwork.streaming.job import Job
+from rillwork.sources.broker import as_raw, produce
+from rillwork.sources.keyed_json import encode, read_back, schema_of
+from rillwork.streaming.job import Job, MicroBatch
+
+
+@dataclass(frozen=True)
+class Sink:
+    """Where a job's main topic goes: to its output folder, or to a ``broker``, under its own name or that of ``topic``.
+
+    A broker takes no transactions from Spark, so a batch that fails midway is sent again.
+    """
+
+    broker: str = ""
+    topic: str = ""
+
+    def append(self, batch: MicroBatch, name: str, records: DataFrame) -> None:
+        """Publish a batch's ``record_key`` and ``payload``. With a broker, the output ``name`` stays empty."""
+        if self.broker:
+            produce(as_raw(records, F.lit(self.topic or name), F.col("payload")), self.broker)
+        batch.table(name).append(records.limit(0) if self.broker else records)
 
 
 def publish_json(
@@ -17,7 +36,7 @@ def publish_json(
 ) -> DataFrame:
     """Publish ``fields`` as JSON under ``key``, and return the topic's records with those fields decoded."""
     written = job.publish(encode(rows, F.struct(*fields), key, keep), topic)
-    return decode_fields(written, schema_of(rows, fields))
+    return read_back(written, schema_of(rows, fields))
 
 
 def publish_routed(job: Job, records: DataFrame, name: str) -> DataFrame:

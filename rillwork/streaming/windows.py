@@ -10,7 +10,7 @@ from rillwork.functions.times import micros, shift
 from rillwork.operators.records import merge
 from rillwork.operators.totals import Totals, continue_totals, total_by
 from rillwork.operators.windows import merge_sessions, session_pieces, sliding_totals
-from rillwork.sources.tables import KeyedTable, Table
+from rillwork.sources.tables import KeyedTable
 from rillwork.streaming.job import MicroBatch
 
 
@@ -43,35 +43,44 @@ def update_sessions(
 
 
 def trailing_totals(
-    batch: MicroBatch, rows: DataFrame, recent: Table, keys: Sequence[str], time: str, totals: Totals, span: timedelta
+    batch: MicroBatch, keys: Sequence[str], time: str, totals: Totals, span: timedelta, grace: timedelta
 ) -> DataFrame:
-    """Every row with its key's totals over the ``span`` before its time, which itself is excluded.
+    """Every row of the batch with its key's totals over the ``span`` before its time, as far as they have come.
 
-    Batches must follow ``time``. Between them, ``recent`` keeps the totals per instant of the last ``span``.
+    A row that is more than ``grace`` behind the newest of an earlier batch goes to the output ``late`` instead.
     """
-    instants, _ = _recent_instants(batch, rows, recent, keys, time, totals, span)
+    rows, instants, _ = _recent_instants(batch, keys, time, totals, span, grace)
     windows = batch.keep(sliding_totals(instants, keys, time, totals, span, trailing=True))
     return rows.join(windows, [*keys, time])
 
 
 def ended_sliding_totals(
-    batch: MicroBatch, rows: DataFrame, recent: Table, keys: Sequence[str], time: str, totals: Totals, span: timedelta
+    batch: MicroBatch, keys: Sequence[str], time: str, totals: Totals, span: timedelta, grace: timedelta
 ) -> DataFrame:
     """The totals of the windows that begin at a key's ``time``, last ``span``, and have ended with this batch.
 
-    Batches must follow ``time``. Between them, ``recent`` keeps the instants whose windows are still open.
+    A window has ended once a row is more than ``grace`` past it. A row that is more than that behind the newest of an
+    earlier batch goes to the output ``late``, so no window is given twice.
     """
-    instants, is_recent = _recent_instants(batch, rows, recent, keys, time, totals, span)
+    _, instants, is_recent = _recent_instants(batch, keys, time, totals, span, grace)
     return sliding_totals(instants, keys, time, totals, span).where(~is_recent)
 
 
 def _recent_instants(
-    batch: MicroBatch, rows: DataFrame, recent: Table, keys: Sequence[str], time: str, totals: Totals, span: timedelta
-) -> tuple[DataFrame, Column]:
-    """The totals per key and instant of new and stored rows, and the test for those that stay stored."""
-    groups = [*keys, time]
-    instants = batch.keep(continue_totals(recent.read_if_written(), total_by(rows, groups, totals), groups, totals))
-    (newest,) = instants.agg(F.unix_micros(F.max(time))).first()
-    is_recent = F.unix_micros(time) + micros(span) >= F.lit(newest)
+    batch: MicroBatch, keys: Sequence[str], time: str, totals: Totals, span: timedelta, grace: timedelta
+) -> tuple[DataFrame, DataFrame, Column]:
+    """The timely rows, the totals per key and instant of those and the stored ones, and the test for what stays."""
+    rows, groups, recent = batch.rows, [*keys, time], batch.buffer("recent-instants")
+    stored = recent.read_if_written()
+    if stored is not None:
+        is_late = F.coalesce(F.unix_micros(time) + micros(grace) < _newest(stored, time), F.lit(False))
+        batch.table("late").append(rows.where(is_late))
+        rows = rows.where(~is_late)
+    instants = batch.keep(continue_totals(stored, total_by(rows, groups, totals), groups, totals))
+    is_recent = F.unix_micros(time) + micros(span + grace) >= _newest(instants, time)
     recent.replace(instants.where(is_recent))
-    return instants, is_recent
+    return rows, instants, is_recent
+
+
+def _newest(instants: DataFrame, time: str) -> Column:
+    return F.lit(instants.agg(F.unix_micros(F.max(time))).first()[0])

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rillwork.operators.language import SCORES
-from rillwork.plans.games import activity, enrichment, leaderboards, minutes, players, ratings
+from rillwork.plans.games import activity, corrections, enrichment, leaderboards, minutes, players, ratings
 from rillwork.plans.orders import conversion, customers, matching, payments, views
 from rillwork.plans.records import ingest as record_ingest
 from rillwork.plans.records import mapping, routing, totals
@@ -80,6 +80,7 @@ CASES = [
     Case(leaderboards.count_store_entries),
     Case(players.current_players),
     Case(players.publish_player_changes, PLAYERS),
+    Case(players.keep_player_history, PLAYERS),
     Case(players.keep_player_counts, PLAYERS),
     Case(players.fan_out_counters, COUNTERS),
     Case(players.compact_counters, COUNTERS),
@@ -92,6 +93,7 @@ CASES = [
     Case(enrichment.scores_with_player_versions),
     Case(minutes.publish_minute_updates, GAME_SCORES),
     Case(minutes.publish_final_minutes, GAME_SCORES),
+    Case(corrections.keep_corrected_totals, GAME_SCORES),
     Case(minutes.keep_season_totals, GAME_SCORES),
     Case(minutes.fetch_last_active_hour),
     Case(minutes.classify_arrivals),

@@ -1,14 +1,28 @@
 import json
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import MINUTE, SECOND
+from rillwork.functions.times import DAY, MINUTE, SECOND
 from rillwork.operators.errors import BadRecordError, OnError
-from rillwork.plans.games import activity, enrichment, files, leaderboards, minutes, players
-from rillwork.sources.tables import read_output
-from tests.support import NUMBERED, START, assert_matches_sql, at, expected, output_of, query_logs, rows_of, write_lines
+from rillwork.plans.games import activity, corrections, enrichment, files, leaderboards, minutes, players
+from rillwork.sources.tables import KeyedTable, Table, read_output
+from tests.support import (
+    NUMBERED,
+    START,
+    assert_matches_sql,
+    at,
+    expected,
+    output_of,
+    query_logs,
+    rows_of,
+    wait_until,
+    write_lines,
+)
 
 START_MILLIS = 1_741_046_400_000
 
@@ -50,14 +64,14 @@ def test_a_board_keeps_three_distinct_scores_with_the_names_of_their_time(spark,
 def test_a_late_score_takes_the_name_of_its_time_and_the_place_of_a_later_tie(spark, arcade, config):
     arcade.append("players", [player(1, "Ida B", 20), player(1, "Ida C", 100), player(1, None, 110)])
     arcade.append("score_events", [score(2, 7, points, 120) for points in (30, 40, 50)])
-    leaderboards.keep_leaderboards(spark, arcade.path, config, retention=MINUTE)
+    leaderboards.keep_leaderboards(spark, arcade.path, config)
     arcade.append("players", [player(1, "Ida D", 165)])
     arcade.append("score_events", [score(1, 7, 30, 60), score(1, 7, 29, 60), score(1, 7, 99, 115)])
-    boards = leaderboards.keep_leaderboards(spark, arcade.path, config, retention=MINUTE)
+    boards = leaderboards.keep_leaderboards(spark, arcade.path, config)
 
     assert rows_of(boards, "place", "player_name") == [(1, "Joe"), (2, "Joe"), (3, "Ida B")]
     versions = read_output(spark, f"{config.state}/player-versions")
-    assert rows_of(versions.where("player_id = 1"), "record_ts") == [(at(100),), (at(110),), (at(165),)]
+    assert rows_of(versions.where("player_id = 1"), "record_ts") == [(at(n),) for n in (0, 20, 100, 110, 165)]
 
 
 def test_a_board_job_that_stopped_at_a_bad_score_can_go_on_by_skipping_it(spark, arcade, config):
@@ -184,6 +198,102 @@ def test_a_late_score_bridges_two_sessions(spark, source, config):
     assert rows_of(sessions) == [(1, at(0), at(120), 3, 2.0), (1, at(180.001), at(180.001), 1, 1.0)]
 
 
+def test_a_score_that_is_years_late_still_finds_its_name(spark, arcade, config):
+    arcade.append("players", [player(1, name, days * DAY.total_seconds()) for name, days in (("B", 400), ("C", 800))])
+    enrichment.follow_player_names(spark, arcade.path, config)
+    arcade.append("score_events", [score(1, 7, 5)])
+    assert rows_of(enrichment.follow_player_names(spark, arcade.path, config), "player_name") == [("Ida",)]
+
+
+def test_games_added_renamed_and_deleted_take_effect_without_a_restart(spark, source, config):
+    config = replace(config, follow=SECOND / 10)
+    named = Table(spark, f"{config.output}/scores-with-games")
+    updates = [[(7, "Darts")], [(7, "Darts II"), (8, "Pool")], [(7, None)]]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(enrichment.follow_game_names, spark, source.path, config)
+        try:
+            for games, total in zip(updates, (1, 3, 4)):
+                source.append("products", [{"product_id": key, "name": n, "tombstone": not n} for key, n in games])
+                source.append("score_events", [score(1, 7, 1), score(1, 8, 1)])
+                wait_until(lambda: running.done() or named.exists() and named.read().count() >= total)
+        finally:
+            config.stop.set()
+    assert rows_of(running.result(), "seq", "game_name") == [(1, "Darts"), (3, "Darts II"), (4, "Pool"), (6, "Pool")]
+
+
+def test_late_records_split_and_join_the_periods_of_a_name(spark, source, config):
+    def history(*records):
+        source.append("players", [player(1, *record) for record in records])
+        return rows_of(players.keep_player_history(spark, source.path, config).drop("player_id"))
+
+    joined = [(at(0), at(50), "Ida", "delete"), (at(60), None, "Ida", None)]
+    assert history(("Ida", 0), ("Ida", 30), (None, 50), ("Ida", 60)) == joined
+    split = [(at(0), at(10), "Ida", "update"), (at(10), at(30), "Ada", "update"), (at(30), at(50), "Ida", "delete")]
+    assert history(("Ada", 10)) == [*split, joined[1]]
+    for seconds, names in ((10, [("Ada",)]), (50, [])):
+        then = players.players_as_of(spark, source.path, config, moment=at(seconds).replace(tzinfo=UTC))
+        assert rows_of(then, "name") == names
+    assert history(("Ida", 10)) == joined
+
+
+def test_an_interrupted_or_repeated_repair_adds_no_score_twice(spark, source, config, monkeypatch):
+    def die(*_):
+        raise OSError("the repair died")
+
+    source.append("game_scores", [points(10, 1), points(80, 100), points(20, 2), points(-30, None)])
+    corrections.keep_live_totals(spark, source.path, config)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="the repair died"):
+        patched.setattr(KeyedTable, "upsert", die)
+        corrections.repair_totals(spark, source.path, config)
+    for later in ([points(30, 4)], [points(81, 100)]):
+        source.append("game_scores", later)
+        totals = corrections.keep_corrected_totals(spark, source.path, config)
+
+    assert rows_of(totals.drop("game_key")) == [(at(-60), 0, 1, 0), (at(0), 1, 2, 7), (at(60), 200, 0, 200)]
+    published = output_of(spark, config, corrections.CORRECTIONS)
+    assert rows_of(published, "window_start", "old_total", "new_total") == [(at(-60), 0, 0), (at(0), 1, 3), (at(0), 3, 7)]
+
+
+def test_dropped_scores_are_kept_whole(spark, source, config):
+    source.append("game_scores", [points(seconds, 5) for seconds in (50, 40, 79, 30, 80, 59)])
+    verdicts = [verdict for _, verdict in rows_of(minutes.classify_arrivals(spark, source.path, config), "seq", "verdict")]
+    assert verdicts == ["in_order", "out_of_order", "in_order", "in_grace", "in_order", "dropped"]
+    assert rows_of(output_of(spark, config, "late-scores")) == [(6, 0, at(59), "lobby", "Darts", 5)]
+
+
+def test_equal_bests_share_a_rank(spark, source):
+    source.append("score_events", [score(*play) for play in ((1, 7, 5), (1, 7, 9), (2, 7, 9), (3, 7, 8), (3, 8, 1))])
+    assert rows_of(leaderboards.player_standings(spark, source.path), "product_id", "player_id", "rank") == [
+        (7, 1, 1),
+        (7, 2, 1),
+        (7, 3, 3),
+        (8, 3, 1),
+    ]
+
+
+def test_a_moving_average_is_published_once_and_late_scores_are_set_aside(spark, source, config):
+    for part in ([(1, 0), (2, 60), (9, 70)], [(6, 60), (0, 70.001)], [(4, 0), (4, 60)]):
+        source.append("score_events", [score(1, 7, *play) for play in part])
+        windows = activity.publish_moving_averages(spark, source.path, config, size=MINUTE, grace=10 * SECOND)
+    assert rows_of(windows) == [(7, at(0), at(60), 3, 3.0)]
+    assert rows_of(output_of(spark, config, "late"), "seq") == [(6,), (7,)]
+
+
+def test_a_session_is_published_once_when_it_is_over(spark, source, config):
+    for part, published in (([(1, 0), (1, 60), (2, 119)], 0), ([(2, 121)], 1), ([(1, 30), (2, 122)], 1)):
+        source.append("score_events", [score(key, 7, 2, seconds) for key, seconds in part])
+        closed = activity.publish_closed_sessions(spark, source.path, config, gap=MINUTE, grace=0 * SECOND)
+        assert rows_of(closed) == [(1, at(0), at(60), 2, 4.0)] * published
+
+
+def test_scores_from_before_1970_count(spark, source):
+    long_ago = datetime(1969, 7, 20, 20, 17)
+    source.append("score_events", [{**score(1, 7, 2), "record_ts": long_ago}, score(2, 8, 1)])
+    windows = activity.keep_hopping_totals(spark, source.path).where("product_id = 7")
+    assert rows_of(windows, "window_start") == [(long_ago + n * MINUTE,) for n in range(-4, 1)]
+    assert rows_of(activity.publish_closed_sessions(spark, source.path)) == [(1, long_ago, long_ago, 1, 2.0)]
+
+
 def test_active_player_estimates_count_a_player_once_across_stops(spark, source, config):
     for first in (0, 2000):
         crowd = [score(key, 7, None) for key in range(first, first + 4000)]

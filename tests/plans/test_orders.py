@@ -1,4 +1,5 @@
 import json
+import math
 from datetime import timedelta
 
 from rillwork.functions.times import MINUTE
@@ -101,6 +102,20 @@ def test_the_average_divides_completed_revenue_by_all_orders(spark, source):
     ]
 
 
+def test_summaries_are_all_there_when_a_sum_overflows(spark, source):
+    source.append("order_events", [order(None, amount=1.7e308, status="COMPLETED")] * 3)
+    summaries = customers.publish_customer_summaries(spark, source.path)
+    assert rows_of(summaries, "order_count", "total_amount") == [(1, 1.7e308), (2, math.inf), (3, math.inf)]
+
+
+def test_a_longer_range_misses_fewer_paid_orders(spark, source):
+    source.append("order_events", [order(key) for key in ("quick", "slow", "very slow", "failed")])
+    attempts = [("quick", 60), ("slow", 30, "FAILED"), ("slow", 61), ("very slow", 9000), ("failed", 5, "FAILED")]
+    source.append("payment_events", [payment(*attempt) for attempt in attempts])
+    report = conversion.compare_payment_deadlines(spark, source.path, deadline_minutes=(1, 2))
+    assert rows_of(report) == [(1, 1, 2), (2, 2, 1)]
+
+
 def test_retracting_a_huge_order_leaves_the_small_ones_exact(spark, source, config):
     source.append("order_events", [order("s", customer_id="x", amount=0.07), order("h", customer_id="x", amount=1e18)])
     source.append("order_events", [order("g", customer_id="x", amount=1e300)])

@@ -108,3 +108,10 @@ def test_hot_keys_are_found_among_many_rare_ones(spark, source):
         rare = [f"{part}-{number}" for number in range(3000 - len(hot))]
         source.append("pulse_events", [{"patient_id": key} for key in [*rare, *hot, None]])
     assert rows_of(statistics.find_hot_keys(spark, source.path)) == [("exactly", 90, 9000)]
+
+
+def test_partition_health_shows_split_keys_and_lag(spark, source):
+    records = [(0, "a", 10), (0, "b", 70), (0, None, 0), (1, "a", 9.5), (1, "a", 3)]
+    source.append("game_scores", [{"log_partition": p, "game_key": k, "record_ts": at(s)} for p, k, s in records])
+    health = statistics.check_partitions(spark, source.path)
+    assert rows_of(health) == [(0, 3, 2, 1, at(70), 0.0), (1, 2, 1, 1, at(9.5), 60.5)]

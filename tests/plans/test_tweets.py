@@ -107,6 +107,14 @@ def test_the_saved_sentiment_model_is_accurate_and_scores_entities(spark, sample
     assert liked > 0.5 and disliked < -0.5
     assert (tag, salience) == ("gas", pytest.approx(2 / 3))
 
+    def connect():
+        return lambda texts, *_: [text.replace("zorp", "great happy superb") for text in texts]
+
+    source.append("tweets", [tweet("zorp bitcoin", Lang="xx")])
+    entities = models.enrich_with_model(spark, source.path, model_path=path, translator=batch_translator(connect))
+    ((lang, entity, liked),) = rows_of(entities.where("translated"), "lang", "entity", SCORES[0])
+    assert (lang, entity) == ("xx", "bitcoin") and liked > 0.5
+
 
 def test_detected_languages_are_accurate_and_cover_untagged_tweets(spark, sample_logs, config):
     detected = rows_of(models.detect_languages(spark, sample_logs, config), "lang", "held_out", "predicted_lang")

@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -46,12 +46,24 @@ def test_an_alert_needs_a_closed_high_count_and_a_fever(spark, source, config):
 def test_a_count_waits_for_a_temperature_stream_that_is_days_behind(spark, source, config):
     source.append("pulse_events", [beat(1), beat(2), beat(5 * DAY.total_seconds())])
     source.append("body_temp_events", [reading(-500, 98)])
-    alerts.monitor_patients(spark, source.path, config, rule=FEW_BEATS, retention=timedelta(0))
+    alerts.monitor_patients(spark, source.path, config, rule=FEW_BEATS)
     source.append("body_temp_events", [reading(62, 101), reading(62.001, 101), reading(500, 98)])
-    raised = alerts.monitor_patients(spark, source.path, config, rule=FEW_BEATS, retention=timedelta(0))
+    raised = alerts.monitor_patients(spark, source.path, config, rule=FEW_BEATS)
 
     assert rows_of(raised, "heart_rate", "temp_ts") == [(2, at(62))]
-    assert rows_of(Table(spark, f"{config.state}/high-counts").read(), "expired") == [(True,)]
+
+
+def test_a_partition_that_speaks_days_after_the_others_still_raises_its_alert(spark, source, config, tiny_limits):
+    days = 2 * DAY.total_seconds()
+    source.append("pulse_events", [beat(-2), beat(-1), beat(days)])
+    source.append("body_temp_events", [reading(3599, 101, "b")])
+    parts = [[reading(days, 98)], [reading(days + 1, 98)], [{**reading(30, 101), "log_partition": 1}]]
+    for part in parts:
+        source.append("body_temp_events", part)
+        alerts.monitor_patients(spark, source.path, config, rule=FEW_BEATS)
+    source.append("pulse_events", [{**beat(seconds, "b"), "log_partition": 1} for seconds in (3601, 3602, 4000)])
+    raised = alerts.monitor_patients(spark, source.path, config, rule=FEW_BEATS)
+    assert rows_of(raised, "patient_id", "temp_ts") == [("a", at(30)), ("b", at(3599))]
 
 
 def test_the_monitor_can_stop_at_a_record_without_any_time(spark, source):
@@ -69,6 +81,10 @@ def test_a_backfill_replaces_only_its_days(spark, source, config):
     stricter = replace(FEW_BEATS, fever=102)
     stored = alerts.backfill_alerts(spark, source.path, config, rule=stricter, first_day=(START + DAY).date())
     assert rows_of(stored, "window_start") == [(START,)]
+    for _ in range(2):
+        stored = alerts.backfill_alerts(spark, source.path, config, rule=FEW_BEATS, first_day=(START + DAY).date())
+    assert rows_of(stored, "window_start") == [(START,), (START + DAY,)]
+    assert len(list(Path(config.output).glob(f"*/*/alert_date={START.date()}"))) == 2
 
 
 @pytest.mark.parametrize("logs", ["sample_logs", "odd_logs"])
@@ -88,7 +104,12 @@ def test_live_counts_let_go_of_closed_windows(spark, source, config):
         counts = pulses.keep_live_pulse_counts(spark, source.path, config)
     assert rows_of(counts) == [("a", START, 1), ("a", at(60), 2)]
     held = spark.read.format("statestore").load(f"{config.state}/checkpoints/pulse-counts")
-    assert rows_of(held.select("key.window.start")) == [(at(60),)]
+    assert rows_of(held.select("value.count")) == [(2,)]
+
+
+def test_a_first_beat_from_before_1970_counts(spark, source):
+    source.append("pulse_events", [{"patient_id": "a", "event_time": "1970-01-01T00:00:05+01:00"}])
+    assert rows_of(pulses.keep_live_pulse_counts(spark, source.path)) == [("a", datetime(1969, 12, 31, 23), 1)]
 
 
 def test_processing_time_windows_count_records_when_they_are_taken_in(spark, source, config):

@@ -7,32 +7,34 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rillwork.operators.errors import OnError
 from rillwork.plans.games.leaderboards import keep_leaderboards
-from rillwork.plans.topics.relay import outgoing_records, relay_topics
+from rillwork.plans.orders.customers import publish_customer_summaries
+from rillwork.plans.topics.relay import outgoing_records, produce_greetings_and_alerts, relay_topics
 from rillwork.sources import broker
 from rillwork.sources.schemas import SCHEMAS
-from tests.support import START, frame, rows_of
-
-ADDRESS = "kafka://nowhere:9092"
-RAW_SCHEMA = "topic string, key binary, value binary, partition int, offset bigint, timestamp timestamp"
+from rillwork.streaming.topics import Sink
+from tests.support import START, frame, iso, output_of, rows_of
 
 
 @pytest.fixture
 def raw(spark):
     def make(*records):
         placed = [(*record, index % 2, index // 2, START) for index, record in enumerate(records)]
-        return frame(spark, RAW_SCHEMA, placed)
+        return frame(spark, broker.RAW_SCHEMA, placed)
 
     return make
 
 
 @pytest.fixture
-def stand_in(tmp_path, monkeypatch):
-    """Two folders in place of a broker: records are consumed from the first, and produced to the second."""
-    consumed, produced = f"{tmp_path}/consumed", f"{tmp_path}/produced"
-    monkeypatch.setattr(broker, "consume", lambda reader, *_: reader.schema(RAW_SCHEMA).parquet(consumed))
-    monkeypatch.setattr(broker, "produce", lambda records, _: records.writeStream.option("path", produced))
-    return consumed, produced
+def dump(raw, tmp_path):
+    """Adds records to a dump, and returns its address."""
+
+    def add(*records):
+        raw(*records).write.mode("append").parquet(f"{tmp_path}/dump")
+        return f"{broker.DUMP}{tmp_path}/dump"
+
+    return add
 
 
 def test_topics_are_consumed_from_the_earliest_offset_with_the_given_options():
@@ -75,7 +77,7 @@ def test_a_corrupt_typed_record_stops_the_job_and_is_named(raw):
 
 def test_the_relay_produces_sentiment_and_routes_records_to_legal_topics(raw):
     tweet = {"CreatedAt": 5, "Id": 7, "Lang": "en", "Retweet": False, "Text": "#Bitcoin"}
-    keys = [b"Avia", None, b"a/b", b"tweets"]
+    keys = [b"Avia", None, b"a/b", b"tweets", b"crypto-sentiment"]
     incoming = raw(("tweets", b"author", json.dumps(tweet).encode()), *[("input-topic-2", key, b"{}") for key in keys])
     produced = {key: (topic, value) for topic, key, value in rows_of(outgoing_records(incoming))}
 
@@ -83,23 +85,47 @@ def test_the_relay_produces_sentiment_and_routes_records_to_legal_topics(raw):
     assert json.loads(produced[b"author"][1]).items() >= {"id": 7, "entity": "bitcoin", "text": "#Bitcoin"}.items()
     assert (produced[b"Avia"], produced[None]) == (("Avia", b"{}"), ("unknown-country", b"{}"))
     assert produced[b"a/b"][0].startswith("a_b_") and produced[b"tweets"][0].startswith("tweets_")
+    assert produced[b"crypto-sentiment"][0].startswith("crypto-sentiment_")
 
 
-def test_the_relay_resumes_without_producing_a_record_again(spark, raw, stand_in, config):
-    consumed, produced = stand_in
+def test_the_relay_resumes_without_producing_a_record_again(spark, dump, config):
     for key in (b"Avia", b"Borea"):
-        raw(("input-topic-1", key, b"{}")).write.mode("append").parquet(consumed)
-        relay_topics(spark, ADDRESS, config)
-    assert rows_of(spark.read.parquet(produced)) == [("Avia", b"Avia", b"{}"), ("Borea", b"Borea", b"{}")]
+        produced = relay_topics(spark, dump(("input-topic-1", key, b"{}")), config)
+    assert rows_of(produced) == [("Avia", "Avia", "{}"), ("Borea", "Borea", "{}")]
 
 
-def test_a_job_takes_a_broker_in_place_of_a_folder(spark, raw, stand_in):
-    raw(
+def test_a_job_stops_at_a_bad_key_or_payload_or_sets_it_aside(spark, dump, config):
+    address = dump(
         ("players", b"1", b'{"id": 1, "name": "Ida"}'),
         ("products", b"7", b'{"id": 7, "name": "Darts"}'),
         ("score-events", None, b'{"player_id": 1, "product_id": 7, "score": 50}'),
-    ).write.parquet(stand_in[0])
-    assert rows_of(keep_leaderboards(spark, ADDRESS)) == [(7, 1, 50.0, 1, "Ida", "Darts")]
+        ("players", b"one", b'{"name": "Joe"}'),
+        ("products", b"7", b"{"),
+    )
+    with pytest.raises(Exception, match="(bad_key|corrupt) record in"):
+        keep_leaderboards(spark, address, config, on_error=OnError.FAIL)
+    assert rows_of(keep_leaderboards(spark, address, config)) == [(7, 1, 50.0, 1, "Ida", "Darts")]
+    assert rows_of(output_of(spark, config, "undecodable"), "key", "value", "reason") == [
+        (b"7", b"{", "corrupt"),
+        (b"one", b'{"name": "Joe"}', "bad_key"),
+    ]
+
+
+def test_greetings_and_alerts_are_produced_once_in_their_own_formats(spark, source, config):
+    source.append("topic_lines", [{"topic": "users", "line": "Ida"}])
+    source.append("pulse_events", [{"patient_id": "a", "event_time": iso(n / 2)} for n in [*range(100), 150]])
+    source.append("body_temp_events", [{"patient_id": "a", "event_time": iso(30), "temperature": 102}])
+    for _ in range(2):
+        (topic, key, alert), greeting = rows_of(produce_greetings_and_alerts(spark, source.path, config))
+        assert (topic, key, json.loads(alert)["heart_rate"]) == ("alerts", "a", 100)
+        assert greeting == ("greetings", None, "Hello Ida!")
+
+
+def test_a_sink_takes_the_place_of_the_folder_under_the_topic_that_it_names(spark, source, tmp_path):
+    source.append("order_events", [{"customer_id": "c"}])
+    sink = Sink(f"{broker.DUMP}{tmp_path}/produced", "spending")
+    assert publish_customer_summaries(spark, source.path, sink=sink).count() == 0
+    assert rows_of(broker.show_dump(spark, sink.broker), "topic", "key") == [("spending", "c")]
 
 
 def test_avro_values_are_framed_with_their_schema_id(spark):
