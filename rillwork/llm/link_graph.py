@@ -31,11 +31,11 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     both_ways = f"stack(2, '{TRUST}', source, target, '{DISTRUST}', target, source) AS (kind, host, next)"
     routes = materialize(distinct.selectExpr(both_ways))
     degrees = materialize(routes.groupBy("kind", "host").agg(F.count("*").alias("degree")))
+    routes = materialize(routes.join(degrees, ["kind", "host"]))
 
     arrivals = [materialize(seeds.select("kind", "host").dropna().distinct().withColumn("mass", F.lit(1.0)))]
     while not arrivals[-1].where(F.col("mass") >= tolerance).isEmpty():
-        leaving = arrivals[-1].join(degrees, ["kind", "host"]).join(routes, ["kind", "host"])
-        arriving = leaving.groupBy("kind", F.col("next").alias("host"))
+        arriving = arrivals[-1].join(routes, ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
         arrivals.append(materialize(arriving.agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass"))))
 
     kept = (1 - damping) * F.col("mass")

@@ -13,7 +13,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillwork.session import materialize
+from rillwork.session import default_settings, materialize
 
 # Estimates have a few hundred bytes each, and are broadcast up to so many. More are joined by a shuffle.
 MAX_BROADCAST_ESTIMATES = 100_000
@@ -45,7 +45,9 @@ def robust_distances(
     strategy = "broadcast" if estimates.count() <= MAX_BROADCAST_ESTIMATES else "merge"
     for _ in range(max_steps):
         measured = _measure(fitted_on.join(estimates.hint(strategy), "cohort"), size)
-        estimates = materialize(_factorise(_concentrate(measured, size, support), floors))
+        # A shuffled join must split a large cohort, although the aggregation then needs a shuffle of its own.
+        with default_settings(points.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+            estimates = materialize(_factorise(_concentrate(measured, size, support), floors))
         if estimates.where(F.abs(F.col("log_det") - F.col("previous")) > tolerance).isEmpty():
             break
     best = estimates.groupBy("cohort").agg(F.min(F.struct("log_det", "start", "center", "factor")).alias("best"))

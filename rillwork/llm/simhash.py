@@ -96,12 +96,13 @@ def hamming_links(prints: DataFrame, max_distance: int = 2, max_bucket: int = 25
             F.shiftrightunsigned("bits", free).alias("key"),
         )
         sizes = materialize(keyed.groupBy("route", "key").count().where("count > 1"))
+        # Stored, so that Spark is free to split this join's crowded partitions.
+        rows = materialize(keyed.join(sizes, ["route", "key"]))
         is_large = F.col("count") > (max_bucket if free >= segments else 1 << free)
-        small = keyed.join(sizes.where(~is_large), ["route", "key"], "left_semi")
-        found.append(_close_pairs(small, ring, segments, max_distance))
-        if sizes.where(is_large).isEmpty():
+        found.append(_close_pairs(rows.where(~is_large), ring, segments, max_distance))
+        rows = rows.where(is_large)
+        if rows.isEmpty():
             return reduce(DataFrame.unionAll, found)
-        rows = materialize(keyed.join(sizes.where(is_large), ["route", "key"], "left_semi"))
 
 
 def _rotate(bits: Column, ring: int, by: int) -> Column:
