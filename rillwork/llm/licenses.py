@@ -182,5 +182,5 @@ def _postings(docs: DataFrame, templates: Sequence[tuple[str, str]], index: _Ind
     ]
     types = "array<struct<template:int, license:string, template_norm:double, vector:map<string,double>>>"
     table = docs.sparkSession.range(1, numPartitions=1).select(F.inline(constant(rows, types)))
-    postings = table.select("template", "license", "template_norm", F.explode("vector").alias("term", "template_weight"))
+    postings = table.select("*", F.explode("vector").alias("term", "template_weight")).drop("vector")
     return postings.hint("broadcast" if sum(map(len, index.vectors)) <= MAX_BROADCAST_TERMS else "merge")

@@ -123,7 +123,8 @@ def _measure(joined: DataFrame, size: int) -> DataFrame:
 
 def _concentrate(measured: DataFrame, size: int, support: float) -> DataFrame:
     estimate = ["cohort", "start", "log_det"]
-    terms = {"n": "1"} | {f"s{i}": f"x{i}" for i in range(size)} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(size)}
+    terms = {"n": "1"} | {f"s{i}": f"x{i}" for i in range(size)}
+    terms |= {f"s{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(size)}
     binned = measured.groupBy(*estimate, F.floor(F.log1p("squared") * _BINS_PER_LOG_UNIT).alias("bin"))
     bins = binned.agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
 

@@ -127,7 +127,7 @@ def _close_pairs(rows: DataFrame, ring: int, segments: int, max_distance: int) -
 
 
 def _least_reachable(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each distinct ``fingerprint``, its group's least fingerprint as ``root`` and least ``doc_id`` as ``least``."""
+    """Per distinct ``fingerprint``, its group's least fingerprint as ``root`` and least ``doc_id`` as ``least``."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own")))
     roots = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

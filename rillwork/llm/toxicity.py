@@ -159,7 +159,7 @@ def fit_ftrl(rows: list[np.ndarray], is_toxic: np.ndarray, ftrl: Ftrl) -> Toxici
 
 
 def _scales(rows: list[np.ndarray], is_toxic: np.ndarray, row_weights: np.ndarray, ftrl: Ftrl) -> np.ndarray:
-    """Each feature's value: the logarithm of the ratio of its weighted counts in the two classes, if that is positive."""
+    """Each feature's value: the log ratio of its weighted counts in the two classes, if that is positive."""
     clean, toxic = np.full((2, 1 << ftrl.hash_bits), ftrl.smoothing, np.float32)
     for features, label, weight in zip(rows, is_toxic, row_weights.tolist()):
         (toxic if label else clean)[features] += weight

@@ -25,7 +25,7 @@ class Rule(NamedTuple):
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased. Empty without one, or for null."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or else the empty text."""
     return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 1))
 
 

@@ -64,7 +64,8 @@ def test_linking_to_a_blocked_host_costs_and_being_linked_by_it_does_not(spark):
         "victim.test": (ALLOW, []),
     }
     anchors = {host: "".join(f"<A class=x href='//{to}/p'>" for to in linked) for host, (_, linked) in web.items()}
-    rows = [(0, f"https://{host}/", f'{html}<a href="/spam.test"><img src="//spam.test/">') for host, html in anchors.items()]
+    no_links = '<a href="/spam.test"><img src="//spam.test/">'
+    rows = [(0, f"https://{host}/", html + no_links) for host, html in anchors.items()]
     judged = judge_urls(pages(spark, rows), [Rule(BLOCK, "spam.test", "/"), Rule(ALLOW, "good.test", "/")])
     assert dict(rows_of(judged, "host", "verdict")) == {host: verdict for host, (verdict, _) in web.items()}
 
