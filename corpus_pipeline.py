@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from rillwork.llm.secrets import redact_secrets
 from rillwork.llm.simhash import drop_near_duplicates
 from rillwork.llm.texts import spread, unused_name
 from rillwork.llm.toxicity import drop_toxic
-from rillwork.session import materialize
+from rillwork.session import get_session, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +59,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder, and read from there."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(get_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
