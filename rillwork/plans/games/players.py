@@ -184,7 +184,8 @@ def publish_player_views(
     def step(batch: MicroBatch) -> None:
         store, totals = batch.store("player-views", ["player_id"]), tables.joined_row_totals(list(values))
         logs = {**batch.inputs, "player_counters": as_counter_log(batch.inputs["player_counters"])}
-        joined = ordered.running_totals(tables.interleave(logs, "player_id", values), store, totals, tables.UPDATE_ORDER)
+        updates = tables.interleave(logs, "player_id", values)
+        joined = ordered.running_totals(updates, store, totals, tables.UPDATE_ORDER)
         batch.table("player-views").append(
             joined.select(
                 "source_table",

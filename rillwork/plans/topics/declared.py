@@ -18,7 +18,7 @@ TABLES = "tables"
 
 
 def keep_tables(job: Job, topics: Sequence[Topic]) -> dict[str, DataFrame]:
-    """Keep ``tables/<name>`` for each topic: ``record_key`` and ``value`` as declared, ``last_offset``, ``update_count``.
+    """Keep each topic in ``tables/<name>``, as ``record_key``, ``last_offset``, ``value`` and ``update_count``.
 
     A key's current record has its greatest offset, in whichever batch that came. Among equal offsets a tombstone wins,
     and then the greater value. A tombstone removes the key, whose count goes on if it returns. Records without a key

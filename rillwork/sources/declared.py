@@ -75,9 +75,8 @@ class Topic:
         bad_key, bad_value = F.col("key").isNotNull() & typed_key.isNull(), has_value & F.col("value").isNull()
         reason = first_match({"bad_key": bad_key, "bad_value": bad_value})
         raw = F.when(reason.isNotNull(), F.struct("key", F.col("stored").alias("value")))
-        return records.select(
-            "seq", typed_key.alias(KEY), "value", (~has_value).alias(TOMBSTONE), reason.alias("reason"), raw.alias("raw")
-        )
+        decoded = records.select("seq", typed_key, "value", ~has_value, reason, raw)
+        return decoded.toDF("seq", KEY, "value", TOMBSTONE, "reason", "raw")
 
 
 def _as_text(column: str) -> Column:

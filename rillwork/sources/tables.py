@@ -311,7 +311,7 @@ class KeyedTable(StoredTable):
         return measured(_matching(self._current(_matching(stored, candidates), buckets), wanted))
 
     def read_near(self, probe: DataFrame) -> DataFrame | None:
-        """All rows of the buckets that the first keys in ``probe`` fall into: for times, of their hours and some more."""
+        """All rows of the buckets that hold the first keys in ``probe``: for times, their hours and some more."""
         marker = self._live_marker()
         return marker and self._read_buckets(marker, self._reached(marker, probe))
 

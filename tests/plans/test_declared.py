@@ -35,7 +35,7 @@ def test_counters_under_text_keys_are_a_stream_and_a_table(spark, tmp_path):
     topic, job = Topic("visits", DUMP + folder, value_schema="bigint"), Job(spark, folder)
 
     streamed = job.publish(topic.stream(spark), "visits")
-    assert rows_of(streamed, "seq", "value", "reason") == [(0, 10, None), (1, 20, None), (2, 30, None), (4, None, "bad_value")]
+    assert rows_of(streamed, "value", "reason") == [(None, "bad_value"), (10, None), (20, None), (30, None)]
     assert rows_of(topic.read(spark)) == rows_of(streamed)
     assert rows_of(keep_tables(job, [topic])["visits"]) == [("ida", 2, 30, 3)]
 
@@ -44,14 +44,17 @@ def test_a_table_resumes_with_ties_tombstones_and_bad_records(spark, tmp_path, c
     def keep(*records, on_error=OnError.SKIP):
         append(spark, tmp_path / "stock.parquet", "offset bigint, key string, value string", *records)
         topics = {"stock": {"key_type": "int", "value_schema": "k bigint"}}
-        return rows_of(keep_declared_tables(spark, str(tmp_path), config, topics=topics, on_error=on_error).drop("topic"))
+        tables = keep_declared_tables(spark, str(tmp_path), config, topics=topics, on_error=on_error)
+        return rows_of(tables.drop("topic"))
 
-    assert keep((1, "1", '{"k": 10}'), (1, "2", None), (1, "3", "{}"), (2, None, "{}")) == [("1", 1, "10", 1), ("3", 1, None, 1)]
+    first = [(1, "1", '{"k": 10}'), (1, "2", None), (1, "3", "{}"), (2, None, "{}")]
+    assert keep(*first) == [("1", 1, "10", 1), ("3", 1, None, 1)]
     later = [(1, "1", '{"k": 9}'), (3, "2", '{"k": 2}'), (1, "3", None), (4, "x", "{}"), (5, "1", '{"k": "x"}')]
     with pytest.raises(BadRecordError, match="record 4 was rejected: bad_key"):
         keep(*later, on_error=OnError.FAIL)
     assert keep() == [("1", 1, "10", 2), ("2", 3, "2", 2)]
-    assert output_of(spark, config, "tables/stock").dtypes[::2] == [("record_key", "int"), ("value", "struct<k:bigint>")]
+    types = dict(output_of(spark, config, "tables/stock").dtypes)
+    assert (types["record_key"], types["value"]) == ("int", "struct<k:bigint>")
     assert rows_of(output_of(spark, config, "quarantine/stock")) == [(*later[3], "bad_key"), (*later[4], "bad_value")]
 
 

@@ -250,13 +250,14 @@ def test_an_interrupted_or_repeated_repair_adds_no_score_twice(spark, source, co
         totals = corrections.keep_corrected_totals(spark, source.path, config)
 
     assert rows_of(totals.drop("game_key")) == [(at(-60), 0, 1, 0), (at(0), 1, 2, 7), (at(60), 200, 0, 200)]
-    published = output_of(spark, config, corrections.CORRECTIONS)
-    assert rows_of(published, "window_start", "old_total", "new_total") == [(at(-60), 0, 0), (at(0), 1, 3), (at(0), 3, 7)]
+    published = output_of(spark, config, corrections.CORRECTIONS).select("window_start", "old_total", "new_total")
+    assert rows_of(published) == [(at(-60), 0, 0), (at(0), 1, 3), (at(0), 3, 7)]
 
 
 def test_dropped_scores_are_kept_whole(spark, source, config):
     source.append("game_scores", [points(seconds, 5) for seconds in (50, 40, 79, 30, 80, 59)])
-    verdicts = [verdict for _, verdict in rows_of(minutes.classify_arrivals(spark, source.path, config), "seq", "verdict")]
+    arrivals = minutes.classify_arrivals(spark, source.path, config)
+    verdicts = [verdict for _, verdict in rows_of(arrivals, "seq", "verdict")]
     assert verdicts == ["in_order", "out_of_order", "in_order", "in_grace", "in_order", "dropped"]
     assert rows_of(output_of(spark, config, "late-scores")) == [(6, 0, at(59), "lobby", "Darts", 5)]
 

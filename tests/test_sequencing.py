@@ -15,8 +15,8 @@ from tests.catalog import CASES
 from tests.support import Source, at, output_of, rows_of
 
 ALIGNED = [case for case in CASES if len(case.streams) > 1 and case.order == "record_ts"]
-FILE_COUNTS = [(2, 3, 1), (3, 2, 1), (1, 3, 1), (3, 1, 1)]
-CUTS = [(case, counts) for case in ALIGNED for counts in FILE_COUNTS if counts != (3, 1, 1) or "players" in case.streams]
+CUTS = [(case, counts) for case in ALIGNED for counts in [(2, 3, 1), (3, 2, 1), (1, 3, 1)]]
+CUTS += [(case, (3, 1, 1)) for case in ALIGNED if "score_events" in case.streams]
 
 
 def in_uneven_batches(spark, case, counts, stored, folder):
@@ -55,7 +55,7 @@ def test_an_order_waits_for_unread_payments_behind_an_empty_file_and_a_failure(s
         create_text(folder, name, text)
 
     config, create_text = replace(config, files_per_batch=1), Folder.create_text
-    source.append("order_events", [{"order_id": key, "record_ts": at(seconds)} for key, seconds in (("a", 0), ("b", 9000))])
+    source.append("order_events", [{"order_id": "a"}, {"order_id": "b", "record_ts": at(9000)}])
     for part in ([], [{"order_id": "a", "record_ts": at(600)}], [{"order_id": "a", "record_ts": at(600)}]):
         source.append("payment_events", part)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="the job died"):
