@@ -45,6 +45,12 @@ def window_start(time: ColumnOrName, size: timedelta) -> Column:
     return F.timestamp_micros(floor_to(F.unix_micros(time), micros(size)))
 
 
+def window_starts(first: ColumnOrName, last: ColumnOrName, size: timedelta) -> Column:
+    """The array of the :func:`window_start` of all instants from ``first`` to ``last``."""
+    lowest, highest = (floor_to(F.unix_micros(time), micros(size)) for time in (first, last))
+    return F.transform(F.sequence(lowest, highest, F.lit(micros(size))), lambda start: F.timestamp_micros(start))
+
+
 def utc_date(time: ColumnOrName) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))

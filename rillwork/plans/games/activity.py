@@ -51,14 +51,14 @@ def keep_player_sessions(
     The table ``sessions`` shows open sessions too. No score is too late: one that bridges two sessions replaces
     them by one.
     """
-    keys, totals = ["player_id", "session_start"], _play_totals()
+    keys, totals = ["session_start", "player_id"], _play_totals()
 
     def step(batch: MicroBatch) -> None:
         update_sessions(batch, batch.rows, batch.keyed_table("sessions", keys), "record_ts", totals, gap)
 
     job = Job(spark, source, config)
     job.each_batch(require(job.stream(LOG), "player_id").select("player_id", "record_ts", "score"), "sessions", step)
-    return job.keyed_table("sessions", keys).read().select(*keys, "session_end", *totals)
+    return job.keyed_table("sessions", keys).read().select("player_id", "session_start", "session_end", *totals)
 
 
 def publish_closed_sessions(

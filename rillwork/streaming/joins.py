@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import HOUR, micros, shift, window_start
+from rillwork.functions.times import HOUR, micros, shift, window_starts
 from rillwork.operators import intervals
 from rillwork.operators.intervals import JoinRange
 from rillwork.operators.records import merge
@@ -101,8 +101,7 @@ def join_with_history(
 
 
 def _in_reach(store: KeyedTable, events: DataFrame, time: str, within: JoinRange) -> DataFrame | None:
-    first, last = (F.unix_micros(window_start(shift(time, lag), HOUR)) for lag in (-within.before, within.after))
-    hours = F.transform(F.sequence(first, last, F.lit(micros(HOUR))), lambda start: F.timestamp_micros(start))
+    hours = window_starts(shift(time, -within.before), shift(time, within.after), HOUR)
     return store.read_near(events.select(F.explode(hours).alias(store.keys[0])))
 
 

@@ -50,7 +50,7 @@ def contenders(batch: MicroBatch, rows: DataFrame, boards: KeyedTable, score: st
     if not boards.exists():
         return rows
     key, _ = boards.keys
-    lowest = boards.read().where(F.col("place") == k).select(key, F.col(score).alias("_lowest"))
+    lowest = boards.read_near(rows).where(F.col("place") == k).select(key, F.col(score).alias("_lowest"))
     reaches_board = F.col("_lowest").isNull() | (F.col(score) >= F.col("_lowest"))
     return batch.materialize(rows.join(lowest, key, "left").where(reaches_board).select(*rows.columns))
 

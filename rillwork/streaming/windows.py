@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import micros, shift
+from rillwork.functions.times import HOUR, micros, shift, window_starts
 from rillwork.operators.records import merge
 from rillwork.operators.totals import Totals, continue_totals, total_by
 from rillwork.operators.windows import merge_sessions, session_pieces, sliding_totals
@@ -17,24 +17,31 @@ from rillwork.streaming.job import MicroBatch
 def update_sessions(
     batch: MicroBatch, rows: DataFrame, sessions: KeyedTable, time: str, totals: Totals, gap: timedelta
 ) -> None:
-    """Merge rows, however late, into ``sessions``, which is keyed by a key and ``session_start``.
+    """Merge rows, however late, into ``sessions``, which is keyed by ``session_start`` and a key.
 
-    Spark's own session windows show a session only once the watermark has closed it, and then can't reopen
-    it. Here the stored sessions within reach of a key's new rows are merged again with them.
+    Spark's own session windows show a session only once the watermark has closed it, and then can't reopen it. Here
+    the stored sessions within reach of a key's new rows are merged again with them. A second table lists the sessions
+    of each hour and key. Both are bucketed by time, so a batch reads only the hours that it reaches.
     """
-    key, _ = sessions.keys
-    pieces = session_pieces(rows, [key], time, totals, gap)
+    _, key = sessions.keys
+    by_hour = batch.store("session-hours", ["hour", *sessions.keys])
+
+    def hours(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+        return spans.select(F.explode(window_starts(first, last, HOUR)).alias("hour"), *sessions.keys)
+
+    pieces, start, end = session_pieces(rows, [key], time, totals, gap), F.col("session_start"), F.col("session_end")
     if not sessions.exists():
         sessions.upsert(merge_sessions(pieces, [key], totals, gap))
+        by_hour.upsert(hours(sessions.read(), start, end))
         return
 
     pieces = batch.keep(pieces)
-    reach = pieces.groupBy(key).agg(
-        shift(F.min("session_start"), -gap).alias("_from"), shift(F.max("session_end"), gap).alias("_to")
-    )
-    in_reach = (F.col("session_end") >= F.col("_from")) & (F.col("session_start") <= F.col("_to"))
-    reopened = batch.keep(sessions.lookup(pieces, [key]).join(reach, key).where(in_reach).drop("_from", "_to"))
+    in_reach = by_hour.lookup(hours(pieces, shift(start, -gap), shift(end, gap)), ["hour", key])
+    reopened = batch.keep(sessions.lookup(in_reach))
     merged = batch.keep(merge_sessions(merge(pieces, reopened), [key], totals, gap))
+    # A session that only goes on is listed already up to its former end, however long it has lasted.
+    continued = merged.join(reopened.select(*sessions.keys, end.alias("_listed_to")), sessions.keys, "left")
+    by_hour.upsert(hours(continued, F.coalesce("_listed_to", start), end))
     absorbed = reopened.join(merged, sessions.keys, "left_anti")
     sessions.upsert(
         merge(merged.withColumn("absorbed", F.lit(False)), absorbed.withColumn("absorbed", F.lit(True))),

@@ -198,6 +198,13 @@ def test_a_late_score_bridges_two_sessions(spark, source, config):
     assert rows_of(sessions) == [(1, at(0), at(120), 3, 2.0), (1, at(180.001), at(180.001), 1, 1.0)]
 
 
+def test_a_late_score_finds_a_session_that_began_hours_before_it(spark, source, config, tiny_limits):
+    for hours in ([2, 2.5, 3], [3.5, 4, 4.5, 5], [1.5], [4.4]):
+        source.append("score_events", [score(1, 7, 1, 3600 * hour) for hour in hours])
+        sessions = activity.keep_player_sessions(spark, source.path, config, gap=30 * MINUTE)
+    assert rows_of(sessions) == [(1, at(5400), at(18_000), 9, 9.0)]
+
+
 def test_a_score_that_is_years_late_still_finds_its_name(spark, arcade, config):
     arcade.append("players", [player(1, name, days * DAY.total_seconds()) for name, days in (("B", 400), ("C", 800))])
     enrichment.follow_player_names(spark, arcade.path, config)

@@ -3,6 +3,7 @@
 import re
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +13,14 @@ from rillwork.operators.intervals import JoinRange, interval_join
 from rillwork.operators.lookups import lookup_join
 from rillwork.operators.slicing import SLICE, SLICE_ROWS_SETTING, slice_long_groups
 from rillwork.operators.windows import sliding_totals
-from rillwork.plans.games import leaderboards, minutes, players
-from rillwork.plans.orders import matching
+from rillwork.plans.games import activity, leaderboards, minutes, players
+from rillwork.plans.orders import customers, matching, views
 from rillwork.plans.tweets import languages, sentiment, trends
 from rillwork.plans.vitals import pulses
 from rillwork.session import default_settings, materialize
+from rillwork.sources.logs import log_path
+from rillwork.sources.tables import BUCKET_BYTES_SETTING, KeyedTable
+from tests.catalog import CASES
 from tests.support import rows_of
 
 # Settings under which a few hundred thousand rows are too many to broadcast, or to give to one task.
@@ -91,6 +95,37 @@ def test_an_outer_join_of_streams_looks_for_hot_keys_once_per_batch(spark, sampl
     assert probe.call_count == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        minutes.publish_minute_updates,
+        activity.keep_player_sessions,
+        views.keep_payments_with_orders,
+        customers.keep_customer_holdings,
+    ],
+)
+def test_a_batch_of_one_record_reads_a_small_part_of_the_state(spark, sample_logs, source, config, monkeypatch, job):
+    def scan(table, marker, folders):
+        if table._scope is not None:
+            reads.append((len({folder.partition("/")[2] for folder in folders}), len(marker["buckets"])))
+        return usual_scan(table, marker, folders)
+
+    (case,), spark = [case for case in CASES if case.job is job], spark.newSession()
+    spark.conf.set(BUCKET_BYTES_SETTING, "1000")
+    logs = {log: pq.read_table(log_path(sample_logs, log)).sort_by("seq").to_pylist() for log in case.streams}
+    reads, usual_scan = [], KeyedTable._scan
+    for part in (slice(-2), slice(-2, -1), slice(-1, None)):
+        for log, records in logs.items():
+            source.append(log, records[part])
+        if part.stop is None:
+            spark.conf.unset(BUCKET_BYTES_SETTING)
+            monkeypatch.setattr(KeyedTable, "_scan", scan)
+        result = job(spark, source.path, config)
+
+    assert reads and all(read <= 2 and 2 * read <= buckets for read, buckets in reads)
+    case.check(result, sample_logs)
+
+
 def test_a_lookup_in_a_large_table_splits_the_hot_key(spark, plan_of):
     table = materialize(spark.range(300_000).select(F.col("id").alias("key"), F.col("id").alias("value")))
     with default_settings(spark, SMALL_CLUSTER):
