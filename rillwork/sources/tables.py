@@ -71,13 +71,16 @@ class BatchScope:
 
 
 class _Commit(NamedTuple):
+    """A write. A rewrite shares the number of the last write that it covers, and sorts after it."""
+
     number: int
+    is_base: bool
     kind: str
     folder: str
 
 
 def _since_last_base(commits: list[_Commit]) -> list[_Commit]:
-    return commits[max((index for index, commit in enumerate(commits) if commit.kind == _BASE), default=0) :]
+    return commits[max((index for index, commit in enumerate(commits) if commit.is_base), default=0) :]
 
 
 class StoredTable:
@@ -129,7 +132,7 @@ class StoredTable:
         for marker in self.folder.glob(f"{_COMMIT}={prefix}*/{_MARKER}"):
             folder = marker.split("/")[-2]
             found, kind, _ = folder.partition("=")[2].split("-")
-            commits.append(_Commit(int(found), kind, folder))
+            commits.append(_Commit(int(found), kind == _BASE, kind, folder))
         return sorted(commits)
 
     def _live_commits(self) -> list[_Commit]:
@@ -190,7 +193,7 @@ class StoredTable:
     def _expired(self, number: int, kind: str) -> list[str]:
         """What a run may free after a write: all before the previous base, which stays for readers under way."""
         commits = self._commits() if kind == _BASE else []
-        bases = [commit for commit in commits if commit.kind == _BASE]
+        bases = [commit for commit in commits if commit.is_base]
         return [commit.folder for commit in commits if len(bases) > 1 and commit < bases[-2]]
 
 
@@ -218,7 +221,7 @@ class Table(StoredTable):
         Nothing is written unless rows have been appended since the table was last replaced or rewritten.
         """
         commits = self._live_commits()
-        if commits and commits[-1].kind != _BASE:
+        if commits and not commits[-1].is_base:
             self._write(change(self._rows_of(commits)), commits[-1].number, _BASE)
         return self.read()
 

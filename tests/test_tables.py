@@ -45,6 +45,14 @@ def test_rows_appended_during_a_rewrite_stay(spark, tmp_path, pairs):
     assert rows_of(table.rewrite(slow_change)) == [("new", 2)]
 
 
+def test_a_part_is_replaced_and_then_rewritten_with_the_rest(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), Layout(partition_by=("key",)))
+    table.append(pairs(("a", 1), ("b", 1), (None, 1)))
+    table.replace_where("key = 'b'", pairs(("b", 2), ("c", 2)))
+    assert rows_of(table.read()) == [(None, 1), ("a", 1), ("b", 2)]
+    assert rows_of(table.rewrite(lambda rows: rows.where("value = 1"))) == [(None, 1), ("a", 1)]
+
+
 def test_a_batch_that_runs_again_sees_the_same_state_and_adds_nothing(spark, tmp_path, pairs, scope):
     Table(spark, str(tmp_path)).append(pairs(("a", 1)))
     for is_first_attempt in (True, False):
