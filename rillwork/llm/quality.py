@@ -76,7 +76,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     documents pass at all, nothing is estimated and they are kept.
     """
     # The cohorts that a document belongs to, the narrowest first.
-    cohorts = F.array(*(F.xxhash64(F.to_json(F.array(*by))) for by in (["lang", "source"], ["lang"])), F.lit(0))
+    lang, source = (F.col(name).cast("string") for name in ("lang", "source"))
+    cohorts = F.array(*(F.xxhash64(F.to_json(F.array(*by))) for by in ([lang, source], [lang])), F.lit(0))
     counted = docs.select("doc_id", cohorts.alias("cohorts"), F.inline(F.array(text_statistics(text_of()))))
     too_short = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
