@@ -2,7 +2,7 @@
 
 The model interpolates absolutely discounted n-grams down to add-one unigrams. No word or n-gram is pruned. The n-grams
 lie in the shards of an Elias-Fano trie (:mod:`rillwork.llm.ngram_trie`), which tasks build, write to a shared folder
-and map into memory. The driver holds only their names.
+and map into memory. Only their names are collected.
 
 To balance the shards, each word owns a stretch of a line as long as its count, and the line is cut into equal parts.
 An n-gram lies in its first word's stretch, at a point chosen by its second word. So a rare word stays in one shard
@@ -33,6 +33,8 @@ from rillwork.sources.files import Folder
 # The most that one task may open: of a mounted folder, whose pages the system shares and evicts, and of a remote one.
 MAX_MAPPED_BYTES = 8 << 30
 MAX_FETCHED_BYTES = 256 << 20
+# This bounds the list of shards, which is broadcast, to some tens of megabytes.
+MAX_SHARDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,8 @@ def train_language_model(
     """Learn from every token of ``docs``, and store the model in ``folder``, which must be new.
 
     Without a folder the model lasts until the application ends. A repeated text counts each time. An empty table gives
-    a model to which every word is unknown. ``shard_tokens`` bounds what a task holds while it builds a shard.
+    a model to which every word is unknown. ``shard_tokens`` bounds what a task holds while it builds a shard, at
+    about 200 bytes a token. It is raised for a corpus that would need more than ``MAX_SHARDS``.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be 2 or more, and the discount between 0 and 1")
@@ -77,6 +80,8 @@ def train_language_model(
     vocabulary = build_vocabulary(docs, uri)
     tokens, decode = prepare_tokens(docs, vocabulary, _mapping_limit(uri, max_mapped_bytes))
     shared, end_id = spark.sparkContext.broadcast(vocabulary.frequencies), vocabulary.end_id
+    n_tokens = Frequencies(vocabulary.frequencies).n_tokens
+    shard_tokens = max(shard_tokens, n_tokens // MAX_SHARDS + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = Frequencies(shared.value)
@@ -107,7 +112,7 @@ def train_language_model(
         name, size = write_arrays(f"{uri}/ngrams", f"{shard:06}", arrays)
         yield pa.record_batch({"shard": [shard], "name": [name], "size": [size], "edges": [edges]})
 
-    shards = [None] * (Frequencies(vocabulary.frequencies).n_tokens // shard_tokens + 1)
+    shards = [None] * (n_tokens // shard_tokens + 1)
     runs = tokens.select("tokens").mapInArrow(count, "shard int, run binary")
     by_shard = runs.repartitionById(len(shards), F.col("shard"))
     files = by_shard.mapInArrow(build, "shard long, name string, size long, edges array<array<bigint>>").collect()

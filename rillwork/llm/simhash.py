@@ -56,7 +56,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
-    least id that links lead to. Null and empty texts are linked like any others. It is null only if all those ids are.
+    least id that links lead to, or null if all those ids are. Null and empty texts are linked like any others.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     groups = materialize(_least_reachable(prints, max_distance))
