@@ -1,7 +1,11 @@
 """From raw documents to training sequences: drop toxic, duplicate and contaminated ones, redact secrets, and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given, extra ones too.
+
+A null text counts as an empty one, and stays null. Such texts are copies of each other, so one of them reaches the
+last stage, as a lone end token. Of repeated rows one stays, a null id loses only against a copy that has an id, and an
+empty table gives no pieces. Texts of any length are read whole.
 """
 
 import argparse
