@@ -16,7 +16,7 @@ from rillwork.llm import ragged
 from rillwork.llm.hilbert import hilbert_keys
 from rillwork.llm.ordering import with_offsets
 from rillwork.llm.texts import let, scramble, slices, text_of
-from rillwork.llm.tokens import Encoder, share_tokenizer
+from rillwork.llm.tokens import encoder_of, share_tokenizer
 from rillwork.session import materialize
 
 _FEATURES = 512
@@ -39,7 +39,7 @@ def pack_documents(
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = encoder_of(shared)
         for batch in slices(batches):
             ids, bounds = encoder.encode(batch["text"], end_id)
             yield pa.record_batch(
@@ -64,7 +64,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 1024) -> DataFrame:
-    """One row per sequence: ``sequence_id``, padded ``ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: the padded ``ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     grouped = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))

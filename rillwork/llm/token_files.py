@@ -26,7 +26,7 @@ from rillwork.llm import bits, ragged
 from rillwork.llm.array_files import map_arrays, write_arrays
 from rillwork.llm.ordering import shuffle_partitions, with_offsets
 from rillwork.llm.texts import slices, text_of
-from rillwork.llm.tokens import Encoder, share_tokenizer
+from rillwork.llm.tokens import encoder_of, share_tokenizer
 from rillwork.session import materialized
 from rillwork.sources.files import Folder
 
@@ -52,7 +52,7 @@ def write_token_files(
     uri, shared = home.uri, share_tokenizer(spark, tokenizer)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[_ShardWriter]:
-        encoder, writer = Encoder(*shared.value), None
+        encoder, writer = encoder_of(shared), None
         for batch in slices(batches):
             writer = writer or _ShardWriter(bits.width_for(max(encoder.n_ids, end_id + 1)))
             writer.add(batch["doc_id"], *encoder.encode(batch["text"], end_id))

@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,19 +26,26 @@ def default_tokenizer() -> str:
 
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
-    """Read a tokenizer on the driver, and send the executors the arguments of :class:`Encoder`."""
+    """Read a tokenizer from a local file, and send it to the executors for :func:`encoder_of`."""
     definition = Path(path or default_tokenizer()).read_text(encoding="utf-8")
     vocabulary = Tokenizer.from_str(definition).get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
     token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-    return spark.sparkContext.broadcast((definition, token_bytes, _splits_at_spaces(json.loads(definition))))
+    return spark.sparkContext.broadcast({"arguments": (definition, token_bytes, _splits_at_spaces(definition))})
+
+
+def encoder_of(shared: Broadcast) -> "Encoder":
+    """This worker's encoder. A worker keeps its copy of a broadcast between tasks, and the encoder along with it."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(*shared.value["arguments"])
+    return shared.value["encoder"]
 
 
 class Encoder:
     """Encodes batches of texts as the library does without added special tokens, truncation or padding.
 
     A byte-level BPE never joins a word with the white space that follows it. With such a tokenizer, texts are cut at
-    those places, and only the words that the task hasn't met yet go to the library, which is several times faster.
+    those places, and only the words that it hasn't met lately go to the library, which is several times faster.
     """
 
     def __init__(self, definition: str, token_bytes: np.ndarray, by_word: bool):
@@ -51,20 +59,17 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian unsigned 32-bit integers, ``end_id`` after each, and their bounds."""
-        ids, bounds = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.to_pylist())
+        ids, bounds = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_whole(self, inputs: list, is_pretokenized: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        options = {"is_pretokenized": is_pretokenized, "add_special_tokens": False}
-        lists = [np.array(self._tokenizer.encode_batch_fast([one], **options)[0].ids, "<u4") for one in inputs]
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        lists = [np.array(encode([text])[0].ids, "<u4") for text in texts.to_pylist()]
         return np.concatenate([np.zeros(0, "<u4"), *lists]), ragged.bounds_of(np.fromiter(map(len, lists), np.int64))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = ragged.from_binary(texts)
-        spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-        before = data[spaces - 1]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = (before > ord(" ")) & ((before < 0x80) | ~_MAYBE_SPACE[data[spaces - 2]])
+        is_cut = _word_ends(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -78,15 +83,19 @@ class Encoder:
         """The places of distinct words in the cache, to which the new ones are added."""
         if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > _CACHE_BYTES:
             self._forget()
-        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the cache up in the batch builds the smaller hash table.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries, hits = np.full(len(words), -1), np.flatnonzero(places >= 0)
+        entries[places[hits]] = hits
         is_new = entries < 0
         new = words.filter(is_new)
         entries[is_new] = len(self._words) + np.arange(len(new))
 
-        strings = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = [strings[start : start + _WORDS_PER_CALL] for start in range(0, len(strings), _WORDS_PER_CALL)]
-        ids, _ = self._encode_whole(calls, is_pretokenized=True)
-        token_ends, word_ends = np.cumsum(self._token_bytes[ids]), ragged.from_binary(new)[1][1:]
+        # The library is faster on long texts, so words stay together wherever it would cut between them anyway.
+        data, bounds = ragged.from_binary(new)
+        apart = ~_word_ends(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
+        ids, _ = self._encode_whole(ragged.to_binary(data, bounds[apart]).cast(pa.large_string()))
+        token_ends, word_ends = np.cumsum(self._token_bytes[ids]), bounds[1:]
         if not np.array_equal(token_ends[-1:], word_ends[-1:]):
             raise ValueError("the tokenizer is byte-level, but its tokens don't cover every byte of the text")
         self._bounds = np.append(self._bounds, len(self._ids) + np.searchsorted(token_ends, word_ends, "right"))
@@ -98,8 +107,18 @@ class Encoder:
         self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether a space or line feed follows there on a character that is no space."""
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    before = data[spaces - 1]
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[spaces] = (before > ord(" ")) & ((before < 0x80) | ~_MAYBE_SPACE[data[spaces - 2]])
+    return is_end
+
+
+def _splits_at_spaces(text: str) -> bool:
     """Whether this is a plain byte-level BPE, in whose tokens each character stands for one byte of the text."""
+    definition = json.loads(text)
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
 
     def is_plain(token: dict) -> bool:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from rillwork.llm.packing import assemble_sequences, pack_documents
 from rillwork.llm.token_files import TokenShard, read_token_files, write_token_files
-from rillwork.llm.tokens import Encoder, default_tokenizer, share_tokenizer
+from rillwork.llm.tokens import default_tokenizer, encoder_of, share_tokenizer
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import rows_of
 
@@ -28,7 +28,7 @@ def encode():
 
 @pytest.fixture(scope="module")
 def encoder(spark):
-    return Encoder(*share_tokenizer(spark, None).value)
+    return encoder_of(share_tokenizer(spark, None))
 
 
 def as_ids(data: bytes) -> list[int]:
@@ -44,7 +44,7 @@ def test_encoding_word_by_word_changes_no_id(encoder, encode, texts):
 
 def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  Words, twice.\nSome words"
-    ids, _ = Encoder(*share_tokenizer(spark, path).value).encode(pa.array([text]), 0)
+    ids, _ = encoder_of(share_tokenizer(spark, path)).encode(pa.array([text]), 0)
     assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0]
 
 
