@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType
 
 from rillwork.llm.texts import constant
 
+_SAMPLES_PER_RANGE = 32
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -17,26 +19,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def with_offsets(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
     """Add ``offset``: the total ``weight`` of the rows that come earlier by ``order``, nulls first.
 
-    A range sort of those few columns gives the first key and the total of every range. The whole rows are then
-    shuffled once, each to its range, which counts on from the ranges before it. The driver holds a row per shuffle
-    partition. ``rows`` are read more than once, so they should be stored. Rows with equal keys follow each other in
-    any order; end ``order`` with an id, so that a frequent key can be split between ranges.
+    The rows are cut into ranges of about equal weight, at points from a weighted sample of their keys. One aggregation
+    gives each range's exact total. The whole rows are then shuffled once, each to its range, which counts on from the
+    ranges before it. One row per shuffle partition is collected. ``rows`` are read more than once, so they should be
+    stored. Rows with equal keys follow each other in any order; end ``order`` with an id, so that a frequent key can
+    be split between ranges.
     """
     key = F.struct(*order)
-    ranged = rows.select(*order, weight).repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    summary = ranged.groupBy(F.spark_partition_id()).agg(F.min(key).alias("first"), F.sum(weight).alias("total"))
-    ranges = sorted(summary.collect(), key=lambda found: found[0])
-    if not ranges:
-        return rows.withColumn("offset", F.lit(0).cast("long"))
-
-    key_type = summary.schema["first"].dataType
-    firsts = constant([found.first.asDict() for found in ranges], ArrayType(key_type))
-    bases = constant([0, *accumulate(found.total for found in ranges)], "array<bigint>")
-    placed = rows.withColumn("_range", F.lit(0))
-    for bit in reversed(range((len(ranges) - 1).bit_length())):
+    n_rows, total = rows.agg(F.count("*"), F.sum(weight)).first()
+    n_ranges = min(shuffle_partitions(rows.sparkSession), n_rows // _SAMPLES_PER_RANGE + 1)
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 52)) / (1 << 52)
+    sample = rows.where(draw * total < F.col(weight) * float(n_ranges * _SAMPLES_PER_RANGE))
+    chosen = F.filter(F.sort_array(F.collect_list(key)), lambda _, place: (place + 1) % _SAMPLES_PER_RANGE == 0)
+    points = [point.asDict() for point in sample.agg(chosen).first()[0]] if n_ranges > 1 else []
+
+    cuts, placed = constant(points, ArrayType(rows.select(*order).schema)), rows.withColumn("_range", F.lit(0))
+    for bit in reversed(range(len(points).bit_length())):
         further = F.col("_range") + (1 << bit)
-        placed = placed.withColumn("_range", F.when(key >= F.get(firsts, further), further).otherwise(F.col("_range")))
+        is_beyond = key >= F.get(cuts, further - 1)
+        placed = placed.withColumn("_range", F.when(is_beyond, further).otherwise(F.col("_range")))
+    totals = dict(placed.groupBy("_range").agg(F.sum(weight)).collect()) if points else {}
+    bases = constant([0, *accumulate(totals.get(index, 0) for index in range(len(points)))], "array<bigint>")
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offset = F.get(bases, F.col("_range")) + F.sum(weight).over(so_far) - F.col(weight)
-    return placed.repartitionById(len(ranges), F.col("_range")).withColumn("offset", offset).drop("_range")
+    return placed.repartitionById(len(points) + 1, F.col("_range")).withColumn("offset", offset).drop("_range")
