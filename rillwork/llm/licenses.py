@@ -25,6 +25,7 @@ UNRECOGNISED = "NOASSERTION"
 # The templates' terms are broadcast, up to so many.
 MAX_BROADCAST_TERMS = 1_000_000
 
+_MIN_COMMON_TERMS = 2
 _TERM = r"[a-z0-9]+(?:\.[0-9]+)?"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?\z"
 # Lines, blocks between blank lines, and paragraphs between lines that hold at most a comment's marks.
@@ -48,14 +49,16 @@ def match_licenses(
     document. Null and empty texts match nothing.
     """
     index = _index(templates)
+    needed = _needed_terms(index, min_similarity)
     terms = F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), 0)
+    promising = F.filter(F.array(terms), lambda own: F.exists(own, lambda term: term.isin(needed)))
     passages = F.array_distinct(F.concat(F.array("text"), *(F.split("text", mark) for mark in _PASSAGE_BREAKS)))
     vectors = (
         docs.select("doc_id", text_of().alias("text"))
-        .where(_may_match(F.col("text"), index, min_similarity))
         .select("doc_id", F.explode(passages).alias("passage"))
-        .select("doc_id", F.monotonically_increasing_id().alias("passage_id"), terms.alias("terms"))
-        .select("doc_id", "passage_id", F.inline(_vector(F.col("terms"), index, min_similarity)))
+        .select("doc_id", F.explode(promising).alias("terms"))
+        .select("doc_id", F.xxhash64("terms").alias("passage_id"), F.inline(_vector("terms", index, min_similarity)))
+        .dropDuplicates(["doc_id", "passage_id"])
     )
     entries = vectors.select("doc_id", "passage_id", "norm", F.inline("known"))
     products = (
@@ -66,7 +69,7 @@ def match_licenses(
             F.max(F.col("norm") * F.col("template_norm")).alias("norms"),
             F.count("*").alias("common_terms"),
         )
-        .where(F.col("common_terms") >= 2)
+        .where(F.col("common_terms") >= _MIN_COMMON_TERMS)
     )
     rounded = {"similarity": F.round(F.col("product") / F.col("norms"), 9), "product": F.round("product", 9)}
     close = products.withColumns(rounded).where(F.col("similarity") >= min_similarity)
@@ -127,8 +130,8 @@ def _index(templates: Sequence[tuple[str, str]]) -> _Index:
     return _Index(idf, fmean(idf[term] for own in counts for term in own), vectors)
 
 
-def _may_match(text: Column, index: _Index, min_similarity: float) -> Column:
-    """Whether a text has one of the terms without which no template can be reached. This loses no match.
+def _needed_terms(index: _Index, min_similarity: float) -> list[str]:
+    """Terms of which a passage must have one to reach any template.
 
     A passage's cosine is at most the share of the template's norm that lies in the terms they have in common. So each
     template gives up its longest terms, which are the rarest in prose, until the others fall short.
@@ -140,13 +143,13 @@ def _may_match(text: Column, index: _Index, min_similarity: float) -> Column:
             longest = max(rest, key=lambda term: (term in needed, not term.isalpha(), len(term), term))
             needed.add(longest)
             del rest[longest]
-    return F.exists(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0), lambda term: term.isin(sorted(needed)))
+    return sorted(needed)
 
 
-def _vector(terms: Column, index: _Index, min_similarity: float) -> Column:
+def _vector(terms: str, index: _Index, min_similarity: float) -> Column:
     """An array with the ``norm`` of a passage's vector and its ``known`` terms' weights.
 
-    It is empty if those terms hold too little of the norm to reach ``min_similarity`` with any template.
+    It is empty if those terms are too few, or hold too little of the norm to reach ``min_similarity``.
     """
     idf = constant(index.idf, "map<string,double>")
 
@@ -172,7 +175,8 @@ def _vector(terms: Column, index: _Index, min_similarity: float) -> Column:
         return F.struct(norm(entries).alias("norm"), known.alias("known"))
 
     summary = F.transform(F.array(let(F.sort_array(terms), weigh)), summarise)
-    return F.filter(summary, lambda it: norm(it.known) >= (min_similarity - 1e-6) * it.norm)
+    least = min_similarity - 1e-6
+    return F.filter(summary, lambda it: (F.size(it.known) >= _MIN_COMMON_TERMS) & (norm(it.known) >= least * it.norm))
 
 
 def _postings(docs: DataFrame, templates: Sequence[tuple[str, str]], index: _Index) -> DataFrame:
