@@ -32,7 +32,7 @@ def under_strain(spark, case, stored, folder):
 @pytest.fixture(scope="module")
 def start_jobs(request, spark, tmp_path_factory):
     """Starts the jobs of all selected cases of a test. Small jobs mostly wait, so several run at a time."""
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
 
     def start(test, run, stored):
         cases = [item.callspec.params["case"] for item in request.session.items if item.function is test]

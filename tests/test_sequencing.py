@@ -35,7 +35,7 @@ def in_uneven_batches(spark, case, counts, stored, folder):
 @pytest.fixture(scope="module")
 def uneven_results(request, spark, sample_logs, tmp_path_factory):
     chosen = [item.callspec.params for item in request.session.items if item.function is test_logs_cut_unevenly]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             cut: pool.submit(in_uneven_batches, spark.newSession(), *cut, sample_logs, tmp_path_factory.mktemp("job"))
             for cut in ((params["case"], params["counts"]) for params in chosen)
