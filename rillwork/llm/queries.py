@@ -13,7 +13,7 @@ from rillwork.llm.packing import pack_documents
 from rillwork.llm.quality import judge_quality
 from rillwork.llm.secrets import PATTERN_KINDS, scan_secrets
 from rillwork.llm.simhash import near_duplicate_groups
-from rillwork.llm.texts import spread
+from rillwork.llm.texts import spread, use_small_batches
 from rillwork.llm.token_files import read_token_files, write_token_files
 from rillwork.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from rillwork.llm.urls import ALLOW, BLOCK, Rule, judge_urls
@@ -28,6 +28,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. This also sets the session up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

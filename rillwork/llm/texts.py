@@ -9,7 +9,7 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -22,6 +22,7 @@ ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 # A task works on about this much text at once, which bounds its arrays.
 BATCH_BYTES = 4 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = ord(" ")
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
@@ -51,6 +52,16 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python no more text at once than it works on, unless the session's owner has chosen a size.
+
+    Spark's own batches may be sixteen times as large, and each is held in several copies outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        # Spark closes a batch just after it has passed the limit.
+        spark.conf.set(_ARROW_BATCH_SETTING, BATCH_BYTES * 15 // 16)
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a table of a few small files out to all cores, of which it would occupy one. Others are left as they are."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -76,6 +87,9 @@ def slices(batches: Iterable[Batch], limit: int = BATCH_BYTES) -> Iterator[Batch
             yield from slices((batch.slice(start, step) for start in range(0, len(batch), step)), limit)
         elif len(batch):
             yield batch
+    # Workers outlive their tasks, and their allocators would keep the most that any task has needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class Words(NamedTuple):
