@@ -55,7 +55,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._token_bytes, self._by_word = token_bytes, by_word
         self.n_ids = len(token_bytes)
-        self._forget()
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian unsigned 32-bit integers, ``end_id`` after each, and their bounds."""
@@ -82,7 +83,10 @@ class Encoder:
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words in the cache, to which the new ones are added."""
         if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > _CACHE_BYTES:
-            self._forget()
+            # Frequent words are met early, so it is the later half that goes.
+            half = len(self._words) // 2
+            self._words, self._bounds = self._words[:half], self._bounds[: half + 1]
+            self._ids = self._ids[: self._bounds[-1]]
         # Looking the cache up in the batch builds the smaller hash table.
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries, hits = np.full(len(words), -1), np.flatnonzero(places >= 0)
@@ -102,10 +106,6 @@ class Encoder:
         self._words, self._ids = pa.concat_arrays([self._words, new]), np.append(self._ids, ids)
         return entries
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each byte and for the end, whether a space or line feed follows there on a character that is no space."""

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from rillwork.llm import tokens
 from rillwork.llm.packing import assemble_sequences, pack_documents
 from rillwork.llm.token_files import TokenShard, read_token_files, write_token_files
 from rillwork.llm.tokens import default_tokenizer, encoder_of, share_tokenizer
@@ -42,6 +43,12 @@ def test_encoding_word_by_word_changes_no_id(encoder, encode, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [encode(text, 7) for text in texts]
 
 
+def test_a_full_cache_changes_no_id(encoder, encode, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 500)
+    for text in (prose(seed, 100) for seed in range(20)):
+        assert encoder.encode(pa.array([text]), 7)[0].tolist() == encode(text, 7)
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  Words, twice.\nSome words"
     ids, _ = encoder_of(share_tokenizer(spark, path)).encode(pa.array([text]), 0)
