@@ -68,8 +68,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     name = unused_name(docs, "identity")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
     groups = _least_reachable(fingerprints(docs.select(identity.alias("doc_id"), "text"), shingle_words), max_distance)
-    keepers = groups.where("fingerprint = root").select(F.col("least").alias(name))
-    return docs.withColumn(name, identity).dropDuplicates([name]).join(keepers, name, "left_semi").drop(name)
+    # As text, because Spark would cast a struct for the join, and shuffle the documents a second time for that.
+    keepers = groups.where("fingerprint = root").select(F.to_json("least").alias(name))
+    return docs.withColumn(name, F.to_json(identity)).dropDuplicates([name]).join(keepers, name).drop(name)
 
 
 def hamming_links(prints: DataFrame, max_distance: int = 2, max_bucket: int = 256) -> DataFrame:

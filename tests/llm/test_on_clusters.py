@@ -6,7 +6,8 @@ from pyspark import TaskContext
 from rillwork.llm import array_files, language_model, licenses, quality, robust_covariance, token_files, vocabulary
 from rillwork.llm.decontamination import drop_contaminated
 from rillwork.llm.secrets import redact_secrets
-from rillwork.session import materialize
+from rillwork.llm.simhash import drop_near_duplicates
+from rillwork.session import default_settings, materialize
 from tests.llm.support import documents, odd_rows
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -60,6 +61,12 @@ def test_scans_read_each_text_once_and_shuffle_nothing(spark):
         assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
 
 
+def test_dropping_near_duplicates_shuffles_each_side_of_its_join_once(spark):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(materialize(documents(spark, odd_rows()).repartition(2))))
+    assert sum("Exchange" in line and "identity" in line for line in plan.splitlines()) == 2
+
+
 def test_quality_and_licences_run_no_python_in_any_step(spark, monkeypatch):
     def noting(rows):
         plans.append(plan_of(rows))
