@@ -53,8 +53,10 @@ class EliasFano:
         """The position of the first value at or above each target, or else the length; and whether they are equal."""
         bucket = np.minimum(targets, self._last) >> self._low_width
         wanted = targets - (bucket << self._low_width)
-        end = self._select(bucket, ones=False) - bucket
-        start = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), ones=False) - bucket + 1, 0)
+        is_new = ragged.changes(bucket)
+        bucket, which = bucket[is_new], np.cumsum(is_new) - 1
+        end = (self._select(bucket, ones=False) - bucket)[which]
+        start = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), ones=False) - bucket + 1, 0)[which]
         equal = np.zeros(len(targets), bool)
         searching = np.flatnonzero(start < end)
         while len(searching):

@@ -90,7 +90,7 @@ def train_language_model(
             paths, counts = ngram_trie.count_paths(paths, np.ones(paths.shape[1], np.int64))
             table = np.vstack([paths, counts])
             shards = dict(ragged.groups(_shard_of(paths, frequencies, shard_tokens)))
-            runs = [_compress(table[:, members]) for members in shards.values()]
+            runs = [_compress(table.take(members, axis=1)) for members in shards.values()]
             yield pa.record_batch({"shard": pa.array(list(shards), pa.int32()), "run": runs})
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,15 +239,18 @@ class _Reader:
 
     def look_up(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What :func:`rillwork.llm.ngram_trie.walk` gives, for paths of any shards."""
-        ascending = np.argsort(paths[0] << 32 | paths[1])
-        paths = paths[:, ascending]
+        ascending = np.argsort(paths[0] << 24 | paths[1] & 0xFFFFFF)
+        # Row by row and with ``take``, because NumPy is several times slower at indexing the columns of a matrix.
+        paths = paths.take(ascending, axis=1)
         probability, backoff = np.zeros(paths[1:].shape, np.float32), np.ones(paths[1:].shape, np.float32)
         for shard, members in ragged.groups(self.shard_of(paths)):
             if name := self._model.shards[shard]:
                 arrays, asked = self._open(f"{self._model.vocabulary.folder}/ngrams/{name}"), ascending[members]
-                probability[:, asked], backoff[:, asked] = ngram_trie.walk(arrays, paths[:, members])
-        at_edge = np.flatnonzero(np.isin(paths[0], self._edge_words))
-        backoff[0, ascending[at_edge]] = self._edge_backoff[np.searchsorted(self._edge_words, paths[0, at_edge])]
+                found = ngram_trie.walk(arrays, paths.take(members, axis=1))
+                for row, values in zip([*probability, *backoff], [*found[0], *found[1]]):
+                    row[asked] = values
+        firsts, ends = (np.searchsorted(paths[0], self._edge_words, side) for side in ("left", "right"))
+        backoff[0][ascending[ragged.ranges(firsts, ends - firsts)]] = np.repeat(self._edge_backoff, ends - firsts)
         return probability, backoff
 
 
@@ -273,8 +276,10 @@ def _paths(ids: np.ndarray, bounds: np.ndarray, order: int, end_id: int, no_word
 
 
 def _shard_of(paths: np.ndarray, frequencies: Frequencies, shard_tokens: int) -> np.ndarray:
-    within = (scramble(paths[1]) >> 1).view(np.int64) % np.maximum(frequencies.counts(paths[0]), 1)
-    return (frequencies.tokens_before(paths[0]) + within) // shard_tokens
+    is_new = ragged.changes(paths[0])
+    words, word = paths[0][is_new], np.cumsum(is_new) - 1
+    within = (scramble(paths[1]) >> 1).view(np.int64) % np.maximum(frequencies.counts(words), 1)[word]
+    return (frequencies.tokens_before(words)[word] + within) // shard_tokens
 
 
 def _merge(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ def count_paths(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
         key = key * radix + words
     order = np.argsort(key)
     firsts = np.flatnonzero(ragged.changes(key[order]))
-    return paths[:, order[firsts]], np.add.reduceat(counts[order], firsts)
+    return paths.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts)
 
 
 def build(
@@ -40,7 +40,7 @@ def build(
     parent, totals = paths[0] - paths[0, 0], root_counts
     for level in range(1, len(paths)):
         going = paths[level] != no_word
-        paths, counts, parent = paths[:, going], counts[going], parent[going]
+        paths, counts, parent = paths.compress(going, axis=1), counts[going], parent[going]
         is_first = ragged.changes(parent) | ragged.changes(paths[level])
         firsts = np.flatnonzero(is_first)
         node_counts, node_parent, steps = np.add.reduceat(counts, firsts), parent[firsts], paths[level, firsts] + 1
@@ -67,14 +67,17 @@ def walk(arrays: Mapping[str, np.ndarray], paths: np.ndarray) -> tuple[np.ndarra
     node = node[going]
     for level in range(1, len(paths)):
         pointers, words = EliasFano(arrays, f"{level}.pointers"), EliasFano(arrays, f"{level}.words")
-        backoff[level - 1, going] = _restore(arrays, f"{level}.backoff", node)
+        backoff[level - 1][going] = _restore(arrays, f"{level}.backoff", node)
         is_new = ragged.changes(node)
         contexts, context = node[is_new], np.cumsum(is_new) - 1
         base, last_child = words.take(pointers.take(contexts)), pointers.take(contexts + 1)
-        child, equal = words.successor(base[context] + paths[level, going] + 1)
-        found = equal & (child <= last_child[context])
+        targets = base[context] + paths[level][going] + 1
+        is_new = ragged.changes(targets)
+        child, equal = words.successor(targets[is_new])
+        child = np.where(equal, child, len(words))[np.cumsum(is_new) - 1]
+        found = child <= last_child[context]
         going, node = going[found], child[found] - 1
-        probability[level - 1, going] = _restore(arrays, f"{level}.probability", node)
+        probability[level - 1][going] = _restore(arrays, f"{level}.probability", node)
     return probability, backoff
 
 
