@@ -18,16 +18,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.llm import ngram_trie, ragged
+from rillwork.llm import ngram_runs, ngram_trie, ragged
 from rillwork.llm.array_files import is_mounted, map_arrays, write_arrays
 from rillwork.llm.texts import scramble, slices
 from rillwork.llm.vocabulary import Decoder, Frequencies, Vocabulary, build_vocabulary, prepare_tokens
-from rillwork.session import materialize, new_workspace
+from rillwork.session import new_workspace
 from rillwork.sources.files import Folder
 
 # The most that one task may open: of a mounted folder, whose pages the system shares and evicts, and of a remote one.
@@ -36,6 +35,10 @@ MAX_FETCHED_BYTES = 256 << 20
 # This bounds the list of shards, which is broadcast, to some tens of megabytes.
 MAX_SHARDS = 1 << 19
 
+# Runs grow about sixfold when they are decoded, so a task takes fewer bytes of them at once than of text.
+_RUN_BYTES = 1 << 20
+_SCORE_TYPES = "n_tokens long, n_known long, base_score double, score double"
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -88,19 +91,17 @@ def train_language_model(
         for batch in slices(batches):
             paths = _paths(*decode(batch["tokens"]), order, end_id, frequencies.n_words)
             paths, counts = ngram_trie.count_paths(paths, np.ones(paths.shape[1], np.int64))
-            table = np.vstack([paths, counts])
-            shards = dict(ragged.groups(_shard_of(paths, frequencies, shard_tokens)))
-            runs = [_compress(table.take(members, axis=1)) for members in shards.values()]
-            yield pa.record_batch({"shard": pa.array(list(shards), pa.int32()), "run": runs})
+            shards = _shard_of(paths, frequencies, shard_tokens)
+            yield pa.record_batch(ngram_runs.encode(np.vstack([paths, counts]), shards))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, runs, waiting = None, [], 0
-        for batch in batches:
-            for shard, run in zip(batch["shard"].to_pylist(), batch["run"].to_pylist()):
-                runs.append(_decompress(run, order + 1))
-                waiting += runs[-1].shape[1]
-                if waiting > max(2 * shard_tokens, runs[0].shape[1]):
-                    runs, waiting = [np.vstack(_merge(runs))], 0
+        for batch in slices(batches, _RUN_BYTES):
+            shard = batch["shard"][0].as_py()
+            runs.append(ngram_runs.decode(batch["run"], order + 1)[0])
+            waiting += runs[-1].shape[1]
+            if waiting > max(2 * shard_tokens, runs[0].shape[1]):
+                runs, waiting = [np.vstack(_merge(runs))], 0
         if shard is None:
             return
         frequencies = Frequencies(shared.value)
@@ -113,7 +114,7 @@ def train_language_model(
         yield pa.record_batch({"shard": [shard], "name": [name], "size": [size], "edges": [edges]})
 
     shards = [None] * (n_tokens // shard_tokens + 1)
-    runs = tokens.select("tokens").mapInArrow(count, "shard int, run binary")
+    runs = tokens.select("tokens").mapInArrow(count, ngram_runs.TYPES)
     by_shard = runs.repartitionById(len(shards), F.col("shard"))
     files = by_shard.mapInArrow(build, "shard long, name string, size long, edges array<array<bigint>>").collect()
     successors = Counter()
@@ -139,8 +140,8 @@ def score_texts(docs: DataFrame, model: NgramModel, max_mapped_bytes: int | None
     ``score`` is the log10 probability of the text's words and its end, and ``base_score`` the same under the unigrams
     alone. ``n_known`` counts the tokens seen in training. A null or empty text has just its end.
 
-    If the model has at most ``max_mapped_bytes``, every task maps it and nothing is shuffled. Otherwise the n-grams
-    of the texts travel to their shards, and a task opens one shard at a time. The scores are the same.
+    If the model has at most ``max_mapped_bytes``, every task maps it and nothing is shuffled. Otherwise the distinct
+    n-grams of each batch of texts travel to their shards, which a task opens one at a time. The scores are the same.
     """
     limit = _mapping_limit(model.vocabulary.folder, max_mapped_bytes)
     tokens, decode = prepare_tokens(docs, model.vocabulary, limit)
@@ -154,65 +155,71 @@ def _score_in_place(tokens: DataFrame, decode: Decoder, shared: Broadcast) -> Da
         reader = _Reader(shared.value, open_shards=None)
         for batch in slices(batches):
             ids, bounds = decode(batch["tokens"])
-            probability, backoff = reader.look_up(reader.paths(ids, bounds))
-            unigram = reader.unigram(ids)
-            mixed = unigram.copy()
-            for lag in range(min(len(probability), len(ids))):
-                reach = len(ids) - lag
-                mixed[lag:] = probability[lag, :reach] + backoff[lag, :reach] * mixed[lag:]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(bounds),
-                    "n_known": ragged.sums(reader.is_known(ids).astype(np.int64), bounds),
-                    "base_score": ragged.sums(np.log10(unigram), bounds),
-                    "score": ragged.sums(np.log10(mixed), bounds),
-                }
-            )
-
-    id_type = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(score, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
+            scores = reader.scores(ids, bounds, *reader.look_up(reader.paths(ids, bounds)))
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | scores)
+
+    return tokens.mapInArrow(score, f"doc_id {dict(tokens.dtypes)['doc_id']}, {_SCORE_TYPES}")
 
 
 def _score_at_shards(tokens: DataFrame, decode: Decoder, shared: Broadcast, order: int) -> DataFrame:
-    words, lags = [f"word_{level}" for level in range(order)], range(order - 1)
+    """Each block of texts sends every shard one row of questions, and gets one row of answers in the same order.
+
+    A block asks for an n-gram once, however often it holds it. Its answers are no more than its tokens, so the task
+    that gathers them needs about as much memory as one that scores in place.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(shared.value, open_shards=0)
-        for batch in slices(batches):
-            ids, bounds = decode(batch["tokens"])
-            paths, doc = reader.paths(ids, bounds), ragged.owners(bounds)
-            place = {"row": batch["row"].take(doc), "position": np.arange(len(ids)) - bounds[doc]}
-            yield pa.record_batch(place | {"shard": reader.shard_of(paths)} | dict(zip(words, paths)))
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            paths, _ = ngram_trie.distinct_paths(reader.paths(*_ids_of(block)))
+            runs = ngram_runs.encode(paths, reader.shard_of(paths))
+            yield pa.record_batch({"block": pa.repeat(block["block"][0], len(runs["run"]))} | runs)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(shared.value, open_shards=1)
-        for batch in slices(batches):
-            paths = np.vstack([batch[word].to_numpy() for word in words])
-            probability, backoff = reader.look_up(paths)
-            terms = [reader.is_known(paths[1]), reader.unigram(paths[1]), *probability, *backoff]
-            yield pa.record_batch([batch["row"], batch["position"], *terms], names=list(answer_types))
-
-    answer_types = {"row": "long", "position": "long", "known": "boolean", "unigram": "double"}
-    answer_types |= {f"{term}_{lag}": "float" for term in ("probability", "backoff") for lag in lags}
-    numbered = materialize(tokens.withColumn("row", F.monotonically_increasing_id()))
-    question_types = ", ".join(f"{name} long" for name in ("row", "position", "shard", *words))
+        for batch in slices(batches, _RUN_BYTES):
+            paths, bounds = ngram_runs.decode(batch["run"], order)
+            terms = np.vstack(reader.look_up(paths))
+            found = ragged.to_binary(terms.T.ravel(), bounds * len(terms)).cast(pa.binary())
+            yield pa.record_batch({"block": batch["block"], "shard": batch["shard"], "terms": found})
+
+    def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        reader, block = _Reader(shared.value, open_shards=0), blocks.combine_chunks().to_batches()[0]
+        ids, bounds = _ids_of(block)
+        paths, places = ngram_trie.distinct_paths(reader.paths(ids, bounds))
+        asked = np.empty(paths.shape[1], np.int64)
+        asked[ngram_runs.by_shard(reader.shard_of(paths))] = np.arange(len(asked))
+        found, _ = ragged.from_binary(answers.sort_by("shard")["terms"].combine_chunks())
+        terms = found.view(np.float32).reshape(len(asked), -1).take(asked[places], axis=0).T
+        return pa.table({"doc_id": block["doc_ids"].flatten()} | reader.scores(ids, bounds, *np.split(terms, 2)))
+
+    blocks = _store_blocks(tokens, decode)
     # Rebalancing splits a shard's questions between tasks if one pair of words is very frequent.
-    questions = numbered.select("row", "tokens").mapInArrow(ask, question_types).hint("rebalance", "shard")
-    answers = questions.sortWithinPartitions("shard").mapInArrow(answer, ", ".join(map(" ".join, answer_types.items())))
-
-    in_text, mixed = Window.partitionBy("row").orderBy("position"), F.col("unigram")
-    for lag in lags:
-        backoff = F.lag(f"backoff_{lag}", lag, 1).over(in_text)
-        mixed = F.lag(f"probability_{lag}", lag, 0).over(in_text) + backoff * mixed
-    totals = answers.withColumn("mixed", mixed).groupBy("row")
-    scores = totals.agg(
-        F.count("*").alias("n_tokens"),
-        F.count_if("known").alias("n_known"),
-        F.sum(F.log10("unigram")).alias("base_score"),
-        F.sum(F.log10("mixed")).alias("score"),
-    )
-    return numbered.select("doc_id", "row").join(scores, "row").drop("row")
+    questions = blocks.drop("doc_ids").mapInArrow(ask, f"block long, {ngram_runs.TYPES}").hint("rebalance", "shard")
+    answers = questions.sortWithinPartitions("shard").mapInArrow(answer, "block long, shard int, terms binary")
+    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return together.applyInArrow(score, f"doc_id {dict(tokens.dtypes)['doc_id']}, {_SCORE_TYPES}")
+
+
+def _store_blocks(tokens: DataFrame, decode: Decoder) -> DataFrame:
+    """One numbered row per batch of texts. It is stored, so that a repeated task asks the same questions again."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids, bounds = decode(batch["tokens"])
+            run = ngram_runs.encode(np.vstack([ragged.owners(bounds), ids]), np.zeros_like(ids))["run"]
+            yield pa.record_batch({"doc_ids": ragged.to_lists(batch["doc_id"], np.array([0, len(batch)])), "ids": run})
+
+    blocks = tokens.mapInArrow(gather, f"doc_ids array<{dict(tokens.dtypes)['doc_id']}>, ids binary")
+    blocks, path = blocks.withColumn("block", F.monotonically_increasing_id()), new_workspace(tokens.sparkSession)
+    # Spark reads thousands of a row group's rows at once, and these have megabytes each.
+    blocks.write.option("parquet.block.row.count.limit", 8).parquet(f"{path}/blocks", compression="zstd")
+    return tokens.sparkSession.read.schema(blocks.schema).parquet(f"{path}/blocks")
+
+
+def _ids_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    (owners, ids), _ = ngram_runs.decode(block["ids"], 2)
+    return ids, ragged.bounds_of(np.bincount(owners))
 
 
 class _Reader:
@@ -231,11 +238,20 @@ class _Reader:
     def shard_of(self, paths: np.ndarray) -> np.ndarray:
         return _shard_of(paths, self._frequencies, self._model.shard_tokens)
 
-    def is_known(self, ids: np.ndarray) -> np.ndarray:
-        return ids < self._frequencies.n_words
-
-    def unigram(self, ids: np.ndarray) -> np.ndarray:
-        return (self._frequencies.counts(ids) + 1) / (self._frequencies.n_tokens + self._frequencies.n_words + 1)
+    def scores(self, ids: np.ndarray, bounds: np.ndarray, probability: np.ndarray, backoff: np.ndarray) -> dict:
+        """The columns of ``_SCORE_TYPES`` for some texts, given what :meth:`look_up` found for their paths."""
+        frequencies = self._frequencies
+        unigram = (frequencies.counts(ids) + 1) / (frequencies.n_tokens + frequencies.n_words + 1)
+        mixed = unigram.copy()
+        for lag in range(min(len(probability), len(ids))):
+            reach = len(ids) - lag
+            mixed[lag:] = probability[lag, :reach] + backoff[lag, :reach] * mixed[lag:]
+        return {
+            "n_tokens": np.diff(bounds),
+            "n_known": ragged.sums((ids < frequencies.n_words).astype(np.int64), bounds),
+            "base_score": ragged.sums(np.log10(unigram), bounds),
+            "score": ragged.sums(np.log10(mixed), bounds),
+        }
 
     def look_up(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What :func:`rillwork.llm.ngram_trie.walk` gives, for paths of any shards."""
@@ -287,13 +303,3 @@ def _merge(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     table = np.hstack(runs)
     runs.clear()
     return ngram_trie.count_paths(table[:-1], table[-1])
-
-
-def _compress(table: np.ndarray) -> bytes:
-    """Ids are mostly small, so their bytes compress far better when those of equal significance lie together."""
-    return zstandard.compress(np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _decompress(run: bytes, n_rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(run), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").reshape(n_rows, -1)

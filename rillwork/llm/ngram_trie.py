@@ -18,17 +18,19 @@ _CODES = 256
 
 def count_paths(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort paths, given as one array per level, and add up the counts of equal ones."""
-    key = paths[0]
-    for words in paths[1:]:
-        radix = int(words.max()) + 1
-        if (int(key.max()) + 1) * radix >= 1 << 63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * radix + words
-    order = np.argsort(key)
-    firsts = np.flatnonzero(ragged.changes(key[order]))
+    order, is_first = _sort(paths)
+    firsts = np.flatnonzero(is_first)
     return paths.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts)
 
 
+def distinct_paths(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct paths in ascending order, and each given path's place among them."""
+    order, is_first = _sort(paths)
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_first) - 1
+    return paths.take(order[is_first], axis=1), places
+
+
 def build(
     paths: np.ndarray, counts: np.ndarray, root_counts: np.ndarray, no_word: int, discount: float
 ) -> dict[str, np.ndarray]:
@@ -81,6 +83,18 @@ def walk(arrays: Mapping[str, np.ndarray], paths: np.ndarray) -> tuple[np.ndarra
     return probability, backoff
 
 
+def _sort(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the paths, and whether each in that order differs from the one before."""
+    key = paths[0]
+    for words in paths[1:]:
+        radix = int(words.max()) + 1
+        if (int(key.max()) + 1) * radix >= 1 << 63:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * radix + words
+    order = np.argsort(key)
+    return order, ragged.changes(key[order])
+
+
 def _quantise(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
     """Bin values of at most 1 evenly by logarithm. A bin stands for its mean, which keeps the total; 1 stays exact."""
     surprise = -np.log(values)

@@ -1,8 +1,10 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from rillwork.llm import ngram_runs
 from rillwork.llm.language_model import load_language_model, score_texts, train_language_model
 from tests.llm.support import documents, lower, odd_rows, prose, words
 from tests.support import assert_same_rows, rows_of
@@ -52,6 +54,19 @@ def test_a_model_too_large_to_map_gives_the_same_scores_through_shuffles(spark,
     assert_close_to_plain(shuffled, plain_scores(odd_rows(), odd_rows() + UNSEEN, 3))
 
 
+@pytest.mark.parametrize("n_columns, n_shards", [(1, 1), (500, 1), (500, 7), (500, 100_000)])
+def test_runs_give_back_their_tables_whole_or_in_part(n_columns, n_shards):
+    draw = np.random.default_rng(n_shards)
+    table = draw.integers(0, 1 << 50, (4, n_columns)) >> draw.integers(0, 51, (4, n_columns))
+    table[0].sort()
+    shards = draw.integers(0, n_shards, n_columns)
+    runs = ngram_runs.encode(table, shards)
+    for first in (0, len(runs["run"]) // 2):
+        decoded, bounds = ngram_runs.decode(runs["run"][first:], len(table))
+        wanted = [table[:, shards == shard] for shard in np.unique(shards)[first:]]
+        np.testing.assert_equal(np.split(decoded, bounds[1:-1], axis=1), wanted)
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_base(spark):
     model = train_language_model(documents(spark, [(n, f"the cat {n} sat on the mat") for n in range(20)]))
     tests = documents(spark, [(1, "the cat sat on the mat"), (2, "mat the on sat cat the")])
@@ -60,8 +75,10 @@ def test_word_order_matters_to_the_model_but_not_to_the_base(spark):
     assert jumbled < fluent_base < fluent
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("max_mapped_bytes", [None, -1])
+def test_empty_tables(spark, max_mapped_bytes):
     model = train_language_model(documents(spark, []))
     assert model.train_tokens == 0
-    assert rows_of(score_texts(documents(spark, [(1, "a b"), (2, None)]), model)) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
-    assert rows_of(score_texts(documents(spark, []), model)) == []
+    scores = score_texts(documents(spark, [(1, "a b"), (2, None)]), model, max_mapped_bytes)
+    assert rows_of(scores) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
+    assert rows_of(score_texts(documents(spark, []), model, max_mapped_bytes)) == []
