@@ -13,7 +13,7 @@ from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming import changes, ordered
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
-from rillwork.streaming.sequencing import each_aligned_batch, each_ordered_batch
+from rillwork.streaming.sequencing import KeyMarks, each_aligned_batch, each_ordered_batch
 
 _FAR_FUTURE = datetime(9999, 1, 1, tzinfo=UTC)
 _HISTORY, _HISTORY_KEYS = "player-history", ["player_id", "valid_from"]
@@ -174,7 +174,8 @@ def publish_player_views(
     """Append a player's joined name and counter whenever either changes, so that consumers can mirror the join.
 
     Updates apply in time order. ``deleted`` says that the player now has no row in the ``inner``, ``left`` or
-    ``outer`` join of the two tables. Each log's files must follow its records' times.
+    ``outer`` join of the two tables. Each log's files must follow its records' times. An update that comes after a
+    newer one of its player has been published goes to the output ``late``, so no row ever steps back in time.
     """
     values = {"players": ["name"], "player_counters": ["counter"]}
     has_player, has_counter = F.col("players.row").isNotNull(), F.col("player_counters.row").isNotNull()
@@ -184,7 +185,9 @@ def publish_player_views(
     def step(batch: MicroBatch) -> None:
         store, totals = batch.store("player-views", ["player_id"]), tables.joined_row_totals(list(values))
         logs = {**batch.inputs, "player_counters": as_counter_log(batch.inputs["player_counters"])}
-        updates = tables.interleave(logs, "player_id", values)
+        marks, position = KeyMarks(batch, "player_id"), F.struct(*tables.UPDATE_ORDER)
+        updates = marks.timely(tables.interleave(logs, "player_id", values), position, "late")
+        marks.advance((updates, position))
         joined = ordered.running_totals(updates, store, totals, tables.UPDATE_ORDER)
         batch.table("player-views").append(
             joined.select(

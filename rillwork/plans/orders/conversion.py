@@ -10,12 +10,12 @@ from rillwork.functions.times import HOUR, MINUTE, shift, window_start
 from rillwork.operators.intervals import JoinRange, interval_join
 from rillwork.operators.records import first_match, merge, require
 from rillwork.operators.tables import earliest
-from rillwork.plans.orders.events import ORDERS, PAYMENTS, SUCCESS, order_side, payment_side
+from rillwork.plans.orders.events import ORDERS, PAYMENTS, SUCCESS, events_of, order_side, payment_side
 from rillwork.session import materialize
 from rillwork.sources.logs import read_log
 from rillwork.streaming.job import Job, JobConfig, MicroBatch
 from rillwork.streaming.ordered import first_occurrences
-from rillwork.streaming.sequencing import each_aligned_batch
+from rillwork.streaming.sequencing import KeyMarks, each_aligned_batch
 
 PAYMENT_DEADLINE = 10 * MINUTE
 
@@ -26,11 +26,15 @@ def match_first_payments(
     """Append each order with its first strictly later payment within the ``deadline``, as ``MATCHED``.
 
     An order is ``ABANDONED`` once either stream has passed its deadline, and every other payment is an
-    ``ORPHAN``. Each log's files must follow its records' times; an outcome is never taken back for a late record.
+    ``ORPHAN``. Each log's files must follow its records' times. An outcome is never taken back: an event goes to
+    ``late-orders`` or ``late-payments`` if a newer one of its order has been applied, or if it falls before the
+    deadline at which its order was abandoned.
     """
 
     def step(batch: MicroBatch) -> None:
-        orders, payments = order_side(batch.inputs[ORDERS]), payment_side(batch.inputs[PAYMENTS])
+        marks = KeyMarks(batch, "order_id")
+        orders = order_side(marks.timely(events_of(batch.inputs[ORDERS]), F.col("record_ts"), "late-orders"))
+        payments = payment_side(marks.timely(events_of(batch.inputs[PAYMENTS]), F.col("record_ts"), "late-payments"))
         placed = first_occurrences(batch, orders, batch.store("known-orders", ["order_id"]), ["order_ts", "order_seq"])
         buffer = batch.buffer("open-orders")
         if buffer.exists():
@@ -47,6 +51,10 @@ def match_first_payments(
         results = merge(settled, orphans, fill=True)
         batch.table("matches").append(results.select("order_seq", "payment_seq", "order_id", "outcome"))
 
+        abandoned = settled.where(F.col("outcome") == "ABANDONED")
+        past_deadline = shift("order_ts", deadline + timedelta.resolution)
+        marks.advance((orders, F.col("order_ts")), (payments, F.col("payment_ts")), (abandoned, past_deadline))
+
     job = Job(spark, source, config)
     each_aligned_batch(job, [ORDERS, PAYMENTS], "matches", step)
     return job.table("matches").read()

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.operators.errors import OnError, screen
@@ -16,6 +16,7 @@ from rillwork.streaming.job import Job, MicroBatch
 Step = Callable[[MicroBatch], None]
 
 _BEFORE_ALL_TIMES = -(2**62)
+_MARK = "_mark"
 _SWEEP_EVERY = 16
 
 
@@ -67,6 +68,33 @@ def each_aligned_batch(job: Job, logs: Sequence[str], name: str, step: Step) ->
     job.each_batch({log: job.stream(log) for log in logs}, name, aligned)
 
 
+class KeyMarks:
+    """How far a job has got with each key, for a step that publishes what an earlier record could contradict.
+
+    Live logs always trail each other a little, which is harmless unless it changes the order within a key. So only a
+    record that lies behind its own key's mark is late. The step's results are then those of the other records.
+    """
+
+    def __init__(self, batch: MicroBatch, key: str):
+        self._batch, self._key = batch, key
+        self._store = batch.store("marks", [key], version=_MARK)
+
+    def timely(self, rows: DataFrame, position: Column, late: str) -> DataFrame:
+        """The rows whose ``position`` isn't before their key's mark. The others are appended to the output ``late``."""
+        marks = self._store.lookup(rows)
+        if marks is None:
+            return rows
+        judged = self._batch.materialize(rows.join(self._batch.materialize(marks), self._key, "left"))
+        is_late = (position < F.col(_MARK)).eqNullSafe(True)
+        self._batch.table(late).append(judged.where(is_late).select(*rows.columns))
+        return judged.where(~is_late).select(*rows.columns)
+
+    def advance(self, *reached: tuple[DataFrame, Column]) -> None:
+        """Raise the marks to the positions of some rows. Call this once per batch, after :meth:`timely`."""
+        positions = merge(*(rows.select(self._key, position.alias(_MARK)) for rows, position in reached))
+        self._store.upsert(positions.groupBy(self._key).agg(F.max(_MARK).alias(_MARK)))
+
+
 def _past_the_mark(job: Job, batch: MicroBatch, rows: DataFrame, suffix: str = "") -> DataFrame:
     marks = batch.buffer(f"greatest-seq{suffix}")
     earlier = marks.read_if_written()

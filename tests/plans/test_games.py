@@ -135,6 +135,15 @@ def test_a_joined_row_is_deleted_when_its_join_type_has_no_row(spark, source, ho
     assert rows_of(views, "seq", "deleted") == list(enumerate(deleted, 1))
 
 
+def test_only_an_update_behind_its_own_player_is_set_aside(spark, source, config):
+    parts = [[player(1, "New", 20)], [player(1, "Old", 10), player(2, "Bo", 5)], [player(1, "Older", 15)]]
+    for part in [*parts, [player(1, "Same time", 20)]]:
+        source.append("players", part)
+        views = players.publish_player_views(spark, source.path, config)
+    assert rows_of(views, "seq", "name") == [(1, "New"), (3, "Bo"), (5, "Same time")]
+    assert rows_of(output_of(spark, config, "late"), "seq", "players.row.name") == [(2, "Old"), (4, "Older")]
+
+
 def test_a_running_join_follows_a_sign_up_a_rename_and_a_delete(spark, source, config):
     for seconds, name in ((5, "Ida"), (15, "Ida B"), (25, None)):
         source.append("players", [player(1, name, seconds)])

@@ -83,6 +83,24 @@ def test_only_the_first_strictly_later_payment_matches(spark, source, config):
     ]
 
 
+def test_events_that_would_contradict_a_published_match_are_set_aside(spark, source, config):
+    source.append("order_events", [order("paid"), order("given-up"), order("open", 700), order("newest", 900)])
+    source.append("payment_events", [payment("paid", 50), payment("unplaced", 50)])
+    conversion.match_first_payments(spark, source.path, config)
+    source.append("order_events", [order("unplaced", 40)])
+    behind = [payment("paid", 20), payment("given-up", 600), payment("given-up", 601), payment("open", 710)]
+    source.append("payment_events", behind)
+    assert set(rows_of(conversion.match_first_payments(spark, source.path, config))) == {
+        (1, 1, "paid", "MATCHED"),
+        (2, None, "given-up", "ABANDONED"),
+        (3, 6, "open", "MATCHED"),
+        (None, 2, "unplaced", "ORPHAN"),
+        (None, 5, "given-up", "ORPHAN"),
+    }
+    assert rows_of(output_of(spark, config, "late-orders"), "seq") == [(5,)]
+    assert rows_of(output_of(spark, config, "late-payments"), "seq") == [(3,), (4,)]
+
+
 def test_invalid_payments_are_kept_whole_and_counted(spark, source, config):
     for _ in range(2):
         source.append("payment_events", [payment(""), payment(None, payment_id="p"), payment("a", tombstone=True)])
