@@ -35,3 +35,63 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
 FROM split LEFT JOIN hits USING (doc_id)
 WHERE kind = 'document'
 """
+
+# The following leave out the columns that come from a fitted model. DuckDB has no crc32, so register one first.
+
+UNIGRAM_SCORES = r"""
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ), '')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS n_distinct FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
+    (SELECT train_tokens FROM totals) AS train_tokens,
+    sum(log10((coalesce(seen, 0) + 1) / (SELECT train_tokens + n_distinct + 1 FROM totals))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
+
+TEXT_STATISTICS = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+            AS lines
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER eight AS passage
+    FROM placed
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER eight = 8
+), repeated AS (
+    SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT inside) AS n_covered
+    FROM (SELECT doc_id, unnest(range(place, place + 8)) AS inside FROM repeated) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+URL_RULINGS = r"""
+WITH rules (rule_host, rule_path) AS (
+    VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+), located AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, translate(
+        regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS host
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+GROUP BY page_id, host, path
+"""
