@@ -6,6 +6,7 @@ import pytest
 
 from rillwork.llm import ngram_runs
 from rillwork.llm.language_model import load_language_model, score_texts, train_language_model
+from rillwork.session import default_settings
 from tests.llm.support import documents, lower, odd_rows, prose, words
 from tests.support import assert_same_rows, rows_of
 
@@ -52,6 +53,9 @@ def test_a_model_too_large_to_map_gives_the_same_scores_through_shuffles(spark,
     shuffled = rows_of(score_texts(docs, model, max_mapped_bytes=0))
     assert_same_rows(shuffled, rows_of(score_texts(docs, model)))
     assert_close_to_plain(shuffled, plain_scores(odd_rows(), odd_rows() + UNSEEN, 3))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        in_many_blocks = rows_of(score_texts(docs, model, max_mapped_bytes=model.vocabulary.file_bytes))
+    assert_same_rows(in_many_blocks, shuffled)
 
 
 @pytest.mark.parametrize("n_columns, n_shards", [(1, 1), (500, 1), (500, 7), (500, 100_000)])
