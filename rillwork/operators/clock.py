patient_alerts: summarize each log in one pass

Symptom: patient_alerts reads its files once, but then scans the cached micro-batch again for every small figure it needs.
Evidence: Each log had four separate passes for its greatest seq, its partition clocks, its first timed records and its row count. On 3.12 million records the plans held 15 cache scans and 17 exchanges in 37 stages.
Fix: One aggregate per log, with a row per log partition, now serves the order mark, the clocks, the quarantine and the slicing. Outputs and stored state keep their form.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 607 -> 589 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 31.94 -> 19.34 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1874 -> 1846 s, shuffle 4.24 -> 4.21 GB, spill 0.86 -> 0.42 GB, read 175.92 -> 111.37 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 586 -> 568 s, shuffle 0.70 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 34.06 -> 21.45 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,7 +15,7 @@ from rillwork.functions import ColumnOrName, as_column
 from rillwork.functions.times import parse_instant, shift, window_start
 from rillwork.operators import check_choice
 from rillwork.operators.records import first_match
-from rillwork.operators.totals import max_of, running
+from rillwork.operators.totals import count_rows, max_of, min_of, running, total_by
 
 PARTITION = "log_partition"
 
@@ -27,14 +27,16 @@ def time_in_domain(domain: str, field: str = "event_time") -> Column:
     return times[domain]
 
 
-def with_stream_time(records: DataFrame, time: str = "record_ts", start: DataFrame | None = None) -> DataFrame:
+def with_stream_time(
+    records: DataFrame, time: str = "record_ts", start: DataFrame | None = None, row_count: int | None = None
+) -> DataFrame:
     """Add the partition's ``clock`` as the record found it, and its ``stream_time`` as the record left it.
 
     Records whose ``time`` is null don't move the clock. ``start`` is the :func:`partition_clocks` of all
-    earlier records.
+    earlier records. A known ``row_count`` saves counting the records.
     """
-    totals = {"stream_time": max_of(time)}
-    return running(records, [PARTITION], ["seq"], totals, before={"clock": "stream_time"}, start=start)
+    totals, before = {"stream_time": max_of(time)}, {"clock": "stream_time"}
+    return running(records, [PARTITION], ["seq"], totals, before=before, start=start, row_count=row_count)
 
 
 def partition_clocks(records: DataFrame, time: ColumnOrName = "record_ts") -> DataFrame:
@@ -42,6 +44,33 @@ def partition_clocks(records: DataFrame, time: ColumnOrName = "record_ts") -> Da
     return records.groupBy(PARTITION).agg(F.max(time).alias("stream_time"))
 
 
+@dataclass(frozen=True)
+class LogSummary:
+    """What several steps need to know of the same records.
+
+    Attributes:
+        row_count: the number of records.
+        partitions: one row per log partition, with its greatest ``seq``, its ``stream_time`` after the records,
+            and as ``first_timed`` the least ``seq`` of those that have a time.
+    """
+
+    row_count: int
+    partitions: DataFrame
+
+
+def summarize(records: DataFrame, time: str) -> LogSummary:
+    """Read the records once for their summary. It is held in memory: its size depends only on the log's partitions."""
+    totals = {
+        "row_count": count_rows(),
+        "seq": max_of("seq"),
+        "stream_time": max_of(time),
+        "first_timed": min_of(F.when(F.col(time).isNotNull(), F.col("seq"))),
+    }
+    found = total_by(records, [PARTITION], totals).toArrow()
+    partitions = records.sparkSession.createDataFrame(found.drop_columns("row_count")).coalesce(1)
+    return LogSummary(sum(found["row_count"].to_pylist()), partitions)
+
+
 def lags_clock(time: ColumnOrName, limit: timedelta) -> Column:
     """Whether a record of :func:`with_stream_time` arrived more than ``limit`` behind its clock."""
     return F.coalesce(F.col("clock") > shift(time, limit), F.lit(False))

@@ -47,7 +47,9 @@ class Slicing:
         return F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(self.position_type))
 
 
-def slice_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
+def slice_long_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> Slicing | None:
     """How to cut the groups that exceed one task's fair share of the rows; None if there are none.
 
     Cut points are drawn from a sample, as for a range partitioning, so they follow the real distribution even
@@ -55,11 +57,13 @@ def slice_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     same wherever the cuts fall. It has a few rows per slice, and about a million at most.
 
     This reads ``keys`` and ``order`` up to twice, so rows that are costly to compute should be stored first.
+    A caller that knows the ``row_count`` saves one of those passes.
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     least = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    row_count = rows.count()
+    if row_count is None:
+        row_count = rows.count()
     slice_rows = max(least, min(ceil(row_count / (2 * tasks)), _MAX_SLICE_ROWS), ceil(row_count / _MAX_SLICES))
     if row_count < 2 * slice_rows:
         return None

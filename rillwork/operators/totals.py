@@ -98,6 +98,7 @@ def running(
     before: Mapping[str, str] | None = None,
     start: DataFrame | None = None,
     onward: Totals | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add to every row its key's totals over the rows up to and including it.
 
@@ -111,9 +112,10 @@ def running(
         before: further columns to add, each naming a total whose value just before the row it gets.
         start: at most one row per key, with the totals of rows that came before all of ``rows``.
         onward: further totals to add, over the row and those after it. They must not depend on order.
+        row_count: the number of ``rows``, if it is known. They are then not counted again.
     """
     onward = onward or {}
-    slices = slice_long_groups(rows, keys, order)
+    slices = slice_long_groups(rows, keys, order, row_count)
     work = _with_values(rows, {**totals, **onward})
     if start is not None:
         work = merge(work, start.select(*keys, *totals), fill=True)

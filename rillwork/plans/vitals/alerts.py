@@ -73,10 +73,10 @@ def monitor_patients(
     reading_lifetime = rule.within.mirrored().lifetime
 
     def timed_records(batch: MicroBatch, log: str, clocks: Table) -> DataFrame:
-        arrived = batch.inputs[log]
-        doubtful = _doubtful_records(arrived, clocks.read_if_written())
+        arrived, summary = batch.inputs[log], batch.summaries[log]
+        doubtful = _doubtful_records(arrived, summary.partitions, clocks.read_if_written())
         screen(doubtful, F.col("fault"), batch.table(f"quarantine/{log}").append, on_error, arrived.columns)
-        timed = resolve_event_time(ordered.advance_clocks(arrived, clocks, "payload_ts"))
+        timed = resolve_event_time(ordered.advance_clocks(arrived, clocks, "payload_ts", summary))
         return require(timed, "event_ts", "patient_id")
 
     def step(batch: MicroBatch) -> None:
@@ -100,7 +100,7 @@ def monitor_patients(
 
     job = Job(spark, source, config, on_error)
     inputs = {log: with_payload_time(job.stream(log), "event_time") for log in (pulses.LOG, temperatures.LOG)}
-    each_ordered_batch(job, inputs, "alerts", step)
+    each_ordered_batch(job, inputs, "alerts", step, summarize_by="payload_ts")
     return _from_records(job.table("alerts").read())
 
 
@@ -132,12 +132,12 @@ def backfill_alerts(
     return table.read().select("patient_id", "window_start", "heart_rate", "temp_seq", "temp_ts", "temperature")
 
 
-def _doubtful_records(arrived: DataFrame, clocks: DataFrame | None) -> DataFrame:
+def _doubtful_records(arrived: DataFrame, partitions: DataFrame, clocks: DataFrame | None) -> DataFrame:
     """The records without a patient or a time of their own, with the ``fault`` that makes them unusable, if any.
 
-    A record can borrow a time once its partition has seen one. Knowing when that was takes no sorting.
+    A record can borrow a time once its partition has seen one. The summary's ``partitions`` tell when that was.
     """
-    timed = require(arrived, "payload_ts").select(PARTITION, "seq")
+    timed = require(partitions, "first_timed").select(PARTITION, F.col("first_timed").alias("seq"))
     if clocks is not None:
         timed = merge(timed, require(clocks, "stream_time").select(PARTITION, F.lit(-(2**63)).alias("seq")))
     firsts = timed.groupBy(PARTITION).agg(F.min("seq").alias("first_timed"))

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from rillwork.functions.times import interval_text
+from rillwork.operators.clock import LogSummary
 from rillwork.operators.errors import OnError
 from rillwork.operators.records import merge
 from rillwork.session import cached, default_settings, materialized, new_workspace
@@ -242,6 +243,7 @@ class MicroBatch:
         self.rows = rows
         self.number = number
         self.inputs: Mapping[str, DataFrame] = {}
+        self.summaries: dict[str, LogSummary] = {}
         self._spark = rows.sparkSession
         self._config = config
         self._scope = BatchScope(number, self._submit, self.materialize, written)

@@ -77,9 +77,17 @@ def board_entries(batch: MicroBatch, rows: DataFrame, boards: KeyedTable, score:
     return entries
 
 
-def advance_clocks(records: DataFrame, clocks: Table, time: str = "record_ts") -> DataFrame:
-    """The records with their ``clock`` and ``stream_time``. Afterwards ``clocks`` holds the new clocks."""
-    return clock.with_stream_time(records, time, start=_swap_clocks(records, clocks, time))
+def advance_clocks(
+    records: DataFrame, clocks: Table, time: str = "record_ts", summary: clock.LogSummary | None = None
+) -> DataFrame:
+    """The records with their ``clock`` and ``stream_time``. Afterwards ``clocks`` holds the new clocks.
+
+    A ``summary`` of the records by the same ``time`` saves two passes over them.
+    """
+    if summary is None:
+        return clock.with_stream_time(records, time, start=_swap_clocks(records, clocks, time))
+    start = _swap_clocks(summary.partitions, clocks, "stream_time")
+    return clock.with_stream_time(records, time, start=start, row_count=summary.row_count)
 
 
 def timely_records(batch: MicroBatch, records: DataFrame, windows: clock.Tumbling, clocks: Table) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.operators.clock import summarize
 from rillwork.operators.errors import OnError, screen
 from rillwork.operators.records import merge
 from rillwork.sources import broker
@@ -16,25 +17,42 @@ from rillwork.streaming.job import Job, MicroBatch
 Step = Callable[[MicroBatch], None]
 
 _BEFORE_ALL_TIMES = -(2**62)
+_GREATEST_SEQ = "greatest-seq"
 _MARK = "_mark"
 _SWEEP_EVERY = 16
 
 
-def each_ordered_batch(job: Job, inputs: DataFrame | Mapping[str, DataFrame], name: str, step: Step) -> None:
+def each_ordered_batch(
+    job: Job, inputs: DataFrame | Mapping[str, DataFrame], name: str, step: Step, summarize_by: str | None = None
+) -> None:
     """Like :meth:`Job.each_batch`, for a step that needs each stream's batches to follow ``seq``.
 
     The greatest ``seq`` so far is stored. A record at or below it stops the job, or goes to the output
     ``out-of-order`` if the configuration's ``on_disorder`` says to skip it. A broker keeps the order by itself.
+
+    ``summarize_by`` is a time column of named streams. The step then finds a summary of each of its ``inputs`` in the
+    batch's ``summaries``, made in the same pass that finds the greatest ``seq``.
     """
+    checks_order = not broker.is_broker(job.source)
+
+    def admit(batch: MicroBatch, rows: DataFrame, tag: str = "") -> DataFrame:
+        suffix = f"-{tag}" if tag else ""
+        seen = admitted = _past_the_mark(job, batch, rows, suffix) if checks_order else rows
+        if summarize_by:
+            batch.summaries[tag] = summarize(admitted, summarize_by)
+            seen = batch.summaries[tag].partitions
+        if checks_order:
+            _raise_the_mark(batch, seen, suffix)
+        return admitted
 
     def checked(batch: MicroBatch) -> None:
         if batch.inputs:
-            batch.inputs = {tag: _past_the_mark(job, batch, rows, f"-{tag}") for tag, rows in batch.inputs.items()}
+            batch.inputs = {tag: admit(batch, rows, tag) for tag, rows in batch.inputs.items()}
         else:
-            batch.rows = _past_the_mark(job, batch, batch.rows)
+            batch.rows = admit(batch, batch.rows)
         step(batch)
 
-    job.each_batch(inputs, name, step if broker.is_broker(job.source) else checked)
+    job.each_batch(inputs, name, checked)
 
 
 def each_aligned_batch(job: Job, logs: Sequence[str], name: str, step: Step) -> None:
@@ -95,10 +113,8 @@ class KeyMarks:
         self._store.upsert(positions.groupBy(self._key).agg(F.max(_MARK).alias(_MARK)))
 
 
-def _past_the_mark(job: Job, batch: MicroBatch, rows: DataFrame, suffix: str = "") -> DataFrame:
-    marks = batch.buffer(f"greatest-seq{suffix}")
-    earlier = marks.read_if_written()
-    marks.replace(merge(rows.select("seq"), earlier).agg(F.max("seq").alias("seq")))
+def _past_the_mark(job: Job, batch: MicroBatch, rows: DataFrame, suffix: str) -> DataFrame:
+    earlier = batch.buffer(f"{_GREATEST_SEQ}{suffix}").read_if_written()
     if earlier is None:
         return rows
     reason = F.when(F.col("seq") <= earlier.first().seq, "out_of_order")
@@ -107,6 +123,11 @@ def _past_the_mark(job: Job, batch: MicroBatch, rows: DataFrame, suffix: str = "
     return screen(rows, reason, batch.table(f"out-of-order{suffix}").append)
 
 
+def _raise_the_mark(batch: MicroBatch, seen: DataFrame, suffix: str) -> None:
+    marks = batch.buffer(f"{_GREATEST_SEQ}{suffix}")
+    marks.replace(merge(seen.select("seq"), marks.read_if_written()).agg(F.max("seq").alias("seq")))
+
+
 def _next_horizon(job: Job, batch: MicroBatch, name: str, before: int | None) -> int | None:
     """In epoch microseconds, or None if every log has been read to its end."""
     reached = [

@@ -72,6 +72,38 @@ def test_the_monitor_can_stop_at_a_record_without_any_time(spark, source):
         alerts.monitor_patients(spark, source.path, on_error=OnError.FAIL)
 
 
+def test_odd_and_repeated_beats_are_judged_by_their_own_partition_across_stops(spark, source, config):
+    untimed, ancient = {"patient_id": "a"}, {"log_partition": 2, "event_time": "1901-01-01T00:00:00+01:00"}
+    parts = [
+        [untimed, beat(1), {**beat(1), "seq": 2}, {**beat(900), "log_partition": None}, ancient],
+        [],
+        [untimed, {**untimed, "log_partition": 1}, {**untimed, "log_partition": None}, beat(75, None)],
+    ]
+    source.append("body_temp_events", [reading(2, 101), {**untimed, "temperature": 102}, reading(3, None)])
+    for part in parts:
+        source.append("pulse_events", part)
+        raised = alerts.monitor_patients(spark, source.path, config, rule=FEW_BEATS)
+
+    assert rows_of(raised, "heart_rate", "temp_seq", "temp_ts") == [(3, 1, at(2)), (3, 2, at(2))]
+    assert rows_of(output_of(spark, config, "quarantine/pulse_events"), "seq", "reason") == [
+        (1, "missing_event_ts"),
+        (5, "missing_patient_id"),
+        (7, "missing_event_ts"),
+        (8, "missing_event_ts"),
+        (9, "missing_patient_id"),
+    ]
+
+
+def test_a_beat_set_aside_as_out_of_order_moves_no_clock(spark, source, config):
+    config = replace(config, on_disorder=OnError.SKIP)
+    for part in ({5: 1}, {4: 900}, {5: 900, 6: 2, 7: 75}):
+        source.append("pulse_events", [{**beat(seconds), "seq": seq} for seq, seconds in part.items()])
+        alerts.monitor_patients(spark, source.path, config)
+
+    assert rows_of(output_of(spark, config, "pulse-counts"), "window_start", "beat_count") == [(START, 2)]
+    assert rows_of(output_of(spark, config, "out-of-order-pulse_events"), "seq") == [(4,), (5,)]
+
+
 def test_a_backfill_replaces_only_its_days(spark, source, config):
     days = (0, DAY.total_seconds())
     source.append("pulse_events", [beat(day + seconds) for day in days for seconds in (1, 2)])

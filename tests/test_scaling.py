@@ -16,7 +16,7 @@ from rillwork.operators.windows import sliding_totals
 from rillwork.plans.games import activity, leaderboards, minutes, players
 from rillwork.plans.orders import customers, matching, views
 from rillwork.plans.tweets import languages, sentiment, trends
-from rillwork.plans.vitals import pulses
+from rillwork.plans.vitals import alerts, pulses
 from rillwork.session import default_settings, materialize
 from rillwork.sources.logs import log_path
 from rillwork.sources.tables import BUCKET_BYTES_SETTING, KeyedTable
@@ -46,6 +46,21 @@ def nodes(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def batch_scans(spark, job, source: str) -> int:
+    """How often a job scans cached rows, over all the queries that it runs."""
+
+    def queries() -> list[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = store.executionsList()
+        return [found.apply(index).executionId() for index in range(found.size())]
+
+    store = spark._jsparkSession.sharedState().statusStore()
+    earlier = set(queries())
+    job(spark, source)
+    plans = [store.planGraph(query).allNodes() for query in set(queries()) - earlier]
+    return sum(plan.apply(index).name() == "InMemoryTableScan" for plan in plans for index in range(plan.size()))
+
+
 def skewed(spark):
     """A third of the rows share one key and one timestamp."""
     seq, hot = F.col("id"), F.col("id") % 3 == 0
@@ -89,6 +104,11 @@ def test_sliced_sliding_windows_are_sampled_once_and_shuffle_their_rows_once(spa
     assert windows.where(F.col("plays") == 20_000 - F.unix_micros("time")).count() == 20_000
 
 
+def test_the_patient_monitor_summarizes_each_log_in_one_pass(spark, sample_logs):
+    # One scan fills the cache. Each log is then read for its summary, its quarantine and its stream time.
+    assert batch_scans(spark, alerts.monitor_patients, sample_logs) == 1 + 2 * 3
+
+
 def test_an_outer_join_of_streams_looks_for_hot_keys_once_per_batch(spark, sample_logs, monkeypatch):
     monkeypatch.setattr(slicing, "slice_long_groups", probe := Mock(wraps=slice_long_groups))
     matching.reconcile_payments(spark, sample_logs)
