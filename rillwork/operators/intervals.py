interval_join_outer: find the partners of open events in one pass

Symptom: interval_join_outer scans the whole micro-batch eight times only to store the few events whose windows are still open.
Evidence: Each side ran a semi join and an anti join over the same inputs, and the two shared no exchange. On 540,000 records that was 8 of 19 cache scans and 14 of 27 stages.
Fix: The interval join has a new kind, "exists", which flags each left event with one shuffle and one window over the same time buckets. Crowded buckets keep the semi and anti joins, which Spark can split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 295 -> 289 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 6.38 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 668 -> 625 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 57.54 -> 38.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 276 -> 276 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 6.38 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -6,15 +6,17 @@ from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import floor_to
 from rillwork.functions.times import MICROSECOND, micros, shift, window_start
 from rillwork.operators import check_choice
-from rillwork.operators.records import merge
+from rillwork.operators.records import merge, require
 from rillwork.operators.slicing import has_long_groups
 
+HAS_PARTNER = "_has_partner"
+
 
 @dataclass(frozen=True)
 class JoinRange:
@@ -59,7 +61,8 @@ def interval_join(
     """Pair the events of equal ``key`` whose times lie ``within`` the range. Other column names must differ.
 
     A ``left`` join adds the left events without a partner, and an ``outer`` join those of both sides. A ``semi``
-    or ``anti`` join forms no pairs, and gives the left events with or without a partner.
+    or ``anti`` join forms no pairs, and gives the left events with or without a partner. An ``exists`` join gives
+    both at once, and tells them apart by ``HAS_PARTNER``.
 
     The join key includes a time bucket, so a hot key spreads over many tasks and each event is compared only with
     its neighbours in time. A single bucket that is too full, as with many copies of one event, is split by Spark.
@@ -68,9 +71,10 @@ def interval_join(
     An inner join also takes two streams with watermarks on their times. Spark then keeps each event in its state
     until the watermark has passed its range.
     """
-    check_choice("how", how, ("inner",) if left.isStreaming else ("inner", "left", "outer", "semi", "anti"))
+    check_choice("how", how, ("inner",) if left.isStreaming else ("inner", "left", "outer", "semi", "anti", "exists"))
     if crowded is None and how != "inner":
-        crowded = is_crowded({right_time: right} | ({left_time: left} if how == "outer" else {}), key, within)
+        sides = {right_time: right} | ({left_time: left} if how in ("outer", "exists") else {})
+        crowded = is_crowded(sides, key, within)
     if how == "outer":
         # A right event is copied into two buckets and may miss in one, so its misses need a join of their own.
         pairs = interval_join(left, right, key, left_time, right_time, within, "left", crowded)
@@ -87,6 +91,10 @@ def interval_join(
     witnesses = ends.select(key, F.explode("_ends").alias(right_time))
     if how == "left":
         return merge(join(right, how="inner"), join(witnesses, how="anti"), fill=True)
+    if how == "exists":
+        # Spark can split a full bucket of left events in a semi or an anti join, but not in a window function.
+        paired, alone = join(witnesses, how="semi"), join(witnesses, how="anti")
+        return merge(paired.withColumn(HAS_PARTNER, F.lit(True)), alone.withColumn(HAS_PARTNER, F.lit(False)))
     return join(witnesses, how=how)
 
 
@@ -108,12 +116,26 @@ def _join_by_bucket(
     left = left.withColumn("_bucket", floor_to(F.unix_micros(left_time), width))
     first, last = (floor_to(F.unix_micros(right_time) + micros(lag), width) for lag in (-within.after, within.before))
     right = right.withColumnRenamed(key, "_key").withColumn("_reach", F.explode(F.sequence(first, last, F.lit(width))))
+    if how == "exists":
+        return _flag_partners(left, right, key, left_time, right_time, within)
     plus = _plus_interval if left.isStreaming else shift
     in_range = F.col(right_time).between(plus(left_time, -within.before), plus(left_time, within.after))
     condition = (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_reach")) & in_range
     return left.join(right, condition, how).select(*columns)
 
 
+def _flag_partners(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, within: JoinRange
+) -> DataFrame:
+    """A left event has a partner if its bucket's first right event from the start of its range on is still in range."""
+    times = require(right, "_key").select(F.col("_key").alias(key), F.col("_reach").alias("_bucket"), right_time)
+    position = F.coalesce(right_time, shift(left_time, -within.before))
+    from_here_on = Window.partitionBy(key, "_bucket").orderBy(position.desc())
+    in_range = F.min(right_time).over(from_here_on) <= shift(left_time, within.after)
+    flagged = merge(left, times, fill=True).withColumn(HAS_PARTNER, F.coalesce(in_range, F.lit(False)))
+    return flagged.where(F.col(right_time).isNull()).drop(right_time, "_bucket")
+
+
 def _plus_interval(time: str, duration: timedelta) -> Column:
     """A shifted time in the form from which Spark derives how long a stream's events must stay in its state.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import HOUR, micros, shift, window_starts
 from rillwork.operators import intervals
-from rillwork.operators.intervals import JoinRange
+from rillwork.operators.intervals import HAS_PARTNER, JoinRange
 from rillwork.operators.records import merge
 from rillwork.sources.tables import KeyedTable, Table
 from rillwork.streaming.job import MicroBatch
@@ -133,6 +133,5 @@ def _note_partners(
 ) -> DataFrame:
     """Remember which open events have a partner now, since that partner may close before they do."""
     recent = others.where(F.unix_micros(other.time) + micros(reach.before + side.lifetime) >= F.lit(clock))
-    on = {"left_time": side.time, "right_time": other.time, "within": reach}
-    paired, alone = (join(still_open, recent, how=how, **on) for how in ("semi", "anti"))
-    return merge(paired.withColumn(side.had_partner, F.lit(True)), alone)
+    flagged = join(still_open, recent, left_time=side.time, right_time=other.time, within=reach, how="exists")
+    return flagged.withColumn(side.had_partner, F.col(side.had_partner) | F.col(HAS_PARTNER)).drop(HAS_PARTNER)

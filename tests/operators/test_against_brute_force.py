@@ -118,6 +118,23 @@ def test_outer_interval_join_by_either_route(spark, monkeypatch, before, after,
     assert_same_rows(rows_of(result, "l", "r"), pairs + alone_left + alone_right)
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+@few_examples
+@given(logs(), logs())
+def test_an_exists_join_flags_every_left_event_by_either_route(spark, crowded, left, right):
+    def is_partner(a, b):
+        return None not in (*a[1:3], b[2]) and a[1] == b[1] and a[2] - within.before <= b[2] <= a[2] + within.after
+
+    within, untimed = JoinRange(SECOND, 2 * SECOND), (1, "hot", None, None)
+    left, right = [*left, *left[:20], untimed], [*right[::5], *right[:20], untimed]
+    sides = [
+        frame(spark, SCHEMA, rows).drop("value").toDF(name, "key", f"{name}_ts")
+        for name, rows in (("l", left), ("r", right))
+    ]
+    result = interval_join(*sides, "key", "l_ts", "r_ts", within, "exists", crowded)
+    assert_same_rows(rows_of(result), [(*a[:3], any(is_partner(a, b) for b in right)) for a in left])
+
+
 @few_examples
 @given(logs(), st.sampled_from([4, 1, 7]))
 def test_closing_points_find_the_records_that_a_clock_would_drop(spark, rows, seconds):

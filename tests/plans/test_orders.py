@@ -69,6 +69,16 @@ def test_an_event_whose_partner_closed_first_is_not_reported_unmatched(spark, so
     assert rows_of(results, "order_id", "order_seq", "payment_seq") == [("a", 1, 1)]
 
 
+def test_repeated_and_keyless_events_are_reconciled_across_stops(spark, source, config):
+    source.append("order_events", [order("paid", 300, seq=1), order("unpaid", 300, seq=2), order(None, 9000)] * 2)
+    source.append("payment_events", [payment("paid", seq=1), payment("", 301, seq=2), payment(None, 300)] * 2)
+    matching.reconcile_payments(spark, source.path, config)
+    for part in ([], [order("clock", 602)]):
+        source.append("order_events", part)
+        results = matching.reconcile_payments(spark, source.path, config)
+    assert rows_of(results, "order_seq", "payment_seq") == [(None, 2)] * 2 + [(1, 1)] * 4 + [(2, None)] * 2
+
+
 def test_only_the_first_strictly_later_payment_matches(spark, source, config):
     source.append("order_events", [order("a"), order("b")])
     source.append("payment_events", [payment("a", 0), payment("a", 5, "FAILED")])

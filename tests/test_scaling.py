@@ -19,7 +19,7 @@ from rillwork.plans.tweets import languages, sentiment, trends
 from rillwork.plans.vitals import alerts, pulses
 from rillwork.session import default_settings, materialize
 from rillwork.sources.logs import log_path
-from rillwork.sources.tables import BUCKET_BYTES_SETTING, KeyedTable
+from rillwork.sources.tables import BUCKET_BYTES_SETTING, KeyedTable, Table
 from tests.catalog import CASES
 from tests.support import rows_of
 
@@ -109,6 +109,19 @@ def test_the_patient_monitor_summarizes_each_log_in_one_pass(spark, sample_logs)
     assert batch_scans(spark, alerts.monitor_patients, sample_logs) == 1 + 2 * 3
 
 
+def test_storing_open_events_reads_each_log_once_and_shuffles_once(spark, sample_logs, plan_of, monkeypatch):
+    def store(table, rows):
+        plans[table.folder.path.rpartition("/")[2]] = plan_of(rows)
+        usual_store(table, rows)
+
+    plans, usual_store = {}, Table.replace
+    monkeypatch.setattr(Table, "replace", store)
+    matching.reconcile_payments(spark, sample_logs)
+    for plan in (plans["open-left"], plans["open-right"]):
+        assert (nodes(plan, "InMemoryTableScan"), nodes(plan, "Exchange")) == (2, 1)
+        assert re.search(r"hashpartitioning\(order_id#\d+, _bucket#", plan)
+
+
 def test_an_outer_join_of_streams_looks_for_hot_keys_once_per_batch(spark, sample_logs, monkeypatch):
     monkeypatch.setattr(slicing, "slice_long_groups", probe := Mock(wraps=slice_long_groups))
     matching.reconcile_payments(spark, sample_logs)
@@ -165,6 +178,16 @@ def test_a_left_interval_join_splits_many_copies_of_one_right_event(spark, plan_
         assert "skew=true" in plan_of(joined)
 
 
+def test_an_exists_join_splits_many_copies_of_one_left_event(spark, plan_of):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    right = spark.range(300_000).select(F.col("id").alias("key"), F.timestamp_seconds("id").alias("right_time"))
+    with default_settings(spark, SMALL_CLUSTER):
+        joined = interval_join(skewed(spark), right, "key", "time", "right_time", JoinRange(SECOND, SECOND), "exists")
+        assert joined.toArrow().num_rows == 300_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_judging_lateness_by_closing_points_sorts_no_records(spark, sample_logs, plan_of):
     plan = plan_of(minutes.compare_grace_periods(spark, sample_logs))
     assert (nodes(plan, "Sort"), nodes(plan, "Window")) == (0, 0)
