@@ -98,10 +98,13 @@ def interval_join(
     return join(witnesses, how=how)
 
 
-def is_crowded(sides: Mapping[str, DataFrame], key: str, within: JoinRange) -> bool:
-    """Whether one key has more events within one range than a task should get. ``sides`` are named by their times."""
+def is_crowded(sides: Mapping[str, DataFrame], key: str, within: JoinRange, row_count: int | None = None) -> bool:
+    """Whether one key has more events within one range than a task should get. ``sides`` are named by their times.
+
+    A known ``row_count`` of all sides together saves counting them.
+    """
     cells = merge(*[events.select(key, _cell(time, within)) for time, events in sides.items()])
-    return has_long_groups(cells, cells.columns)
+    return has_long_groups(cells, cells.columns, row_count)
 
 
 def _cell(time: str, within: JoinRange) -> Column:

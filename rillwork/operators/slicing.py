@@ -77,9 +77,9 @@ def slice_long_groups(
     return Slicing(position, sample.schema, cuts) if cuts else None
 
 
-def has_long_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
+def has_long_groups(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> bool:
     """Whether some group exceeds one task's fair share of the rows, as judged by :func:`slice_long_groups`."""
-    return slice_long_groups(rows, keys, []) is not None
+    return slice_long_groups(rows, keys, [], row_count) is not None
 
 
 def sorted_by_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

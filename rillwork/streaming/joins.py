@@ -5,7 +5,7 @@ joined like a table, and only the events whose windows are still open at its end
 that is several times faster, and Spark can split the join's hot partitions.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -61,12 +61,17 @@ def interval_join(
         _Side("left", left, left_time, within.lifetime, reports_misses=how != "inner"),
         _Side("right", right, right_time, within.mirrored().lifetime, reports_misses=how == "outer"),
     )
-    clock_before, clock = _advance_shared_clock(sides, batch.buffer("join-clock"))
+    stored_clock = batch.buffer("join-clock")
+    earlier = stored_clock.read_if_written()
+    clock_before = None if earlier is None else earlier.first()[0]
     buffers = [batch.buffer(f"open-{side.name}") for side in sides]
     events = [_open_events(batch, side, buffer, clock_before) for side, buffer in zip(sides, buffers)]
     paired = F.col(left_time).isNotNull() & F.col(right_time).isNotNull()
     sides_by_time = {side.time: own for side, own in zip(sides, events)}
-    crowded = how != "inner" and intervals.is_crowded(sides_by_time, key, within)
+    # Stored events can't move the clock. They are read only to be counted, which an inner join doesn't need.
+    counted = {side.time: side.arrived for side in sides} if how == "inner" else sides_by_time
+    clock, row_count = _advance_shared_clock(counted, clock_before, stored_clock)
+    crowded = how != "inner" and intervals.is_crowded(sides_by_time, key, within, row_count)
     join = partial(intervals.interval_join, key=key, crowded=crowded)
 
     wanted = paired & (F.col(sides[0].is_new) | F.col(sides[1].is_new))
@@ -105,13 +110,12 @@ def _in_reach(store: KeyedTable, events: DataFrame, time: str, within: JoinRange
     return store.read_near(events.select(F.explode(hours).alias(store.keys[0])))
 
 
-def _advance_shared_clock(sides: tuple[_Side, _Side], stored: Table) -> tuple[int | None, int | None]:
-    """The time of the newest event of either side before and after this batch, in epoch microseconds."""
-    times = [side.arrived.select(F.unix_micros(side.time).alias("clock")) for side in sides]
-    earlier = stored.read_if_written()
-    before = None if earlier is None else earlier.first()[0]
-    stored.replace(merge(*times, earlier).agg(F.max("clock").alias("clock")))
-    return before, stored.read().first()[0]
+def _advance_shared_clock(sides: Mapping[str, DataFrame], before: int | None, stored: Table) -> tuple[int | None, int]:
+    """Store the time of the newest event so far, in epoch microseconds. Returns it with the row count of ``sides``."""
+    times = merge(*[events.select(F.unix_micros(time).alias("clock")) for time, events in sides.items()])
+    clock, row_count = times.agg(F.greatest(F.max("clock"), F.lit(before)), F.count("*")).first()
+    stored.replace(stored.spark.range(1, numPartitions=1).select(F.lit(clock).cast("bigint").alias("clock")))
+    return clock, row_count
 
 
 def _open_events(batch: MicroBatch, side: _Side, buffer: Table, clock_before: int | None) -> DataFrame:

@@ -61,6 +61,18 @@ def test_an_unpaid_order_waits_out_its_range_and_grace(spark, source, config):
     assert rows_of(output_of(spark, config, "late-right"), "payment_seq") == [(2,)]
 
 
+def test_batches_without_a_usable_event_leave_the_clock_where_it_was(spark, source, config):
+    unusable = [payment(None, 9000), payment("a", 9000, tombstone=True), payment("a", record_ts=None)]
+    for part in (unusable, [payment("clock", 601)], unusable, []):
+        source.append("payment_events", part)
+        matching.publish_payment_status(spark, source.path, config)
+    source.append("order_events", [order("late", 0), order("clock", 1, seq=2), order("clock", 1, seq=2), order("a", 1)])
+    results = matching.publish_payment_status(spark, source.path, config)
+
+    assert rows_of(results, "order_id", "order_seq", "payment_seq") == [("clock", 2, 4)] * 2
+    assert rows_of(output_of(spark, config, "late-left"), "order_id") == [("late",)]
+
+
 def test_an_event_whose_partner_closed_first_is_not_reported_unmatched(spark, source, config):
     source.append("payment_events", [payment("a", 0)])
     for key, seconds in (("a", 300), ("b", 301), ("c", 601)):

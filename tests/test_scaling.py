@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import SECOND
-from rillwork.operators import slicing, totals
+from rillwork.operators import intervals, slicing, totals
 from rillwork.operators.intervals import JoinRange, interval_join
 from rillwork.operators.lookups import lookup_join
 from rillwork.operators.slicing import SLICE, SLICE_ROWS_SETTING, slice_long_groups
@@ -122,6 +122,21 @@ def test_storing_open_events_reads_each_log_once_and_shuffles_once(spark, sample
         assert re.search(r"hashpartitioning\(order_id#\d+, _bucket#", plan)
 
 
+def test_a_join_of_streams_counts_its_events_while_it_finds_its_clock(spark, sample_logs):
+    # One scan fills the cache. Both logs are read for the clock, the open orders and the results, and the payments
+    # also for the invalid and the open ones.
+    assert batch_scans(spark, matching.publish_payment_status, sample_logs) == 1 + 2 * 3 + 2
+
+
+def test_a_crowd_among_the_stored_events_is_noticed_by_a_small_batch(spark, source, config, tiny_limits, monkeypatch):
+    source.append("order_events", [{"order_id": "hot"}] * 200)
+    matching.publish_payment_status(spark, source.path, config)
+    source.append("payment_events", [{"order_id": "hot"}])
+    monkeypatch.setattr(intervals, "interval_join", join := Mock(wraps=interval_join))
+    assert matching.publish_payment_status(spark, source.path, config).count() == 200
+    assert {call.kwargs["crowded"] for call in join.call_args_list} == {True}
+
+
 def test_an_outer_join_of_streams_looks_for_hot_keys_once_per_batch(spark, sample_logs, monkeypatch):
     monkeypatch.setattr(slicing, "slice_long_groups", probe := Mock(wraps=slice_long_groups))
     matching.reconcile_payments(spark, sample_logs)
